@@ -1,0 +1 @@
+SELECT * FROM text_patients WHERE COLUMNS(*) IS NOT NULL
