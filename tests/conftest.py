@@ -5,11 +5,24 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import made_up
 from wardbook.session import get_session
 
+# Each example is a Spark job over a whole list of values, so a few go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -36,3 +49,24 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """About ten thousand bills."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The small tables, plus hundreds of made-up rows with odd cells and clashing ids."""
+    given = made_up.read_tables(small_dir)
+    odd = made_up.odd_tables()
+    tables = {name: given[name] + odd[name] for name in given}
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **tables)
+
+
+@pytest.fixture(scope="session")
+def junk_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables in which no column that is filled with a statistic has a single usable value."""
+    return made_up.write_tables(tmp_path_factory.mktemp("junk"), **made_up.tables_without_values())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))

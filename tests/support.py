@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.plain_sql import PlainSql
 from wardbook.schemas import RAW_SCHEMAS
@@ -84,3 +87,20 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Once the frame has been collected, this is the plan that was run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of a frame's rows that its busiest task produces."""
+    sizes = Counter(row[-1] for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], texts: Sequence) -> list:
+    """A column function applied to each text."""
+    table = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [row[0] for row in table.coalesce(1).select(function("text")).collect()]

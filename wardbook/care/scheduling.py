@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import month_of
 from wardbook.operators.graphs import pagerank
 from wardbook.operators.sequences import consecutive_pairs
-from wardbook.plans.facts import doctor_specializations, with_specialization
+from wardbook.plans.facts import doctor_specializations, sum_per_specialization, with_specialization
 from wardbook.plans.labels import ALL, CANCELLED, COMPLETED, NO_SHOW, UNKNOWN, status_is
 from wardbook.sources.storage import materialize
 
@@ -19,16 +19,11 @@ _SKETCH_LOG_SIZE = 14
 def outcomes(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Per specialization and month, how appointments ended and the share that was missed."""
     tallies = {"completed": COMPLETED, "no_shows": NO_SHOW, "cancelled": CANCELLED}
-    # Counting per doctor first leaves a duty roster with one row a month.
     per_doctor = appointments.groupBy("doctor_id", month_of("appointment_date").alias("month")).agg(
         F.count("*").alias("num_appointments"),
         *(F.count_if(status_is(status)).alias(name) for name, status in tallies.items()),
     )
-    counted = (
-        with_specialization(per_doctor, doctor_specializations(doctors))
-        .groupBy("specialization", "month")
-        .agg(*(F.sum(name).alias(name) for name in ("num_appointments", *tallies)))
-    )
+    counted = sum_per_specialization(per_doctor, doctor_specializations(doctors), ["month"])
     return counted.selectExpr(
         "*",
         "num_appointments - completed - no_shows - cancelled AS other_status",

@@ -103,14 +103,14 @@ class RunningTotals:
     def follow(self, ledger: BillLedger, batch_id: int) -> None:
         """Store the totals as they stand after a batch that the ledger has merged."""
         added, removed = ledger.changes(batch_id)
-        previous = self.versions.read(self.versions.batch_ids(before=batch_id)[-1:])
+        previous = self.versions.read_last(before=batch_id)
         entries = union_all([previous, self._entries(added, 1), self._entries(removed, -1)])
         self.versions.add(batch_id, self._add_up(entries, "magnitude").where("num_bills > 0"))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """`num_bills` and `billed` per group, after the newest batch or after a given one."""
-        version = self.versions.batch_ids()[-1:] if batch_id is None else [batch_id]
-        return self._add_up(require_values(self.versions.read(version), self.groups))
+        stored = self.versions.read_last() if batch_id is None else self.versions.read([batch_id])
+        return self._add_up(require_values(stored, self.groups))
 
     def _entries(self, bills: DataFrame, sign: int) -> DataFrame:
         priced = self.classify(bills).withColumn("amount", parse_number("amount"))

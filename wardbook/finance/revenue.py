@@ -92,7 +92,7 @@ def receivables_aging(bills: DataFrame, patients: DataFrame, as_of: date) -> Dat
         )
     )
     return (
-        facts.with_insurer(per_patient, patients)
+        lookup(per_patient, facts.patient_insurers(patients), "patient_id")
         .fillna({"insurance_provider": UNKNOWN})
         .groupBy("insurance_provider", "days_open")
         .agg(

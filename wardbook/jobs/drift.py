@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of
 from wardbook.functions.missing import count_missing
+from wardbook.jobs.run_log import Run
 from wardbook.operators import cleaning
 from wardbook.operators.frames import union_all
 from wardbook.plans import wide
 from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import Dataset
 
+logger = logging.getLogger(__name__)
+
+# Nothing is flagged until there are this many earlier runs to compare with.
+MIN_HISTORY = 3
+
 # The date by which the rows of an extract belong to a month's delivery.
 DELIVERY_DATES = {
     "appointments": "appointment_date",
@@ -29,7 +37,6 @@ def flag_drift(
     history: DataFrame,
     run: str,
     lookback: int = 6,
-    min_history: int = 3,
     max_change: float = 0.2,
     max_sigmas: float = 3.0,
 ) -> DataFrame:
@@ -56,7 +63,7 @@ def flag_drift(
         .selectExpr(
             "* EXCEPT (earlier)",
             "try_divide(value - baseline, abs(baseline)) AS relative_change",
-            f"earlier_runs >= {min_history} AND {is_off} AS is_drifting",
+            f"earlier_runs >= {MIN_HISTORY} AND {is_off} AS is_drifting",
         )
     )
 
@@ -78,10 +85,23 @@ def _table_metrics(summary: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def run_metrics(table_summary: DataFrame, report_summary: DataFrame) -> DataFrame:
-    """The figures by which one refresh is compared with earlier ones."""
-    reports = _as_metrics(report_summary, "report_name", [], rows="row_count", total="total")
-    return _table_metrics(table_summary, []).union(reports)
+def run_metrics(table_summary: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The figures by which a refresh is compared with earlier ones: its cleaning and its reports."""
+    reports = outputs.where("kind = 'report'")
+    figures = _as_metrics(reports, "output_name", [], rows="row_count", total="total")
+    return _table_metrics(table_summary, []).union(figures)
+
+
+def record_and_alert(run: Run, metrics: DataFrame) -> None:
+    """Add a run's metrics to the log, and record and warn about those that drift."""
+    run.record("metrics", metrics)
+    if run.number <= MIN_HISTORY:
+        return
+    compared = flag_drift(run.log.findings("metrics"), "run_number")
+    drifting = compared.where(f"is_drifting AND run_number = {run.number}").drop("run_number")
+    # There is at most one alert per metric, and a run has a few dozen of those.
+    for alert in run.record("drift_alerts", drifting).collect():
+        logger.warning("%s is %s, but used to be %s", alert.metric, alert.value, alert.baseline)
 
 
 def monthly_metrics(raw: Dataset, clean: Dataset) -> DataFrame:

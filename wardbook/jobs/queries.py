@@ -14,7 +14,7 @@ from wardbook.jobs.load import load, preview
 from wardbook.jobs.report import summarize_reports, write_reports
 from wardbook.operators.frames import stack
 from wardbook.operators.profiling import column_profile, compare_copy
-from wardbook.parallel import for_each
+from wardbook.parallel import side_by_side
 from wardbook.plans.inputs import reporting_dataset
 from wardbook.plans.recipes import clean_all
 from wardbook.quality.completeness import audit_tables, sparse_rows, table_summary
@@ -48,10 +48,14 @@ def clean_dataset(
 
     The nulls per column (`cleaning_audit`) and the `sparse_rows` are stored beside the tables.
     """
-    warehouse = _loaded(spark, data_dir, warehouse)
+    warehouse = warehouse or ParquetWarehouse.scratch(spark)
     raw = read_raw_dataset(spark, data_dir)
-    findings = {"cleaning_audit": audit_tables, "sparse_rows": sparse_rows}
-    for_each(spark, findings, lambda name: warehouse.replace(name, findings[name](raw)))
+    side_by_side(
+        spark,
+        lambda: _loaded(spark, data_dir, warehouse),
+        lambda: warehouse.replace("cleaning_audit", audit_tables(raw)),
+        lambda: warehouse.replace("sparse_rows", sparse_rows(raw)),
+    )
     return table_summary(warehouse.read("cleaning_audit"))
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook.jobs import drift
 from wardbook.jobs.extract import extract, stage
@@ -16,14 +14,13 @@ from wardbook.jobs.report import summarize_reports, write_reports
 from wardbook.jobs.run_log import Run, RunLog
 from wardbook.operators.cleaning import Recipe
 from wardbook.operators.frames import stack
+from wardbook.parallel import side_by_side
 from wardbook.plans.recipes import RECIPES, clean_all
 from wardbook.quality import completeness
 from wardbook.schemas import WAREHOUSE_NAMES
 from wardbook.sources.storage import scratch_folder
 from wardbook.sources.warehouse import ParquetWarehouse, Warehouse, open_warehouse
 
-logger = logging.getLogger(__name__)
-
 RUN_LOG_FOLDER = "run_log"
 
 # The column whose sum serves as a stored table's control total.
@@ -55,15 +52,18 @@ def refresh(
     with open_run_log(spark, report_dir).run() as run:
         with scratch_folder(spark, "extract") as data_dir:
             raw = stage(extract(spark, source_dir, multiline), data_dir)
-            audit = run.record("cleaning_audit", completeness.audit_tables(raw, recipes))
-            run.record("sparse_rows", completeness.sparse_rows(raw, recipes))
-            loaded = load(clean_all(raw, recipes), warehouse)
+            loaded, audit, _ = side_by_side(
+                spark,
+                lambda: load(clean_all(raw, recipes), warehouse),
+                lambda: run.record("cleaning_audit", completeness.audit_tables(raw, recipes)),
+                lambda: run.record("sparse_rows", completeness.sparse_rows(raw, recipes)),
+            )
         run.record("loads", loaded.to_frame(spark))
         loaded.raise_if_failed()
         run.record("previews", preview(warehouse))
         write_reports(warehouse, reports, as_of)
         outputs = run.record("outputs", _measure_outputs(warehouse, reports))
-        _watch_for_drift(run, completeness.table_summary(audit), outputs)
+        drift.record_and_alert(run, drift.run_metrics(completeness.table_summary(audit), outputs))
     return outputs
 
 
@@ -78,13 +78,3 @@ def _measure_outputs(warehouse: Warehouse, reports: Warehouse) -> DataFrame:
     }
     written = summarize_reports(reports).selectExpr("report_name", "'report'", "row_count", "total")
     return stack(tables, "output_name").union(written)
-
-
-def _watch_for_drift(run: Run, table_summary: DataFrame, outputs: DataFrame) -> None:
-    reports = outputs.where("kind = 'report'").withColumnRenamed("output_name", "report_name")
-    run.record("metrics", drift.run_metrics(table_summary, reports))
-    compared = drift.flag_drift(run.log.findings("metrics"), "run_number")
-    drifting = compared.where(F.col("is_drifting") & (F.col("run_number") == run.number))
-    # There is at most one alert per metric, and a run has a few dozen of those.
-    for alert in run.record("drift_alerts", drifting.drop("run_number")).collect():
-        logger.warning("%s is %s, but used to be %s", alert.metric, alert.value, alert.baseline)

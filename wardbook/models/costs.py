@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.missing import or_null
 from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.functions.text import leading_label, strip_lower
-from wardbook.models.regression import Features, predict_positive
+from wardbook.models.regression import Features, learn_positive
 
 COST_FEATURES = Features(labels=["kind", "effort"])
 
@@ -30,8 +30,6 @@ def expected_costs(raw_treatments: DataFrame, cutoff: date) -> DataFrame:
     # Rows without a type or an effort are a group of their own, with its own typical cost.
     rows = rows.fillna("", COST_FEATURES.labels)
     is_usable = (F.col("cost") > 0) & (F.col("treatment_date") < cutoff)
-    training = rows.where(is_usable).withColumnRenamed("cost", "label")
+    expected = learn_positive(rows.where(is_usable).withColumn("label", F.col("cost")), COST_FEATURES)
     others = rows.where(~F.equal_null(is_usable, F.lit(True)))
-    return predict_positive(training, others, COST_FEATURES).selectExpr(
-        "treatment_id", "treatment_date", "cost", "prediction AS predicted_cost"
-    )
+    return others.select("treatment_id", "treatment_date", "cost", expected.alias("predicted_cost"))

@@ -1,7 +1,8 @@
-"""Ridge-penalised linear and logistic regression on labels and coarse numbers, with MLlib.
+"""Ridge-penalised linear and logistic regression on labels and coarse numbers.
 
-Rows with equal features are folded into one weighted row first. The optimizer's passes then run
-over a table whose size follows the variety of the data rather than its volume.
+Rows with equal features are folded into one weighted row first. MLlib's passes then run over a
+table whose size follows the variety of the data rather than its volume. What is learned comes back
+as a plain column expression, which scores any table or stream without a UDF.
 """
 
 from __future__ import annotations
@@ -9,83 +10,113 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.sources.storage import materialize_measured
 
-# Labels are hashed, so the model's size is fixed whatever junk they hold.
-_HASH_SLOTS = 2**14
+# The commonest labels get an effect of their own, so junk cannot make a model grow.
+MAX_EFFECTS = 256
 # The penalty on each squared coefficient, against a loss summed over all rows.
-_RIDGE = 1.0
+_RIDGE = {"gaussian": 0.1, "binomial": 8.0}
+# Newton steps converge quadratically, so the error left after one this small is far smaller still.
+_TOLERANCE = 1e-3
 # Far coarser than the noise from adding in another order, so equal input gives equal output.
-_SCORE_DECIMALS = 6
+_COEFFICIENT_DECIMALS = 5
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model may use. A null adds nothing to the prediction."""
+    """The columns that a model may use. A null or an unseen label adds nothing to a score."""
 
     labels: Sequence[str]
     numbers: Sequence[str] = ()
 
-    @property
-    def columns(self) -> list[str]:
-        return [*self.labels, *self.numbers]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column `features`."""
-        hasher = FeatureHasher(
-            inputCols=self.columns,
-            categoricalCols=list(self.labels),
-            numFeatures=_HASH_SLOTS,
-            outputCol="features",
-        )
-        return hasher.transform(rows)
-
 
-def predict_probability(training: DataFrame, scored: DataFrame, features: Features) -> DataFrame:
-    """Learn a `label` of 0 or 1 from the training rows, and add its `probability` to the others."""
-    cells, seen = materialize_measured(
-        training.groupBy(*features.columns, "label").count(),
-        rows="coalesce(sum(count), 0)",
-        positives="coalesce(sum(count * label), 0)",
-    )
-    if seen["positives"] in (0, seen["rows"]):
-        # With one outcome or none there is nothing to tell apart: use Laplace's rule.
-        return scored.withColumn("probability", F.lit((seen["positives"] + 1) / (seen["rows"] + 2)))
-    learner = LogisticRegression(
-        weightCol="count", regParam=_RIDGE / seen["rows"], standardization=False
-    )
-    predicted = learner.fit(features.encode(cells)).transform(features.encode(scored))
-    probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-    return predicted.select(*scored.columns, probability.alias("probability"))
+def learn_probability(training: DataFrame, features: Features) -> Column:
+    """Learn a `label` of 0 or 1, and return the expression for the probability of 1."""
+    cells, seen = _fold(training, features)
+    if not seen["rows"] or seen["low"] == seen["high"]:
+        # With nothing to tell the rows apart, Laplace's rule of succession applies.
+        return F.lit((seen["total"] + 1) / (seen["rows"] + 2))
+    return 1 / (1 + F.exp(-_fit(cells, seen["rows"], features, "binomial")))
 
 
-def predict_positive(training: DataFrame, scored: DataFrame, features: Features) -> DataFrame:
-    """Learn a positive `label` as a product of effects, and add its `prediction` to the others.
+def learn_positive(training: DataFrame, features: Features) -> Column:
+    """Learn a positive `label` as a product of effects, and return the expression for it.
 
     The fit is on logarithms, so it aims at the typical value and a long upper tail does not pull
     it up. Predictions stay within the range seen, and are null only without training rows.
     """
-    cells, seen = materialize_measured(
-        training.groupBy(features.columns).agg(
-            F.count("*").alias("count"), F.avg(F.log("label")).alias("label")
-        ),
-        rows="sum(count)",
+    cells, seen = _fold(training.withColumn("label", F.log("label")), features)
+    if not seen["rows"]:
+        return F.lit(None).cast("double")
+    low, high = (round(seen[end], _COEFFICIENT_DECIMALS) for end in ("low", "high"))
+    logarithm = F.lit(low) if low == high else _fit(cells, seen["rows"], features, "gaussian")
+    return F.exp(F.greatest(F.lit(low), F.least(F.lit(high), logarithm)))
+
+
+def _fold(training: DataFrame, features: Features) -> tuple[DataFrame, dict]:
+    cells = training.groupBy(*features.labels, *features.numbers).agg(
+        F.count("*").alias("weight"), F.avg("label").alias("label")
+    )
+    return materialize_measured(
+        cells,
+        rows="coalesce(sum(weight), 0)",
+        total="coalesce(sum(weight * label), 0)",
         low="min(label)",
         high="max(label)",
     )
-    low, high = F.lit(seen["low"]).cast("double"), F.lit(seen["high"]).cast("double")
-    if seen["low"] == seen["high"]:
-        return scored.withColumn("prediction", F.exp(low))
-    learner = LinearRegression(
-        weightCol="count", regParam=_RIDGE / seen["rows"], standardization=False
+
+
+def _common_labels(cells: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Per label column, those of its values that are among the commonest of all."""
+    pairs = ", ".join(f"'{column}', string(`{column}`)" for column in columns)
+    common = (
+        cells.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, value)", "weight")
+        .where("value IS NOT NULL")
+        .groupBy("name", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(F.desc("weight"), "name", "value")
+        .take(MAX_EFFECTS)
+    )
+    return {column: [row.value for row in common if row.name == column] for column in columns}
+
+
+def _fit(cells: DataFrame, num_rows: int, features: Features, family: str) -> Column:
+    """The linear predictor of a generalised linear model."""
+    known = _common_labels(cells, features.labels)
+    # A label's place in its column's list, counted from 1, or 0 if it is not listed.
+    places = {
+        column: F.coalesce(
+            F.array_position(F.lit(labels), F.col(column).cast("string")).cast("int"), F.lit(0)
+        )
+        for column, labels in known.items()
+        if labels
+    }
+    numbers = [F.coalesce(column, F.lit(0.0)) for column in features.numbers]
+    one_hot = (
+        F.expr(f"transform(sequence(1, {len(known[column])}), slot -> double(slot = `{column}`))")
+        for column in places
+    )
+    vectors = array_to_vector(F.concat(F.array(*numbers), *one_hot)).alias("features")
+    examples = cells.withColumns(places).select("weight", "label", vectors).persist()
+    learner = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE[family] / num_rows, tol=_TOLERANCE
     )
-    predicted = learner.fit(features.encode(cells)).transform(features.encode(scored))
-    logarithm = F.greatest(low, F.least(high, F.round("prediction", _SCORE_DECIMALS)))
-    return predicted.select(*scored.columns, F.exp(logarithm).alias("prediction"))
+    try:
+        model = learner.fit(examples)
+    finally:
+        examples.unpersist()
+
+    fitted = (model.intercept, *model.coefficients)
+    coefficients = (round(float(value), _COEFFICIENT_DECIMALS) for value in fitted)
+    predictor = F.lit(next(coefficients))
+    for number in numbers:
+        predictor += number * next(coefficients)
+    for column, place in places.items():
+        effects = [0.0, *(next(coefficients) for _ in known[column])]
+        predictor += F.get(F.lit(effects), place)
+    return predictor

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.dates import hour_of, plausible_age
 from wardbook.functions.text import leading_label, strip_lower
-from wardbook.models.regression import Features, predict_probability
-from wardbook.operators.joins import lookup, sole_values
-from wardbook.plans.facts import with_insurer
+from wardbook.models.regression import Features, learn_probability
+from wardbook.operators.joins import lookup, salted_lookup, sole_values
+from wardbook.plans.facts import patient_insurers
 from wardbook.plans.labels import COMPLETED, FAILED, NO_SHOW, PAID, PENDING, payment_is, status_is
 from wardbook.sources.storage import materialize
 
@@ -51,10 +51,10 @@ def no_show_risk(appointments: DataFrame, patients: DataFrame, cutoff: date) ->
     ages = sole_values(patients, "patient_id", "date_of_birth").select("patient_id", age)
     patient_days = _attendance_so_far(examples).join(ages, "patient_id", "left")
     rows = materialize(lookup(examples, patient_days, ["patient_id", "appointment_date"]))
-    scored = predict_probability(
-        rows.where("is_training"), rows.where("NOT is_training"), NO_SHOW_FEATURES
+    risk = learn_probability(rows.where("is_training"), NO_SHOW_FEATURES)
+    return rows.where("NOT is_training").select(
+        "appointment_id", "patient_id", "appointment_date", "label", risk.alias("probability")
     )
-    return scored.select("appointment_id", "patient_id", "appointment_date", "label", "probability")
 
 
 def _attendance_so_far(examples: DataFrame) -> DataFrame:
@@ -80,8 +80,9 @@ def payment_failure_risk(bills: DataFrame, patients: DataFrame, cutoff: date) ->
     It follows from the payment method, the insurer behind it, and the size of the bill.
     """
     method = strip_lower("payment_method")
+    usable = bills.where(payment_is(PAID, FAILED, PENDING))
     rows = materialize(
-        with_insurer(bills.where(payment_is(PAID, FAILED, PENDING)), patients).select(
+        salted_lookup(usable, patient_insurers(patients), "patient_id").select(
             "bill_id",
             "bill_date",
             "amount",
@@ -92,6 +93,7 @@ def payment_failure_risk(bills: DataFrame, patients: DataFrame, cutoff: date) ->
         )
     )
     is_earlier = F.col("bill_date") < cutoff
-    training = rows.where(is_earlier & F.isnotnull("label"))
-    scored = predict_probability(training, rows.where(~is_earlier), PAYMENT_FEATURES)
-    return scored.select("bill_id", "bill_date", "amount", "label", "probability")
+    risk = learn_probability(rows.where(is_earlier & F.isnotnull("label")), PAYMENT_FEATURES)
+    return rows.where(~is_earlier).select(
+        "bill_id", "bill_date", "amount", "label", risk.alias("probability")
+    )

@@ -49,8 +49,8 @@ def _standardise(rows: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
 def _fit_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
     snapped = F.expr(f"transform(point, x -> rint(x * {_GRID_STEPS}) / {_GRID_STEPS}) AS cell")
     cells, measured = materialize_measured(points.groupBy(snapped).count(), cells="count(*)")
-    if not measured["cells"]:
-        return []
+    if measured["cells"] <= k:
+        return [tuple(row.cell) for row in cells.take(k)]
     # MLlib seeds each partition's draws, so rows must lie in an order that the data fixes.
     ordered = cells.repartition(measured["cells"] // _CELLS_PER_TASK + 1, "cell")
     examples = ordered.sortWithinPartitions("cell").withColumn("features", array_to_vector("cell"))

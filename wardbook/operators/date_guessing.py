@@ -101,6 +101,9 @@ def _read_as(fields: Column, order: str) -> Column:
     """The day that the fields name when taken in this order, if any."""
     part = {letter: F.get(fields, position) for position, letter in enumerate(order)}
     year, month, day = (part.get(letter, F.lit("1")) for letter in "YMD")
+    if order == "Y":
+        # A lone number such as '0930' is more likely a time or a code than a year.
+        year = F.when(matches(year, r"(?:19|20)\d\d"), year)
     if order in ("MDY", "DMY"):
         century = F.when(year < str(CENTURY_PIVOT), "20").otherwise("19")
         year = F.when(matches(year, r"\d\d"), F.concat(century, year)).otherwise(year)

@@ -1,23 +1,28 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-`lookup` is for many rows against few per key, `tiled_join` for many against many.
+- `lookup` joins many rows to few per key, and leaves a hot key for Spark to split.
+- `salted_lookup` does the same for columns known to hold catch-all ids, and salts those itself.
+- `tiled_join` joins many rows to many, and salts both sides.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import as_list, require_values
 
+# Only the heaviest keys are salted, which bounds the lists that are sent to every task. The other
+# keys join as usual, and none of them can hold more than one part in that many of the work.
+MAX_SALTED_KEYS = 100
+MAX_TILED_KEYS = 10_000
+
+# A key with fewer rows than this is not worth salting.
+MIN_SALTED_ROWS = 10_000
 # A tile pairs about this many rows of each side, so it yields about a million rows.
 TILE_SIDE = 1000
-# The heaviest keys are tiled. Their list is broadcast, and this is its size bound.
-MAX_TILED_KEYS = 10_000
 MAX_SLICES = 4096
 
 
@@ -34,18 +39,57 @@ def lookup(
     oversized partition of `rows` into pieces, but only if both sides come straight from a shuffle
     and nothing afterwards relies on the join's partitioning. A plain join to a table that was
     just grouped by the key fails that test and leaves the hot key in one task. Null-safe equality
-    is partitioned differently from any grouping, so it always passes.
+    is partitioned differently from a grouping, so it passes.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. A null key matches nothing unless `match_nulls`.
     """
-    keys = as_list(on)
-    hidden = {key: f"_lookup_{key}" for key in keys}
+    hidden = {key: f"_lookup_{key}" for key in as_list(on)}
     if not match_nulls:
-        table = require_values(table, keys)
-    same_key = reduce(operator.and_, (F.equal_null(key, hidden[key]) for key in keys))
+        table = require_values(table, on)
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in hidden.items()))
     return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    match_nulls: bool = False,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` that deals out the rows of hot keys, and copies the table's rows to meet them.
+
+    `counts` has the key and its number of rows as `count`. It can come from a cheaper frame than
+    `rows`, since it decides only how the work is spread. It is not computed at all if the table is
+    small enough to be broadcast.
+    """
+    if _fits_in_broadcast(table):
+        return lookup(rows, table, key, how, match_nulls)
+    counts = rows.groupBy(key).count() if counts is None else counts
+    hot_keys = (
+        counts.where(f"count >= {MIN_SALTED_ROWS}")
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_SALTED_KEYS)
+        .agg(F.collect_list(F.xxhash64(key)))
+    )
+    num_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.array_contains(hot_keys.scalar(), F.xxhash64(key))
+    slices = F.when(is_hot, min(num_tasks, MAX_SLICES)).otherwise(1)
+    # Unlike a random number, the partition number is the same when a lost task runs again.
+    dealt = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
+    copied = table.withColumn("_slice", slices).withColumn(
+        "_slice", F.expr("explode(sequence(0, _slice - 1))")
+    )
+    return lookup(dealt, copied, [key, "_slice"], how, match_nulls).drop("_slice")
+
+
+def _fits_in_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    estimate = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def sole_values(table: DataFrame, key: str, columns: str | Sequence[str]) -> DataFrame:
     """One row per key, holding in each column the one value that the key's rows agree on.
 
@@ -60,13 +104,14 @@ def sole_values(table: DataFrame, key: str, columns: str | Sequence[str]) -> Dat
 
 
 def key_sizes(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """For every key of `left`, its number of `left_rows` and of `right_rows`."""
+    """For every non-null key of either side, its number of `left_rows` and of `right_rows`."""
     keys = as_list(on)
     both = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    sizes = both.groupBy(keys).agg(
+    sizes = require_values(both, keys).groupBy(keys).agg(
         F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
-    return require_values(sizes, keys).where("left_rows > 0")
+    # Always true, but it makes all uses read both counts and so share one shuffle.
+    return sizes.where("left_rows + right_rows > 0")
 
 
 def pad_unmatched(right: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -89,28 +134,27 @@ def tiled_join(
 
     Adaptive execution looks only at input sizes, so it misses a key whose two modest sides
     multiply into billions of rows. Here both sides of a heavy key are salted into slices, and
-    each pair of slices meets in a tile of its own. Other keys join as usual.
+    each pair of slices meets in a tile of its own.
 
     `sizes` is the `key_sizes` of the two sides, or of cheaper frames that resemble them. It
     decides only how the work is spread, never which rows come out.
     """
     keys = as_list(on)
     sizes = key_sizes(left, right, keys) if sizes is None else sizes
+
+    def slices(side: str) -> str:
+        return f"int(least({side}_rows div {tile_side} + 1, {MAX_SLICES})) AS _{side}_slices"
+
     heavy = (
-        sizes.where(f"right_rows > 0 AND greatest(left_rows, right_rows) > {tile_side}")
-        .orderBy(F.expr("-double(left_rows) * right_rows"), *keys)
+        sizes.where(f"greatest(left_rows, right_rows) >= {tile_side}")
+        .selectExpr(*keys, slices("left"), slices("right"))
+        .orderBy(F.expr("-_left_slices * _right_slices"), *keys)
         .limit(MAX_TILED_KEYS)
-        .selectExpr(
-            *keys,
-            f"int(least(ceil(left_rows / {tile_side}), {MAX_SLICES})) AS _left_slices",
-            f"int(least(ceil(right_rows / {tile_side}), {MAX_SLICES})) AS _right_slices",
-        )
     )
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The partition number parts exact copies. Unlike a random number, it is the same when a
-        # lost task runs again, so no row changes its tile between attempts.
-        salt = F.hash(F.spark_partition_id(), *rows.columns)
+        # The partition number parts exact copies, and is the same when a lost task runs again.
+        salt = F.hash(F.spark_partition_id(), "*")
         return (
             rows.join(F.broadcast(heavy), keys, "left")
             .withColumn(f"_{own}_slice", F.pmod(salt, F.expr(f"coalesce(_{own}_slices, 1)")))

@@ -29,7 +29,7 @@ _LOG_SHIFT = 746
 
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's distinct non-null values as `value`, with their number of rows `n`."""
-    grouped = rows.withColumnRenamed(column, "value").groupBy(*by, "value")
+    grouped = rows.selectExpr(*by, f"`{column}` AS value").groupBy(*by, "value")
     return grouped.agg(F.expr("count(value) AS n")).where("n > 0")
 
 

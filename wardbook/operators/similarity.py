@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import lookup
-
 
 def one_edit_apart(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """Within each block, the pairs `text_a` < `text_b` that differ by exactly one edit.
@@ -16,25 +14,23 @@ def one_edit_apart(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     `texts` holds distinct rows of the block's columns and a `text`. An edit inserts, deletes or
     replaces one code point.
 
-    Each text is filed under every way of marking one of its characters, or one of its gaps, as
-    free. Two texts share such a pattern exactly if they are one edit apart, so the join meets
-    only true pairs, and a pattern holds no more texts than the alphabet has characters.
+    Each text is filed under itself and under every way of deleting one of its characters. Texts
+    one edit apart always share such a stub, and texts that share one are at most two apart. How
+    many can do so depends on their length and the alphabet, but not on the size of the block.
     """
-    crowded = texts.groupBy(*block).count().where("count > 1").drop("count")
-    # Even slots are the gaps and odd slots the characters.
-    patterns = (
-        lookup(texts, crowded, block, "semi")
-        .withColumn("slot", F.expr("explode(sequence(0, 2 * length(text)))"))
-        .withColumn("head", F.expr("left(text, slot div 2)"))
-        .withColumn("tail", F.expr("substr(text, (slot + 1) div 2 + 1)"))
-        .withColumn("pattern", F.xxhash64(F.length("head"), "head", "tail"))
+    columns = ", ".join(f"`{name}`" for name in block)
+    # Cutting just past the end leaves the text whole.
+    stubs = (
+        texts.withColumn("cut", F.expr("explode(sequence(0, length(text)))"))
+        .withColumn("stub", F.expr(f"xxhash64({columns}, left(text, cut) || substr(text, cut + 2))"))
+        .drop("cut")
     )
-    first = patterns.selectExpr(*block, "pattern", "text AS text_a")
-    second = patterns.selectExpr(*block, "pattern", "text AS text_b")
-    # The distance is checked because patterns are compared by hash.
+    # Spark's size estimate overlooks the explosion, so it must be kept from broadcasting a side.
+    first = stubs.withColumnRenamed("text", "text_a").hint("merge")
+    second = stubs.withColumnRenamed("text", "text_b")
     return (
-        first.join(second, [*block, "pattern"])
+        first.join(second, ["stub", *block])
         .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
-        .drop("pattern")
+        .drop("stub")
         .distinct()
     )

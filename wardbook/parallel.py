@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,14 +13,20 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def for_each(
-    spark: SparkSession, names: Collection[str], work: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Do the work for all names at once, in the caller's job group.
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once, in the caller's job group, and return their results in order.
 
-    All of it is finished before the first error, if any, is raised.
+    All of them finish before the first error, if any, is raised.
     """
     in_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(in_job_group(work), name) for name in names}
-    return {name: future.result() for name, future in futures.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(in_job_group(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, names: Collection[str], work: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Do the same work for all names side by side."""
+    results = side_by_side(spark, *(partial(work, name) for name in names))
+    return dict(zip(names, results, strict=True))

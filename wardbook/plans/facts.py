@@ -6,37 +6,44 @@ id agree on, and null if they conflict.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of
 from wardbook.functions.text import strip
-from wardbook.operators.joins import lookup, sole_values
+from wardbook.operators.joins import lookup, salted_lookup, sole_values
 from wardbook.plans.labels import UNKNOWN
 from wardbook.schemas import Dataset
 
 
 def attributed_bills(tables: Dataset) -> DataFrame:
     """Each bill once, followed through its own treatment and appointment to the doctor."""
-    doctors = tables.doctors.withColumn("hospital_branch", strip("hospital_branch"))
-    chain = (
-        (tables.treatments, "treatment_id", ["treatment_type", "appointment_id"]),
-        (tables.appointments, "appointment_id", ["doctor_id"]),
-        (doctors, "doctor_id", ["specialization", "hospital_branch"]),
+    treatments = sole_values(tables.treatments, "treatment_id", ["treatment_type", "appointment_id"])
+    appointments = sole_values(tables.appointments, "appointment_id", "doctor_id")
+    doctors = sole_values(
+        tables.doctors.withColumn("hospital_branch", strip("hospital_branch")),
+        "doctor_id",
+        ["specialization", "hospital_branch"],
     )
     bills = tables.billing.withColumn("month", month_of("bill_date"))
-    for table, key, columns in chain:
-        bills = lookup(bills, sole_values(table, key, columns), key)
-    return bills
+    bills = lookup(lookup(bills, treatments, "treatment_id"), appointments, "appointment_id")
+    # Whoever has many appointments has many bills, and appointments are cheaper to count.
+    counts = tables.appointments.groupBy("doctor_id").count()
+    return salted_lookup(bills, doctors, "doctor_id", counts=counts)
 
 
-def with_insurer(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add the patient's `insurance_provider`."""
-    return lookup(rows, sole_values(patients, "patient_id", "insurance_provider"), "patient_id")
+def patient_insurers(patients: DataFrame) -> DataFrame:
+    """One `insurance_provider` per `patient_id`."""
+    return sole_values(patients, "patient_id", "insurance_provider")
 
 
 def bill_facts(tables: Dataset) -> DataFrame:
     """Each bill once, with its month, treatment, doctor, branch and insurer."""
-    return with_insurer(attributed_bills(tables), tables.patients)
+    counts = tables.billing.groupBy("patient_id").count()
+    insurers = patient_insurers(tables.patients)
+    return salted_lookup(attributed_bills(tables), insurers, "patient_id", counts=counts)
 
 
 def doctor_specializations(doctors: DataFrame) -> DataFrame:
@@ -45,5 +52,22 @@ def doctor_specializations(doctors: DataFrame) -> DataFrame:
 
 
 def with_specialization(appointments: DataFrame, specializations: DataFrame) -> DataFrame:
-    """Add the doctor's entry in `doctor_specializations`, or 'Unknown'. Also works on a stream."""
-    return lookup(appointments, specializations, "doctor_id").fillna({"specialization": UNKNOWN})
+    """Add the doctor's entry in `doctor_specializations`, or 'Unknown'."""
+    found = salted_lookup(appointments, specializations, "doctor_id")
+    return found.fillna({"specialization": UNKNOWN})
+
+
+def sum_per_specialization(
+    per_doctor: DataFrame, specializations: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Add up figures per doctor and `by` into figures per specialization (or 'Unknown') and `by`.
+
+    Counting per doctor first leaves a duty roster with as few rows as any other doctor.
+    """
+    figures = [name for name in per_doctor.columns if name not in ("doctor_id", *by)]
+    return (
+        lookup(per_doctor, specializations, "doctor_id")
+        .fillna({"specialization": UNKNOWN})
+        .groupBy("specialization", *by)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.cleaning import clean
+from wardbook.parallel import for_each
 from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import SOURCE_COLUMNS, Dataset
 from wardbook.sources.tables import read_raw
@@ -21,4 +24,4 @@ def reporting_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def reporting_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """All five reporting tables."""
-    return Dataset.build(lambda name: reporting_table(spark, data_dir, name))
+    return Dataset(**for_each(spark, SOURCE_COLUMNS, partial(reporting_table, spark, data_dir)))

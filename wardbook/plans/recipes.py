@@ -12,6 +12,7 @@ from wardbook.functions.parsing import parse_date, parse_number, parse_time
 from wardbook.functions.text import strip_title, strip_upper
 from wardbook.operators.cleaning import Constant, Median, Mode, Recipe, clean
 from wardbook.operators.quantiles import MONEY
+from wardbook.parallel import for_each
 from wardbook.plans.labels import NOT_PROVIDED, NOT_SPECIFIED, UNKNOWN
 from wardbook.schemas import SOURCE_COLUMNS, Dataset
 
@@ -76,4 +77,5 @@ RECIPES = {
 
 def clean_all(raw: Dataset, recipes: Mapping[str, Recipe] = RECIPES) -> Dataset:
     """The five clean, typed tables."""
-    return Dataset.build(lambda name: clean(raw.table(name), recipes[name]))
+    tables = for_each(raw.spark, SOURCE_COLUMNS, lambda name: clean(raw.table(name), recipes[name]))
+    return Dataset(**tables)

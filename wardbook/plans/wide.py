@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of, plausible_age
 from wardbook.operators.frames import require_values, union_all
-from wardbook.operators.joins import key_sizes, lookup, pad_unmatched, tiled_join
+from wardbook.operators.joins import key_sizes, lookup, pad_unmatched, salted_lookup, tiled_join
 from wardbook.schemas import SOURCE_COLUMNS, Dataset
 
 VISIT_COLUMNS = ("appointment_id", "doctor_id", "appointment_date", "status", "reason_for_visit")
@@ -27,7 +27,8 @@ TREATMENT_COLUMNS = ("treatment_date", "treatment_type")
 
 
 def _with_prefixed_names(people: DataFrame, prefix: str) -> DataFrame:
-    return people.withColumnsRenamed({name: f"{prefix}_{name}" for name in ("first_name", "last_name")})
+    names = ("first_name", "last_name")
+    return people.withColumnsRenamed({name: f"{prefix}_{name}" for name in names})
 
 
 def doctor_details(doctors: DataFrame) -> DataFrame:
@@ -37,13 +38,15 @@ def doctor_details(doctors: DataFrame) -> DataFrame:
 
 def with_doctors(rows: DataFrame, doctors: DataFrame) -> DataFrame:
     """Add name and specialization. A null doctor_id matches every doctor who has no id."""
-    return lookup(rows, doctor_details(doctors), "doctor_id", match_nulls=True)
+    return salted_lookup(rows, doctor_details(doctors), "doctor_id", match_nulls=True)
 
 
-def with_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def with_patients(
+    rows: DataFrame, patients: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Add name, birth date and gender, once per register row with the patient's id."""
     details = _with_prefixed_names(patients, "patient").select("patient_id", *PATIENT_COLUMNS)
-    return lookup(rows, details, "patient_id")
+    return salted_lookup(rows, details, "patient_id", counts=counts)
 
 
 def with_treatments(rows: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -51,26 +54,45 @@ def with_treatments(rows: DataFrame, treatments: DataFrame) -> DataFrame:
     return lookup(rows, treatments.select("treatment_id", *TREATMENT_COLUMNS), "treatment_id")
 
 
-def _visits(appointments: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Appointments, plus one empty visit for each billed patient who has none."""
-    return pad_unmatched(appointments.select("patient_id", *VISIT_COLUMNS), sizes)
+class PatientPairing:
+    """How bills and appointments meet on the patient. One count of both serves all its uses."""
+
+    def __init__(self, bills: DataFrame, appointments: DataFrame) -> None:
+        self._sizes = key_sizes(bills, appointments, "patient_id")
+        self._appointments = appointments
+
+    def bill_counts(self) -> DataFrame:
+        """The `count` of bills of each billed patient."""
+        return self._sizes.where("left_rows > 0").selectExpr("patient_id", "left_rows AS count")
+
+    def visits(self) -> DataFrame:
+        """The appointments, plus one empty visit for each billed patient who has none."""
+        return pad_unmatched(self._appointments.select("patient_id", *VISIT_COLUMNS), self._sizes)
+
+    def pair(self, bills: DataFrame, visits: DataFrame) -> DataFrame:
+        """Each bill beside each visit of its patient."""
+        return tiled_join(bills, visits, "patient_id", self._sizes)
+
+    def pair_totals(self, per_patient: DataFrame, visits: DataFrame) -> DataFrame:
+        """Each visit beside its patient's one row of a table, if there is one."""
+        counts = self._sizes.selectExpr("patient_id", "right_rows AS count")
+        return salted_lookup(visits, per_patient, "patient_id", "inner", counts=counts)
 
 
 def with_appointments(bills: DataFrame, appointments: DataFrame) -> DataFrame:
     """Each bill once per appointment of its patient, or once with nulls if there is none."""
-    sizes = key_sizes(bills, appointments, "patient_id")
-    return tiled_join(bills, _visits(appointments, sizes), "patient_id", sizes)
+    pairing = PatientPairing(bills, appointments)
+    return pairing.pair(bills, pairing.visits())
 
 
 def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
-    """The wide table in full. Details are added first, so the multiplied rows are never shuffled."""
-    sizes = key_sizes(tables.billing, tables.appointments, "patient_id")
-    visits = with_doctors(_visits(tables.appointments, sizes), tables.doctors)
-    bills = with_patients(with_treatments(tables.billing, tables.treatments), tables.patients)
-    bills = bills.withColumns(
+    """The wide table in full. Details are added first, so multiplied rows are never shuffled."""
+    pairing = PatientPairing(tables.billing, tables.appointments)
+    bills = with_treatments(tables.billing, tables.treatments)
+    bills = with_patients(bills, tables.patients, pairing.bill_counts()).withColumns(
         {"month": month_of("bill_date"), "age": plausible_age("date_of_birth", as_of)}
     )
-    return tiled_join(bills, visits, "patient_id", sizes).select(
+    return pairing.pair(bills, with_doctors(pairing.visits(), tables.doctors)).select(
         *SOURCE_COLUMNS["billing"],
         *VISIT_COLUMNS,
         *DOCTOR_COLUMNS,
@@ -81,10 +103,11 @@ def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
     )
 
 
-def doctor_visits(tables: Dataset) -> DataFrame:
-    """The appointment side of the wide table: what each bill of a patient is paired with."""
-    sizes = key_sizes(tables.billing, tables.appointments, "patient_id")
-    return with_doctors(_visits(tables.appointments, sizes), tables.doctors)
+def billed_visits(tables: Dataset) -> DataFrame:
+    """The visits and doctors that occur in the wide table, without the repeats for each bill."""
+    pairing = PatientPairing(tables.billing, tables.appointments)
+    visits = with_doctors(pairing.visits(), tables.doctors)
+    return pairing.pair_totals(pairing.bill_counts().drop("count"), visits)
 
 
 def _times_repeats(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -99,15 +122,19 @@ def _bills_times_treatments(tables: Dataset) -> DataFrame:
     return _times_repeats(bills, tables.treatments, "treatment_id")
 
 
-def billed_per_visit(tables: Dataset) -> DataFrame:
-    """Per billed patient, the `amount` that the wide table sets against each of `doctor_visits`."""
+def visit_amounts(tables: Dataset) -> DataFrame:
+    """`billed_visits`, each with the summed `amount` of the wide table's rows for it."""
     totals = (
         _bills_times_treatments(tables)
         .groupBy("patient_id")
         .agg(F.expr("sum(amount * copies) AS amount"), F.expr("1L AS copies"))
     )
     totals = _times_repeats(totals, tables.patients, "patient_id")
-    return totals.selectExpr("patient_id", "amount * copies AS amount")
+    pairing = PatientPairing(tables.billing, tables.appointments)
+    return pairing.pair_totals(
+        totals.selectExpr("patient_id", "amount * copies AS amount"),
+        with_doctors(pairing.visits(), tables.doctors),
+    )
 
 
 def monthly_totals(tables: Dataset) -> DataFrame:
@@ -155,8 +182,9 @@ def monthly_totals(tables: Dataset) -> DataFrame:
 
 def age_amount_points(tables: Dataset, as_of: date) -> DataFrame:
     """The wide table's non-null `specialization`, `age` and `amount`, with their `copies`."""
+    pairing = PatientPairing(tables.billing, tables.appointments)
     specializations = (
-        require_values(doctor_visits(tables), "specialization")
+        require_values(with_doctors(pairing.visits(), tables.doctors), "specialization")
         .groupBy("patient_id", "specialization")
         .agg(F.expr("count(*) AS visit_rows"))
     )
@@ -166,7 +194,13 @@ def age_amount_points(tables: Dataset, as_of: date) -> DataFrame:
         .agg(F.expr("count(age) AS register_rows"))
         .where("register_rows > 0")
     )
-    profiles = specializations.join(ages, "patient_id")
-    return lookup(_bills_times_treatments(tables), profiles, "patient_id", "inner").selectExpr(
+    points = salted_lookup(
+        _bills_times_treatments(tables),
+        specializations.join(ages, "patient_id"),
+        "patient_id",
+        "inner",
+        counts=pairing.bill_counts(),
+    )
+    return points.selectExpr(
         "specialization", "age", "amount", "copies * visit_rows * register_rows AS copies"
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.dates import WEEKDAYS, hour_of, month_of
 from wardbook.operators.frames import require_values
-from wardbook.operators.joins import lookup
 from wardbook.plans import wide
 from wardbook.schemas import Dataset
 
@@ -21,10 +20,8 @@ def new_patients_trend(patients: DataFrame) -> DataFrame:
 
 def appointments_by_specialization(tables: Dataset) -> DataFrame:
     """Distinct appointments of billed patients per specialization, ranked from the largest."""
-    visits = require_values(wide.doctor_visits(tables), "specialization")
-    billed = tables.billing.select("patient_id").distinct()
     counts = (
-        lookup(visits, billed, "patient_id", "semi")
+        require_values(wide.billed_visits(tables), "specialization")
         .groupBy("specialization")
         .agg(F.count_distinct("appointment_id").alias("num_appointments"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.text import full_name
 from wardbook.operators.distributions import crosstab, histogram
 from wardbook.operators.frames import require_values
-from wardbook.operators.joins import lookup
 from wardbook.operators.quantiles import MONEY, median_of_counts, value_counts
 from wardbook.operators.ranking import largest_first, top_k
 from wardbook.plans import wide
@@ -24,9 +23,8 @@ def revenue_trend(tables: Dataset) -> DataFrame:
 def top_doctors_by_revenue(tables: Dataset, k: int = 10) -> DataFrame:
     """The k doctor names with the largest sum in the wide table. Namesakes count as one."""
     name = ["doctor_first_name", "doctor_last_name"]
-    visits = require_values(wide.doctor_visits(tables), name)
     revenue = (
-        lookup(visits, wide.billed_per_visit(tables), "patient_id", "inner")
+        require_values(wide.visit_amounts(tables), name)
         .groupBy(name)
         .agg(F.sum("amount").alias("revenue"))
     )

@@ -63,6 +63,10 @@ class BatchLog:
         folders = [self.folder(batch_id) for batch_id in batch_ids]
         return self.spark.read.load(folders, format="parquet", schema=self.schema)
 
+    def read_last(self, before: float = math.inf) -> DataFrame:
+        """The newest batch alone, for a log in which each batch is a whole new version."""
+        return self.read(self.batch_ids(before)[-1:])
+
 
 class KeyedTable:
     """A table in which each batch replaces all rows of the keys that it mentions.
@@ -104,7 +108,7 @@ class KeyedTable:
         rows = self.snapshots.read(snapshot)
         batches = [self.changes.read([n]).withColumn("_batch", F.lit(n)) for n in pending]
         rows = union_all([rows, *batches])
-        if keys is not None:
+        if keys is not None and (snapshot or pending):
             rows = lookup(rows, keys.select(self.key).distinct(), self.key, "semi")
         if batches:
             newest = union_all(batches).groupBy(self.key).agg(F.max("_batch").alias("_newest"))

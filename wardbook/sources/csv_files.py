@@ -40,5 +40,5 @@ def read_csv(
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files, one per partition."""
-    table.write.options(**_DIALECT, quoteAll=True).csv(path, mode="overwrite")
+    """Write a new folder of CSV files, one per partition."""
+    table.write.options(**_DIALECT, quoteAll=True).csv(path)

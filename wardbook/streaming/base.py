@@ -42,14 +42,16 @@ class StreamJob(ABC):
     Started again on the same folder, it resumes where it stopped and counts nothing twice.
     """
 
+    output_mode = "append"
+
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.stream = stream
         self.spark = stream.sparkSession
         self.folder = folder
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream with its sink."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what follows from a batch. After a stop, the last batch may come again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -57,7 +59,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query, with a trigger such as `processingTime="1 minute"` if given."""
-        writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.store)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
         with _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -66,19 +72,16 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-
-class AppendJob(StreamJob):
-    """A job that adds the rows of a stream, stateful or not, to one Parquet table."""
-
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", f"{self.folder}/rows")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/rows")
+    @contextmanager
+    def _held(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """A batch in a scratch folder, where it can be read again and joins know its size."""
+        with scratch_folder(self.spark, "batch") as path:
+            write_parquet(batch, path)
+            yield self.spark.read.schema(batch.schema).parquet(path)
 
 
 class RoutingJob(StreamJob):
-    """A job that adds each batch of a stateless stream to several tables.
+    """Adds each batch of a stateless stream to several tables.
 
     `routes` maps a table's name to the function that picks and shapes its rows. The first table
     is the job's result.
@@ -94,55 +97,34 @@ class RoutingJob(StreamJob):
             for name, route in routes.items()
         }
 
-    def _writer(self) -> DataStreamWriter:
-        def distribute(batch: DataFrame, batch_id: int) -> None:
-            def add(name: str) -> None:
-                self.tables[name].add(batch_id, self.routes[name](batch))
-
-            for_each(self.spark, self.routes, add)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        def add(name: str) -> None:
+            self.tables[name].add(batch_id, self.routes[name](batch))
 
-        return self.stream.writeStream.foreachBatch(distribute)
+        for_each(self.spark, self.routes, add)
 
     def result(self) -> DataFrame:
         return next(iter(self.tables.values())).read()
 
 
 class SummaryJob(StreamJob):
-    """A job that stores a small streaming aggregate anew after every batch.
+    """Stores a small streaming aggregate anew after every batch.
 
     Each version gets a folder of its own, so a reader never meets one that is half written.
     """
 
+    output_mode = "complete"
+
     def __init__(self, summary: DataFrame, folder: str) -> None:
         super().__init__(summary, folder)
         self.versions = BatchLog(self.spark, f"{folder}/summary", summary.schema)
 
-    def _writer(self) -> DataStreamWriter:
-        def publish(summary: DataFrame, batch_id: int) -> None:
-            if self.versions.has(batch_id):
-                # Spark saves the state only as the batch is computed, so it cannot be skipped.
-                summary.write.save(format="noop", mode="append")
-            else:
-                self.versions.add(batch_id, summary)
-
-        return self.stream.writeStream.outputMode("complete").foreachBatch(publish)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.versions.has(batch_id):
+            # Spark saves the state only as the batch is computed, so it cannot be skipped.
+            batch.write.save(format="noop", mode="append")
+        else:
+            self.versions.add(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.versions.read(self.versions.batch_ids()[-1:])
-
-
-class MergingJob(StreamJob):
-    """A job that merges each batch into tables which it also reads."""
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Store what follows from a batch. After a stop the last batch may come again."""
-
-    def _writer(self) -> DataStreamWriter:
-        def read_once(batch: DataFrame, batch_id: int) -> None:
-            # Stored, the batch can be read repeatedly, and joins against it know its size.
-            with scratch_folder(self.spark, "batch") as path:
-                write_parquet(batch, path)
-                self.merge(self.spark.read.schema(batch.schema).parquet(path), batch_id)
-
-        return self.stream.writeStream.foreachBatch(read_once)
+        return self.versions.read_last()

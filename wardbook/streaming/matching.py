@@ -1,51 +1,96 @@
-"""Pairing a stream of bills with a stream of treatments, whichever side arrives first."""
+"""Pairing a stream of bills with a stream of treatments, whichever side arrives first.
+
+Without a watermark, Spark's own stream-to-stream join would keep every row in its state store for
+good, and all rows of a catch-all treatment id in one partition of it. Here past rows are kept as
+Parquet, and each batch is an ordinary join that can be salted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.missing import is_present, or_null
 from wardbook.functions.parsing import parse_date, parse_number
+from wardbook.operators.frames import union_all
+from wardbook.operators.joins import lookup, tiled_join
+from wardbook.sources.batches import BatchLog
+from wardbook.streaming.base import StreamJob
 
 MAX_DELAY_DAYS = 30
 
+_PAIRS = (
+    "treatment_id string, bill_id string, treatment_date date, bill_date date, delay_days int, "
+    "cost double, amount double"
+)
+
+
+class BillMatchJob(StreamJob):
+    """Every pair of a treatment and a bill for it dated the same day or up to the delay later."""
+
+    def __init__(
+        self,
+        raw_bills: DataFrame,
+        raw_treatments: DataFrame,
+        folder: str,
+        max_delay_days: int = MAX_DELAY_DAYS,
+    ) -> None:
+        self.max_delay_days = max_delay_days
+        bills = raw_bills.withColumns({"bill_id": or_null("bill_id"), "is_bill": F.lit(True)})
+        treatments = raw_treatments.selectExpr("*", "string(NULL) AS bill_id", "false AS is_bill")
+        arrivals = self._dated(bills, "bill_date", "amount").union(
+            self._dated(treatments, "treatment_date", "cost")
+        )
+        super().__init__(arrivals, folder)
+        self.arrivals = BatchLog(self.spark, f"{folder}/arrivals", arrivals.schema)
+        self.pairs = BatchLog(self.spark, f"{folder}/pairs", _PAIRS)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the pairs whose later row is in this batch, so that each is found exactly once."""
+        self.arrivals.add(batch_id, batch.sortWithinPartitions("period"))
+        new = self.arrivals.read([batch_id])
+        if not self.arrivals.batch_ids(before=batch_id):
+            self.pairs.add(batch_id, self._pair(bills=new, treatments=new))
+            return
+        with self._held(self._earlier_partners(new, batch_id)) as old:
+            found = [
+                self._pair(bills=new, treatments=new.union(old)),
+                self._pair(bills=old, treatments=new),
+            ]
+            self.pairs.add(batch_id, union_all(found))
 
-def match_bills_to_treatments(
-    raw_bills: DataFrame, raw_treatments: DataFrame, max_delay_days: int = MAX_DELAY_DAYS
-) -> DataFrame:
-    """Every pair of a treatment and a bill for it dated the same day or up to the delay later.
-
-    The join key includes the period of the calendar that the bill falls in. A catch-all treatment
-    id is thereby spread over many state partitions, and its rows meet only those near them in time.
-    """
-
-    def period_of(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / (max_delay_days + 1))
-
-    def dated(raw: DataFrame, day: str) -> DataFrame:
-        usable = raw.where(is_present("treatment_id") & parse_date.accepts(F.col(day)))
-        return usable.withColumn(day, parse_date.read(F.col(day)))
-
-    bills = dated(raw_bills, "bill_date").select(
-        "treatment_id",
-        period_of("bill_date").alias("period"),
-        or_null("bill_id").alias("bill_id"),
-        "bill_date",
-        parse_number("amount").alias("amount"),
-    )
-    last_day = F.date_add("treatment_date", max_delay_days)
-    treatments = dated(raw_treatments, "treatment_date").select(
-        "treatment_id",
-        F.explode(F.sequence(period_of("treatment_date"), period_of(last_day))).alias("period"),
-        "treatment_date",
-        parse_number("cost").alias("cost"),
-    )
-    return (
-        bills.join(treatments, ["treatment_id", "period"])
-        .withColumn("delay_days", F.datediff("bill_date", "treatment_date"))
-        .where(f"delay_days BETWEEN 0 AND {max_delay_days}")
-        .select(
-            "treatment_id", "bill_id", "treatment_date", "bill_date", "delay_days", "cost", "amount"
+    def result(self) -> DataFrame:
+        return self.pairs.read()
+
+    def _dated(self, raw: DataFrame, date_column: str, price_column: str) -> DataFrame:
+        """The rows that can pair at all. Partners lie in the same `period` or in adjacent ones."""
+        day = parse_date.read(F.col(date_column))
+        usable = raw.where(is_present("treatment_id") & parse_date.accepts(F.col(date_column)))
+        return usable.select(
+            "is_bill",
+            "treatment_id",
+            "bill_id",
+            day.alias("day"),
+            parse_number(price_column).alias("price"),
+        ).withColumn("period", F.floor(F.unix_date("day") / (self.max_delay_days + 1)))
+
+    def _earlier_partners(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Stored rows that the new ones could pair with. Parquet skips the other periods."""
+        nearby = new.selectExpr("explode(sequence(period - 1, period + 1))").distinct()
+        periods = [period for (period,) in nearby.collect()]
+        earlier = self.arrivals.read(self.arrivals.batch_ids(before=batch_id))
+        ids = new.select("treatment_id").distinct()
+        return lookup(earlier.where(F.col("period").isin(periods)), ids, "treatment_id", "semi")
+
+    def _pair(self, bills: DataFrame, treatments: DataFrame) -> DataFrame:
+        bills = bills.where("is_bill").selectExpr(
+            "treatment_id", "bill_id", "day AS bill_date", "price AS amount"
+        )
+        treatments = treatments.where("NOT is_bill").selectExpr(
+            "treatment_id", "day AS treatment_date", "price AS cost"
+        )
+        return (
+            tiled_join(bills, treatments, "treatment_id")
+            .withColumn("delay_days", F.datediff("bill_date", "treatment_date"))
+            .where(f"delay_days BETWEEN 0 AND {self.max_delay_days}")
         )
-    )

@@ -10,12 +10,12 @@ from wardbook.operators.sequences import merge_periods
 from wardbook.plans.labels import COMPLETED, status_is
 from wardbook.plans.recipes import RECIPES
 from wardbook.sources.batches import KeyedTable
-from wardbook.streaming.base import MergingJob
+from wardbook.streaming.base import StreamJob
 
 EPISODE_GAP_DAYS = 30
 
 
-class PaymentStatusJob(MergingJob):
+class PaymentStatusJob(StreamJob):
     """Bills per payment method and status, as updates move them from one cell to another."""
 
     def __init__(self, updates: DataFrame, folder: str) -> None:
@@ -23,15 +23,16 @@ class PaymentStatusJob(MergingJob):
         self.ledger = BillLedger(self.spark, folder)
         self.totals = payment_totals(self.spark, f"{folder}/totals")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.merge(batch_id, batch)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with self._held(batch) as updates:
+            self.ledger.merge(batch_id, updates)
         self.totals.follow(self.ledger, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-class CareEpisodeJob(MergingJob):
+class CareEpisodeJob(StreamJob):
     """Each patient's completed appointments, grouped into episodes without a long gap.
 
     A batch rewrites the episodes of its own patients only. A late appointment can extend an
@@ -52,10 +53,11 @@ class CareEpisodeJob(MergingJob):
         self.max_gap_days = max_gap_days
         self.episodes = KeyedTable(self.spark, f"{folder}/episodes", "patient_id", visits.schema)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.episodes.read(before=batch_id, keys=batch)
-        merged = merge_periods(known.unionByName(batch), "patient_id", self.max_gap_days)
-        self.episodes.replace(batch_id, merged)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with self._held(batch) as visits:
+            known = self.episodes.read(before=batch_id, keys=visits)
+            merged = merge_periods(known.unionByName(visits), "patient_id", self.max_gap_days)
+            self.episodes.replace(batch_id, merged)
 
     def result(self) -> DataFrame:
         return self.episodes.read().withColumnRenamed("n", "num_appointments")

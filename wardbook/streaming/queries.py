@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.plans.facts import doctor_specializations
 from wardbook.plans.inputs import reporting_table
-from wardbook.sources.storage import materialize, new_scratch_folder
+from wardbook.sources.storage import new_scratch_folder
 from wardbook.sources.tables import stream_raw
 from wardbook.streaming import ingest, summaries
-from wardbook.streaming.base import AppendJob, SummaryJob
-from wardbook.streaming.matching import match_bills_to_treatments
+from wardbook.streaming.base import SummaryJob
+from wardbook.streaming.heatmap import SpecializationHeatmapJob
+from wardbook.streaming.matching import BillMatchJob
 from wardbook.streaming.merges import CareEpisodeJob, PaymentStatusJob
 
 
@@ -49,10 +49,9 @@ def stream_specialization_heatmap(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Keep weekday-by-hour counts per specialization current as bookings arrive."""
-    # Stored once, so that the doctors are not cleaned again for every batch.
-    doctors = materialize(doctor_specializations(reporting_table(spark, data_dir, "doctors")))
-    cells = summaries.specialization_heatmap(stream_raw(spark, data_dir, "appointments"), doctors)
-    return SummaryJob(cells, _home(spark, folder)).catch_up()
+    appointments = stream_raw(spark, data_dir, "appointments")
+    doctors = reporting_table(spark, data_dir, "doctors")
+    return SpecializationHeatmapJob(appointments, doctors, _home(spark, folder)).catch_up()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -73,10 +72,9 @@ def stream_bill_treatment_match(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Pair arriving bills with arriving treatments, showing the delay and both prices."""
-    pairs = match_bills_to_treatments(
-        stream_raw(spark, data_dir, "billing"), stream_raw(spark, data_dir, "treatments")
-    )
-    return AppendJob(pairs, _home(spark, folder)).catch_up()
+    bills = stream_raw(spark, data_dir, "billing")
+    treatments = stream_raw(spark, data_dir, "treatments")
+    return BillMatchJob(bills, treatments, _home(spark, folder)).catch_up()
 
 
 def stream_care_episodes(

@@ -1,4 +1,4 @@
-"""Streaming aggregates with one row of state per month, day or heatmap cell.
+"""Streaming aggregates with one row of state per month or day.
 
 Each function also works on a static table. `SummaryJob` keeps its result stored.
 """
@@ -8,10 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import hour_of, month_of, weekday_of
+from wardbook.functions.dates import month_of
 from wardbook.functions.missing import count_missing
-from wardbook.operators.cleaning import clean
-from wardbook.plans.facts import with_specialization
 from wardbook.plans.labels import PAID, payment_is
 from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import SOURCE_COLUMNS
@@ -40,20 +38,6 @@ def monthly_revenue(raw_bills: DataFrame) -> DataFrame:
     )
 
 
-def specialization_heatmap(raw_appointments: DataFrame, specializations: DataFrame) -> DataFrame:
-    """Clean appointments per specialization, weekday and hour. `specializations` is static."""
-    appointments = clean(raw_appointments, RECIPES["appointments"])
-    return (
-        with_specialization(appointments, specializations)
-        .groupBy(
-            "specialization",
-            weekday_of("appointment_date").alias("day_of_week"),
-            hour_of("appointment_time").alias("hour"),
-        )
-        .agg(F.count("*").alias("num_appointments"))
-    )
-
-
 def feed_quality(updates: DataFrame) -> DataFrame:
     """Per day of change, the billing feed's volume, deletions, late arrivals and missing cells.
 
