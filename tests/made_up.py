@@ -23,19 +23,18 @@ _ARROW_TYPES = {
 # Per column: a sound value first, then other spellings and edge cases.
 _DATES = ["2024-01-01", "2024-1-31", "2024-02-29", "2024-3-1", "2025-12-31", "2026-01-02"]
 _BAD_DATES = ["2023-02-29", "0000-01-01", "2024-01-01\n", "13/04/2024", "03/04/2024", "9 AUG 2023"]
+_TIMES = ["09:00:00", "9:00", "12:05 AM", "12:05:09 pm", "\xa023:59:59.999999", "2024-2-29 0:07"]
+_BAD_TIMES = ["24:00", "13:00 PM", "2023-02-29 10:00", "9:00.5"]
 _MONEY = ["100", "100.00", " 1e2\t", ".5", "5.", "-0", "-40.25", "0.0005", "7654321.01", "1e999"]
 _PHONES = ["5550000001.0", "5550000001", "5550000002", "0", "-0.0", "555-000-0003"]
 _CELLS = {
     "appointment_id": [f"A{number}" for number in range(1, 60)],
     "bill_id": [f"B{number}" for number in range(1, 30)],
-    "doctor_id": ["D1", "D2", "D3", "D4", "D5", "D6", "d1", "D1 ", "Unknown", "D\U0001f600", "D\ufffd"],
+    "doctor_id": [*"D1 D2 D3 D4 D5 D6".split(), "d1", "D1 ", "Unknown", "D\U0001f600", "D\ufffd"],
     "patient_id": [*(f"P{number}" for number in range(1, 40)), " P1", "p1"],
     "treatment_id": [f"T{number}" for number in range(1, 80)],
     "appointment_date": _DATES * 4 + _BAD_DATES,
-    "appointment_time": [
-        *["09:00:00", "9:00", "12:05 AM", "12:05:09 pm", "\xa023:59:59.999999", "2024-2-29 0:07"] * 3,
-        *["24:00", "13:00 PM", "2023-02-29 10:00", "9:00.5"],
-    ],
+    "appointment_time": _TIMES * 3 + _BAD_TIMES,
     "reason_for_visit": ["Checkup", "EMERGENCY", "Emergency: " + 'fell, "badly"\n' * 500],
     "status": ["Completed", " completed\t", "COMPLETED", "No-Show", "no-show", "Cancelled", " "],
     "bill_date": _DATES * 4 + _BAD_DATES,
@@ -89,7 +88,9 @@ def row(table: str, **cells: str | None) -> dict:
     return {column: _CELLS[column][0] for column in SOURCE_COLUMNS[table]} | cells
 
 
-def update(update_id: int, hour: float, delay: float = 0, is_deleted: bool = False, **cells) -> dict:
+def update(
+    update_id: int, hour: float, delay: float = 0, is_deleted: bool = False, **cells: str | None
+) -> dict:
     """A change to a bill, made some hours into 2026 and received `delay` hours later."""
     changed_at = datetime(2026, 1, 1) + timedelta(hours=hour)
     return row("billing", **cells) | {
@@ -112,7 +113,10 @@ def _odd_rows(table: str, count: int, rng: random.Random) -> Rows:
     rows = []
     for _ in range(count):
         gap_share = rng.choice([0.03, 0.03, 0.03, 0.2, 0.9])
-        pools = {c: _ANYWHERE if rng.random() < gap_share else _CELLS[c] for c in SOURCE_COLUMNS[table]}
+        pools = {
+            column: _ANYWHERE if rng.random() < gap_share else _CELLS[column]
+            for column in SOURCE_COLUMNS[table]
+        }
         rows += [{c: rng.choice(pool) for c, pool in pools.items()}] * rng.choice([1, 1, 1, 2])
     return [*rows, dict.fromkeys(SOURCE_COLUMNS[table])]
 
@@ -125,8 +129,9 @@ def odd_tables(seed: int = 7) -> dict[str, Rows]:
     tables["billing"].append(row("billing", patient_id="never booked"))
     tables["patients"].append(row("patients", patient_id="never booked"))
     tables["doctors"].append(row("doctors", doctor_id=None, specialization="Only Without Id"))
+    hours, delays = [0, 0, 0.5, 1, 30, 31], [0, 24, 24.001, 900]
     changes = [
-        update(-i, rng.choice([0, 0, 0.5, 1, 30, 31]), rng.choice([0, 24, 24.001, 900]), i % 6 == 0, **bill)
+        update(-i, rng.choice(hours), rng.choice(delays), i % 6 == 0, **bill)
         for i, bill in enumerate(_odd_rows("billing", 150, rng), start=1)
     ]
     tables["billing_updates"] = changes + rng.sample(changes, 30)

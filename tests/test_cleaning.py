@@ -3,11 +3,14 @@
 from dataclasses import replace
 from datetime import date
 
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, plain_rows
 from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.functions.text import strip_upper
 from wardbook.operators.cleaning import Constant, Median, Mode, Recipe, audit, clean, dropped_rows
 from wardbook.plans.queries import clean_appointments, clean_billing
+from wardbook.plans.recipes import with_date_recovery
+from wardbook.quality.completeness import complete_rows
+from wardbook.sources.tables import read_raw_dataset
 
 
 def raw_table(spark, recipe, rows):
@@ -70,6 +73,13 @@ def test_columns_may_be_named_like_intermediate_ones(spark):
     assert_rows(clean(raw, recipe), [("a", 4.0), ("b", 4.0)])
 
 
+def test_date_recovery_keeps_the_usual_rows_and_the_rescuable_ones(spark, odd_dir):
+    rescuable = plain_rows("rescuable_rows", odd_dir, "table_name, row_id")
+    kept = complete_rows(read_raw_dataset(spark, odd_dir), with_date_recovery())
+    assert rescuable
+    assert_rows(kept, plain_rows("drop_incomplete_rows", odd_dir) + rescuable)
+
+
 def test_a_query_pays_only_for_the_columns_it_reads(spark, small_dir):
     bills = clean_billing(spark, small_dir)
     assert "Window" in physical_plan(bills.select("amount"))

@@ -1,4 +1,4 @@
-"""CSV files survive a round trip, and delivered CSV text is read as Python's csv module reads it."""
+"""CSV files survive a round trip, and delivered text is read as Python's csv module reads it."""
 
 import csv
 import io

@@ -58,4 +58,5 @@ def test_guessing_reads_at_least_what_declared_formats_read(spark, odd_dir):
     for text, clock, _ in plain_rows("coerce_time", odd_dir):
         assert clock in (None, guessed["appointment_time", text].parsed_time)
     for column, text, _, day, _ in plain_rows("date_format_recovery", odd_dir):
-        assert guessed[column, text].is_ambiguous or day in (None, guessed[column, text].parsed_date)
+        reading = guessed[column, text]
+        assert reading.is_ambiguous or day in (None, reading.parsed_date)

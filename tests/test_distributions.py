@@ -89,6 +89,7 @@ def test_crosstab_fills_absent_pairs_and_ignores_nulls(spark):
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):
-    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id > 70000 THEN -2 WHEN id < 900 THEN -3 ELSE id END"
+    value = "if(id % 100 = 0, -1, if(id > 70000, -2, if(id < 900, -3, id)))"
     table = spark.range(0, 100_000, numPartitions=7).selectExpr(f"string({value}) AS key")
-    assert_rows(frequent_values(table, "key", 0.01), [("-1", 1000, 100_000), ("-2", 29_700, 100_000)])
+    expected = [("-1", 1000, 100_000), ("-2", 29_700, 100_000)]
+    assert_rows(frequent_values(table, "key", 0.01), expected)

@@ -69,7 +69,8 @@ def test_any_finite_number_survives_a_round_trip(spark, numbers):
 def test_any_time_reads_the_same_in_every_form(spark, times):
     forms = ["%H:%M:%S", "%H:%M:%S.%f", "%I:%M:%S %p", "2024-01-31 %H:%M:%S"]
     texts = [time.strftime(form).removeprefix("0") for time in times for form in forms]
-    assert evaluate(spark, parse_time, texts) == [f"{time:%H:%M:%S}" for time in times for _ in forms]
+    expected = [f"{time:%H:%M:%S}" for time in times for _ in forms]
+    assert evaluate(spark, parse_time, texts) == expected
 
 
 def test_the_first_format_that_gives_a_real_day_wins(spark):

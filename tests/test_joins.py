@@ -1,7 +1,6 @@
 """The joins give the rows of a plain join, and spread a key that holds a third of all rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_rows, largest_partition_share, physical_plan, settings_applied
 from wardbook.operators import joins

@@ -33,7 +33,8 @@ def assert_beats_group_rates(scored, examples):
     rule = held_out.group.map(training.groupby("group").label.mean()).fillna(training.label.mean())
     assert len(scored) == len(held_out) >= 1000
     assert scored.probability.mean() == pytest.approx(scored.label.mean(), abs=0.05)
-    assert area_under_curve(scored.label, scored.probability) > area_under_curve(held_out.label, rule)
+    to_beat = area_under_curve(held_out.label, rule)
+    assert area_under_curve(scored.label, scored.probability) > to_beat
 
 
 def test_no_show_risk_beats_the_rate_per_reason(spark, medium_dir):
@@ -138,7 +139,13 @@ def swap(first, second):
     ("query", "table", "answer", "falsify", "revealed"),
     [
         (models.no_show_model, "appointments", "status", swap("Completed", "No-Show"), "label"),
-        (models.payment_failure_model, "billing", "payment_status", swap("Paid", "Failed"), "label"),
+        (
+            models.payment_failure_model,
+            "billing",
+            "payment_status",
+            swap("Paid", "Failed"),
+            "label",
+        ),
         (models.treatment_cost_model, "treatments", "cost", lambda _: "99999", "cost"),
         (models.revenue_forecast, "billing", "treatment_id", lambda _: None, "actual"),
         (models.patient_segments, "billing", "amount", lambda amount: amount, "billed"),

@@ -90,9 +90,9 @@ def test_a_run_warns_about_its_own_drift_only(spark, tmp_path, caplog):
 
 def test_a_month_of_spoiled_bills_is_flagged(spark, tmp_path):
     bills = [
-        row("billing", bill_date=f"2024-{month}-1", payment_method="" if month == 5 and i else "Cash")
+        row("billing", bill_date=f"2024-{month}-1", payment_method=method)
         for month in range(1, 7)
-        for i in range(4)
+        for method in (["Cash", "", "", ""] if month == 5 else ["Cash"] * 4)
     ]
     alerts = kpi_drift_alerts(spark, write_tables(tmp_path, billing=bills)).where("is_drifting")
     assert_rows(

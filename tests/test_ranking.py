@@ -81,7 +81,8 @@ def test_lines_through_weighted_rows_agree_with_numpy(spark):
     x, copies = rng.integers(0, 30, 200) / 10, rng.integers(1, 4, 200)
     y = 1e6 + 3 * x + rng.normal(size=200)
     rows = [("line", *point) for point in zip(x.tolist(), y.tolist(), copies.tolist(), strict=True)]
-    rows += [("one x", 0.1, 1.0, 3), ("one x", 0.1, 2.0, 7), ("one y", 1.0, 0.1, 3), ("one y", 2.0, 0.1, 7)]
+    rows += [("one x", 0.1, 1.0, 3), ("one x", 0.1, 2.0, 7)]
+    rows += [("one y", 1.0, 0.1, 3), ("one y", 2.0, 0.1, 7)]
     table = spark.createDataFrame(rows, "g string, age double, amount double, copies bigint")
     lines = {row.g: row for row in weighted.fit_lines(table, "g", "age", "amount").collect()}
 

@@ -55,8 +55,8 @@ def test_failed_runs_are_recorded_and_the_next_restores_all(spark, odd_dir, sour
     assert_rows(
         log.findings("loads").select("table_name", "status", "rows_offered", "rows_stored"),
         [
-            ("bills", "failed", count, None) if name == "billing" else (name, "loaded", count, count)
-            for name, count in clean_rows.items()
+            ("bills", "failed", n, None) if name == "billing" else (name, "loaded", n, n)
+            for name, n in clean_rows.items()
         ],
     )
 

@@ -45,7 +45,8 @@ def test_doctors_who_share_a_name_are_ranked_as_one(spark, tmp_path):
 def test_the_heatmap_tells_a_quiet_hour_from_a_closed_day(spark, tmp_path):
     monday = row("appointments", appointment_date="2024-01-01", appointment_time="9:00")
     tuesday = row("appointments", appointment_date="2024-01-02", appointment_time="10:59")
-    heatmap = reports.appointment_heatmap(spark, write_tables(tmp_path, appointments=[monday, tuesday]))
+    data = write_tables(tmp_path, appointments=[monday, tuesday])
+    heatmap = reports.appointment_heatmap(spark, data)
     cells = {(day, hour): count for day, hour, count in heatmap.collect()}
     assert len(cells) == 14
     assert (cells["Monday", 9], cells["Monday", 10], cells["Wednesday", 9]) == (1, 0, None)
@@ -64,6 +65,6 @@ def test_the_sample_is_drawn_from_the_scatter_and_resembles_it(spark, medium_dir
         sample = samples[specialization]
         assert len(sample) == min(1000, len(population))
         assert Counter(sample) <= Counter(population)
-        for drawn, whole in zip(np.sort(sample, axis=0).T, np.sort(population, axis=0).T, strict=True):
+        for drawn, whole in zip(np.sort(sample, 0).T, np.sort(population, 0).T, strict=True):
             shares = [np.searchsorted(side, whole, "right") / len(side) for side in (drawn, whole)]
             assert np.abs(shares[0] - shares[1]).max() <= 0.09

@@ -53,6 +53,7 @@ def test_periods_merge_up_to_the_gap_and_through_nested_ones(spark):
     def period(first, last, n):
         return "p", date(2024, 1, 1) + timedelta(first), date(2024, 1, 1) + timedelta(last), n
 
-    rows = [period(0, 100, 5), period(0, 0, 1), period(9, 9, 1), period(130, 130, 2), period(161, 161, 1)]
+    rows = [period(0, 100, 5), period(0, 0, 1), period(9, 9, 1)]
+    rows += [period(130, 130, 2), period(161, 161, 1)]
     table = spark.createDataFrame(rows, "key string, first_date date, last_date date, n bigint")
     assert_rows(merge_periods(table, "key", 30), [period(0, 130, 9), period(161, 161, 1)])

@@ -24,7 +24,8 @@ def test_fill_medians(spark, medium_dir):
     assert len(medians) == 5
     for row in medians:
         numbers = [cell for cell in cells[row.column_name] if cell is not None]
-        assert (row.valid_count, row.gap_count) == (len(numbers), cells[row.column_name].count(None))
+        assert row.valid_count == len(numbers)
+        assert row.gap_count == cells[row.column_name].count(None)
         assert_rank(row.approx_median, numbers, 0.5, 0.001)
 
 

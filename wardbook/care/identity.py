@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.missing import is_present, or_null
+from wardbook.functions.missing import is_present, or_null, with_nulls
 from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.functions.text import strip_lower
 from wardbook.operators.frames import require_values, union_all
@@ -18,6 +18,7 @@ from wardbook.operators.similarity import one_edit_apart
 from wardbook.sources.storage import materialize
 
 _BLOCK = ["born", "varies", "other_name"]
+_REGISTRATION = ("registration_date", "patient_id")
 
 
 def match_candidates(raw_patients: DataFrame) -> DataFrame:
@@ -98,3 +99,27 @@ def identity_clusters(raw_patients: DataFrame) -> DataFrame:
         "coalesce(person_id, patient_id) AS person_id",
         "coalesce(cluster_size, 1) AS cluster_size",
     )
+
+
+def master_records(raw_patients: DataFrame) -> DataFrame:
+    """One row per person of `identity_clusters`, merged from all of their registrations.
+
+    Each detail comes from the latest registration that has it, so a person who registered again
+    with half the form filled in loses nothing. Ties go to the larger id, then the larger text.
+    """
+    details = [name for name in raw_patients.columns if name not in _REGISTRATION]
+    rows = with_nulls(raw_patients).withColumn("registration_date", parse_date("registration_date"))
+    order = ", ".join(_REGISTRATION)
+    latest = (
+        F.expr(f"max_by({name}, ({order}, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in details
+    )
+    return (
+        lookup(rows, identity_clusters(raw_patients), "patient_id", "inner")
+        .groupBy("person_id")
+        .agg(
+            F.max("cluster_size").alias("num_ids"),
+            F.min("registration_date").alias("first_registered"),
+            *latest,
+        )
+    )

@@ -71,6 +71,11 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(read_raw(spark, data_dir, "patients"))
 
 
+def patient_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with the latest known details from all of their registrations."""
+    return identity.master_records(read_raw(spark, data_dir, "patients"))
+
+
 def hospital_kpi_scorecard(
     spark: SparkSession, data_dir: str, beds: int | None = None
 ) -> DataFrame:

@@ -60,13 +60,13 @@ def workload(appointments: DataFrame) -> DataFrame:
     Cancelled appointments do not count.
     """
     key = ["doctor_id", "month"]
-    things = (["appointment_id"], ["patient_id"], ["day", "appointment_id"])
+    lists = [[*key, "appointment_id"], [*key, "patient_id"], [*key, "day", "appointment_id"]]
     # One shuffle makes all three distinct lists. The columns outside a list are null in its rows.
     distinct = (
         appointments.where(~status_is(CANCELLED))
         .withColumnRenamed("appointment_date", "day")
         .withColumn("month", month_of("day"))
-        .groupingSets([key + thing for thing in things], *key, "day", "appointment_id", "patient_id")
+        .groupingSets(lists, *key, "day", "appointment_id", "patient_id")
         .count()
     )
     per_day = distinct.groupBy(*key, "day").agg(

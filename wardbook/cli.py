@@ -12,6 +12,7 @@ from wardbook import catalog
 from wardbook.jobs.extract import extract, stage
 from wardbook.jobs.refresh import open_run_log, refresh
 from wardbook.jobs.report import summarize_reports, write_reports
+from wardbook.plans.recipes import RECIPES, with_date_recovery
 from wardbook.session import get_session
 from wardbook.sources.csv_files import write_csv
 from wardbook.sources.warehouse import open_warehouse
@@ -28,6 +29,10 @@ _OPTIONS = {
         "action": "store_true",
         "help": "promise that no CSV field holds a line break, so that large files can be split",
     },
+    "--recover-dates": {
+        "action": "store_true",
+        "help": "also read dates such as 3/4/2024 or 9 Aug 2023, instead of discarding them",
+    },
     "--state": {"help": "folder in which a stream keeps its progress between calls"},
     "--output": {"help": "new folder for the result; without it the first rows are shown"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
@@ -42,6 +47,7 @@ def _refresh(args: Namespace) -> None:
         args.warehouse,
         args.reports,
         args.as_of,
+        recipes=with_date_recovery() if args.recover_dates else RECIPES,
         multiline=not args.single_line,
     )
     outputs.orderBy("kind", "output_name").show(truncate=False)
@@ -80,7 +86,8 @@ def _query(args: Namespace) -> None:
     if query is None:
         raise SystemExit(f"there is no query {args.name!r}; see the command 'list'")
     options = {}
-    for flag, parameter, value in ("--as-of", "as_of", args.as_of), ("--state", "folder", args.state):
+    given = {"as_of": ("--as-of", args.as_of), "folder": ("--state", args.state)}
+    for parameter, (flag, value) in given.items():
         if value is None:
             continue
         if parameter not in inspect.signature(query).parameters:
@@ -106,8 +113,9 @@ def _parser() -> ArgumentParser:
             command.add_argument(flag, **_OPTIONS[flag])
         return command
 
-    add("refresh", _refresh, "--sources", "--warehouse", "--reports", "--as-of", "--single-line")
-    add("report", _report, "--warehouse", "--reports", "--as-of")
+    reporting = ("--warehouse", "--reports", "--as-of")
+    add("refresh", _refresh, "--sources", *reporting, "--single-line", "--recover-dates")
+    add("report", _report, *reporting)
     add("runs", _runs, "--reports")
     add("extract", _extract, "--sources", "--data", "--single-line")
     add("list", _list)

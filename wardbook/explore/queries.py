@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import WEEKDAYS, age_on, hour_of, month_of, plausible_age, weekday_of
-from wardbook.functions.missing import with_nulls
 from wardbook.functions.text import full_name, recode, strip_title, strip_upper
 from wardbook.operators.distributions import box_plot, crosstab, histogram
 from wardbook.operators.frames import require_values
@@ -58,12 +57,6 @@ def patients_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_doctor.agg(F.count_distinct("patient_id").alias("num_patients"))
 
 
-def complete_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw register rows in which no cell at all is missing."""
-    patients = with_nulls(read_raw(spark, data_dir, "patients"))
-    return require_values(patients, patients.columns)
-
-
 def patient_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's gender code and its caption, null for codes that reports leave out."""
     patients = reporting_table(spark, data_dir, "patients")

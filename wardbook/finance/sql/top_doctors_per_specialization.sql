@@ -7,6 +7,7 @@ SELECT specialization,
        (row_number() OVER (
            PARTITION BY specialization ORDER BY round(revenue, 3) DESC, doctor_id
        ))::INTEGER AS revenue_rank,
-       doctor_id, num_bills, revenue, if(round(total, 3) = 0, NULL, revenue / total) AS revenue_share
+       doctor_id, num_bills, revenue,
+       if(round(total, 3) = 0, NULL, revenue / total) AS revenue_share
 FROM earned
 QUALIFY revenue_rank <= 10

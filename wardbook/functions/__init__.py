@@ -1 +1 @@
-"""Column expressions for dirty text. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions for dirty text. All are built from Spark's own functions."""

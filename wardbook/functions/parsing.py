@@ -106,15 +106,28 @@ def parse_date_formats(text: Column | str, formats: Sequence[str]) -> Column:
 
     Returns a struct of the first `format` that fits and its `date`, or null if none does.
     """
-    text = strip(text)
     attempts = []
     for date_format in formats:
-        day = F.when(matches(text, _shape_of(date_format)), F.try_to_date(text, date_format))
+        day = _date_in_format(text, date_format)
         found = F.named_struct(F.lit("format"), F.lit(date_format), F.lit("date"), day)
         attempts.append(F.when(F.isnotnull(day), found))
     return F.coalesce(*attempts)
 
 
+def lenient_date_parser(formats: Sequence[str]) -> Parser:
+    """A `parse_date` that tries further formats on the text that it would refuse."""
+
+    def read(text: Column) -> Column:
+        return F.coalesce(parse_date(text), *(_date_in_format(text, each) for each in formats))
+
+    return Parser(accepts=lambda text: F.isnotnull(read(text)), read=read)
+
+
+def _date_in_format(text: Column | str, date_format: str) -> Column:
+    text = strip(text)
+    return F.when(matches(text, _shape_of(date_format)), F.try_to_date(text, date_format))
+
+
 def _shape_of(date_format: str) -> str:
     """The regular expression for text written in a date format."""
     pieces = [run.group() for run in re.finditer(r"(.)\1*", date_format)]

@@ -86,7 +86,7 @@ def _table_metrics(summary: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def run_metrics(table_summary: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The figures by which a refresh is compared with earlier ones: its cleaning and its reports."""
+    """The cleaning and report figures by which a refresh is compared with earlier ones."""
     reports = outputs.where("kind = 'report'")
     figures = _as_metrics(reports, "output_name", [], rows="row_count", total="total")
     return _table_metrics(table_summary, []).union(figures)

@@ -33,7 +33,7 @@ def extract(spark: SparkSession, source_dir: str, multiline: bool = True) -> Dat
 
 
 def stage(raw: Dataset, data_dir: str) -> Dataset:
-    """Store extracted tables as a data folder and read them from there.
+    """Store extracted tables as a new data folder and read them from there.
 
     Cleaning reads a table several times. This way its CSV is parsed once, and later passes get
     files that can be split and read column by column.

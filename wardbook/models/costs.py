@@ -30,6 +30,7 @@ def expected_costs(raw_treatments: DataFrame, cutoff: date) -> DataFrame:
     # Rows without a type or an effort are a group of their own, with its own typical cost.
     rows = rows.fillna("", COST_FEATURES.labels)
     is_usable = (F.col("cost") > 0) & (F.col("treatment_date") < cutoff)
-    expected = learn_positive(rows.where(is_usable).withColumn("label", F.col("cost")), COST_FEATURES)
+    training = rows.where(is_usable).withColumnRenamed("cost", "label")
+    expected = learn_positive(training, COST_FEATURES)
     others = rows.where(~F.equal_null(is_usable, F.lit(True)))
     return others.select("treatment_id", "treatment_date", "cost", expected.alias("predicted_cost"))

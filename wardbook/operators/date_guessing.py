@@ -37,7 +37,8 @@ _FIELD_ORDERS = ("YMD", "MDY", "DMY", "YM", "MY", "Y")
 
 # '14:30', 't14:30:07.65z', '2:30:07 p.m.' or '2pm'. A zone is skipped: the wall clock is kept.
 _CLOCK = (
-    r"(?:(?<=\d)t)?(?<![\d:])(\d\d?)(?=:\d\d| ?[ap]\.?m\b)(?::(\d\d))?(?::(\d\d)(?:\.\d+)?)?(?![\d:])"
+    r"(?:(?<=\d)t)?(?<![\d:])(\d\d?)(?=:\d\d| ?[ap]\.?m\b)"
+    r"(?::(\d\d))?(?::(\d\d)(?:\.\d+)?)?(?![\d:])"
     r"(?: ?([ap])\.?m\b\.?)?(?: ?(?:z|utc|gmt|[+-]\d\d:?\d\d)\b)?"
 )
 _FILLER = r"(?<=\d)(?:st|nd|rd|th)\b|\b(?:of|at|(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*)\b"

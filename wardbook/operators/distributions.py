@@ -55,15 +55,14 @@ def histogram(counts: DataFrame, bins: int) -> DataFrame:
     placed = counts.withColumn("edges", edges.scalar()).selectExpr(bin_number, "n")
     blanks = edges.selectExpr(f"posexplode(slice(edges, 1, {bins})) AS (bin, bin_lo)", "edges")
     blanks = blanks.selectExpr("bin", "bin_lo", "edges[bin + 1] AS bin_hi", "0L AS n")
-    return (
-        blanks.unionByName(placed, allowMissingColumns=True)
-        .groupBy("bin")
-        .agg(F.max("bin_lo").alias("bin_lo"), F.max("bin_hi").alias("bin_hi"), F.sum("n").alias("n"))
+    by_bin = blanks.unionByName(placed, allowMissingColumns=True).groupBy("bin")
+    return by_bin.agg(
+        F.max("bin_lo").alias("bin_lo"), F.max("bin_hi").alias("bin_hi"), F.sum("n").alias("n")
     )
 
 
 def quartile_fences(counts: DataFrame, by: str, search: Sequence[int] = ANY_NUMBERS) -> DataFrame:
-    """Per group the exact `q1`, `median` and `q3`, and the `fence_lo` and `fence_hi` for outliers."""
+    """Per group the exact `q1`, `median` and `q3`, with `fence_lo` and `fence_hi` for outliers."""
     percents = {"q1": 25, "median": 50, "q3": 75}
     quartiles = (
         percentiles_of_counts(counts, list(percents.values()), [by], search)

@@ -9,15 +9,18 @@ from wardbook.operators.frames import require_values
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """Each `value` in at least `min_share` of the non-null cells, with its count `n` and the `total`.
+    """Each `value` in at least `min_share` of the non-null cells: `n` of the `total`.
 
     A Misra-Gries summary of fixed size names at most 2 / min_share candidates and misses no
     frequent value. A second pass counts only those, so the result is exact and little is shuffled.
     """
     values = require_values(rows, column).select(F.col(column).alias("value"))
     candidates = values.freqItems(["value"], support=min_share / 2).scalar()
-    marked = values.select(F.when(F.array_contains(candidates, F.col("value")), F.col("value")).alias("value"))
-    counts = marked.groupBy("value").agg(F.count("*").alias("n"))
-    summary = counts.agg(F.expr("collect_list(struct(value, n)) AS counts"), F.sum("n").alias("total"))
-    listed = summary.selectExpr("inline(counts)", "total")
-    return listed.where(f"value IS NOT NULL AND n >= total * {min_share}")
+    # All other values are counted together under null, which yields the total.
+    candidate = F.when(F.array_contains(candidates, F.col("value")), F.col("value"))
+    counts = values.withColumn("value", candidate).groupBy("value").agg(F.count("*").alias("n"))
+    return (
+        counts.selectExpr("collect_list(struct(value, n)) AS counts", "sum(n) AS total")
+        .selectExpr("inline(counts)", "total")
+        .where(f"value IS NOT NULL AND n >= total * {min_share}")
+    )

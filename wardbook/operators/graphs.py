@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardbook.operators.joins import lookup
 from wardbook.sources.storage import materialize, materialize_measured
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:

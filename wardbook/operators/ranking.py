@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import as_column
-from wardbook.operators.frames import as_list, require_values
+from wardbook.operators.frames import require_values
 
 # Sums of doubles vary in their last bits with the order of adding, so they are compared rounded.
 MONEY_DECIMALS = 3
@@ -72,10 +72,10 @@ def top_k_per_group(
     return leaders(leaders(rows, group, heat), group)
 
 
-def top_groups(rows: DataFrame, by: str | Sequence[str], measure: Column | str, k: int) -> DataFrame:
+def top_groups(rows: DataFrame, by: str, measure: Column | str, k: int) -> DataFrame:
     """The k groups with the largest sum, as `total`; ties go to the smaller key, nulls nowhere."""
     totals = require_values(rows, by).groupBy(by).agg(F.sum(measure).alias("total"))
-    return totals.orderBy(largest_first("total").asc_nulls_last(), *as_list(by)).limit(k)
+    return totals.orderBy(largest_first("total").asc_nulls_last(), by).limit(k)
 
 
 def keep_top_groups(rows: DataFrame, by: str, measure: Column | str, k: int) -> DataFrame:

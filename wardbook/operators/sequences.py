@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def consecutive_pairs(
     events: DataFrame, key: str, chunk: Column, order: Sequence[str], value: str
 ) -> DataFrame:
-    """One row per two neighbouring events of a key, with their non-null `earlier` and `later` value."""
+    """Each two neighbouring events of a key, as their non-null `earlier` and `later` value."""
     inside = Window.partitionBy(key, "chunk").orderBy(*order)
     chunked = events.withColumn("chunk", chunk).select(
         key,

@@ -18,13 +18,10 @@ def one_edit_apart(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     one edit apart always share such a stub, and texts that share one are at most two apart. How
     many can do so depends on their length and the alphabet, but not on the size of the block.
     """
-    columns = ", ".join(f"`{name}`" for name in block)
     # Cutting just past the end leaves the text whole.
-    stubs = (
-        texts.withColumn("cut", F.expr("explode(sequence(0, length(text)))"))
-        .withColumn("stub", F.expr(f"xxhash64({columns}, left(text, cut) || substr(text, cut + 2))"))
-        .drop("cut")
-    )
+    cuts = texts.withColumn("cut", F.expr("explode(sequence(0, length(text)))"))
+    stub = F.xxhash64(F.expr("left(text, cut) || substr(text, cut + 2)"), *block)
+    stubs = cuts.withColumn("stub", stub).drop("cut")
     # Spark's size estimate overlooks the explosion, so it must be kept from broadcasting a side.
     first = stubs.withColumnRenamed("text", "text_a").hint("merge")
     second = stubs.withColumnRenamed("text", "text_b")

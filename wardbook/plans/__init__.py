@@ -1 +1 @@
-"""The derived tables that everything else builds on: clean tables, the wide table and bill facts."""
+"""The tables that everything else builds on: clean tables, the wide table and bill facts."""

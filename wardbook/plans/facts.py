@@ -20,7 +20,9 @@ from wardbook.schemas import Dataset
 
 def attributed_bills(tables: Dataset) -> DataFrame:
     """Each bill once, followed through its own treatment and appointment to the doctor."""
-    treatments = sole_values(tables.treatments, "treatment_id", ["treatment_type", "appointment_id"])
+    treatments = sole_values(
+        tables.treatments, "treatment_id", ["treatment_type", "appointment_id"]
+    )
     appointments = sole_values(tables.appointments, "appointment_id", "doctor_id")
     doctors = sole_values(
         tables.doctors.withColumn("hospital_branch", strip("hospital_branch")),

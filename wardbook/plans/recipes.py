@@ -6,9 +6,10 @@ three are looked up by id and keep their gaps. Repeated rows and ids are never r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from wardbook.functions.parsing import parse_date, parse_number, parse_time
+from wardbook.functions.parsing import lenient_date_parser, parse_date, parse_number, parse_time
 from wardbook.functions.text import strip_title, strip_upper
 from wardbook.operators.cleaning import Constant, Median, Mode, Recipe, clean
 from wardbook.operators.quantiles import MONEY
@@ -16,6 +17,17 @@ from wardbook.parallel import for_each
 from wardbook.plans.labels import NOT_PROVIDED, NOT_SPECIFIED, UNKNOWN
 from wardbook.schemas import SOURCE_COLUMNS, Dataset
 
+# Other ways in which staff write dates. Order matters: '03/04/2024' is read month first.
+RECOVERY_FORMATS = (
+    "yyyy-M-d",
+    "yyyy-M-d H:mm:ss",
+    "yyyy/M/d",
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "d.M.yyyy",
+    "d MMM yyyy",
+)
+
 RECIPES = {
     "appointments": Recipe(
         SOURCE_COLUMNS["appointments"],
@@ -75,6 +87,19 @@ RECIPES = {
 }
 
 
+def with_date_recovery(
+    recipes: Mapping[str, Recipe] = RECIPES, formats: Sequence[str] = RECOVERY_FORMATS
+) -> dict[str, Recipe]:
+    """Recipes that also read dates in other formats, and so drop fewer rows and fill fewer gaps."""
+    lenient = lenient_date_parser(formats)
+
+    def relaxed(recipe: Recipe) -> Recipe:
+        dates = [name for name, parser in recipe.parsers.items() if parser is parse_date]
+        return replace(recipe, parsers={**recipe.parsers, **dict.fromkeys(dates, lenient)})
+
+    return {table: relaxed(recipe) for table, recipe in recipes.items()}
+
+
 def clean_all(raw: Dataset, recipes: Mapping[str, Recipe] = RECIPES) -> Dataset:
     """The five clean, typed tables."""
     tables = for_each(raw.spark, SOURCE_COLUMNS, lambda name: clean(raw.table(name), recipes[name]))

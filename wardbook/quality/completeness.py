@@ -120,5 +120,31 @@ def incomplete_rows(raw: Dataset, recipes: Recipes = RECIPES) -> DataFrame:
             )
         )
 
-    strict = [name for name, recipe in recipes.items() if recipe.drop_incomplete]
-    return stack({name: rejects(name) for name in strict}, "table_name")
+    return stack({name: rejects(name) for name in _must_be_complete(recipes)}, "table_name")
+
+
+def complete_rows(raw: Dataset, recipes: Recipes = RECIPES) -> DataFrame:
+    """The ids of the rows that pass, in the tables that must be complete."""
+
+    def ids(name: str) -> DataFrame:
+        return cleaning.clean(raw.table(name), recipes[name], [id_column(name)]).toDF("row_id")
+
+    return stack({name: ids(name) for name in _must_be_complete(recipes)}, "table_name")
+
+
+def rescued_rows(raw: Dataset, lenient: Recipes, recipes: Recipes = RECIPES) -> DataFrame:
+    """The rows dropped as incomplete only for text that the parsers of `lenient` can read."""
+
+    def rescued(name: str) -> DataFrame:
+        rows = cleaning.dropped_rows(raw.table(name), recipes[name])
+        rows = rows.where(f"outcome = '{cleaning.INCOMPLETE}' AND missing_columns = ''")
+        for column in lenient[name].parsers:
+            was_read = F.find_in_set(F.lit(column), "unparsed_columns") == 0
+            rows = rows.where(was_read | lenient[name].has_value(column))
+        return rows.select(F.col(id_column(name)).alias("row_id"), "unparsed_columns")
+
+    return stack({name: rescued(name) for name in _must_be_complete(recipes)}, "table_name")
+
+
+def _must_be_complete(recipes: Recipes) -> list[str]:
+    return [name for name, recipe in recipes.items() if recipe.drop_incomplete]

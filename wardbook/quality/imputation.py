@@ -31,7 +31,8 @@ def fill_statistics(raw: Dataset) -> DataFrame:
         kept = drop_sparse_rows(raw.table(name), recipe)
         typed = kept.withColumns({column: recipe.converted(column) for column in recipe.statistics})
         counts = typed.selectExpr(
-            "count(*) AS num_rows", *(f"count({column}) AS {column}" for column in recipe.statistics)
+            "count(*) AS num_rows",
+            *(f"count({column}) AS {column}" for column in recipe.statistics),
         )
         fills = {f"{column}_fill": fill_value(kept, recipe, column) for column in recipe.statistics}
         entries = []
@@ -120,10 +121,10 @@ def range_violations(raw: Dataset, as_of: date) -> DataFrame:
 
     def measured(name: str, column: str) -> DataFrame:
         rows = clean(raw.table(name), RECIPES[name], [id_column(name), column])
-        return rows.toDF("row_id", "measured_value")
+        return rows.toDF("row_id", "measured_value").withColumn("measure", F.lit(column))
 
     violations = {
-        name: measured(name, column).where("measured_value < 0").withColumn("measure", F.lit(column))
+        name: measured(name, column).where("measured_value < 0")
         for name, column in NON_NEGATIVE_COLUMNS.items()
     }
     ages = measured("patients", "date_of_birth").withColumns(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.missing import count_missing, or_null, with_nulls
-from wardbook.functions.text import names_where
+from wardbook.functions.text import names_where, strip_upper
 from wardbook.operators.frames import require_values, stack, union_all
 from wardbook.operators.frequent import frequent_values
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import lookup, sole_values
+from wardbook.operators.quantiles import value_counts
 from wardbook.operators.ranking import first_per_key, nulls_last
 from wardbook.schemas import Dataset, id_column
 
@@ -93,6 +94,29 @@ def _check_foreign_key(raw: Dataset, table: str, column: str, target: str) -> Da
     )
 
 
+def orphan_repairs(raw: Dataset) -> DataFrame:
+    """Per foreign key, the orphan ids that equal exactly one real id but for case and padding."""
+    return union_all(_repair_foreign_key(raw, *foreign_key) for foreign_key in FOREIGN_KEYS)
+
+
+def _repair_foreign_key(raw: Dataset, table: str, column: str, target: str) -> DataFrame:
+    used = value_counts(with_nulls(raw.table(table), [column]), column)
+    known = raw.table(target).select(or_null(id_column(target)).alias("suggested_id"))
+    known = known.withColumn("form", strip_upper("suggested_id"))
+    return (
+        used.withColumn("form", strip_upper("value"))
+        .join(sole_values(known, "form", "suggested_id"), "form")
+        .where("value != suggested_id")
+        .selectExpr(
+            f"'{table}' AS table_name",
+            f"'{column}' AS column_name",
+            "value AS orphan_id",
+            "suggested_id",
+            "n AS num_rows",
+        )
+    )
+
+
 def catch_all_ids(raw: Dataset, min_share: float = 0.01) -> DataFrame:
     """Doctor and patient ids that fill at least `min_share` of their column."""
     found = []

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.parsing import parse_date, parse_number, parse_time
+from wardbook.plans.recipes import with_date_recovery
 from wardbook.quality import completeness, imputation, keys, spellings
 from wardbook.schemas import REPORTING_DATE, SOURCE_COLUMNS
 from wardbook.sources import csv_text
@@ -51,6 +52,11 @@ def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.where("NOT is_sparse").drop("is_sparse")
 
 
+def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointments and bills that hold no null after parsing and filling, and so are kept."""
+    return completeness.complete_rows(read_raw_dataset(spark, data_dir))
+
+
 def drop_threshold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each setting of the sparse-row threshold would keep and drop, to help choose one."""
     return completeness.threshold_sweep(read_raw_dataset(spark, data_dir))
@@ -66,6 +72,11 @@ def rejected_rows(
     return quarantine.read("rejected_rows").drop("raw_values")
 
 
+def rescuable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected appointments and bills that a refresh with date recovery would keep."""
+    return completeness.rescued_rows(read_raw_dataset(spark, data_dir), with_date_recovery())
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered patient file, whether its header is right and its records are whole."""
     columns = SOURCE_COLUMNS["patients"]
@@ -120,12 +131,12 @@ def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell that is filled with its column's median, and the text that this replaces."""
+    """Every cell that is filled with its column's median, and the text that it held."""
     return imputation.filled_cells(read_raw_dataset(spark, data_dir), "median")
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell that is filled with its column's commonest date, and the text that this replaces."""
+    """Every cell that is filled with its column's commonest date, and the text that it held."""
     return imputation.filled_cells(read_raw_dataset(spark, data_dir), "mode")
 
 
@@ -154,6 +165,11 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(read_raw_dataset(spark, data_dir))
 
 
+def orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that lead nowhere only because of their case or padding, with the id that was meant."""
+    return keys.orphan_repairs(read_raw_dataset(spark, data_dir))
+
+
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-all doctor and patient ids, found with a sketch, that hold 1% of the rows or more."""
     return keys.catch_all_ids(read_raw_dataset(spark, data_dir))

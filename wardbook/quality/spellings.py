@@ -16,20 +16,9 @@ from wardbook.functions.text import strip_title, strip_upper
 from wardbook.operators.date_guessing import guess_dates_and_times
 from wardbook.operators.frames import union_all
 from wardbook.operators.joins import lookup
-from wardbook.plans.recipes import RECIPES
+from wardbook.plans.recipes import RECIPES, RECOVERY_FORMATS
 from wardbook.schemas import SOURCE_COLUMNS, Dataset
 
-# Other ways in which staff write dates. Order matters: '03/04/2024' is read month first.
-RECOVERY_FORMATS = (
-    "yyyy-M-d",
-    "yyyy-M-d H:mm:ss",
-    "yyyy/M/d",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "d.M.yyyy",
-    "d MMM yyyy",
-)
-
 # Category columns: those that hold words, and those that hold codes or abbreviations.
 TITLE_CASE_COLUMNS = (
     "status",
@@ -58,7 +47,7 @@ def _columns_read_by(*parsers: Parser) -> list[str]:
 
 
 def parsed_spellings(raw: Dataset, parser: Parser) -> DataFrame:
-    """Every spelling in the columns that cleaning reads with a parser, and what it is `parsed` as."""
+    """Each spelling in the columns that cleaning reads with a parser, and its `parsed` value."""
     spellings = count_spellings(raw, _columns_read_by(parser))
     return spellings.select("column_name", "raw_value", parser("raw_value").alias("parsed"), "n")
 

@@ -1,7 +1,8 @@
 SELECT table_name, coalesce(raw.n, 0) AS rows_in, coalesce(sparse, 0) AS sparse_dropped,
        rows_in - sparse_dropped - coalesce(clean.n, 0) AS incomplete_dropped,
        coalesce(clean.n, 0) AS rows_out,
-       coalesce(raw.gaps, 0)::BIGINT AS nulls_before, coalesce(clean.gaps, 0)::BIGINT AS nulls_after,
+       coalesce(raw.gaps, 0)::BIGINT AS nulls_before,
+       coalesce(clean.gaps, 0)::BIGINT AS nulls_after,
        nulls_after = 0 AS is_clean
 FROM source_columns
 LEFT JOIN (

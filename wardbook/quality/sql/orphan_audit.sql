@@ -1,15 +1,9 @@
-WITH links(table_name, column_name, target) AS (VALUES
-    ('appointments', 'patient_id', 'patients'),
-    ('appointments', 'doctor_id', 'doctors'),
-    ('billing', 'patient_id', 'patients'),
-    ('billing', 'treatment_id', 'treatments'),
-    ('treatments', 'appointment_id', 'appointments')
-), known AS (SELECT DISTINCT table_name AS holder, row_id AS id FROM raw_rows)
+WITH known AS (SELECT DISTINCT table_name AS holder, row_id AS id FROM raw_rows)
 SELECT table_name, column_name, count(null_weight) AS num_rows,
        num_rows - count(raw_value) AS missing_rows, count(id) AS matched_rows,
        count(raw_value) - count(id) AS orphan_rows,
        count(DISTINCT raw_value) FILTER (id IS NULL) AS orphan_ids
-FROM links
+FROM foreign_keys
 LEFT JOIN raw_cells USING (table_name, column_name)
 LEFT JOIN known ON holder = target AND id = raw_value
 GROUP BY table_name, column_name

@@ -4,7 +4,8 @@ WITH faults AS (
                      if(patient_id IS NULL, 'patient_id', NULL),
                      if(appointment_date IS NULL, 'appointment_date', NULL),
                      if(appointment_time IS NULL, 'appointment_time', NULL)) AS missing_columns,
-           concat_ws(',', if(appointment_date IS NOT NULL AND day IS NULL, 'appointment_date', NULL),
+           concat_ws(',',
+                     if(appointment_date IS NOT NULL AND day IS NULL, 'appointment_date', NULL),
                      if(appointment_time IS NOT NULL AND clock IS NULL, 'appointment_time', NULL))
                AS unparsed_columns
     FROM typed_appointments WHERE missing < 5

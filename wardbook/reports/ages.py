@@ -67,7 +67,8 @@ def age_by_gender(bills: DataFrame, patients: DataFrame, as_of: date) -> DataFra
         plausible_age("date_of_birth", as_of).alias("age"),
         recode("gender", GENDER_CAPTIONS).alias("gender"),
     )
-    people = first_per_key(require_values(people, ["age", "gender"]), "patient_id", ["age", "gender"])
+    shown = ["age", "gender"]
+    people = first_per_key(require_values(people, shown), "patient_id", shown)
     billed = people.join(bills.select("patient_id").distinct(), "patient_id")
     counts = materialize(value_counts(billed, "age", ["gender"]))
     return box_plot(counts, "gender", FEW_VALUES).drop("mean")

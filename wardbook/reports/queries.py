@@ -66,5 +66,5 @@ def age_vs_billing_sample(
 
 
 def age_amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether older patients get larger bills: a straight line per specialization of the scatter."""
+    """Whether older patients get larger bills: a line per specialization of the scatter."""
     return ages.age_amount_trend(reporting_dataset(spark, data_dir), REPORTING_DATE)

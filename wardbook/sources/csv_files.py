@@ -30,7 +30,8 @@ def read_csv(
 
     Columns may come in any order, but in the same one in all files of a folder. A file that may
     have line breaks inside quotes cannot be split between tasks: deliver large extracts as many
-    files, or turn `multiline` off for those known to have none.
+    files, or turn `multiline` off for those known to have none. A short record gets nulls, and
+    fields beyond the header's last column are ignored.
     """
     table = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     absent = [column for column in columns if column not in table.columns]

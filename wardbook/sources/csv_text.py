@@ -71,7 +71,7 @@ def accepted_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rejected_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What `accepted_rows` leaves out, with the `reason`: long records and all of a refused file."""
+    """What `accepted_rows` leaves out, with the `reason`: long records and refused files."""
     return records.where(f"verdict != '{ACCEPTED}' OR size(fields) > {len(columns)}").selectExpr(
         "file_id",
         f"if(verdict = '{ACCEPTED}', 'too_many_fields', verdict) AS reason",

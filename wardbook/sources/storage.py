@@ -35,10 +35,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Replace a Parquet folder, with a commit marker even where the cluster turns them off."""
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a Parquet folder, with a commit marker even where the cluster turns them off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode=mode)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -84,13 +84,13 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows once into the shared folder and read them from there.
+    """Compute rows once into a new folder, by default in the shared one, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint it also
     tells the optimizer the true size, and lets later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = path or new_scratch_folder(spark, "step")
+    path = path or f"{new_scratch_folder(spark, 'step')}/rows"
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 

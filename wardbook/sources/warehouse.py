@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ class ParquetWarehouse(Warehouse):
         return storage.is_committed(self.spark, self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        storage.write_parquet(rows, self.path(name))
+        storage.write_parquet(rows, self.path(name), mode="overwrite")
 
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
@@ -124,10 +124,14 @@ class JdbcWarehouse(Warehouse):
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcWarehouse:
-        """An empty in-memory Derby database, for trying things out on one machine."""
-        if not storage.runs_in_one_process(spark):
-            raise RuntimeError("executors cannot reach an embedded database; give a JDBC URL")
-        return cls(spark, f"jdbc:derby:memory:wardbook{uuid.uuid4().hex};create=true")
+        """An empty Derby database in a scratch folder, for trying things out on one machine."""
+        folder = urlparse(storage.new_scratch_folder(spark, "database"))
+        if not storage.runs_in_one_process(spark) or folder.scheme not in ("", "file"):
+            raise RuntimeError("an embedded database needs a local session; give a JDBC URL")
+        # Derby would otherwise leave its log in the working directory.
+        java_settings = spark._jvm.java.lang.System.getProperties()
+        java_settings.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder.path}/tables;create=true")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.save(format="jdbc", mode="overwrite", dbtable=name, **self._options)
@@ -163,7 +167,7 @@ class JdbcWarehouse(Warehouse):
         return self.spark.read.load(format="jdbc", **self._options, **options)
 
     def _bound(self, value: object) -> str:
-        """Spark wants whole numbers. Bounds only place the cuts; rows beyond them are still read."""
+        """Spark wants whole numbers. Bounds only place the cuts; no row is left out."""
         if isinstance(value, float):
             value = math.floor(max(-self._LARGEST_BOUND, min(value, self._LARGEST_BOUND)))
         return str(value)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.parallel import for_each
 from wardbook.sources.batches import BatchLog
@@ -75,9 +75,9 @@ class StreamJob(ABC):
     @contextmanager
     def _held(self, batch: DataFrame) -> Iterator[DataFrame]:
         """A batch in a scratch folder, where it can be read again and joins know its size."""
-        with scratch_folder(self.spark, "batch") as path:
-            write_parquet(batch, path)
-            yield self.spark.read.schema(batch.schema).parquet(path)
+        with scratch_folder(self.spark, "batch") as folder:
+            write_parquet(batch, f"{folder}/rows")
+            yield self.spark.read.schema(batch.schema).parquet(f"{folder}/rows")
 
 
 class RoutingJob(StreamJob):

@@ -7,7 +7,7 @@ Parquet, and each batch is an ordinary join that can be salted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.missing import is_present, or_null
@@ -18,6 +18,9 @@ from wardbook.sources.batches import BatchLog
 from wardbook.streaming.base import StreamJob
 
 MAX_DELAY_DAYS = 30
+# Rows are joined within periods this many times the delay, so that a catch-all id's rows meet only
+# those near them in time. A treatment close to the end of its period is also offered to the next.
+_PERIOD_IN_DELAYS = 4
 
 _PAIRS = (
     "treatment_id string, bill_id string, treatment_date date, bill_date date, delay_days int, "
@@ -72,7 +75,10 @@ class BillMatchJob(StreamJob):
             "bill_id",
             day.alias("day"),
             parse_number(price_column).alias("price"),
-        ).withColumn("period", F.floor(F.unix_date("day") / (self.max_delay_days + 1)))
+        ).withColumn("period", self._period_of("day"))
+
+    def _period_of(self, day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (_PERIOD_IN_DELAYS * (self.max_delay_days + 1)))
 
     def _earlier_partners(self, new: DataFrame, batch_id: int) -> DataFrame:
         """Stored rows that the new ones could pair with. Parquet skips the other periods."""
@@ -84,13 +90,16 @@ class BillMatchJob(StreamJob):
 
     def _pair(self, bills: DataFrame, treatments: DataFrame) -> DataFrame:
         bills = bills.where("is_bill").selectExpr(
-            "treatment_id", "bill_id", "day AS bill_date", "price AS amount"
+            "treatment_id", "period", "bill_id", "day AS bill_date", "price AS amount"
         )
-        treatments = treatments.where("NOT is_bill").selectExpr(
-            "treatment_id", "day AS treatment_date", "price AS cost"
+        last_period = self._period_of(F.date_add("day", self.max_delay_days))
+        treatments = (
+            treatments.where("NOT is_bill")
+            .withColumn("period", F.explode(F.sequence("period", last_period)))
+            .selectExpr("treatment_id", "period", "day AS treatment_date", "price AS cost")
         )
         return (
-            tiled_join(bills, treatments, "treatment_id")
+            tiled_join(bills, treatments, ["treatment_id", "period"])
             .withColumn("delay_days", F.datediff("bill_date", "treatment_date"))
             .where(f"delay_days BETWEEN 0 AND {self.max_delay_days}")
         )
