@@ -29,7 +29,7 @@ def without_tokens(cells):
 
 
 @given(rows=awkward_rows)
-@example(rows=[(None, None), ("", ""), ("x" * 100_000, " NA"), ("a", "b")])
+@example(rows=[(None, None), ("", ""), ("x" * 100_000, " NA"), ('\0"', "\0\n")])
 @example(rows=[])
 def test_files_keep_all_text(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv") / "table")

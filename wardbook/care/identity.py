@@ -13,7 +13,7 @@ from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.functions.text import strip_lower
 from wardbook.operators.frames import require_values, union_all
 from wardbook.operators.graphs import connected_components
-from wardbook.operators.joins import lookup, tiled_join
+from wardbook.operators.joins import lookup, salted_lookup, tiled_join
 from wardbook.operators.similarity import one_edit_apart
 from wardbook.sources.storage import materialize
 
@@ -81,14 +81,15 @@ def identity_clusters(raw_patients: DataFrame) -> DataFrame:
     details = contacts.unpivot(["patient_id", "born"], None, "kind", "value").where(
         "born IS NOT NULL AND value != ''"
     )
-    shared = (
-        details.groupBy(detail)
-        .agg(F.min("patient_id").alias("first_id"), F.max("patient_id").alias("last_id"))
-        .where("first_id != last_id")
+    holders = details.groupBy(detail).agg(
+        F.min("patient_id").alias("first_id"), F.count("*").alias("count")
     )
-    links = lookup(details, shared, detail, "inner").select("patient_id", "first_id")
+    # Few details are shared at all, but a placeholder can be shared by very many.
+    shared = materialize(holders.where("count > 1"))
+    links = salted_lookup(details, shared, detail, "inner", counts=shared)
 
-    members = connected_components(links).toDF("patient_id", "person_id")
+    components = connected_components(links.select("patient_id", "first_id"))
+    members = components.toDF("patient_id", "person_id")
     sizes = members.groupBy("person_id").agg(F.expr("count(*) + 1 AS cluster_size"))
     linked = union_all(
         [lookup(members, sizes, "person_id"), sizes.withColumn("patient_id", F.col("person_id"))]

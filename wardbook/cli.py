@@ -8,6 +8,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from wardbook import catalog
 from wardbook.jobs.extract import extract, stage
 from wardbook.jobs.refresh import open_run_log, refresh
@@ -35,14 +37,25 @@ _OPTIONS = {
     },
     "--state": {"help": "folder in which a stream keeps its progress between calls"},
     "--output": {"help": "new folder for the result; without it the first rows are shown"},
+    "--conf": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("KEY", "VALUE"),
+        "help": "a Spark setting; can be repeated",
+    },
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
 }
 
 
+def _session(args: Namespace) -> SparkSession:
+    return get_session(settings=dict(args.conf))
+
+
 def _refresh(args: Namespace) -> None:
     """Rebuild the warehouse and the nine reports from the CSV sources."""
     outputs = refresh(
-        get_session(),
+        _session(args),
         args.sources,
         args.warehouse,
         args.reports,
@@ -55,7 +68,7 @@ def _refresh(args: Namespace) -> None:
 
 def _report(args: Namespace) -> None:
     """Rewrite the nine reports from the stored warehouse."""
-    spark = get_session()
+    spark = _session(args)
     reports = open_warehouse(spark, args.reports)
     write_reports(open_warehouse(spark, args.warehouse), reports, args.as_of)
     summarize_reports(reports).show(truncate=False)
@@ -63,13 +76,13 @@ def _report(args: Namespace) -> None:
 
 def _runs(args: Namespace) -> None:
     """Show how the latest refreshes went."""
-    runs = open_run_log(get_session(), args.reports).runs()
+    runs = open_run_log(_session(args), args.reports).runs()
     runs.orderBy("run_number", ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
 def _extract(args: Namespace) -> None:
     """Turn the CSV sources into a data folder for queries."""
-    stage(extract(get_session(), args.sources, multiline=not args.single_line), args.data)
+    stage(extract(_session(args), args.sources, multiline=not args.single_line), args.data)
 
 
 def _list(args: Namespace) -> None:
@@ -93,7 +106,7 @@ def _query(args: Namespace) -> None:
         if parameter not in inspect.signature(query).parameters:
             raise SystemExit(f"{args.name} does not take {flag}")
         options[parameter] = value
-    result = query(get_session(), args.data, **options)
+    result = query(_session(args), args.data, **options)
     if args.output is None:
         result.show(_SHOWN_ROWS, truncate=60)
     elif args.format == "csv":
@@ -109,7 +122,7 @@ def _parser() -> ArgumentParser:
     def add(name: str, run: Callable[[Namespace], None], *flags: str) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for flag in flags:
+        for flag in (*flags, "--conf"):
             command.add_argument(flag, **_OPTIONS[flag])
         return command
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardbook.functions.text import WHITE_SPACE, as_column, matches, strip
+from wardbook.functions.text import as_column, matches, strip
 
 _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"{_YEAR}-\d\d?-\d\d?"
@@ -83,7 +83,7 @@ def _read_time(text: Column) -> Column:
 
 
 def _is_time(text: Column) -> Column:
-    padding = f"[{WHITE_SPACE}]*+"
+    padding = r"\p{IsWhite_Space}*+"
     minutes = f":{_SIXTY}(?::{_SIXTY})?"
     plain = rf"{_HOUR_24}:{_SIXTY}(?::{_SIXTY}(?:\.\d{{1,6}})?)?"
     alone = matches(text, f"{padding}(?:{plain}|{_HOUR_12}{minutes} [AaPp][Mm]){padding}")

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.jobs import drift
-from wardbook.jobs.load import load, preview
+from wardbook.jobs.load import describe_columns, load, preview
 from wardbook.jobs.report import summarize_reports, write_reports
 from wardbook.operators.frames import stack
-from wardbook.operators.profiling import column_profile, compare_copy
+from wardbook.operators.profiling import compare_copy
 from wardbook.parallel import side_by_side
 from wardbook.plans.inputs import reporting_dataset
 from wardbook.plans.recipes import clean_all
@@ -63,9 +63,7 @@ def warehouse_scan(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the five tables, read them back, and describe every stored column."""
-    stored = _loaded(spark, data_dir, warehouse).read_dataset()
-    profiles = {WAREHOUSE_NAMES[name]: column_profile(rows) for name, rows in stored.items()}
-    return stack(profiles, "table_name")
+    return describe_columns(_loaded(spark, data_dir, warehouse))
 
 
 def load_preview(

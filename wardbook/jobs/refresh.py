@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.jobs import drift
 from wardbook.jobs.extract import extract, stage
-from wardbook.jobs.load import load, preview
+from wardbook.jobs.load import load_in_run, preview
 from wardbook.jobs.report import summarize_reports, write_reports
 from wardbook.jobs.run_log import RunLog
 from wardbook.operators.cleaning import Recipe
@@ -52,14 +52,12 @@ def refresh(
     with open_run_log(spark, report_dir).run() as run:
         with scratch_folder(spark, "extract") as data_dir:
             raw = stage(extract(spark, source_dir, multiline), data_dir)
-            loaded, audit, _ = side_by_side(
+            _, audit, _ = side_by_side(
                 spark,
-                lambda: load(clean_all(raw, recipes), warehouse),
+                lambda: load_in_run(run, clean_all(raw, recipes), warehouse),
                 lambda: run.record("cleaning_audit", completeness.audit_tables(raw, recipes)),
                 lambda: run.record("sparse_rows", completeness.sparse_rows(raw, recipes)),
             )
-        run.record("loads", loaded.to_frame(spark))
-        loaded.raise_if_failed()
         run.record("previews", preview(warehouse))
         write_reports(warehouse, reports, as_of)
         outputs = run.record("outputs", _measure_outputs(warehouse, reports))

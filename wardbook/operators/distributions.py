@@ -22,7 +22,10 @@ FENCE_TOLERANCE = 1e-6
 
 
 def crosstab(rows: DataFrame, down: str, across: str, count: str) -> DataFrame:
-    """Rows per pair of labels in long form, with 0 where two occurring labels never meet."""
+    """Rows per pair of labels in long form, with 0 where two occurring labels never meet.
+
+    As with a pivot, the labels `across` are the columns of a matrix, and must fit in one row.
+    """
     cells = require_values(rows, [down, across]).groupBy(down, across).agg(F.count("*").alias("n"))
     # Always true, but it makes all three uses read the same columns and so share one shuffle.
     cells = cells.where("n > 0")

@@ -53,7 +53,7 @@ def lookup(
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
     counts: DataFrame | None = None,
@@ -65,23 +65,24 @@ def salted_lookup(
     small enough to be broadcast.
     """
     if _fits_in_broadcast(table):
-        return lookup(rows, table, key, how, match_nulls)
-    counts = rows.groupBy(key).count() if counts is None else counts
+        return lookup(rows, table, on, how, match_nulls)
+    keys = as_list(on)
+    counts = rows.groupBy(keys).count() if counts is None else counts
     hot_keys = (
         counts.where(f"count >= {MIN_SALTED_ROWS}")
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_SALTED_KEYS)
-        .agg(F.collect_list(F.xxhash64(key)))
+        .agg(F.collect_list(F.xxhash64(*keys)))
     )
     num_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.array_contains(hot_keys.scalar(), F.xxhash64(key))
+    is_hot = F.array_contains(hot_keys.scalar(), F.xxhash64(*keys))
     slices = F.when(is_hot, min(num_tasks, MAX_SLICES)).otherwise(1)
     # Unlike a random number, the partition number is the same when a lost task runs again.
     dealt = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
     copied = table.withColumn("_slice", slices).withColumn(
         "_slice", F.expr("explode(sequence(0, _slice - 1))")
     )
-    return lookup(dealt, copied, [key, "_slice"], how, match_nulls).drop("_slice")
+    return lookup(dealt, copied, [*keys, "_slice"], how, match_nulls).drop("_slice")
 
 
 def _fits_in_broadcast(table: DataFrame) -> bool:

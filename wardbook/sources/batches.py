@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.operators.frames import union_all
+from wardbook.operators.frames import no_rows, union_all
 from wardbook.operators.joins import lookup
 from wardbook.sources import storage
 
@@ -58,10 +58,12 @@ class BatchLog:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        if not batch_ids and self.schema is None:
+        if batch_ids:
+            folders = [self.folder(batch_id) for batch_id in batch_ids]
+            return self.spark.read.load(folders, format="parquet", schema=self.schema)
+        if self.schema is None:
             raise LookupError(f"no batch has been stored in {self.path}")
-        folders = [self.folder(batch_id) for batch_id in batch_ids]
-        return self.spark.read.load(folders, format="parquet", schema=self.schema)
+        return no_rows(self.spark, self.schema)
 
     def read_last(self, before: float = math.inf) -> DataFrame:
         """The newest batch alone, for a log in which each batch is a whole new version."""
@@ -108,7 +110,7 @@ class KeyedTable:
         rows = self.snapshots.read(snapshot)
         batches = [self.changes.read([n]).withColumn("_batch", F.lit(n)) for n in pending]
         rows = union_all([rows, *batches])
-        if keys is not None and (snapshot or pending):
+        if keys is not None:
             rows = lookup(rows, keys.select(self.key).distinct(), self.key, "semi")
         if batches:
             newest = union_all(batches).groupBy(self.key).agg(F.max("_batch").alias("_newest"))

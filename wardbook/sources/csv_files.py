@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.missing import with_nulls
 
-# RFC 4180 quoting. Left alone, Spark escapes with a backslash and trims what it writes.
+# RFC 4180 quoting. Left alone, Spark escapes with a backslash, trims what it writes, and drops a
+# NUL character that it reads before a quote.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
