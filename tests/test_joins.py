@@ -8,6 +8,7 @@ from wardbook.operators.joins import (
     key_sizes,
     lookup,
     pad_unmatched,
+    salted_left_join,
     salted_lookup,
     sole_values,
     tiled_join,
@@ -61,6 +62,21 @@ def test_salted_lookup_equals_a_plain_join(spark, at_scale, how):
     assert_rows(joined, rows.join(table, "key", how).select(joined.columns).collect())
 
 
+def test_a_misleading_sample_does_not_change_the_result(spark, at_scale):
+    rows, table = skewed_rows(spark), details(spark)
+    joined = salted_lookup(rows, table, "key", like=skewed_rows(spark, hot="'k1'"))
+    assert_rows(joined, lookup(rows, table, "key").collect())
+
+
+@pytest.mark.parametrize(("hot", "match_nulls"), [("'k0'", False), ("NULL", False), ("NULL", True)])
+def test_salted_left_join_spreads_a_key_that_is_hot_in_the_table(spark, at_scale, hot, match_nulls):
+    rows = details(spark).union(spark.createDataFrame([(None, "a"), ("unmatched", "b")]))
+    table = skewed_rows(spark, hot)
+    joined = salted_left_join(rows, table, "key", rows, match_nulls)
+    assert_rows(joined, lookup(rows, table, "key", match_nulls=match_nulls).collect())
+    assert largest_partition_share(joined) < 0.12
+
+
 @pytest.mark.parametrize("join", [lookup, salted_lookup])
 def test_null_keys_match_only_on_request(spark, at_scale, join):
     rows = spark.createDataFrame([(None,)], "key string")
@@ -69,9 +85,9 @@ def test_null_keys_match_only_on_request(spark, at_scale, join):
     assert_rows(join(rows, table, "key", match_nulls=True), [(None, 1)])
 
 
-def test_a_small_table_is_broadcast_without_counting_keys(spark):
+def test_a_small_table_is_broadcast_without_salt(spark):
     plan = physical_plan(salted_lookup(skewed_rows(spark), details(spark), "key"))
-    assert "BroadcastHashJoin" in plan and "Subquery" not in plan
+    assert "BroadcastHashJoin" in plan and "_slice" not in plan
 
 
 def test_sole_values_are_judged_column_by_column(spark):

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import PLAIN_SQL, assert_matches_sql, physical_plan
+from tests.support import PLAIN_SQL, assert_matches_sql, physical_plan, settings_applied
 from wardbook.catalog import all_queries
+from wardbook.operators import joins
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in PLAIN_SQL]
@@ -19,6 +20,24 @@ def test_query_matches_its_plain_sql(spark, odd_dir, name):
     assert_matches_sql(result, PLAIN_SQL.statement(name), odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "analysis_table",
+        "bill_facts",
+        "billing_upsert",
+        "duplicate_key_audit",
+        "patient_master_records",
+        "run_reports",
+    ],
+)
+def test_results_are_the_same_when_joins_are_salted(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "MIN_SALTED_ROWS", 2)
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), PLAIN_SQL.statement(name), odd_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

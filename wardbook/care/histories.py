@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import month_of
 from wardbook.functions.missing import is_present
 from wardbook.functions.parsing import parse_date
-from wardbook.operators.joins import lookup
 from wardbook.plans.labels import (
     COMPLETED,
     FAILED,
@@ -107,7 +106,7 @@ def cohort_retention(appointments: DataFrame, raw_patients: DataFrame) -> DataFr
         .groupBy("cohort", F.expr("int(months_between(active, cohort)) AS months_since"))
         .agg(F.count("*").alias("active_patients"))
     )
-    return lookup(cells, sizes, "cohort").select(
+    return cells.join(sizes, "cohort").select(
         month_of("cohort").alias("cohort_month"),
         "months_since",
         "active_patients",

@@ -41,7 +41,7 @@ def match_candidates(raw_patients: DataFrame) -> DataFrame:
     )
     # Nearly everyone is alone in their blocks, and is of no further interest.
     shared = filed.groupBy(_BLOCK).count().where("count > 1").select(_BLOCK)
-    filed = materialize(lookup(filed, shared, _BLOCK, "semi").distinct())
+    filed = materialize(salted_lookup(filed, shared, _BLOCK, "semi").distinct())
 
     spellings = filed.drop("patient_id").distinct()
     equal = spellings.where("varies = 'given'").selectExpr(
@@ -86,14 +86,13 @@ def identity_clusters(raw_patients: DataFrame) -> DataFrame:
     )
     # Few details are shared at all, but a placeholder can be shared by very many.
     shared = materialize(holders.where("count > 1"))
-    links = salted_lookup(details, shared, detail, "inner", counts=shared)
+    links = salted_lookup(details, shared, detail, "inner")
 
     components = connected_components(links.select("patient_id", "first_id"))
     members = components.toDF("patient_id", "person_id")
     sizes = members.groupBy("person_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    linked = union_all(
-        [lookup(members, sizes, "person_id"), sizes.withColumn("patient_id", F.col("person_id"))]
-    )
+    roots = sizes.withColumn("patient_id", F.col("person_id"))
+    linked = union_all([salted_lookup(members, sizes, "person_id"), roots])
     everyone = rows.select("patient_id").distinct()
     return everyone.join(linked, "patient_id", "left").selectExpr(
         "patient_id",
@@ -116,7 +115,7 @@ def master_records(raw_patients: DataFrame) -> DataFrame:
         for name in details
     )
     return (
-        lookup(rows, identity_clusters(raw_patients), "patient_id", "inner")
+        salted_lookup(rows, identity_clusters(raw_patients), "patient_id", "inner")
         .groupBy("person_id")
         .agg(
             F.max("cluster_size").alias("num_ids"),

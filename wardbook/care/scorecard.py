@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import month_of
 from wardbook.functions.text import leading_label, strip_lower
 from wardbook.operators.frames import union_all
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import salted_lookup
 from wardbook.plans.labels import CANCELLED, COMPLETED, NO_SHOW, status_is
 from wardbook.sources.storage import materialize
 
@@ -88,7 +88,7 @@ def indicators_from_extracts(
     )
     # One row per patient and day, which also bounds the window in `_readmissions`.
     visits = materialize(
-        lookup(appointments.where(status_is(COMPLETED)), treated, "appointment_id")
+        salted_lookup(appointments.where(status_is(COMPLETED)), treated, "appointment_id")
         .groupBy("patient_id", F.col("appointment_date").alias("day"))
         .agg(
             F.min("treated_on").alias("treated_on"),
@@ -139,6 +139,6 @@ def _satisfaction(appointments: DataFrame, patients: DataFrame) -> Indicator:
     per_patient = appointments.groupBy(
         "patient_id", F.trunc("appointment_date", "month").alias("day")
     ).agg(F.avg(rating).alias("value"))
-    registered = lookup(per_patient, patients.select("patient_id").distinct(), "patient_id", "semi")
+    registered = per_patient.join(patients.select("patient_id").distinct(), "patient_id")
     basis = "share of appointments that registered patients keep, on a scale of 1 to 5"
     return Indicator(registered, basis, is_estimate=True)

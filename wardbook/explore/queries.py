@@ -12,7 +12,7 @@ from wardbook.operators.frames import require_values
 from wardbook.operators.quantiles import MONEY, percentiles_of_counts, value_counts
 from wardbook.operators.ranking import keep_top_groups, largest_first, top_groups, top_k
 from wardbook.plans import wide
-from wardbook.plans.inputs import reporting_table
+from wardbook.plans.inputs import reporting_dataset, reporting_table
 from wardbook.plans.labels import FAILED, GENDER_CAPTIONS, PENDING, payment_is
 from wardbook.plans.queries import clean_appointments, clean_billing, clean_treatments
 from wardbook.quality.keys import most_complete_rows
@@ -80,8 +80,8 @@ def patients_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointments_with_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments with the doctor's name and specialization."""
-    doctors = reporting_table(spark, data_dir, "doctors")
-    return wide.with_doctors(clean_appointments(spark, data_dir), doctors)
+    tables = reporting_dataset(spark, data_dir)
+    return wide.with_doctors(tables.appointments, tables)
 
 
 def appointments_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,20 +153,19 @@ def bills_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bills_with_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill beside every appointment of its patient: the step that inflates the wide table."""
-    appointments = clean_appointments(spark, data_dir)
-    return wide.with_appointments(clean_billing(spark, data_dir), appointments)
+    return wide.bills_with_appointments(reporting_dataset(spark, data_dir))
 
 
 def bills_with_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills with the patient's name, birth date and gender."""
-    patients = reporting_table(spark, data_dir, "patients")
-    return wide.with_patients(clean_billing(spark, data_dir), patients)
+    tables = reporting_dataset(spark, data_dir)
+    return wide.with_patients(tables.billing, tables)
 
 
 def bills_with_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills with the date and type of their treatment."""
-    treatments = reporting_table(spark, data_dir, "treatments")
-    return wide.with_treatments(clean_billing(spark, data_dir), treatments)
+    tables = reporting_dataset(spark, data_dir)
+    return wide.with_treatments(tables.billing, tables)
 
 
 def largest_bills(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -10,7 +10,7 @@ from wardbook.functions.parsing import parse_number
 from wardbook.functions.text import strip_upper
 from wardbook.operators.distributions import box_plot, quartile_fences
 from wardbook.operators.frames import require_values, stack
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import salted_lookup
 from wardbook.operators.quantiles import MONEY, value_counts
 from wardbook.plans.labels import UNKNOWN
 from wardbook.sources.storage import materialize
@@ -41,7 +41,7 @@ def cost_outliers(raw_treatments: DataFrame) -> DataFrame:
     """The treatments beyond their type's whiskers, with the `side` and the type's median."""
     fences = materialize(quartile_fences(_cost_counts(raw_treatments), "treatment_type", MONEY))
     return (
-        lookup(_recorded_costs(raw_treatments), fences, "treatment_type", "inner")
+        salted_lookup(_recorded_costs(raw_treatments), fences, "treatment_type", "inner")
         .where("cost NOT BETWEEN fence_lo AND fence_hi")
         .selectExpr(
             "treatment_id",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import month_of
 from wardbook.functions.text import strip_upper
 from wardbook.operators.frames import require_values
-from wardbook.operators.joins import lookup
 from wardbook.operators.ranking import largest_first, share_of, top_k_per_group
 from wardbook.plans import facts, wide
 from wardbook.plans.labels import ALL, FAILED, PAID, PENDING, UNKNOWN, payment_is
@@ -40,7 +39,7 @@ def top_doctors_per_specialization(bill_facts: DataFrame, k: int = 10) -> DataFr
     totals = doctors.groupBy("specialization").agg(F.sum("revenue").alias("total"))
     order = [largest_first("revenue"), "doctor_id"]
     leaders = top_k_per_group(doctors, "specialization", order, k, "revenue_rank")
-    return lookup(leaders, totals, "specialization").select(
+    return leaders.join(totals, "specialization").select(
         "specialization",
         "revenue_rank",
         "doctor_id",
@@ -92,7 +91,7 @@ def receivables_aging(bills: DataFrame, patients: DataFrame, as_of: date) -> Dat
         )
     )
     return (
-        lookup(per_patient, facts.patient_insurers(patients), "patient_id")
+        per_patient.join(facts.patient_insurers(patients), "patient_id", "left")
         .fillna({"insurance_provider": UNKNOWN})
         .groupBy("insurance_provider", "days_open")
         .agg(

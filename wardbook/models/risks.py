@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import hour_of, plausible_age
 from wardbook.functions.text import leading_label, strip_lower
 from wardbook.models.regression import Features, learn_probability
-from wardbook.operators.joins import lookup, salted_lookup, sole_values
+from wardbook.operators.joins import salted_lookup, sole_values
 from wardbook.plans.facts import patient_insurers
 from wardbook.plans.labels import COMPLETED, FAILED, NO_SHOW, PAID, PENDING, payment_is, status_is
 from wardbook.sources.storage import materialize
@@ -50,7 +50,7 @@ def no_show_risk(appointments: DataFrame, patients: DataFrame, cutoff: date) ->
     age = F.round(plausible_age("date_of_birth", cutoff) / _TYPICAL_AGE - 1, 1).alias("age")
     ages = sole_values(patients, "patient_id", "date_of_birth").select("patient_id", age)
     patient_days = _attendance_so_far(examples).join(ages, "patient_id", "left")
-    rows = materialize(lookup(examples, patient_days, ["patient_id", "appointment_date"]))
+    rows = materialize(salted_lookup(examples, patient_days, ["patient_id", "appointment_date"]))
     risk = learn_probability(rows.where("is_training"), NO_SHOW_FEATURES)
     return rows.where("NOT is_training").select(
         "appointment_id", "patient_id", "appointment_date", "label", risk.alias("probability")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import lookup, salted_lookup
 from wardbook.sources.storage import materialize, materialize_measured
 
 _STEPS_PER_PASS = 6
@@ -37,7 +37,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each node's larger neighbours on to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, lowest, "root").selectExpr("node", "coalesce(lowest, root) AS root")
+    passed_on = salted_lookup(edges, lowest, "root")
+    return passed_on.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-- `lookup` joins many rows to few per key, and leaves a hot key for Spark to split.
-- `salted_lookup` does the same for columns known to hold catch-all ids, and salts those itself.
+- `salted_lookup` joins records to a table with few rows per key, and salts the hot keys.
+- `salted_left_join` also allows for a hot key in that table.
+- `lookup` is for rows that are all distinct, and leaves a hot key for Spark to split.
 - `tiled_join` joins many rows to many, and salts both sides.
+
+Where both sides are aggregated to a few rows per key, a plain join is best.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import as_list, require_values
@@ -19,8 +22,9 @@ from wardbook.operators.frames import as_list, require_values
 MAX_SALTED_KEYS = 100
 MAX_TILED_KEYS = 10_000
 
-# A key with fewer rows than this is not worth salting.
-MIN_SALTED_ROWS = 10_000
+# Hot keys are found in a sample. A key with fewer rows than this is not worth salting.
+SAMPLED_SHARE = 0.01
+MIN_SALTED_ROWS = 2000
 # A tile pairs about this many rows of each side, so it yields about a million rows.
 TILE_SIDE = 1000
 MAX_SLICES = 4096
@@ -56,33 +60,59 @@ def salted_lookup(
     on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
-    counts: DataFrame | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """A `lookup` that deals out the rows of hot keys, and copies the table's rows to meet them.
 
-    `counts` has the key and its number of rows as `count`. It can come from a cheaper frame than
-    `rows`, since it decides only how the work is spread. It is not computed at all if the table is
-    small enough to be broadcast.
+    Spark judges skew by compressed bytes, and so overlooks a key whose rows are mostly copies.
+    Unless the table is small enough to broadcast, this samples the keys right away instead.
+
+    The sample can be taken from a cheaper frame whose keys are `like` those of `rows`, since it
+    decides only how the work is spread. Null always counts as hot: earlier joins may produce it.
     """
     if _fits_in_broadcast(table):
         return lookup(rows, table, on, how, match_nulls)
     keys = as_list(on)
-    counts = rows.groupBy(keys).count() if counts is None else counts
-    hot_keys = (
-        counts.where(f"count >= {MIN_SALTED_ROWS}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .agg(F.collect_list(F.xxhash64(*keys)))
-    )
-    num_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.array_contains(hot_keys.scalar(), F.xxhash64(*keys))
+    hot_keys = _hot_key_hashes(rows if like is None else like, keys)
+    is_hot = F.xxhash64(*keys).isin(hot_keys) | F.isnull(keys[0])
+    rows, table = _deal_and_copy(rows, table, is_hot, "_slice")
+    return lookup(rows, table, [*keys, "_slice"], how, match_nulls).drop("_slice")
+
+
+def salted_left_join(
+    rows: DataFrame, table: DataFrame, key: str, like: DataFrame, match_nulls: bool = False
+) -> DataFrame:
+    """A left `salted_lookup` in a table that may itself repeat one key very often."""
+    joinable = table if match_nulls else require_values(table, key)
+    crowded_keys = [] if _fits_in_broadcast(table) else _hot_key_hashes(joinable, [key])
+    if not crowded_keys:
+        return salted_lookup(rows, table, key, "left", match_nulls, like)
+    is_crowded = F.xxhash64(key).isin(crowded_keys)
+    table, rows = _deal_and_copy(table.withColumn("_found", F.lit(True)), rows, is_crowded, "_part")
+    like = like.withColumn("_part", F.lit(0))
+    joined = salted_lookup(rows, table, [key, "_part"], "left", match_nulls, like)
+    # The sample proves that a crowded key has matches, so a part without any adds no row.
+    return joined.where(F.col("_found") | ~is_crowded).drop("_found", "_part")
+
+
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, is_hot: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt under which every row of one frame meets every row of the other exactly once."""
+    num_tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.when(is_hot, min(num_tasks, MAX_SLICES)).otherwise(1)
     # Unlike a random number, the partition number is the same when a lost task runs again.
-    dealt = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
-    copied = table.withColumn("_slice", slices).withColumn(
-        "_slice", F.expr("explode(sequence(0, _slice - 1))")
+    return (
+        dealt.withColumn(salt, F.pmod(F.spark_partition_id(), slices)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
-    return lookup(dealt, copied, [*keys, "_slice"], how, match_nulls).drop("_slice")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sample = rows.select(keys).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    hot = counts.where(f"count >= {MIN_SALTED_ROWS * SAMPLED_SHARE}").orderBy(F.desc("count"))
+    return [row.key_hash for row in hot.take(MAX_SALTED_KEYS)]
 
 
 def _fits_in_broadcast(table: DataFrame) -> bool:

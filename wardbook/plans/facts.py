@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of
 from wardbook.functions.text import strip
-from wardbook.operators.joins import lookup, salted_lookup, sole_values
+from wardbook.operators.joins import salted_lookup, sole_values
 from wardbook.plans.labels import UNKNOWN
 from wardbook.schemas import Dataset
 
@@ -30,10 +30,10 @@ def attributed_bills(tables: Dataset) -> DataFrame:
         ["specialization", "hospital_branch"],
     )
     bills = tables.billing.withColumn("month", month_of("bill_date"))
-    bills = lookup(lookup(bills, treatments, "treatment_id"), appointments, "appointment_id")
-    # Whoever has many appointments has many bills, and appointments are cheaper to count.
-    counts = tables.appointments.groupBy("doctor_id").count()
-    return salted_lookup(bills, doctors, "doctor_id", counts=counts)
+    # An id that is hot in one link of the chain is hot among the bills that reach it.
+    bills = salted_lookup(bills, treatments, "treatment_id", like=tables.stored.billing)
+    bills = salted_lookup(bills, appointments, "appointment_id", like=tables.stored.treatments)
+    return salted_lookup(bills, doctors, "doctor_id", like=tables.stored.appointments)
 
 
 def patient_insurers(patients: DataFrame) -> DataFrame:
@@ -43,9 +43,8 @@ def patient_insurers(patients: DataFrame) -> DataFrame:
 
 def bill_facts(tables: Dataset) -> DataFrame:
     """Each bill once, with its month, treatment, doctor, branch and insurer."""
-    counts = tables.billing.groupBy("patient_id").count()
-    insurers = patient_insurers(tables.patients)
-    return salted_lookup(attributed_bills(tables), insurers, "patient_id", counts=counts)
+    bills, insurers = attributed_bills(tables), patient_insurers(tables.patients)
+    return salted_lookup(bills, insurers, "patient_id", like=tables.stored.billing)
 
 
 def doctor_specializations(doctors: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def sum_per_specialization(
     """
     figures = [name for name in per_doctor.columns if name not in ("doctor_id", *by)]
     return (
-        lookup(per_doctor, specializations, "doctor_id")
+        per_doctor.join(specializations, "doctor_id", "left")
         .fillna({"specialization": UNKNOWN})
         .groupBy("specialization", *by)
         .agg(*(F.sum(name).alias(name) for name in figures))

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.operators.cleaning import clean
 from wardbook.parallel import for_each
 from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import SOURCE_COLUMNS, Dataset
-from wardbook.sources.tables import read_raw
+from wardbook.sources.tables import read_raw, read_raw_dataset
 
 # No report reads these, and each would have Spark plan an exact median only to discard it.
 _UNREPORTED_COLUMNS = {"phone_number", "years_experience", "contact_number", "cost"}
 
 
+def _for_reports(raw: DataFrame, name: str) -> DataFrame:
+    columns = [column for column in SOURCE_COLUMNS[name] if column not in _UNREPORTED_COLUMNS]
+    return clean(raw, RECIPES[name], columns)
+
+
 def reporting_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A clean table, less the median-filled columns that no report reads."""
-    columns = [column for column in SOURCE_COLUMNS[name] if column not in _UNREPORTED_COLUMNS]
-    return clean(read_raw(spark, data_dir, name), RECIPES[name], columns)
+    return _for_reports(read_raw(spark, data_dir, name), name)
 
 
 def reporting_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """All five reporting tables."""
-    return Dataset(**for_each(spark, SOURCE_COLUMNS, partial(reporting_table, spark, data_dir)))
+    raw = read_raw_dataset(spark, data_dir)
+    tables = for_each(spark, SOURCE_COLUMNS, lambda name: _for_reports(raw.table(name), name))
+    return Dataset(**tables, raw=raw)

@@ -103,4 +103,4 @@ def with_date_recovery(
 def clean_all(raw: Dataset, recipes: Mapping[str, Recipe] = RECIPES) -> Dataset:
     """The five clean, typed tables."""
     tables = for_each(raw.spark, SOURCE_COLUMNS, lambda name: clean(raw.table(name), recipes[name]))
-    return Dataset(**tables)
+    return Dataset(**tables, raw=raw)

@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of, plausible_age
 from wardbook.operators.frames import require_values, union_all
-from wardbook.operators.joins import key_sizes, lookup, pad_unmatched, salted_lookup, tiled_join
-from wardbook.schemas import SOURCE_COLUMNS, Dataset
+from wardbook.operators.joins import (
+    key_sizes,
+    pad_unmatched,
+    salted_left_join,
+    salted_lookup,
+    tiled_join,
+)
+from wardbook.schemas import SOURCE_COLUMNS, Dataset, id_column
 
 VISIT_COLUMNS = ("appointment_id", "doctor_id", "appointment_date", "status", "reason_for_visit")
 DOCTOR_COLUMNS = ("doctor_first_name", "doctor_last_name", "specialization")
@@ -36,63 +42,50 @@ def doctor_details(doctors: DataFrame) -> DataFrame:
     return _with_prefixed_names(doctors, "doctor").select("doctor_id", *DOCTOR_COLUMNS)
 
 
-def with_doctors(rows: DataFrame, doctors: DataFrame) -> DataFrame:
+def with_doctors(visits: DataFrame, tables: Dataset) -> DataFrame:
     """Add name and specialization. A null doctor_id matches every doctor who has no id."""
-    return salted_lookup(rows, doctor_details(doctors), "doctor_id", match_nulls=True)
+    details = doctor_details(tables.doctors)
+    like = tables.stored.appointments
+    return salted_left_join(visits, details, "doctor_id", like, match_nulls=True)
 
 
-def with_patients(
-    rows: DataFrame, patients: DataFrame, counts: DataFrame | None = None
-) -> DataFrame:
+def with_patients(bills: DataFrame, tables: Dataset) -> DataFrame:
     """Add name, birth date and gender, once per register row with the patient's id."""
-    details = _with_prefixed_names(patients, "patient").select("patient_id", *PATIENT_COLUMNS)
-    return salted_lookup(rows, details, "patient_id", counts=counts)
+    details = _with_prefixed_names(tables.patients, "patient")
+    details = details.select("patient_id", *PATIENT_COLUMNS)
+    return salted_left_join(bills, details, "patient_id", like=tables.stored.billing)
 
 
-def with_treatments(rows: DataFrame, treatments: DataFrame) -> DataFrame:
+def with_treatments(bills: DataFrame, tables: Dataset) -> DataFrame:
     """Add the treatment's date and type, once per treatment row with its id."""
-    return lookup(rows, treatments.select("treatment_id", *TREATMENT_COLUMNS), "treatment_id")
+    details = tables.treatments.select("treatment_id", *TREATMENT_COLUMNS)
+    return salted_left_join(bills, details, "treatment_id", like=tables.stored.billing)
 
 
-class PatientPairing:
-    """How bills and appointments meet on the patient. One count of both serves all its uses."""
+def _patient_sizes(tables: Dataset) -> DataFrame:
+    """Each patient's bills as `left_rows` and appointments as `right_rows`."""
+    return key_sizes(tables.billing, tables.appointments, "patient_id")
 
-    def __init__(self, bills: DataFrame, appointments: DataFrame) -> None:
-        self._sizes = key_sizes(bills, appointments, "patient_id")
-        self._appointments = appointments
 
-    def bill_counts(self) -> DataFrame:
-        """The `count` of bills of each billed patient."""
-        return self._sizes.where("left_rows > 0").selectExpr("patient_id", "left_rows AS count")
+def _visits(tables: Dataset, sizes: DataFrame) -> DataFrame:
+    """The appointments, plus one empty visit for each billed patient who has none."""
+    return pad_unmatched(tables.appointments.select("patient_id", *VISIT_COLUMNS), sizes)
 
-    def visits(self) -> DataFrame:
-        """The appointments, plus one empty visit for each billed patient who has none."""
-        return pad_unmatched(self._appointments.select("patient_id", *VISIT_COLUMNS), self._sizes)
 
-    def pair(self, bills: DataFrame, visits: DataFrame) -> DataFrame:
-        """Each bill beside each visit of its patient."""
-        return tiled_join(bills, visits, "patient_id", self._sizes)
-
-    def pair_totals(self, per_patient: DataFrame, visits: DataFrame) -> DataFrame:
-        """Each visit beside its patient's one row of a table, if there is one."""
-        counts = self._sizes.selectExpr("patient_id", "right_rows AS count")
-        return salted_lookup(visits, per_patient, "patient_id", "inner", counts=counts)
-
-
-def with_appointments(bills: DataFrame, appointments: DataFrame) -> DataFrame:
+def bills_with_appointments(tables: Dataset) -> DataFrame:
     """Each bill once per appointment of its patient, or once with nulls if there is none."""
-    pairing = PatientPairing(bills, appointments)
-    return pairing.pair(bills, pairing.visits())
+    sizes = _patient_sizes(tables)
+    return tiled_join(tables.billing, _visits(tables, sizes), "patient_id", sizes)
 
 
 def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
     """The wide table in full. Details are added first, so multiplied rows are never shuffled."""
-    pairing = PatientPairing(tables.billing, tables.appointments)
-    bills = with_treatments(tables.billing, tables.treatments)
-    bills = with_patients(bills, tables.patients, pairing.bill_counts()).withColumns(
+    sizes = _patient_sizes(tables)
+    visits = with_doctors(_visits(tables, sizes), tables)
+    bills = with_patients(with_treatments(tables.billing, tables), tables).withColumns(
         {"month": month_of("bill_date"), "age": plausible_age("date_of_birth", as_of)}
     )
-    return pairing.pair(bills, with_doctors(pairing.visits(), tables.doctors)).select(
+    return tiled_join(bills, visits, "patient_id", sizes).select(
         *SOURCE_COLUMNS["billing"],
         *VISIT_COLUMNS,
         *DOCTOR_COLUMNS,
@@ -103,38 +96,41 @@ def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
     )
 
 
+def _visits_of(patients: DataFrame, tables: Dataset, sizes: DataFrame) -> DataFrame:
+    """Each visit with its doctor, beside the patient's one row in `patients` if there is one."""
+    visits = with_doctors(_visits(tables, sizes), tables)
+    return salted_lookup(visits, patients, "patient_id", "inner", like=tables.stored.appointments)
+
+
 def billed_visits(tables: Dataset) -> DataFrame:
     """The visits and doctors that occur in the wide table, without the repeats for each bill."""
-    pairing = PatientPairing(tables.billing, tables.appointments)
-    visits = with_doctors(pairing.visits(), tables.doctors)
-    return pairing.pair_totals(pairing.bill_counts().drop("count"), visits)
+    sizes = _patient_sizes(tables)
+    return _visits_of(sizes.where("left_rows > 0").select("patient_id"), tables, sizes)
 
 
-def _times_repeats(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Multiply `copies` as a left join would. Only repeated ids matter, and they are few."""
-    repeated = table.groupBy(key).agg(F.expr("count(*) AS repeats")).where("repeats > 1")
-    multiplied = F.expr("copies * coalesce(repeats, 1)")
-    return lookup(rows, repeated, key).withColumn("copies", multiplied).drop("repeats")
+def _repeats(table: DataFrame, key: str) -> DataFrame:
+    """The ids that would multiply rows in a left join, and by how much. They are usually few."""
+    return table.groupBy(key).agg(F.expr("count(*) AS repeats")).where("repeats > 1")
 
 
-def _bills_times_treatments(tables: Dataset) -> DataFrame:
-    bills = tables.billing.selectExpr("*", "1L AS copies")
-    return _times_repeats(bills, tables.treatments, "treatment_id")
+def _with_copies(tables: Dataset, name: str, joined: str) -> DataFrame:
+    """A table's rows, with the `copies` that joining another table by its id would make of each."""
+    key = id_column(joined)
+    repeats = _repeats(tables.table(joined), key)
+    rows = salted_lookup(tables.table(name), repeats, key, like=tables.stored.table(name))
+    return rows.withColumn("copies", F.expr("coalesce(repeats, 1)")).drop("repeats")
 
 
 def visit_amounts(tables: Dataset) -> DataFrame:
     """`billed_visits`, each with the summed `amount` of the wide table's rows for it."""
     totals = (
-        _bills_times_treatments(tables)
+        _with_copies(tables, "billing", "treatments")
         .groupBy("patient_id")
-        .agg(F.expr("sum(amount * copies) AS amount"), F.expr("1L AS copies"))
-    )
-    totals = _times_repeats(totals, tables.patients, "patient_id")
-    pairing = PatientPairing(tables.billing, tables.appointments)
-    return pairing.pair_totals(
-        totals.selectExpr("patient_id", "amount * copies AS amount"),
-        with_doctors(pairing.visits(), tables.doctors),
+        .agg(F.expr("sum(amount * copies) AS amount"))
+        .join(_repeats(tables.patients, "patient_id"), "patient_id", "left")
+        .selectExpr("patient_id", "amount * coalesce(repeats, 1) AS amount")
     )
+    return _visits_of(totals, tables, _patient_sizes(tables))
 
 
 def monthly_totals(tables: Dataset) -> DataFrame:
@@ -142,8 +138,7 @@ def monthly_totals(tables: Dataset) -> DataFrame:
 
     Those are its `joined_rows`, their sum `reported`, and the `max_copies` of any one bill.
     """
-    visits = tables.appointments.selectExpr("patient_id", "doctor_id", "1L AS copies")
-    visits = _times_repeats(visits, tables.doctors, "doctor_id")
+    visits = _with_copies(tables, "appointments", "doctors").select("patient_id", "copies")
     per_patient = (
         union_all([visits, tables.patients.selectExpr("patient_id", "1L AS register_rows")])
         .groupBy("patient_id")
@@ -155,7 +150,7 @@ def monthly_totals(tables: Dataset) -> DataFrame:
 
     # Summing per patient and month first shrinks a catch-all account to one row a month.
     patient_months = (
-        _bills_times_treatments(tables)
+        _with_copies(tables, "billing", "treatments")
         .groupBy("patient_id", F.expr("trunc(bill_date, 'MM') AS first_day"))
         .agg(
             F.expr("count(*) AS num_bills"),
@@ -166,7 +161,7 @@ def monthly_totals(tables: Dataset) -> DataFrame:
         )
     )
     months = (
-        lookup(patient_months, per_patient, "patient_id")
+        patient_months.join(per_patient, "patient_id", "left")
         .withColumn("fan_out", fan_out)
         .groupBy("first_day")
         .agg(
@@ -182,9 +177,9 @@ def monthly_totals(tables: Dataset) -> DataFrame:
 
 def age_amount_points(tables: Dataset, as_of: date) -> DataFrame:
     """The wide table's non-null `specialization`, `age` and `amount`, with their `copies`."""
-    pairing = PatientPairing(tables.billing, tables.appointments)
+    visits = with_doctors(_visits(tables, _patient_sizes(tables)), tables)
     specializations = (
-        require_values(with_doctors(pairing.visits(), tables.doctors), "specialization")
+        require_values(visits, "specialization")
         .groupBy("patient_id", "specialization")
         .agg(F.expr("count(*) AS visit_rows"))
     )
@@ -195,11 +190,11 @@ def age_amount_points(tables: Dataset, as_of: date) -> DataFrame:
         .where("register_rows > 0")
     )
     points = salted_lookup(
-        _bills_times_treatments(tables),
+        _with_copies(tables, "billing", "treatments"),
         specializations.join(ages, "patient_id"),
         "patient_id",
         "inner",
-        counts=pairing.bill_counts(),
+        like=tables.stored.billing,
     )
     return points.selectExpr(
         "specialization", "age", "amount", "copies * visit_rows * register_rows AS copies"

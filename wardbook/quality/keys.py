@@ -9,7 +9,7 @@ from wardbook.functions.missing import count_missing, or_null, with_nulls
 from wardbook.functions.text import names_where, strip_upper
 from wardbook.operators.frames import require_values, stack, union_all
 from wardbook.operators.frequent import frequent_values
-from wardbook.operators.joins import lookup, sole_values
+from wardbook.operators.joins import salted_lookup, sole_values
 from wardbook.operators.quantiles import value_counts
 from wardbook.operators.ranking import first_per_key, nulls_last
 from wardbook.schemas import Dataset, id_column
@@ -40,8 +40,9 @@ def _repeated_ids(table: DataFrame) -> DataFrame:
     key, *others = table.columns
     rows = with_nulls(table)
     # The ids alone show which rows are worth comparing in full.
-    repeated = rows.groupBy(key).count().where("count > 1").select(key)
-    versions = lookup(rows, repeated, key, "semi").groupBy(table.columns).count()
+    repeated = require_values(rows, key).groupBy(key).count().where("count > 1")
+    suspects = salted_lookup(rows, repeated, key, "semi")
+    versions = suspects.groupBy(table.columns).count()
     differs = {
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
         for name in others

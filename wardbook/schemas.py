@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,29 +94,36 @@ def id_column(table: str) -> str:
     return SOURCE_COLUMNS[table][0]
 
 
-class Dataset(NamedTuple):
-    """The five hospital tables, raw or clean."""
+@dataclass(frozen=True)
+class Dataset:
+    """The five hospital tables. Clean ones that are not stored remember their `raw` ones."""
 
     appointments: DataFrame
     billing: DataFrame
     doctors: DataFrame
     patients: DataFrame
     treatments: DataFrame
+    raw: Dataset | None = None
 
     @classmethod
     def build(cls, make: Callable[[str], DataFrame]) -> Dataset:
         """Make each table from its source name."""
-        return cls(*map(make, cls._fields))
+        return cls(**{name: make(name) for name in SOURCE_COLUMNS})
 
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
         return self.appointments.sparkSession
 
+    @property
+    def stored(self) -> Dataset:
+        """The tables as they lie on disk, where ids can be sampled without any cleaning."""
+        return self.raw or self
+
     def table(self, name: str) -> DataFrame:
         """The table with this source name."""
         return getattr(self, name)
 
     def items(self) -> Iterator[tuple[str, DataFrame]]:
         """Pairs of source name and table."""
-        return zip(self._fields, self, strict=True)
+        return ((name, self.table(name)) for name in SOURCE_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.operators.frames import no_rows, union_all
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import salted_lookup
 from wardbook.sources import storage
 
 # Streams number their batches from 0, so what a table starts out with comes just before.
@@ -107,14 +107,15 @@ class KeyedTable:
     def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those just `before` a batch; all, or those with given `keys`."""
         snapshot, pending = self._layers(before)
-        rows = self.snapshots.read(snapshot)
+        base = self.snapshots.read(snapshot)
         batches = [self.changes.read([n]).withColumn("_batch", F.lit(n)) for n in pending]
-        rows = union_all([rows, *batches])
+        rows = union_all([base, *batches])
         if keys is not None:
-            rows = lookup(rows, keys.select(self.key).distinct(), self.key, "semi")
+            wanted = keys.select(self.key).distinct()
+            rows = salted_lookup(rows, wanted, self.key, "semi", like=base)
         if batches:
             newest = union_all(batches).groupBy(self.key).agg(F.max("_batch").alias("_newest"))
-            rows = lookup(rows, newest, self.key).where("_batch <=> _newest")
+            rows = salted_lookup(rows, newest, self.key, like=base).where("_batch <=> _newest")
         return rows.drop("_batch", "_newest")
 
     def obsolete_folders(self) -> list[str]:

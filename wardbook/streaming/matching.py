@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.missing import is_present, or_null
 from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.operators.frames import union_all
-from wardbook.operators.joins import lookup, tiled_join
+from wardbook.operators.joins import salted_lookup, tiled_join
 from wardbook.sources.batches import BatchLog
 from wardbook.streaming.base import StreamJob
 
@@ -85,8 +85,9 @@ class BillMatchJob(StreamJob):
         nearby = new.selectExpr("explode(sequence(period - 1, period + 1))").distinct()
         periods = [period for (period,) in nearby.collect()]
         earlier = self.arrivals.read(self.arrivals.batch_ids(before=batch_id))
-        ids = new.select("treatment_id").distinct()
-        return lookup(earlier.where(F.col("period").isin(periods)), ids, "treatment_id", "semi")
+        earlier = earlier.where(F.col("period").isin(periods))
+        new_ids = new.select("treatment_id").distinct()
+        return salted_lookup(earlier, new_ids, "treatment_id", "semi")
 
     def _pair(self, bills: DataFrame, treatments: DataFrame) -> DataFrame:
         bills = bills.where("is_bill").selectExpr(

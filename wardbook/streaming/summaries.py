@@ -16,6 +16,10 @@ from wardbook.schemas import SOURCE_COLUMNS
 
 LATE_AFTER_HOURS = 24
 
+# A stream shuffles every row before it drops duplicates. An update that is resent in a loop is
+# therefore first thinned out in this many lanes, so that its copies do not all go to one task.
+_DEDUPE_LANES = 256
+
 
 def monthly_revenue(raw_bills: DataFrame) -> DataFrame:
     """Per month the complete bills, and what they billed and collected.
@@ -52,7 +56,9 @@ def feed_quality(updates: DataFrame) -> DataFrame:
         "missing",
     )
     return (
-        judged.dropDuplicates(["update_id"])
+        judged.withColumn("lane", F.pmod(F.spark_partition_id(), _DEDUPE_LANES))
+        .dropDuplicates(["update_id", "lane"])
+        .dropDuplicates(["update_id"])
         .groupBy("change_date")
         .agg(
             F.expr("count(*) AS num_updates"),
