@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.frames import require_values
 from wardbook.operators.joins import lookup, salted_lookup
 from wardbook.sources.storage import materialize, materialize_measured
 
@@ -17,14 +18,36 @@ _STEPS_PER_PASS = 6
 def connected_components(links: DataFrame) -> DataFrame:
     """For every linked `node` that is not the smallest of its component, that smallest as `root`.
 
-    `links` has two columns of non-null ids. This is the alternating large-star and small-star
-    method (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): it never adds
-    edges, takes a number of passes that is logarithmic in practice, and needs only the minimum of
-    a node's neighbours, never a list of them.
+    `links` has two columns of non-null ids. Each node is first merged into its lowest neighbour.
+    That settles most components of record links, and only the rest go through the iterations.
     """
+    edges = _stored_edges(links)
+    merged = materialize(_lowest_neighbours(edges).toDF("node", "root"))
+    remaining = _relabel(_relabel(edges, "node", merged, edges), "root", merged, edges)
+    stars = _into_stars(_stored_edges(remaining))
+    return materialize(_relabel(merged, "root", stars, merged).unionByName(stars).distinct())
+
+
+def _stored_edges(links: DataFrame) -> DataFrame:
+    """Each link once, pointing from the larger id `node` to the smaller id `root`."""
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
+    return materialize(edges.where("node != root").distinct())
+
+
+def _relabel(edges: DataFrame, end: str, labels: DataFrame, like: DataFrame) -> DataFrame:
+    """Replace the ids at one end of the edges by their labels, where they have one."""
+    labelled = salted_lookup(edges, labels.toDF(end, "label"), end, like=like)
+    return labelled.withColumn(end, F.coalesce("label", end)).drop("label")
+
+
+def _into_stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges until every component is a star around its smallest node.
+
+    This is the alternating large-star and small-star method (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014). It never adds edges, takes a number of passes that is
+    logarithmic in practice, and needs only the minimum of a node's neighbours, never a list.
+    """
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
@@ -36,9 +59,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each node's larger neighbours on to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    passed_on = salted_lookup(edges, lowest, "root")
-    return passed_on.selectExpr("node", "coalesce(lowest, root) AS root")
+    return _relabel(edges, "root", _lowest_neighbours(edges), edges)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -93,7 +114,7 @@ def _flow_shares(edges: DataFrame) -> DataFrame:
     The anchor keeps a node without incoming edges in each step, and carries its previous score.
     """
     ends = edges.selectExpr("source", "weight").union(edges.selectExpr("target", "0"))
-    outflow = ends.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    outflow = require_values(ends, "source").groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = lookup(edges, outflow, "source").selectExpr(
         "source", "target", "weight / outflow AS share", "false AS is_anchor", "false AS dead_end"
     )

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of, plausible_age
-from wardbook.operators.frames import require_values, union_all
+from wardbook.operators.frames import union_all
 from wardbook.operators.joins import (
     key_sizes,
+    lookup,
     pad_unmatched,
     salted_left_join,
     salted_lookup,
@@ -96,16 +97,17 @@ def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
     )
 
 
-def _visits_of(patients: DataFrame, tables: Dataset, sizes: DataFrame) -> DataFrame:
-    """Each visit with its doctor, beside the patient's one row in `patients` if there is one."""
-    visits = with_doctors(_visits(tables, sizes), tables)
-    return salted_lookup(visits, patients, "patient_id", "inner", like=tables.stored.appointments)
-
-
 def billed_visits(tables: Dataset) -> DataFrame:
     """The visits and doctors that occur in the wide table, without the repeats for each bill."""
     sizes = _patient_sizes(tables)
-    return _visits_of(sizes.where("left_rows > 0").select("patient_id"), tables, sizes)
+    billed = sizes.where("left_rows > 0").select("patient_id")
+    return with_doctors(_visits_of(billed, tables, sizes), tables)
+
+
+def _visits_of(patients: DataFrame, tables: Dataset, sizes: DataFrame) -> DataFrame:
+    """The visits of some patients, each beside that patient's one row."""
+    visits = _visits(tables, sizes)
+    return salted_lookup(visits, patients, "patient_id", "inner", like=tables.stored.appointments)
 
 
 def _repeats(table: DataFrame, key: str) -> DataFrame:
@@ -121,8 +123,8 @@ def _with_copies(tables: Dataset, name: str, joined: str) -> DataFrame:
     return rows.withColumn("copies", F.expr("coalesce(repeats, 1)")).drop("repeats")
 
 
-def visit_amounts(tables: Dataset) -> DataFrame:
-    """`billed_visits`, each with the summed `amount` of the wide table's rows for it."""
+def doctor_amounts(tables: Dataset) -> DataFrame:
+    """Each doctor row that occurs in the wide table, with the summed `amount` of its rows there."""
     totals = (
         _with_copies(tables, "billing", "treatments")
         .groupBy("patient_id")
@@ -130,7 +132,10 @@ def visit_amounts(tables: Dataset) -> DataFrame:
         .join(_repeats(tables.patients, "patient_id"), "patient_id", "left")
         .selectExpr("patient_id", "amount * coalesce(repeats, 1) AS amount")
     )
-    return _visits_of(totals, tables, _patient_sizes(tables))
+    visits = _visits_of(totals, tables, _patient_sizes(tables))
+    per_id = visits.groupBy("doctor_id").agg(F.sum("amount").alias("amount"))
+    doctors = doctor_details(tables.doctors)
+    return lookup(doctors, per_id, "doctor_id", "inner", match_nulls=True)
 
 
 def monthly_totals(tables: Dataset) -> DataFrame:
@@ -177,25 +182,29 @@ def monthly_totals(tables: Dataset) -> DataFrame:
 
 def age_amount_points(tables: Dataset, as_of: date) -> DataFrame:
     """The wide table's non-null `specialization`, `age` and `amount`, with their `copies`."""
-    visits = with_doctors(_visits(tables, _patient_sizes(tables)), tables)
-    specializations = (
-        require_values(visits, "specialization")
-        .groupBy("patient_id", "specialization")
-        .agg(F.expr("count(*) AS visit_rows"))
-    )
+    bills = _with_copies(tables, "billing", "treatments")
+    profiles = _patient_profiles(tables, as_of)
+    points = salted_lookup(bills, profiles, "patient_id", "inner", like=tables.stored.billing)
+    return points.selectExpr("specialization", "age", "amount", "copies * fan_out AS copies")
+
+
+def _patient_profiles(tables: Dataset, as_of: date) -> DataFrame:
+    """Per patient, age and specialization, the rows that each bill meets, as `fan_out`."""
     ages = (
         tables.patients.withColumn("age", plausible_age("date_of_birth", as_of))
         .groupBy("patient_id", "age")
         .agg(F.expr("count(age) AS register_rows"))
         .where("register_rows > 0")
     )
-    points = salted_lookup(
-        _with_copies(tables, "billing", "treatments"),
-        specializations.join(ages, "patient_id"),
-        "patient_id",
-        "inner",
-        like=tables.stored.billing,
-    )
-    return points.selectExpr(
-        "specialization", "age", "amount", "copies * visit_rows * register_rows AS copies"
+    visits = F.expr("struct(specialization, count(*) AS visit_rows) AS visits")
+    with_visits = with_doctors(tables.appointments, tables)
+    seen = with_visits.groupBy("patient_id", "specialization").agg(visits)
+    # What a patient without appointments meets instead: one entry per specialization.
+    without_id = tables.doctors.where("doctor_id IS NULL").groupBy("specialization").agg(visits)
+    return (
+        ages.join(seen, "patient_id", "left")
+        .withColumn("stand_ins", without_id.agg(F.collect_list("visits")).scalar())
+        .selectExpr(*ages.columns, "inline(if(visits IS NULL, stand_ins, array(visits)))")
+        .where("specialization IS NOT NULL")
+        .selectExpr("patient_id", "age", "specialization", "visit_rows * register_rows AS fan_out")
     )

@@ -24,7 +24,7 @@ def top_doctors_by_revenue(tables: Dataset, k: int = 10) -> DataFrame:
     """The k doctor names with the largest sum in the wide table. Namesakes count as one."""
     name = ["doctor_first_name", "doctor_last_name"]
     revenue = (
-        require_values(wide.visit_amounts(tables), name)
+        require_values(wide.doctor_amounts(tables), name)
         .groupBy(name)
         .agg(F.sum("amount").alias("revenue"))
     )
