@@ -6,6 +6,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, physical_plan
+from wardbook.operators import quantiles
 from wardbook.operators.distributions import box_plot, crosstab, histogram, widen
 from wardbook.operators.frequent import frequent_values
 from wardbook.operators.quantiles import (
@@ -20,6 +21,13 @@ from wardbook.operators.quantiles import (
 PERCENTS = [0, 25, 50, 99, 100]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def narrow_even_small_inputs():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quantiles, "SMALL_INPUT_BYTES", -1)
+        yield
+
+
 def counts_of(spark, values):
     return value_counts(spark.createDataFrame([(float(v),) for v in values], "x double"), "x")
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import PLAIN_SQL, assert_matches_sql, physical_plan, settings_applied
 from wardbook.catalog import all_queries
-from wardbook.operators import joins
+from wardbook.operators import joins, quantiles
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in PLAIN_SQL]
@@ -27,11 +27,14 @@ def test_query_matches_its_plain_sql(spark, odd_dir, name):
         "bill_facts",
         "billing_upsert",
         "duplicate_key_audit",
+        "imputation_values",
         "patient_master_records",
         "run_reports",
+        "treatment_cost_stats",
     ],
 )
-def test_results_are_the_same_when_joins_are_salted(spark, odd_dir, monkeypatch, name):
+def test_the_plans_for_large_tables_give_the_same_results(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(quantiles, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(joins, "MIN_SALTED_ROWS", 2)
     with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -81,7 +81,7 @@ def guess_dates_and_times(spellings: DataFrame) -> DataFrame:
 
 
 def _time_of(text: Column) -> Column:
-    """The first clock reading in the text, respelled so that the strict parser can judge it."""
+    """The first clock reading in the text, respelled so that the strict parser can read it."""
     hour, minute, second, half = (F.regexp_extract(text, _CLOCK, group) for group in (1, 2, 3, 4))
     clock = F.concat_ws(":", hour, F.lpad(minute, 2, "0"), F.lpad(second, 2, "0"))
     return parse_time(F.concat(clock, F.regexp_replace(half, ".+", " $0m")))

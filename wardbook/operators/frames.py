@@ -1,4 +1,4 @@
-"""Small helpers for putting frames together."""
+"""Small helpers for making, combining and sizing frames."""
 
 from __future__ import annotations
 
@@ -42,3 +42,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*nulls).limit(0)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, from the files behind it. This runs no job."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.frames import as_list, require_values
+from wardbook.operators.frames import as_list, estimated_bytes, require_values
 
 # Only the heaviest keys are salted, which bounds the lists that are sent to every task. The other
 # keys join as usual, and none of them can hold more than one part in that many of the work.
@@ -116,9 +116,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def _fits_in_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def sole_values(table: DataFrame, key: str, columns: str | Sequence[str]) -> DataFrame:

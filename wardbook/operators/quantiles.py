@@ -14,6 +14,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.frames import estimated_bytes
+
 # A search lists, for each narrowing step, how many bands a factor of e is cut into.
 # Every search gives the exact answer; a longer one bounds a task's work for more kinds of data.
 # For any doubles at all: no step sorts more than about eight million rows per percentile.
@@ -23,6 +25,9 @@ MONEY = (2**10,)
 # For columns with few possible values, such as ages.
 FEW_VALUES = ()
 
+# Counts estimated at no more than this are sorted directly, since narrowing would cost more.
+SMALL_INPUT_BYTES = 128 * 1024
+
 # Just above minus the logarithm of the smallest double, so that a shifted logarithm is positive.
 _LOG_SHIFT = 746
 
@@ -43,6 +48,9 @@ def percentiles_of_counts(
 
     It is interpolated linearly at position percent / 100 * (rows - 1) of the sorted values.
     """
+    if estimated_bytes(counts) <= SMALL_INPUT_BYTES:
+        search = FEW_VALUES
+    # The steps form one SQL statement, which Spark analyses once rather than call by call.
     groups = "".join(f"`{name}`, " for name in by)
     bands = [*map(_band, search), "value"]
     found = _bands_at_position(_first_step(bands[0], percents, groups), groups)
@@ -60,12 +68,18 @@ def _band(resolution: int) -> str:
     return f"coalesce(sign(value) * floor((ln(abs(value)) + {_LOG_SHIFT}) * {resolution}), 0)"
 
 
+def _size_and_grouping(band: str) -> tuple[str, str]:
+    """How to count the rows of a band. Single values have been counted already."""
+    return ("n", "") if band == "value" else ("sum(n) AS n", "GROUP BY ALL")
+
+
 def _first_step(band: str, percents: Sequence[int], groups: str) -> str:
     """All bands, once per wanted percentile, with the position `pos` that it lies at."""
+    size, grouping = _size_and_grouping(band)
     return f"""
         SELECT *, 0L AS below,
                percent / 100 * (sum(n) OVER (PARTITION BY {groups} percent) - 1) AS pos
-        FROM (SELECT {groups} {band} AS band, sum(n) AS n FROM {{counts}} GROUP BY ALL)
+        FROM (SELECT {groups} {band} AS band, {size} FROM {{counts}} {grouping})
         LATERAL VIEW explode(array({", ".join(map(str, percents))})) AS percent"""
 
 
@@ -75,7 +89,7 @@ def _next_step(found: str, coarse: str, fine: str, by: Sequence[str]) -> str:
     same_group = "".join(f" AND found.`{name}` <=> counts.`{name}`" for name in by)
     # Without groups the found side has at most two rows per percentile.
     hint = "" if by else "/*+ BROADCAST(found) */"
-    size, grouping = ("n", "") if fine == "value" else ("sum(n) AS n", "GROUP BY ALL")
+    size, grouping = _size_and_grouping(fine)
     return f"""
         SELECT {hint} {groups} percent, pos, below, {fine} AS band, {size}
         FROM {{counts}} AS counts JOIN ({found}) AS found ON found.band <=> {coarse} {same_group}

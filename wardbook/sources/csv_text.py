@@ -38,7 +38,7 @@ def _unquote(field: Column) -> Column:
 
 
 def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut files into records and judge each header against the expected columns.
+    """Cut files into records and check each header against the expected columns.
 
     Returns the file's other columns with its `header` and `verdict`, and per record its
     `record_number` (0 for the header), its text as `record` and its `fields`. An empty file
