@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests import made_up
 from tests.support import assert_rows
@@ -51,6 +52,17 @@ def test_a_header_without_an_expected_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "table.csv"), ["a", "b"])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, multiline):
+    (tmp_path / "short.csv").write_text("a,b\n1\n2,3\n")
+    (tmp_path / "long.csv").write_text("a,b\n1,unquoted, comma\n")
+    short = read_csv(spark, str(tmp_path / "short.csv"), ["a", "b"], multiline)
+    assert_rows(short, [("1", None), ("2", "3")])
+    assert short.count() == 2
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        read_csv(spark, str(tmp_path / "long.csv"), ["a", "b"], multiline).collect()
+
+
 def parse_with_python(content):
     """The header and records of a file, without the lines that are blank outside quotes."""
     text = content.removeprefix("\N{BYTE ORDER MARK}")

@@ -13,6 +13,8 @@ from wardbook.operators.joins import lookup, salted_lookup
 from wardbook.sources.storage import materialize, materialize_measured
 
 _STEPS_PER_PASS = 6
+# A hub's score is a sum of very many terms, and wavers by up to this share however long one waits.
+_ROUNDING_NOISE = 1e-10
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             scores = _pagerank_step(flows, scores, base, damping)
         scores, measured = materialize_measured(
             scores,
-            change="max(abs(score - previous))",
+            change=f"max(abs(score - previous) - {_ROUNDING_NOISE} * score)",
             total="sum(score)",
             stranded="sum(if(is_dead_end, score, 0))",
             nodes="count(*)",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.frames import as_list, estimated_bytes, require_values
 
-# Only the heaviest keys are salted, which bounds the lists that are sent to every task. The other
-# keys join as usual, and none of them can hold more than one part in that many of the work.
+# Only the heaviest keys are salted, which bounds the lists that are sent to every task. The others
+# join as usual: a key that is not among the hundred heaviest holds less than 1% of the rows.
 MAX_SALTED_KEYS = 100
 MAX_TILED_KEYS = 10_000
 
@@ -64,7 +64,7 @@ def salted_lookup(
 ) -> DataFrame:
     """A `lookup` that deals out the rows of hot keys, and copies the table's rows to meet them.
 
-    Spark judges skew by compressed bytes, and so overlooks a key whose rows are mostly copies.
+    Spark measures skew in compressed bytes, and so overlooks a key whose rows are mostly copies.
     Unless the table is small enough to broadcast, this samples the keys right away instead.
 
     The sample can be taken from a cheaper frame whose keys are `like` those of `rows`, since it
@@ -136,7 +136,8 @@ def key_sizes(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     """For every non-null key of either side, its number of `left_rows` and of `right_rows`."""
     keys = as_list(on)
     both = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    sizes = require_values(both, keys).groupBy(keys).agg(
+    by_key = require_values(both, keys).groupBy(keys)
+    sizes = by_key.agg(
         F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
     # Always true, but it makes all uses read both counts and so share one shuffle.

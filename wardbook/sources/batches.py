@@ -67,6 +67,9 @@ class BatchLog:
 
     def read_last(self, before: float = math.inf) -> DataFrame:
         """The newest batch alone, for a log in which each batch is a whole new version."""
+        if math.isfinite(before) and self.has(before - 1):
+            # The usual case in a stream, which spares it listing all of its past batches.
+            return self.read([before - 1])
         return self.read(self.batch_ids(before)[-1:])
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardbook.functions.missing import with_nulls
 
@@ -20,6 +22,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MISSHAPEN = "_misshapen_record"
+
 
 class HeaderError(ValueError):
     """A CSV header lacks columns that are expected."""
@@ -30,16 +34,24 @@ def read_csv(
 ) -> DataFrame:
     """Read the named columns of a CSV file or folder as text, with missing cells as null.
 
-    Columns may come in any order, but in the same one in all files of a folder. A file that may
-    have line breaks inside quotes cannot be split between tasks: deliver large extracts as many
-    files, or turn `multiline` off for those known to have none. A short record gets nulls, and
-    fields beyond the header's last column are ignored.
+    Columns may come in any order, but in the same one in all files of a folder. A short record
+    gets nulls. One whose fields have been pushed past the last column fails the read.
+
+    A file that may have line breaks inside quotes cannot be split between tasks: deliver large
+    extracts as many files, or turn `multiline` off for those known to have none.
     """
-    table = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    absent = [column for column in columns if column not in table.columns]
+    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    header = spark.read.options(**options).csv(path).schema
+    absent = [column for column in columns if column not in header.names]
     if absent:
         raise HeaderError(f"the header of {path} lacks {', '.join(absent)}")
-    return with_nulls(table.select(*columns))
+
+    schema = StructType([*header, StructField(_MISSHAPEN, StringType())])
+    table = spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord=_MISSHAPEN)
+    # Spark marks short and long records alike, but only a long one can reach the last column.
+    is_long = F.isnotnull(_MISSHAPEN) & F.isnotnull(f"`{header.names[-1]}`")
+    refusal = F.raise_error(f"a record in {path} has more fields than the header")
+    return with_nulls(table.where(F.when(is_long, refusal).otherwise(True)).select(*columns))
 
 
 def write_csv(table: DataFrame, path: str) -> None:
