@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its plain statement does, by a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import PLAIN_SQL, assert_matches_sql, physical_plan, settings_applied
@@ -12,12 +14,28 @@ STATED = [name for name in QUERIES if name in PLAIN_SQL]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, request):
+    """The selected comparisons, run a few at a time: one small query leaves most cores idle."""
+
+    def compare(name):
+        result = QUERIES[name](spark, odd_dir)
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, PLAIN_SQL.statement(name), odd_dir)
+
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_plain_sql
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_plain_sql(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, PLAIN_SQL.statement(name), odd_dir)
+def test_query_matches_its_plain_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from tests.support import PLAIN_SQL, assert_matches_sql, assert_rows, plain_rows
 from wardbook import cli
 from wardbook.jobs.extract import MissingSourceError
 from wardbook.jobs.load import LoadError, preview
-from wardbook.jobs.queries import load_preview
+from wardbook.jobs.queries import kpi_drift_alerts, load_preview
 from wardbook.jobs.refresh import open_run_log, refresh
 from wardbook.jobs.report import REPORTS
 from wardbook.schemas import REPORTING_DATE, SOURCE_COLUMNS, WAREHOUSE_NAMES, id_column
@@ -73,6 +73,11 @@ def test_failed_runs_are_recorded_and_the_next_restores_all(spark, odd_dir, sour
         log.findings("sparse_rows").where("run_number = 3").drop("run_number"),
         plain_rows("sparse_row_report", odd_dir),
     )
+    watched = kpi_drift_alerts(spark, odd_dir, reports.root).where("metric = 'revenue_trend.total'")
+    assert_rows(
+        watched.select("run_number", "value", "is_drifting"),
+        plain_rows("revenue_trend", odd_dir, "3, sum(revenue), false"),
+    )
     assert_rows(
         log.runs().selectExpr(
             "run_number", "run_status", "started_at < ended_at", "split(error_message, ':')[0]"

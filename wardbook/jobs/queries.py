@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.jobs import drift
 from wardbook.jobs.load import describe_columns, load, preview
+from wardbook.jobs.refresh import open_run_log
 from wardbook.jobs.report import summarize_reports, write_reports
 from wardbook.operators.frames import stack
 from wardbook.operators.profiling import compare_copy
@@ -98,10 +99,15 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -
     return stack(comparisons, "table_name")
 
 
-def kpi_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, quality and revenue figures of each month, flagged where they leave the trend.
+def kpi_drift_alerts(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
+    """Volume, quality and revenue figures over time, flagged where they leave their trend.
 
-    This applies the check that every refresh runs on its own figures to the months of the data.
+    With a `report_dir`, the figures are those that the refreshes into it have recorded, by
+    `run_number`. Without one, each `month` of the data stands for a refresh.
     """
-    raw = read_raw_dataset(spark, data_dir)
-    return drift.flag_drift(drift.monthly_metrics(raw, reporting_dataset(spark, data_dir)), "month")
+    if report_dir:
+        return drift.flag_drift(open_run_log(spark, report_dir).findings("metrics"), "run_number")
+    tables = reporting_dataset(spark, data_dir)
+    return drift.flag_drift(drift.monthly_metrics(tables.raw, tables), "month")

@@ -184,10 +184,10 @@ def tiled_join(
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition number parts exact copies, and is the same when a lost task runs again.
-        salt = F.hash(F.spark_partition_id(), "*")
+        salt = F.pmod(F.hash(F.spark_partition_id(), "*"), f"_{own}_slices")
         return (
             rows.join(F.broadcast(heavy), keys, "left")
-            .withColumn(f"_{own}_slice", F.pmod(salt, F.expr(f"coalesce(_{own}_slices, 1)")))
+            .withColumn(f"_{own}_slice", F.coalesce(salt, F.lit(0)))
             .withColumn(
                 f"_{other}_slice", F.expr(f"explode(sequence(0, coalesce(_{other}_slices, 1) - 1))")
             )

@@ -17,6 +17,8 @@ from wardbook.functions.missing import with_nulls
 
 ACCEPTED, BAD_HEADER, EMPTY = "accepted", "bad_header", "empty"
 
+_RECORDS_PER_BLOCK = 1000
+
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -40,19 +42,25 @@ def _unquote(field: Column) -> Column:
 def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cut files into records and check each header against the expected columns.
 
-    Returns the file's other columns with its `header` and `verdict`, and per record its
-    `record_number` (0 for the header), its text as `record` and its `fields`. An empty file
-    gives one row without a record.
+    Returns the file's other columns with its `verdict` and the `positions` of the expected columns,
+    and per record its `record_number` (0 for the header), its text as `record` and its `fields`.
+    An empty file gives one row without a record.
+
+    Only the cutting needs a file in one piece. Its records are then dealt out in blocks, so that
+    one very large delivery does not keep a single task busy with all the rest.
     """
     header_text = F.regexp_extract("content", _RECORD, 1)
-    is_expected = F.sort_array("header") == F.sort_array(F.lit(list(columns)))
+    expected = F.lit(list(columns))
+    is_expected = F.sort_array("header") == F.sort_array(expected)
     verdict = F.when(is_expected, ACCEPTED).when(header_text == "", EMPTY).otherwise(BAD_HEADER)
+    positions = F.transform(expected, lambda name: F.array_position("header", name).cast("int"))
     records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
     return (
         files.withColumn("header", F.transform(_fields(header_text), _unquote))
-        .withColumn("verdict", verdict)
+        .withColumns({"verdict": verdict, "positions": positions})
         .select("*", F.posexplode_outer(records).alias("record_number", "record"))
-        .drop("content")
+        .drop("content", "header")
+        .repartition("file_id", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
         .withColumn("fields", _fields(F.col("record")))
     )
 
@@ -66,7 +74,7 @@ def accepted_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"verdict = '{ACCEPTED}' AND record_number > 0 AND size(fields) <= {len(columns)}"
     )
     cells = sound.withColumn("cells", F.transform("fields", _unquote))
-    by_name = [f"get(cells, int(array_position(header, '{c}')) - 1) AS `{c}`" for c in columns]
+    by_name = [f"get(cells, positions[{i}] - 1) AS `{name}`" for i, name in enumerate(columns)]
     return with_nulls(cells.selectExpr("file_id", *by_name), columns)
 
 
