@@ -112,3 +112,14 @@ def test_tiled_join_spreads_the_output_of_one_key(spark, at_scale, payload):
     left = side.selectExpr("string(id div 1000) AS key", f"{payload} AS a")
     right = side.selectExpr("string(id div 1000) AS key", f"{payload} AS b")
     assert largest_partition_share(tiled_join(left, right, "key", tile_side=10)) < 0.12
+
+
+@pytest.mark.parametrize("join", [salted_lookup, tiled_join])
+def test_a_row_goes_to_the_same_task_when_its_input_is_recomputed(spark, at_scale, join):
+    """A task that runs again after an executor is lost gets the same rows, but in any order."""
+
+    def placement(order):
+        joined = join(skewed_rows(spark).sortWithinPartitions(order), details(spark), "key")
+        return joined.selectExpr("id", "spark_partition_id()").collect()
+
+    assert_rows(placement("id"), placement("key"))
