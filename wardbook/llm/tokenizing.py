@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,8 +16,13 @@ from tokenizers import Tokenizer
 
 from wardbook.llm.segments import NUMBER, SegmentMemo, in_slices
 
-# Every kind of place at which a text is cut into segments.
-_PROBE = 'It\'s a  "Test", of\ncafé  \n\n words... (and) more?! 12.5% A&B; x:y #1 e.g. $5 a*b\n'
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+# Every kind of place at which a text is cut into segments, and every letter of a plain word.
+_PROBE = (
+    'It\'s a  "Test", of\ncafé  \n\n words... (and) more?! 12.5% A&B; x:y #1 e.g. $5 a*b '
+    f"camelCase {_LATIN_LETTERS}\n"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,7 +31,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes whole texts inside tasks, without special tokens but followed by `end_id`.
+    """Encodes whole texts inside tasks, without added special tokens but followed by `end_id`.
 
     The file, a few megabytes, is read where the job is submitted and sent to each executor once.
     """
@@ -37,42 +43,55 @@ class Encoder:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the binary column `text` by the binary column `ids`."""
         tokenizer = _load(self._definition.value)
-        by_segment = SegmentMemo(partial(_encode_each, tokenizer))
-        encode = by_segment if _works_by_word(tokenizer) else partial(_encode_whole, tokenizer)
+        encode = SegmentMemo(tokenizer.segment_ids) if tokenizer.is_by_word else tokenizer.text_ids
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (self._end, b""))
         for batch in in_slices(batches):
             ids = pc.binary_join_element_wise(encode(batch["text"]), end, nothing)
             yield batch.drop_columns("text").append_column("ids", ids)
 
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    # Spark gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    # An encoding takes far more memory than its ids, so only a few are alive at a time.
-    step = 512
-    return [
-        array("I", encoding.ids).tobytes()
-        for at in range(0, len(texts), step)
-        for encoding in tokenizer.encode_batch_fast(texts[at : at + step], add_special_tokens=False)
-    ]
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-    return pa.array(_encode_each(tokenizer, decoded), pa.large_binary())
+class _LoadedTokenizer:
+    """A tokenizer, and whether it `is_by_word`: whether segments give the ids of the whole text.
 
+    Byte-level BPE is, and is then about ten times faster. One that adds a prefix space is not.
+    """
 
-def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether segments give the ids of the whole text. Those that add a prefix space do not."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probes = pa.array([_PROBE, *(f"a {token} b\n\n{token}." for token in added)], pa.binary())
-    by_segment = SegmentMemo(partial(_encode_each, tokenizer))
-    return by_segment(probes).equals(_encode_whole(tokenizer, probes))
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spellings = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
+        self._spellings[ord(" ")] = self._spell(" a")[:-1] or None
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, *(f"a {token} b\n\n{token}." for token in added)], pa.binary())
+        self.is_by_word = SegmentMemo(self.segment_ids)(probes).equals(self.text_ids(probes))
+
+    def text_ids(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each binary text."""
+        ids = [self._encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+        return pa.array(ids, pa.large_binary())
+
+    def segment_ids(self, segments: list[str]) -> list[bytes]:
+        """The packed ids of each segment. A plain word needs no splitting, so it skips that."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        return [
+            array("I", [token.id for token in tokenize(segment.translate(spellings))]).tobytes()
+            if _PLAIN_WORD.fullmatch(segment)
+            else self._encode(segment)
+            for segment in segments
+        ]
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _spell(self, text: str) -> str:
+        """Text as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
+
+
+_load = lru_cache(maxsize=1)(_LoadedTokenizer)
