@@ -24,7 +24,10 @@ HIDDEN_SIZE = 32
 TRAINING_STEPS = 600
 _TEXTS_PER_STEP = 48
 _CHUNKS_PER_TEXT = 2
-_LEARNING_RATE = 0.01
+# Per weight: the embedding and the filters learn more slowly than the layers on top of them.
+_LEARNING_RATES = (0.004, 0.004, 0.01, 0.01, 0.01, 0.01)
+# About what an untrained filter's strongest response is. Subtracting it centres the features.
+_USUAL_MAXIMUM = 1.25
 # So many chunks are convolved at a time, which keeps the responses in the processor's cache.
 _CHUNKS_AT_ONCE = 16
 _PADDING = 256
@@ -58,11 +61,10 @@ class ByteNetwork:
             return random.normal(0, scale, (rows, columns)).astype(np.float32)
 
         window = FILTER_WIDTH * EMBEDDING_SIZE
-        hidden = normal(NUM_FILTERS, HIDDEN_SIZE, NUM_FILTERS**-0.5)
         return cls(
             embedding=normal(_PADDING + 1, EMBEDDING_SIZE, 0.5),
             filters=normal(NUM_FILTERS, window, window**-0.5),
-            hidden=hidden - hidden.mean(axis=0),
+            hidden=normal(NUM_FILTERS, HIDDEN_SIZE, NUM_FILTERS**-0.5),
             hidden_bias=np.zeros(HIDDEN_SIZE),
             output=np.zeros(HIDDEN_SIZE),
             output_bias=np.zeros(1),
@@ -72,7 +74,10 @@ class ByteNetwork:
     def fit(
         cls, texts: Sequence[bytes], labels: Sequence[float], steps: int = TRAINING_STEPS
     ) -> ByteNetwork:
-        """Minimise the log loss with Adam. Each step draws texts, and chunks from all over them."""
+        """Minimise the log loss with Adam. Each step draws texts, and chunks from all over them.
+
+        Noise on the filters' maxima keeps the network from learning a few bad texts by heart.
+        """
         random = np.random.default_rng(0)
         network = cls.untrained(random)
         if not texts:
@@ -85,13 +90,15 @@ class ByteNetwork:
         for step in range(1, steps + 1):
             drawn = random.integers(len(texts), size=(_TEXTS_PER_STEP, 1))
             within = random.integers(counts[drawn], size=(_TEXTS_PER_STEP, _CHUNKS_PER_TEXT))
-            gradients = network.gradients(chunks[firsts[drawn] + within], targets[drawn[:, 0]])
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-            unbiased_rate = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for weight, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
+            noise = random.standard_normal((within.size, NUM_FILTERS))
+            slopes = network.gradients(chunks[firsts[drawn] + within], targets[drawn[:, 0]], noise)
+            pace = (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for weight, gradient, (mean, square), rate in zip(
+                weights, slopes, moments, _LEARNING_RATES, strict=True
+            ):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
-                weight -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+                weight -= rate * pace * mean / (np.sqrt(square) + 1e-8)
         return network
 
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -100,19 +107,22 @@ class ByteNetwork:
         counts = np.array([len(chunks) for chunks in per_text])
         chunks = np.vstack(per_text)
         pooled = [
-            self._responses(self._windows(chunks[at : at + _CHUNKS_AT_ONCE])).max(axis=2)
+            self._pool(self._responses(self._windows(chunks[at : at + _CHUNKS_AT_ONCE])))
             for at in range(0, len(chunks), _CHUNKS_AT_ONCE)
         ]
         sums = np.add.reduceat(self._describe(np.vstack(pooled)), np.cumsum(counts) - counts)
         return self._probability(sums / counts[:, None])
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(
+        self, chunks: np.ndarray, labels: np.ndarray, noise: np.ndarray | float = 0.0
+    ) -> list[np.ndarray]:
         """The mean log loss's gradient for each weight. `chunks` is texts by chunks by symbols."""
         num_texts, per_text, _ = chunks.shape
         chunks = chunks.reshape(-1, CHUNK_BYTES)
         windows = self._windows(chunks)
         responses = self._responses(windows)
-        pooled = responses.max(axis=2)
+        pooled = self._pool(responses)
+        pooled += noise * pooled.std(axis=0)
         described = self._describe(pooled)
         means = described.reshape(num_texts, per_text, -1).mean(axis=1)
 
@@ -141,8 +151,11 @@ class ByteNetwork:
     def _responses(self, windows: np.ndarray) -> np.ndarray:
         return self.filters @ windows.transpose(0, 2, 1)
 
+    def _pool(self, responses: np.ndarray) -> np.ndarray:
+        return responses.max(axis=2).astype(np.float64) - _USUAL_MAXIMUM
+
     def _describe(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh(pooled.astype(np.float64) @ self.hidden + self.hidden_bias)
+        return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
     def _probability(self, description: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((description @ self.output + self.output_bias) / 2)
