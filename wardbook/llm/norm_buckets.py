@@ -62,6 +62,13 @@ def search(
     return scores, ids
 
 
+def products(queries: Block, candidates: Block) -> np.ndarray:
+    """Every query's exact inner product with every candidate."""
+    # Doubles multiply many times faster, and are exact while no sum can pass 2^53.
+    kind = np.float64 if queries.norms.max() * candidates.norms.max(initial=0) < 2**52 else np.int64
+    return (queries.values.astype(kind) @ candidates.values.astype(kind).T).astype(np.int64)
+
+
 def _buckets(candidates: Block) -> Iterator[Block]:
     rest = candidates[np.lexsort((candidates.ids, -candidates.norms))]
     while len(rest):
@@ -88,9 +95,9 @@ class _Search:
             is_narrow = is_open & (self.floors > COORDINATE_COSINE * best_possible)
             if len(rows := np.flatnonzero(is_narrow)):
                 cosines = self.floors[rows] / best_possible[rows]
-                self._admit(bucket, *self._by_coordinates(rows, cosines, bucket))
+                self._admit(bucket, self._by_coordinates(rows, cosines, bucket))
             if len(rows := np.flatnonzero(is_open & ~is_narrow)):
-                self._admit(bucket, *self._by_length(rows, bucket))
+                self._admit(bucket, self._by_length(rows, bucket))
         return self.scores, self.ids
 
     def _by_coordinates(self, rows: np.ndarray, cosines: np.ndarray, bucket: Block) -> _Pairs:
@@ -98,33 +105,31 @@ class _Search:
         queries = self.queries[rows]
         query_angles, candidate_angles = _angles_to_axes(queries), _angles_to_axes(bucket).T
         widest = np.arccos(np.minimum(cosines, 1))[:, None] + SLACK
-        is_feasible = np.ones((len(rows), len(bucket)), bool)
+        is_feasible = queries.ids[:, None] != bucket.ids
         for axes in np.argsort(-np.abs(queries.values), axis=1)[:, :FOCUS_COORDINATES].T:
             own = np.take_along_axis(query_angles, axes[:, None], axis=1)
             is_feasible &= np.abs(candidate_angles[axes] - own) <= widest
-        kept = np.flatnonzero(is_feasible.any(axis=0))
-        return self._verify(rows, bucket, kept)
+        scores = [products(queries[[i]], bucket[kept]) for i, kept in enumerate(is_feasible)]
+        query, candidate = np.nonzero(is_feasible)
+        return rows[query], candidate, np.hstack(scores)[0]
 
     def _by_length(self, rows: np.ndarray, bucket: Block) -> _Pairs:
         """No product exceeds the product of the lengths."""
-        shortest = (self.floors[rows] / np.maximum(self.queries.norms[rows], 1)).min()
-        return self._verify(rows, bucket, np.flatnonzero(bucket.norms * (1 + SLACK) >= shortest))
-
-    def _verify(self, rows: np.ndarray, bucket: Block, kept: np.ndarray) -> _Pairs:
-        queries, candidates = self.queries[rows], bucket[kept]
-        # Doubles multiply many times faster, and are exact while no sum can pass 2^53.
-        kind = np.float64 if queries.norms.max() * bucket.norms[0] < 2**52 else np.int64
-        scores = (queries.values.astype(kind) @ candidates.values.astype(kind).T).astype(np.int64)
+        queries, floors = self.queries[rows], self.floors[rows]
+        shortest = (floors / np.maximum(queries.norms, 1)).min()
+        candidates = bucket[: np.count_nonzero(bucket.norms * (1 + SLACK) >= shortest)]
+        scores = products(queries, candidates)
         scores[queries.ids[:, None] == candidates.ids] = NO_SCORE
-        floors = np.maximum(self.floors[rows], NO_SCORE + 1)
-        if len(kept) > self.k and (self.floors[rows] == NO_SCORE).any():
+        if len(candidates) > self.k and (floors == NO_SCORE).any():
             floors = np.maximum(floors, np.partition(scores, -self.k, axis=1)[:, -self.k])
-        query, candidate = np.nonzero(scores >= floors[:, None])
-        return rows[query], kept[candidate], scores[query, candidate]
+        query, candidate = np.nonzero(scores >= np.maximum(floors, NO_SCORE + 1)[:, None])
+        return rows[query], candidate, scores[query, candidate]
 
-    def _admit(self, bucket: Block, rows: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
+    def _admit(self, bucket: Block, pairs: _Pairs) -> None:
+        rows, found, scores = pairs
         ids, last_scores = bucket.ids[found], self.scores[rows, -1]
         is_better = (scores > last_scores) | (scores == last_scores) & (ids < self.ids[rows, -1])
+        is_better &= scores >= self.floors[rows]
         everyone = np.arange(len(self.queries))
         rows = np.append(everyone.repeat(self.k), rows[is_better])
         scores, ids = np.append(self.scores, scores[is_better]), np.append(self.ids, ids[is_better])
