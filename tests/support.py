@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -32,6 +31,8 @@ _SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types, and the rows, of a statement over a data folder."""
     with duckdb.connect() as connection:
+        # On many threads, DuckDB fails an assertion of its own in some of the statements.
+        connection.execute("SET threads = 1")
         for name in RAW_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
@@ -96,8 +97,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of a frame's rows that its busiest task produces."""
-    sizes = Counter(row[-1] for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
 def evaluate(spark: SparkSession, function: Callable[[str], Column], texts: Sequence) -> list:

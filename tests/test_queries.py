@@ -96,3 +96,9 @@ def test_columns_without_any_usable_value_stay_null(spark, junk_dir, name):
 )
 def test_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), PLAIN_SQL.statement(name), empty_dir)
+
+
+def test_patients_are_listed_from_the_largest_total_with_ties_by_id(spark, odd_dir):
+    rows = QUERIES["patients_by_spending"](spark, odd_dir).collect()
+    order = [(-round(row.billed, 3), row.patient_id) for row in rows]
+    assert len(order) > 100 and order == sorted(order)
