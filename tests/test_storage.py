@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows
+from tests.support import assert_rows, settings_applied
 from wardbook.sources import storage
-from wardbook.sources.batches import BatchLog, KeyedTable
+from wardbook.sources.batches import BatchLog, KeyedTable, TieredLog
 from wardbook.sources.warehouse import (
     JdbcWarehouse,
     MissingTableError,
@@ -59,6 +59,31 @@ def test_a_table_whose_write_failed_is_absent_until_written_again(spark, tmp_pat
     assert_rows(warehouse.read("things"), [(0,), (1,)])
 
 
+def test_the_last_good_table_outlives_a_failed_write_and_a_stopped_swap(spark, tmp_path):
+    warehouse, move = ParquetWarehouse(spark, str(tmp_path)), storage.move
+    warehouse.replace("things", spark.range(1))
+    with pytest.raises(PySparkException):
+        warehouse.replace("things", failing_rows(spark))
+    assert_rows(warehouse.read("things"), [(0,)])
+
+    def move_and_stop(*args):
+        move(*args)
+        raise OSError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(storage, "move", move_and_stop)
+        warehouse.replace("things", spark.range(9))
+    assert_rows(warehouse.read("things"), [(0,)])
+    warehouse.replace("things", spark.range(2))
+    assert_rows(warehouse.read("things"), [(0,), (1,)])
+
+
+def test_an_iteration_keeps_only_its_last_two_passes(spark):
+    folders = storage.pass_folders(spark)
+    passes = [next(folders).removesuffix("/rows") for _ in range(4)]
+    assert [storage.exists(spark, folder) for folder in passes] == [False, False, True, True]
+
+
 def stand_in_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
@@ -113,3 +138,27 @@ def test_a_new_batch_may_not_go_before_a_stored_one(spark, tmp_path):
     table.replace(5, spark.range(1))
     with pytest.raises(ValueError, match="batch 5 is already stored"):
         table.replace(4, spark.range(1))
+
+
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", "id bigint", compact_after=2)
+    table.initialize(spark.range(1_000_000))
+    for batch_id in (0, 1):
+        table.replace(batch_id, spark.range(1))
+    assert table.snapshots.batch_ids() == [-1]
+
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(keys=spark.range(3))
+        assert_rows(found, [(0,), (1,), (2,)])
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = [leaves.apply(i).metrics().get("numOutputRows") for i in range(leaves.size())]
+    assert 3 < sum(counter.get().value() for counter in counters if counter.isDefined()) < 100_000
+
+
+def test_a_tiered_log_reads_its_past_from_few_folders(spark, tmp_path):
+    log = TieredLog(BatchLog(spark, str(tmp_path / "log"), "id bigint"), "id", fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        log.add(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    for before in range(6):
+        assert_rows(log.read(before), [(n,) for n in range(before)])
+    assert len({Path(file).parent for file in log.read(5).inputFiles()}) == 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.frames import require_values
 from wardbook.operators.joins import lookup, salted_lookup
-from wardbook.sources.storage import materialize, materialize_measured
+from wardbook.sources.storage import materialize, materialize_measured, pass_folders
 
 _STEPS_PER_PASS = 6
 # A hub's score is a sum of very many terms, and wavers by up to this share however long one waits.
@@ -50,8 +50,9 @@ def _into_stars(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond", 2014). It never adds edges, takes a number of passes that is
     logarithmic in practice, and needs only the minimum of a node's neighbours, never a list.
     """
+    folders = pass_folders(edges.sparkSession)
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), like=edges), next(folders))
     return edges
 
 
@@ -64,9 +65,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return _relabel(edges, "root", _lowest_neighbours(edges), edges)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the lowest of them."""
-    attached = lookup(edges, _lowest_neighbours(edges), "node")
+    attached = salted_lookup(edges, _lowest_neighbours(edges), "node", like=like)
     return attached.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
@@ -89,12 +90,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     flows = materialize(_flow_shares(edges))
     scores = flows.where("is_anchor").selectExpr("target AS node", "1D AS score")
-    base = 1 - damping
+    base, folders = 1 - damping, pass_folders(edges.sparkSession)
     while True:
         for _ in range(_STEPS_PER_PASS):
             scores = _pagerank_step(flows, scores, base, damping)
         scores, measured = materialize_measured(
             scores,
+            next(folders),
             change=f"max(abs(score - previous) - {_ROUNDING_NOISE} * score)",
             total="sum(score)",
             stranded="sum(if(is_dead_end, score, 0))",
@@ -117,7 +119,7 @@ def _flow_shares(edges: DataFrame) -> DataFrame:
     """
     ends = edges.selectExpr("source", "weight").union(edges.selectExpr("target", "0"))
     outflow = require_values(ends, "source").groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(edges, outflow, "source").selectExpr(
+    shares = salted_lookup(edges, outflow, "source").selectExpr(
         "source", "target", "weight / outflow AS share", "false AS is_anchor", "false AS dead_end"
     )
     return shares.union(outflow.selectExpr("source", "source", "0D", "true", "outflow = 0"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardbook.operators.frames import no_rows, union_all
 from wardbook.operators.joins import salted_lookup
@@ -21,6 +21,12 @@ from wardbook.sources import storage
 # Streams number their batches from 0, so what a table starts out with comes just before.
 INITIAL_BATCH = -1
 
+# A read for up to this many keys names their hashes, so that Parquet skips the pages without any.
+# With more keys there would be few such pages.
+MAX_SOUGHT_KEYS = 10_000
+# A snapshot is worth rewriting once the batches since amount to this share of its size.
+COMPACTION_SHARE = 0.1
+
 
 class BatchLog:
     """A table to which batches of rows are added.
@@ -73,11 +79,47 @@ class BatchLog:
         return self.read(self.batch_ids(before)[-1:])
 
 
+class TieredLog:
+    """A log of consecutive batches from 0 whose past is read from few folders, however long it is.
+
+    Every `fan_in` batches are also stored as one, sorted by `order`; every `fan_in` of those again,
+    and so on. A filter on that column then skips most of their data.
+    """
+
+    def __init__(self, batches: BatchLog, order: str, fan_in: int = 16) -> None:
+        self.batches = batches
+        self.order = order
+        self.fan_in = fan_in
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch, and each group of batches that it completes."""
+        self.batches.add(batch_id, rows.sortWithinPartitions(self.order))
+        level, count = 0, batch_id + 1
+        while count % self.fan_in == 0:
+            group = self._tier(level).read(range(count - self.fan_in, count))
+            level, count = level + 1, count // self.fan_in
+            self._tier(level).add(count - 1, group.orderBy(self.order))
+
+    def read(self, before: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        parts, count = [], before
+        while count or not parts:
+            parts.append(self._tier(len(parts)).read(range(count - count % self.fan_in, count)))
+            count //= self.fan_in
+        return union_all(parts)
+
+    def _tier(self, level: int) -> BatchLog:
+        log = self.batches
+        return BatchLog(log.spark, f"{log.path}-tier-{level}", log.schema) if level else log
+
+
 class KeyedTable:
     """A table in which each batch replaces all rows of the keys that it mentions.
 
     A batch writes only its own rows, however large the table, and reading lays the batches over
-    the last snapshot. After `compact_after` batches they are folded into a new snapshot.
+    the last snapshot. Rows are stored in the order of their key's hash, so a read for a few keys
+    skips nearly all of them. At least `compact_after` batches are folded into a new snapshot at a
+    time, and up to the square of that while they are small beside it.
     """
 
     def __init__(
@@ -90,36 +132,44 @@ class KeyedTable:
     ) -> None:
         self.key = key
         self.compact_after = compact_after
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        with_hash = StructType([*schema, StructField("_key_hash", IntegerType())])
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", with_hash)
         self.changes = BatchLog(spark, f"{path}/changes", self.snapshots.schema)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with. Without this it starts empty."""
-        self.snapshots.add(INITIAL_BATCH, rows)
+        self.snapshots.add(INITIAL_BATCH, self._hashed(rows).orderBy("_key_hash"))
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Put rows in the place of all earlier ones with their keys, which must not be null."""
         stored = self.changes.batch_ids()
         if stored and batch_id < stored[-1] and batch_id not in stored:
             raise ValueError(f"batch {batch_id} is new, but batch {stored[-1]} is already stored")
-        self.changes.add(batch_id, rows)
-        _, pending = self._layers(before=batch_id + 1)
-        if len(pending) >= self.compact_after:
-            self.snapshots.add(batch_id, self.read(before=batch_id + 1))
+        self.changes.add(batch_id, self._hashed(rows).sortWithinPartitions("_key_hash"))
+        if self._should_compact(*self._layers(before=batch_id + 1)):
+            current = self._hashed(self.read(before=batch_id + 1))
+            self.snapshots.add(batch_id, current.orderBy("_key_hash"))
 
     def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those just `before` a batch; all, or those with given `keys`."""
         snapshot, pending = self._layers(before)
-        base = self.snapshots.read(snapshot)
-        batches = [self.changes.read([n]).withColumn("_batch", F.lit(n)) for n in pending]
-        rows = union_all([base, *batches])
-        if keys is not None:
+        base, changes = self.snapshots.read(snapshot), self.changes.read(pending)
+        if pending:
+            number = F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]*$", 1)
+            changes = changes.withColumn("_batch", number.cast("long"))
+        if keys is not None and (snapshot or pending):
             wanted = keys.select(self.key).distinct()
-            rows = salted_lookup(rows, wanted, self.key, "semi", like=base)
-        if batches:
-            newest = union_all(batches).groupBy(self.key).agg(F.max("_batch").alias("_newest"))
+            is_sought = self._may_hold(wanted)
+            base, changes = (
+                salted_lookup(rows.where(is_sought), wanted, self.key, "semi")
+                for rows in (base, changes)
+            )
+        rows = union_all([base, changes])
+        if pending:
+            newest = changes.groupBy(self.key).agg(F.max("_batch").alias("_newest"))
             rows = salted_lookup(rows, newest, self.key, like=base).where("_batch <=> _newest")
-        return rows.drop("_batch", "_newest")
+        return rows.drop("_batch", "_newest", "_key_hash")
 
     def obsolete_folders(self) -> list[str]:
         """The folders that a retention job may remove. Nothing here removes them.
@@ -134,6 +184,27 @@ class KeyedTable:
         changes = map(self.changes.folder, self.changes.batch_ids(before=needed[0] + 1))
         return [*snapshots, *changes]
 
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key_hash", F.hash(self.key))
+
+    def _may_hold(self, keys: DataFrame) -> str:
+        """A condition that Parquet can test on its statistics. Rows stored without a hash pass."""
+        hashes = self._hashed(keys).select("_key_hash").take(MAX_SOUGHT_KEYS + 1)
+        if len(hashes) > MAX_SOUGHT_KEYS:
+            return "true"
+        listed = ", ".join(str(row[0]) for row in hashes)
+        return f"_key_hash IN ({listed}) OR _key_hash IS NULL" if hashes else "false"
+
+    def _should_compact(self, snapshot: list[int], pending: list[int]) -> bool:
+        if len(pending) < self.compact_after:
+            return False
+
+        def size(log: BatchLog, batch_ids: list[int]) -> int:
+            return sum(storage.stored_bytes(log.spark, log.folder(n)) for n in batch_ids)
+
+        is_large = size(self.changes, pending) >= COMPACTION_SHARE * size(self.snapshots, snapshot)
+        return is_large or len(pending) >= self.compact_after**2
+
     def _layers(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot, if any, and the batches since."""
         snapshot = self.snapshots.batch_ids(before)[-1:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -10,11 +11,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The file that Spark adds to an output folder once all of its data is in place.
 COMMIT_MARKER = "_SUCCESS"
+# Where in a Parquet footer Spark notes the schema that it wrote.
+_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,12 +45,46 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def has_file_over(spark: SparkSession, path: str, num_bytes: int) -> bool:
+    """Whether a file, or any single one in a folder, is larger than that."""
+    if stored_bytes(spark, path) <= num_bytes:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {num_bytes}").isEmpty()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder. This runs no job."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a Parquet folder, with a commit marker even where the cluster turns them off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, mode=mode)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet folder. If Spark wrote it, one footer gives the schema without a job."""
+    file_system, location = _locate(spark, f"{path}/part-*.parquet")
+    files = file_system.globStatus(location)
+    if not files:
+        return spark.read.parquet(path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    footer = parquet.ParquetFileReader.readFooter(file_system.getConf(), files[0])
+    schema = footer.getFileMetaData().getKeyValueMetaData().get(_SCHEMA_KEY)
+    known = schema and StructType.fromJson(json.loads(schema))
+    return spark.read.load(path, format="parquet", schema=known)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{path}/{COMMIT_MARKER}")
@@ -101,8 +139,30 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, /, **aggregates: str
+) -> tuple[DataFrame, dict]:
     """Materialize rows, and take SQL aggregates over them in the same pass."""
+    observed, observation = measuring(rows, **aggregates)
+    return materialize(observed, path), observation.get
+
+
+def measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The rows, and what will hold SQL aggregates over them once they have been written."""
     observation = Observation()
     measures = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-    return materialize(rows.observe(observation, *measures)), observation.get
+    return rows.observe(observation, *measures), observation
+
+
+def pass_folders(spark: SparkSession) -> Iterator[str]:
+    """A new path for each pass of an iteration, in which a pass reads only the one before it.
+
+    Older passes are removed as it goes. The last two stay until the application ends.
+    """
+    folders: list[str] = []
+    while True:
+        if len(folders) == 2:
+            file_system, location = _locate(spark, folders.pop(0))
+            file_system.delete(location, True)
+        folders.append(new_scratch_folder(spark, "pass"))
+        yield f"{folders[-1]}/rows"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.parallel import for_each
 from wardbook.schemas import WAREHOUSE_NAMES, Dataset
@@ -35,14 +36,21 @@ class Warehouse(ABC):
 
     def replace_counted(self, name: str, rows: DataFrame) -> int:
         """Replace a table and return the number of rows written, counted on their way out."""
-        observation = Observation()
-        self.replace(name, rows.observe(observation, F.count("*").alias("rows")))
+        counted, observation = storage.measuring(rows, rows="count(*)")
+        self.replace(name, counted)
         return observation.get["rows"]
 
     def count(self, name: str) -> int:
         """The number of rows in a stored table."""
         return self.read(name).count()
 
+    def read_back(self, name: str, column: str | None) -> tuple[int, float | None]:
+        """A stored table's rows and the sum of a column, if one is named, from one scan."""
+        total = f"sum(double({column or 'NULL'}))"
+        scan, observation = storage.measuring(self.read(name), rows="count(*)", total=total)
+        scan.select().write.save(format="noop", mode="append")
+        return observation.get["rows"], observation.get["total"]
+
     def read_dataset(self) -> Dataset:
         """The five clean hospital tables."""
         tables = for_each(self.spark, WAREHOUSE_NAMES.values(), self.read)
@@ -52,8 +60,10 @@ class Warehouse(ABC):
 class ParquetWarehouse(Warehouse):
     """One Parquet folder per table under a root folder.
 
-    A table whose write was cut short has no commit marker and counts as absent, so it is never
-    read in part. The next write replaces what was left.
+    A table whose first write was cut short has no commit marker and counts as absent. A stored
+    table is replaced by writing the new one aside and swapping the two, so the last good version
+    can be read whatever fails. Earlier versions stay under `_replaced/`, and unfinished ones under
+    `_incoming/`, until a retention job removes them. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -71,15 +81,33 @@ class ParquetWarehouse(Warehouse):
 
     def exists(self, name: str) -> bool:
         """Whether the table is stored in full."""
-        return storage.is_committed(self.spark, self.path(name))
+        return self._last_good(name) is not None
+
+    def replaced_versions(self, name: str) -> list[str]:
+        """The folders of a table's earlier versions, oldest first."""
+        return sorted(storage.glob(self.spark, f"{self.root}/_replaced/{name}/*"))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        storage.write_parquet(rows, self.path(name), mode="overwrite")
+        path = self.path(name)
+        if not storage.is_committed(self.spark, path):
+            storage.write_parquet(rows, path, mode="overwrite")
+            return
+        version = f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+        storage.write_parquet(rows, f"{self.root}/_incoming/{version}")
+        storage.move(self.spark, path, f"{self.root}/_replaced/{version}")
+        storage.move(self.spark, f"{self.root}/_incoming/{version}", path)
 
     def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
+        path = self._last_good(name)
+        if path is None:
             raise MissingTableError(f"no complete table {name!r} in {self.root}")
-        return self.spark.read.parquet(self.path(name))
+        return storage.read_parquet(self.spark, path)
+
+    def _last_good(self, name: str) -> str | None:
+        """The table's folder, or its last version if a run stopped in the middle of a swap."""
+        if storage.is_committed(self.spark, self.path(name)):
+            return self.path(name)
+        return max(self.replaced_versions(name), default=None)
 
 
 class CatalogWarehouse(Warehouse):
@@ -163,6 +191,14 @@ class JdbcWarehouse(Warehouse):
     def count(self, name: str) -> int:
         return int(self._load(query=f"SELECT COUNT(*) AS n FROM {name}").first()[0])
 
+    def read_back(self, name: str, column: str | None) -> tuple[int, float | None]:
+        """The database counts and sums by itself."""
+        if column is None:
+            return self.count(name), None
+        total = f"SUM({self._quote}{column}{self._quote}) AS total"
+        count, total = self._load(query=f"SELECT COUNT(*) AS n, {total} FROM {name}").first()
+        return int(count), total
+
     def _load(self, **options: str) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self._options, **options)
 

@@ -14,7 +14,7 @@ from wardbook.functions.missing import is_present, or_null
 from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.operators.frames import union_all
 from wardbook.operators.joins import salted_lookup, tiled_join
-from wardbook.sources.batches import BatchLog
+from wardbook.sources.batches import BatchLog, TieredLog
 from wardbook.streaming.base import StreamJob
 
 MAX_DELAY_DAYS = 30
@@ -45,14 +45,15 @@ class BillMatchJob(StreamJob):
             self._dated(treatments, "treatment_date", "cost")
         )
         super().__init__(arrivals, folder)
-        self.arrivals = BatchLog(self.spark, f"{folder}/arrivals", arrivals.schema)
+        batches = BatchLog(self.spark, f"{folder}/arrivals", arrivals.schema)
+        self.arrivals = TieredLog(batches, order="period")
         self.pairs = BatchLog(self.spark, f"{folder}/pairs", _PAIRS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add the pairs whose later row is in this batch, so that each is found exactly once."""
-        self.arrivals.add(batch_id, batch.sortWithinPartitions("period"))
-        new = self.arrivals.read([batch_id])
-        if not self.arrivals.batch_ids(before=batch_id):
+        self.arrivals.add(batch_id, batch)
+        new = self.arrivals.batches.read([batch_id])
+        if batch_id == 0:
             self.pairs.add(batch_id, self._pair(bills=new, treatments=new))
             return
         with self._held(self._earlier_partners(new, batch_id)) as old:
@@ -84,8 +85,7 @@ class BillMatchJob(StreamJob):
         """Stored rows that the new ones could pair with. Parquet skips the other periods."""
         nearby = new.selectExpr("explode(sequence(period - 1, period + 1))").distinct()
         periods = [period for (period,) in nearby.collect()]
-        earlier = self.arrivals.read(self.arrivals.batch_ids(before=batch_id))
-        earlier = earlier.where(F.col("period").isin(periods))
+        earlier = self.arrivals.read(before=batch_id).where(F.col("period").isin(periods))
         new_ids = new.select("treatment_id").distinct()
         return salted_lookup(earlier, new_ids, "treatment_id", "semi")
 
