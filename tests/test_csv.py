@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from collections import Counter
 
 import pytest
@@ -10,12 +11,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests import made_up
-from tests.support import assert_rows
+from tests.support import assert_rows, settings_applied
 from wardbook.functions.missing import MISSING_TOKENS
 from wardbook.jobs.queries import csv_scan
 from wardbook.quality.queries import csv_file_audit
 from wardbook.schemas import SOURCE_COLUMNS
-from wardbook.sources import csv_text
+from wardbook.sources import csv_files, csv_text
 from wardbook.sources.csv_files import HeaderError, read_csv, write_csv
 from wardbook.sources.warehouse import ParquetWarehouse
 
@@ -38,7 +39,44 @@ def test_files_keep_all_text(spark, tmp_path_factory, rows):
     assert_rows(read_csv(spark, path, ["a", "b"]), map(without_tokens, rows))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.fixture
+def in_splits(spark, monkeypatch):
+    """Every file counts as large, and is cut every few bytes."""
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
+    settings = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
+    with settings_applied(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["whole files", "single lines", "in splits"])
+def multiline(request):
+    if request.param == "in splits":
+        request.getfixturevalue("in_splits")
+    return request.param != "single lines"
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_takes_many_tasks(spark, tmp_path, in_splits, line_end):
+    rng = random.Random(0)
+    cells = ("".join(rng.choices('ab,"\n\n\r é', k=rng.randint(0, 9))) for _ in range(400))
+    rows = [*zip(cells, cells, strict=True), ("spans\n\nmany splits\n" * 60, "x")]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("a", "b"), *rows[:99], (), *rows[99:]])
+    # The stray quote is deliberately broken quoting, made up for the test.
+    path = tmp_path / "table.csv"
+    path.write_bytes(f'{text.getvalue()}6" nail,1{line_end}last,2'.encode())
+    assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+    expected = [*map(without_tokens, rows), ('6" nail', "1"), ("last", "2")]
+    assert_rows(read_csv(spark, str(path), ["a", "b"]), expected)
+
+
+def test_a_long_record_is_refused_even_if_its_last_column_is_empty(spark, tmp_path, multiline):
+    # A made-up patient, whose address should have been quoted.
+    (tmp_path / "long.csv").write_text("id,address,ins,email\nP1,12 Test St, Leeds,,a@b.invalid\n")
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        read_csv(spark, str(tmp_path / "long.csv"), ["id", "email"], multiline).collect()
+
+
 def test_columns_are_found_by_name(spark, tmp_path, multiline):
     path = tmp_path / "table.csv"
     path.write_bytes('b,extra,a\r\n"x ""q"" y",1,NA\r\n NA,2,C:\\\r\n'.encode("utf-8-sig"))
@@ -52,7 +90,6 @@ def test_a_header_without_an_expected_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "table.csv"), ["a", "b"])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, multiline):
     (tmp_path / "short.csv").write_text("a,b\n1\n2,3\n")
     (tmp_path / "long.csv").write_text("a,b\n1,unquoted, comma\n")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardbook.functions.missing import with_nulls
+from wardbook.sources.csv_records import read_records
+from wardbook.sources.csv_text import split_fields, unquote
+from wardbook.sources.storage import has_file_over
 
 # RFC 4180 quoting. Left alone, Spark escapes with a backslash, trims what it writes, and drops a
 # NUL character that it reads before a quote.
@@ -22,6 +25,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark parses a file whose fields may hold line breaks in one task. Beyond this size, it pays to
+# find the record ends first, which costs a second scan and a shuffle.
+MAX_WHOLE_FILE_BYTES = 512 << 20
+
 _MISSHAPEN = "_misshapen_record"
 
 
@@ -35,10 +42,10 @@ def read_csv(
     """Read the named columns of a CSV file or folder as text, with missing cells as null.
 
     Columns may come in any order, but in the same one in all files of a folder. A short record
-    gets nulls. One whose fields have been pushed past the last column fails the read.
+    gets nulls, and one with more fields than the header fails the read.
 
-    A file that may have line breaks inside quotes cannot be split between tasks: deliver large
-    extracts as many files, or turn `multiline` off for those known to have none.
+    Files of any size are spread over tasks. Turning `multiline` off, for sources known to have no
+    line breaks inside quotes, makes that cheaper for very large files.
     """
     options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
     header = spark.read.options(**options).csv(path).schema
@@ -46,14 +53,37 @@ def read_csv(
     if absent:
         raise HeaderError(f"the header of {path} lacks {', '.join(absent)}")
 
-    schema = StructType([*header, StructField(_MISSHAPEN, StringType())])
-    table = spark.read.options(**options).csv(path, schema, columnNameOfCorruptRecord=_MISSHAPEN)
-    # Spark marks short and long records alike, but only a long one can reach the last column.
-    is_long = F.isnotnull(_MISSHAPEN) & F.isnotnull(f"`{header.names[-1]}`")
+    if multiline and has_file_over(spark, path, MAX_WHOLE_FILE_BYTES):
+        table, is_long = _read_in_splits(spark, path, header.names)
+    else:
+        schema = StructType([*header, StructField(_MISSHAPEN, StringType())])
+        # A parser that skips unread columns does not count fields.
+        reader = spark.read.options(**options, columnPruning=False)
+        table = reader.csv(path, schema, columnNameOfCorruptRecord=_MISSHAPEN)
+        # Spark marks short and long records alike, and keeps their text.
+        is_long = F.size(split_fields(F.col(_MISSHAPEN))) > len(header)
+        is_long |= F.isnotnull(_MISSHAPEN) & F.isnotnull(f"`{header.names[-1]}`")
     refusal = F.raise_error(f"a record in {path} has more fields than the header")
     return with_nulls(table.where(F.when(is_long, refusal).otherwise(True)).select(*columns))
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, one per partition."""
-    table.write.options(**_DIALECT, quoteAll=True).csv(path)
+def _read_in_splits(spark: SparkSession, path: str, names: list[str]) -> tuple[DataFrame, Column]:
+    """The table, and whether a record of it is too long."""
+    cells = F.transform(split_fields(F.col("record")), unquote)
+    other_header = F.raise_error(f"the files of {path} do not have the same header")
+    is_data = F.when(~F.col("is_header"), True).when(cells == F.lit(names), False)
+    records = read_records(spark, path).where(is_data.otherwise(other_header))
+    by_name = (F.get("_cells", place).alias(name) for place, name in enumerate(names))
+    table = records.select(cells.alias("_cells")).select("_cells", *by_name)
+    return table, F.size("_cells") > len(names)
+
+
+def read_cells(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Every cell of what `write_csv` wrote, as text. Missing-value tokens stay as they are."""
+    return spark.read.options(**_DIALECT).csv(path, header=header, multiLine=True)
+
+
+def write_csv(table: DataFrame, path: str, header: bool = True, replace: bool = False) -> None:
+    """Write a folder of CSV files, one per partition. It must be new unless `replace` is set."""
+    writer = table.write.options(**_DIALECT, quoteAll=True)
+    writer.csv(path, mode="overwrite" if replace else "errorifexists", header=header)

@@ -27,12 +27,13 @@ _LINE_END = r"(?:\r?\n|\z)"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?: *+\r?\n)*+(?! *+\z)({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
     quote = F.lit('"')
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     is_quoted = F.startswith(field, quote) & F.endswith(field, quote)
@@ -56,12 +57,12 @@ def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     positions = F.transform(expected, lambda name: F.array_position("header", name).cast("int"))
     records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
     return (
-        files.withColumn("header", F.transform(_fields(header_text), _unquote))
+        files.withColumn("header", F.transform(split_fields(header_text), unquote))
         .withColumns({"verdict": verdict, "positions": positions})
         .select("*", F.posexplode_outer(records).alias("record_number", "record"))
         .drop("content", "header")
         .repartition("file_id", F.expr(f"record_number div {_RECORDS_PER_BLOCK}"))
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
     )
 
 
@@ -73,7 +74,7 @@ def accepted_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     sound = records.where(
         f"verdict = '{ACCEPTED}' AND record_number > 0 AND size(fields) <= {len(columns)}"
     )
-    cells = sound.withColumn("cells", F.transform("fields", _unquote))
+    cells = sound.withColumn("cells", F.transform("fields", unquote))
     by_name = [f"get(cells, positions[{i}] - 1) AS `{name}`" for i, name in enumerate(columns)]
     return with_nulls(cells.selectExpr("file_id", *by_name), columns)
 
