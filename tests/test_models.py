@@ -1,7 +1,7 @@
 """Models beat a simple rule on held-out rows, repeat themselves, and never see the answers."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,7 @@ from tests import made_up
 from tests.support import assert_rows, plain_rows
 from wardbook.catalog import queries_on
 from wardbook.models import queries as models
+from wardbook.models.forecast import forecast_billing
 from wardbook.models.queries import FORECAST_FROM, SCORE_FROM
 from wardbook.operators.clustering import k_means
 
@@ -27,14 +28,75 @@ def area_under_curve(labels, scores):
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
 
 
-def assert_beats_group_rates(scored, examples):
+def lead_over_group_rates(scored, examples):
     """`examples` has the day, the label, and the group whose training rate is the simple rule."""
     training, held_out = examples[examples.day < SCORE_FROM], examples[examples.day >= SCORE_FROM]
     rule = held_out.group.map(training.groupby("group").label.mean()).fillna(training.label.mean())
     assert len(scored) == len(held_out) >= 1000
     assert scored.probability.mean() == pytest.approx(scored.label.mean(), abs=0.05)
     to_beat = area_under_curve(held_out.label, rule)
-    assert area_under_curve(scored.label, scored.probability) > to_beat
+    return area_under_curve(scored.label, scored.probability) - to_beat
+
+
+def examples_with_rates(rates, count):
+    """Outcomes that depend on nothing but their group."""
+    rng = np.random.default_rng(0)
+    groups = pd.Series(rng.choice(list(rates), count))
+    labels = (rng.random(count) < groups.map(rates)).astype(int)
+    days = rng.choice([date(2024, 1, 1), date(2025, 1, 1), SCORE_FROM], count)
+    return pd.DataFrame({"day": days, "label": labels, "group": groups})
+
+
+def test_reasons_that_differ_only_at_their_end_are_told_apart(spark, tmp_path):
+    examples = examples_with_rates({"Visit: routine": 0.1, "Visit: urgent": 0.6}, 4000)
+    rows = [
+        made_up.row("appointments", appointment_id=f"A{n}", appointment_date=str(day))
+        | {"status": ["Completed", "No-Show"][label], "reason_for_visit": group}
+        for n, day, label, group in examples.itertuples()
+    ]
+    scored = models.no_show_model(spark, made_up.write_tables(tmp_path, appointments=rows))
+    assert lead_over_group_rates(scored.toPandas(), examples) >= 0
+
+
+def test_each_of_many_payment_methods_has_its_own_risk(spark, tmp_path):
+    examples = examples_with_rates({f"method {n}": n / 600 for n in range(600)}, 30_000)
+    rows = [
+        made_up.row("billing", bill_id=f"B{n}", bill_date=str(day), amount=str(n % 977))
+        | {"payment_status": ["Paid", "Failed"][label], "payment_method": group}
+        for n, day, label, group in examples.itertuples()
+    ]
+    scored = models.payment_failure_model(spark, made_up.write_tables(tmp_path, billing=rows))
+    assert lead_over_group_rates(scored.toPandas(), examples) >= 0
+
+
+def test_each_of_many_types_gets_its_median_despite_a_long_tail(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    kinds = np.arange(20_000) % 400
+    tail = rng.choice([1, 1, 1, 1, 20], 20_000)
+    costs = ((10 + kinds) * rng.uniform(1, 2, 20_000) * tail).round(2)
+    rows = [
+        made_up.row("treatments", treatment_id=f"T{n}", treatment_type=f"type {kinds[n]}")
+        | {"cost": str(costs[n]), "description": f"says nothing {n % 3}"}
+        for n in range(20_000)
+    ]
+    rows += [
+        made_up.row("treatments", treatment_id=str(n), treatment_type=f" TYPE {n}", cost=None)
+        for n in range(401)
+    ]
+    scored = models.treatment_cost_model(spark, made_up.write_tables(tmp_path, treatments=rows))
+    medians = [*pd.Series(costs).groupby(kinds).median(), np.median(costs)]
+    assert_rows(scored.selectExpr("int(treatment_id)", "predicted_cost"), enumerate(medians))
+
+
+def test_bills_of_years_ago_still_move_the_forecast(spark):
+    def forecast(amount_in_2023):
+        days = spark.range(1068).selectExpr("date_add('2023-01-01', int(id)) AS bill_date")
+        amount = f"if(year(bill_date) = 2023, {amount_in_2023}, 100D) AS amount"
+        bills = days.selectExpr("'North' AS hospital_branch", "bill_date", amount)
+        return forecast_billing(bills, FORECAST_FROM).toPandas().forecast
+
+    assert forecast(100).tolist() == pytest.approx([100] * 28)
+    assert forecast(50).between(100.5, 105).all()
 
 
 def test_no_show_risk_beats_the_rate_per_reason(spark, medium_dir):
@@ -47,7 +109,7 @@ def test_no_show_risk_beats_the_rate_per_reason(spark, medium_dir):
         group="lower(reason_for_visit)",
     )
     examples["group"] = examples.group.str.strip()
-    assert_beats_group_rates(models.no_show_model(spark, medium_dir).toPandas(), examples)
+    assert lead_over_group_rates(models.no_show_model(spark, medium_dir).toPandas(), examples) > 0
 
 
 def test_payment_risk_beats_the_rate_per_method(spark, medium_dir):
@@ -61,7 +123,7 @@ def test_payment_risk_beats_the_rate_per_method(spark, medium_dir):
     )
     scored = models.payment_failure_model(spark, medium_dir).toPandas()
     assert scored.probability.between(0, 1).all() and scored.label.isna().any()
-    assert_beats_group_rates(scored.dropna(), examples)
+    assert lead_over_group_rates(scored.dropna(), examples) > 0
 
 
 def test_expected_costs_beat_the_median_per_type(spark, medium_dir):

@@ -1,4 +1,8 @@
-"""What a treatment usually costs: a better fill for a missing cost than one overall median."""
+"""What a treatment usually costs: a better fill for a missing cost than one overall median.
+
+The median has the least absolute error, and a long upper tail does not pull it up. All medians are
+exact and stay in a table, so there may be any number of types and descriptions.
+"""
 
 from __future__ import annotations
 
@@ -9,28 +13,74 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.missing import or_null
 from wardbook.functions.parsing import parse_date, parse_number
-from wardbook.functions.text import leading_label, strip_lower
-from wardbook.models.regression import Features, learn_positive
+from wardbook.functions.text import strip_lower
+from wardbook.operators.joins import salted_lookup
+from wardbook.operators.quantiles import MONEY, percentiles_of_counts, value_counts
+from wardbook.parallel import for_each
+from wardbook.sources.storage import materialize, materialize_measured
 
-COST_FEATURES = Features(labels=["kind", "effort"])
+_VARIANT = ["kind", "description"]
+# Each median, and the groups that it is taken in.
+_LEVELS = {
+    "overall": [],
+    "of_kind": ["kind"],
+    "of_variant": _VARIANT,
+    "of_half": [*_VARIANT, "half"],
+}
+# Descriptions are used once they lower the held-out error by this many standard errors.
+_CLEAR_GAIN = 2
 
 
 def expected_costs(raw_treatments: DataFrame, cutoff: date) -> DataFrame:
     """Learn from positive costs dated before the cut-off, and give every other row a prediction.
 
-    The cost follows from the treatment's type and the effort that its description opens with.
+    The prediction is the median of the row's type, or of all costs if that is missing or new. Where
+    it has proved better on held-out training rows, the median of type and description replaces it.
     """
     rows = raw_treatments.select(
         or_null("treatment_id").alias("treatment_id"),
         parse_date("treatment_date").alias("treatment_date"),
         parse_number("cost").alias("cost"),
         strip_lower(or_null("treatment_type")).alias("kind"),
-        leading_label(or_null("description")).alias("effort"),
+        strip_lower(or_null("description")).alias("description"),
     )
-    # Rows without a type or an effort are a group of their own, with its own typical cost.
-    rows = rows.fillna("", COST_FEATURES.labels)
     is_usable = (F.col("cost") > 0) & (F.col("treatment_date") < cutoff)
-    training = rows.where(is_usable).withColumnRenamed("cost", "label")
-    expected = learn_positive(training, COST_FEATURES)
+    half = F.hash("treatment_id", "treatment_date") < 0
+    training = rows.where(is_usable).withColumn("half", half)
+    counts = materialize(value_counts(training, "cost", _LEVELS["of_half"]))
+    medians = for_each(rows.sparkSession, _LEVELS, lambda level: _medians(counts, level))
+
+    def with_usual_cost(table: DataFrame) -> DataFrame:
+        usual = F.coalesce("of_kind", medians["overall"].scalar())
+        return salted_lookup(table, medians["of_kind"], "kind").withColumn("usual", usual)
+
+    telling = _telling_variants(with_usual_cost(counts), medians["of_half"])
+    refined = salted_lookup(medians["of_variant"], telling, _VARIANT, "semi", match_nulls=True)
     others = rows.where(~F.equal_null(is_usable, F.lit(True)))
-    return others.select("treatment_id", "treatment_date", "cost", expected.alias("predicted_cost"))
+    scored = salted_lookup(with_usual_cost(others), refined, _VARIANT, match_nulls=True)
+    expected = F.coalesce("of_variant", "usual").alias("predicted_cost")
+    return scored.select("treatment_id", "treatment_date", "cost", expected)
+
+
+def _medians(counts: DataFrame, level: str) -> DataFrame:
+    groups = _LEVELS[level]
+    merged = counts.groupBy(*groups, "value").agg(F.sum("n").alias("n"))
+    medians = percentiles_of_counts(merged, [50], groups, MONEY)
+    return materialize(medians.select(*groups, F.col("percentile").alias(level)))
+
+
+def _telling_variants(counts: DataFrame, of_half: DataFrame) -> DataFrame:
+    """The variants in which each half's median predicts the other half better than `usual`.
+
+    None count unless descriptions clearly help overall, since some always win by chance.
+    """
+    swapped = of_half.withColumn("half", ~F.col("half"))
+    trials = salted_lookup(counts, swapped, _LEVELS["of_half"], "inner", match_nulls=True)
+    gain = "n * (abs(value - usual) - abs(value - of_half))"
+    gains, total = materialize_measured(
+        trials.groupBy(_VARIANT).agg(
+            F.expr(f"sum({gain}) AS gain"), F.expr(f"sum(pow({gain}, 2) / n) AS variance")
+        ),
+        is_clear=f"coalesce(sum(gain) > {_CLEAR_GAIN} * sqrt(sum(variance)), false)",
+    )
+    return gains.where(F.lit(total["is_clear"]) & (F.round("gain", 6) > 0))

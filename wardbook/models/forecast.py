@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.plans.labels import UNKNOWN
 from wardbook.sources.storage import materialize
 
-# A branch's level is its mean over these last days, and its weekly rhythm comes from the last year.
-LEVEL_DAYS = 28
-RHYTHM_DAYS = 364
+# Every past day counts, but half as much as one that is this many days later. The level follows
+# the last weeks; the weekly rhythm and the trend change slowly and rest on years.
+LEVEL_HALF_LIFE = 21
+PATTERN_HALF_LIFE = 365
 # A branch's own rhythm counts as much as the whole group's once it rests on this many bills.
 _RHYTHM_PRIOR_BILLS = 2000
+# A short history can suggest any slope, so growth is held to this share of the mean per day.
+_MAX_DAILY_GROWTH = 0.002
 
 
 def forecast_billing(bill_facts: DataFrame, first_day: date, num_days: int = 28) -> DataFrame:
     """Per branch and day from `first_day` on, the `forecast` beside the `actual` billing.
 
-    The forecast is the branch's recent weekly billing times the share that usually falls on that
-    weekday. It uses only days before `first_day`, and covers the branches that billed by then.
+    The forecast is the branch's weekly billing, carried forward along the group's trend, times the
+    share that usually falls on that weekday. It uses all days before `first_day` and no others,
+    and covers the branches that billed by then.
     """
     days = materialize(
         bill_facts.fillna({"hospital_branch": UNKNOWN})
@@ -29,32 +34,71 @@ def forecast_billing(bill_facts: DataFrame, first_day: date, num_days: int = 28)
         .agg(F.sum("amount").alias("actual"), F.count("*").alias("num_bills"))
     )
     past = days.withColumn("ago", F.datediff(F.lit(first_day), "bill_date")).where("ago > 0")
-    weekday_sums = ", ".join(
-        f"greatest(sum(if(ago <= {RHYTHM_DAYS} AND weekday(bill_date) = {weekday}, actual, 0)), 0)"
-        for weekday in range(7)
+    recent, lasting = (F.pow(0.5, F.col("ago") / n) for n in (LEVEL_HALF_LIFE, PATTERN_HALF_LIFE))
+    weighted, weekday = lasting * F.col("actual"), F.weekday("bill_date")
+    on_weekday = (F.sum(F.when(weekday == day, weighted)) for day in range(7))
+    rhythm = F.array(*(F.greatest(billed, F.lit(0)) for billed in on_weekday))
+    span, group_rhythm, total, moment = past.agg(
+        F.max("ago"), rhythm, F.sum(weighted), F.sum(weighted * F.col("ago"))
+    ).first()
+
+    # Days without bills have no row but count as 0, so weights are summed over the calendar.
+    ago = np.arange(1, (span or 1) + 1)
+    level_weights = 0.5 ** (ago / LEVEL_HALF_LIFE)
+    pattern_weights = 0.5 ** (ago / PATTERN_HALF_LIFE)
+    level_days, pattern_days = (
+        F.lit(np.bincount((first_day.weekday() - ago) % 7, weights, 7).tolist())
+        for weights in (level_weights, pattern_weights)
     )
-    rhythm = F.expr(f"array({weekday_sums})")
+    level_age = float(np.average(ago, weights=level_weights))
+    growth = _daily_growth(ago, pattern_weights, total or 0.0, moment or 0.0)
+
     branches = past.groupBy("hospital_branch").agg(
-        F.expr(f"greatest(sum(if(ago <= {LEVEL_DAYS}, actual, 0)), 0) / {LEVEL_DAYS} AS level"),
-        F.expr(f"sum(if(ago <= {RHYTHM_DAYS}, num_bills, 0)) AS evidence"),
-        rhythm.alias("own_rhythm"),
+        F.greatest(F.sum(recent * F.col("actual")), F.lit(0)).alias("billed"),
+        F.sum(lasting * F.col("num_bills")).alias("evidence"),
+        rhythm.alias("rhythm"),
     )
-
-    def share(sums: str) -> str:
-        total = f"aggregate({sums}, 0D, (a, b) -> a + b)"
-        return f"coalesce(try_divide({sums}[weekday(bill_date)], {total}), 1 / 7)"
-
-    trust = f"evidence / (evidence + {_RHYTHM_PRIOR_BILLS})"
-    blended = f"{trust} * {share('own_rhythm')} + (1 - {trust}) * {share('group_rhythm')}"
+    trust = F.col("evidence") / (F.col("evidence") + _RHYTHM_PRIOR_BILLS)
+    shares = F.zip_with(
+        _shares(F.col("rhythm"), pattern_days),
+        _shares(F.lit(group_rhythm), pattern_days),
+        lambda own, common: trust * own + (1 - trust) * common,
+    )
+    weeks_seen = _total(F.zip_with("shares", level_days, lambda share, seen: share * seen))
+    trend = 1 + growth * (level_age + F.datediff("bill_date", F.lit(first_day)))
+    forecast = F.try_divide("billed", weeks_seen) * F.col("shares")[weekday] * trend
     horizon = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), num_days - 1))
     return (
-        branches.withColumn("group_rhythm", past.agg(rhythm).scalar())
+        branches.withColumn("shares", shares)
         .withColumn("bill_date", F.explode(horizon))
         .join(days, ["hospital_branch", "bill_date"], "left")
-        .selectExpr(
+        .select(
             "hospital_branch",
             "bill_date",
-            "coalesce(actual, 0) AS actual",
-            f"7 * level * ({blended}) AS forecast",
+            F.zeroifnull("actual").alias("actual"),
+            F.greatest(forecast, F.lit(0)).alias("forecast"),
         )
     )
+
+
+def _daily_growth(ago: np.ndarray, weights: np.ndarray, total: float, moment: float) -> float:
+    """The weighted least-squares slope over time, as a share of the mean.
+
+    `total` is the weighted sum of the daily amounts, and `moment` that of amount times age.
+    """
+    mean_age = np.average(ago, weights=weights)
+    variance = np.average((ago - mean_age) ** 2, weights=weights)
+    if total <= 0 or len(ago) < 2:
+        return 0.0
+    slope = (mean_age - moment / total) / variance
+    return float(np.clip(slope, -_MAX_DAILY_GROWTH, _MAX_DAILY_GROWTH))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _shares(sums: Column, days: Column) -> Column:
+    """Each weekday's part of a week's billing. They are equal until a whole week has been seen."""
+    means = F.zip_with(sums, days, F.try_divide)
+    return F.transform(means, lambda mean: F.nvl(F.try_divide(mean, _total(means)), F.lit(1 / 7)))

@@ -1,8 +1,7 @@
-"""Ridge-penalised linear and logistic regression on labels and coarse numbers.
+"""The probability of an outcome from labels, of which there may be any number, and coarse numbers.
 
-Rows with equal features are folded into one weighted row first. MLlib's passes then run over a
-table whose size follows the variety of the data rather than its volume. What is learned comes back
-as a plain column expression, which scores any table or stream without a UDF.
+Every label's record is counted in a table and joined back to the rows, so no label is collected or
+left out. A logistic regression then weighs those records against each other and the numbers.
 """
 
 from __future__ import annotations
@@ -10,113 +9,112 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.sources.storage import materialize_measured
+from wardbook.operators.joins import salted_lookup
+from wardbook.sources.storage import materialize, materialize_measured
 
-# The commonest labels get an effect of their own, so junk cannot make a model grow.
-MAX_EFFECTS = 256
+# A label's own record counts as much as the overall rate once it rests on this many rows.
+_PRIOR_ROWS = 30
 # The penalty on each squared coefficient, against a loss summed over all rows.
-_RIDGE = {"gaussian": 0.1, "binomial": 8.0}
+_RIDGE = 8.0
 # Newton steps converge quadratically, so the error left after one this small is far smaller still.
 _TOLERANCE = 1e-3
 # Far coarser than the noise from adding in another order, so equal input gives equal output.
 _COEFFICIENT_DECIMALS = 5
+# Probabilities are ranked in this many steps when two models are compared.
+_RANKING_STEPS = 2000
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model may use. A null or an unseen label adds nothing to a score."""
+    """The columns that a model may use, with the most telling label first.
+
+    A null number, and a null or unseen label, add nothing to a score.
+    """
 
     labels: Sequence[str]
     numbers: Sequence[str] = ()
 
 
-def learn_probability(training: DataFrame, features: Features) -> Column:
-    """Learn a `label` of 0 or 1, and return the expression for the probability of 1."""
-    cells, seen = _fold(training, features)
-    if not seen["rows"] or seen["low"] == seen["high"]:
-        # With nothing to tell the rows apart, Laplace's rule of succession applies.
-        return F.lit((seen["total"] + 1) / (seen["rows"] + 2))
-    return 1 / (1 + F.exp(-_fit(cells, seen["rows"], features, "binomial")))
-
+def predict_probability(rows: DataFrame, features: Features, row_id: str) -> DataFrame:
+    """Learn a `label` of 0 or 1 where `is_training`, and give all other rows a `probability`.
 
-def learn_positive(training: DataFrame, features: Features) -> Column:
-    """Learn a positive `label` as a product of effects, and return the expression for it.
-
-    The fit is on logarithms, so it aims at the typical value and a long upper tail does not pull
-    it up. Predictions stay within the range seen, and are null only without training rows.
+    The weights are fitted on half of the training rows, against records from the other half, so
+    that a rare label cannot predict itself. Scoring uses the records of all training rows. Unless
+    the regression clearly ranks better, the plain rate of the first label is returned instead.
     """
-    cells, seen = _fold(training.withColumn("label", F.log("label")), features)
-    if not seen["rows"]:
-        return F.lit(None).cast("double")
-    low, high = (round(seen[end], _COEFFICIENT_DECIMALS) for end in ("low", "high"))
-    logarithm = F.lit(low) if low == high else _fit(cells, seen["rows"], features, "gaussian")
-    return F.exp(F.greatest(F.lit(low), F.least(F.lit(high), logarithm)))
-
-
-def _fold(training: DataFrame, features: Features) -> tuple[DataFrame, dict]:
-    cells = training.groupBy(*features.labels, *features.numbers).agg(
-        F.count("*").alias("weight"), F.avg("label").alias("label")
+    rows, seen = materialize_measured(
+        rows.withColumn("is_probe", F.col("is_training") & (F.hash(row_id) < 0)),
+        total="count_if(is_training)",
+        ones="count_if(is_training AND label = 1)",
+        rarer="least(count_if(is_probe AND label = 0), count_if(is_probe AND label = 1))",
     )
-    return materialize_measured(
-        cells,
-        rows="coalesce(sum(weight), 0)",
-        total="coalesce(sum(weight * label), 0)",
-        low="min(label)",
-        high="max(label)",
+    if seen["ones"] in (0, seen["total"]):
+        # With nothing to tell the rows apart, Laplace's rule of succession applies.
+        succession = F.lit((seen["ones"] + 1) / (seen["total"] + 2))
+        return rows.where("NOT is_training").withColumn("probability", succession)
+
+    described = rows.where("is_probe OR NOT is_training")
+    for column in features.labels:
+        described = _with_record(described, rows, column, seen["ones"] / seen["total"])
+    described = materialize(described)
+    probability = F.col(f"{features.labels[0]}_rate")
+    if seen["rarer"]:
+        probes = described.where("is_probe")
+        inputs = [*(f"{column}_odds" for column in features.labels), *features.numbers]
+        regression = 1 / (1 + F.exp(-_fit(probes, inputs)))
+        # Fitting flatters itself by about this much, which shrinks as evidence grows.
+        margin = 0.2 / seen["rarer"] ** 0.5
+        if _area_under_curve(probes, regression) > _area_under_curve(probes, probability) + margin:
+            probability = regression
+    return described.where("NOT is_training").withColumn("probability", probability)
+
+
+def _with_record(rows: DataFrame, examples: DataFrame, column: str, overall: float) -> DataFrame:
+    """Add a label's plain `<column>_rate`, and its smoothed log odds as `<column>_odds`."""
+    tallies = (
+        F.expr(f"(count_if({among}) AS n, count_if({among} AND label = 1) AS ones) AS {name}")
+        for name, among in {"_whole": "true", "_half": "NOT is_probe"}.items()
     )
+    records = examples.where("is_training").groupBy(column).agg(*tallies)
+    record = F.expr("if(is_probe, _half, _whole)")
+    n, ones = F.zeroifnull(record["n"]), F.zeroifnull(record["ones"])
+    smoothed = (ones + _PRIOR_ROWS * overall) / (n + _PRIOR_ROWS)
+    measures = {
+        f"{column}_rate": F.coalesce(F.try_divide(ones, n), F.lit(overall)),
+        f"{column}_odds": F.log(smoothed / (1 - smoothed)),
+    }
+    found = salted_lookup(rows, records, column, like=examples)
+    return found.withColumns(measures).drop("_whole", "_half")
 
 
-def _common_labels(cells: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Per label column, those of its values that are among the commonest of all."""
-    pairs = ", ".join(f"'{column}', string(`{column}`)" for column in columns)
-    common = (
-        cells.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, value)", "weight")
-        .where("value IS NOT NULL")
-        .groupBy("name", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "name", "value")
-        .take(MAX_EFFECTS)
-    )
-    return {column: [row.value for row in common if row.name == column] for column in columns}
-
-
-def _fit(cells: DataFrame, num_rows: int, features: Features, family: str) -> Column:
-    """The linear predictor of a generalised linear model."""
-    known = _common_labels(cells, features.labels)
-    # A label's place in its column's list, counted from 1, or 0 if it is not listed.
-    places = {
-        column: F.coalesce(
-            F.array_position(F.lit(labels), F.col(column).cast("string")).cast("int"), F.lit(0)
-        )
-        for column, labels in known.items()
-        if labels
-    }
-    numbers = [F.coalesce(column, F.lit(0.0)) for column in features.numbers]
-    one_hot = (
-        F.expr(f"transform(sequence(1, {len(known[column])}), slot -> double(slot = `{column}`))")
-        for column in places
-    )
-    vectors = array_to_vector(F.concat(F.array(*numbers), *one_hot)).alias("features")
-    examples = cells.withColumns(places).select("weight", "label", vectors).persist()
+def _fit(examples: DataFrame, inputs: Sequence[str]) -> Column:
+    """The log odds of a logistic regression.
+
+    Rows with nearly equal inputs are folded into one weighted row first, so MLlib's passes run
+    over a table whose size follows the variety of the data rather than its volume.
+    """
+    values = [F.zeroifnull(column).cast("double") for column in inputs]
+    cell = F.array(*(F.round(value, 2) for value in values)).alias("inputs")
+    folded = examples.groupBy(cell).agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
+    cells, seen = materialize_measured(folded, rows="sum(weight)")
     learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE[family] / num_rows, tol=_TOLERANCE
+        family="binomial", weightCol="weight", regParam=_RIDGE / seen["rows"], tol=_TOLERANCE
     )
-    try:
-        model = learner.fit(examples)
-    finally:
-        examples.unpersist()
-
-    fitted = (model.intercept, *model.coefficients)
-    coefficients = (round(float(value), _COEFFICIENT_DECIMALS) for value in fitted)
-    predictor = F.lit(next(coefficients))
-    for number in numbers:
-        predictor += number * next(coefficients)
-    for column, place in places.items():
-        effects = [0.0, *(next(coefficients) for _ in known[column])]
-        predictor += F.get(F.lit(effects), place)
-    return predictor
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.col("inputs"))))
+    intercept, *slopes = np.round([model.intercept, *model.coefficients], _COEFFICIENT_DECIMALS)
+    terms = (value * float(slope) for value, slope in zip(values, slopes, strict=True))
+    return sum(terms, F.lit(float(intercept)))
+
+
+def _area_under_curve(examples: DataFrame, probability: Column) -> float:
+    """The chance that a row labelled 1 outranks one labelled 0."""
+    steps = examples.groupBy(F.floor(probability * _RANKING_STEPS))
+    tally = steps.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).collect()
+    _, zeros, ones = np.array(sorted(tally), float).T
+    return ones @ (np.cumsum(zeros) - zeros / 2) / (ones.sum() * zeros.sum())

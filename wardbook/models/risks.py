@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import hour_of, plausible_age
-from wardbook.functions.text import leading_label, strip_lower
-from wardbook.models.regression import Features, learn_probability
+from wardbook.functions.text import strip_lower
+from wardbook.models.regression import Features, predict_probability
 from wardbook.operators.joins import salted_lookup, sole_values
 from wardbook.plans.facts import patient_insurers
 from wardbook.plans.labels import COMPLETED, FAILED, NO_SHOW, PAID, PENDING, payment_is, status_is
@@ -42,7 +42,7 @@ def no_show_risk(appointments: DataFrame, patients: DataFrame, cutoff: date) ->
             "appointment_date",
             status_is(NO_SHOW).cast("int").alias("label"),
             (F.col("appointment_date") < cutoff).alias("is_training"),
-            leading_label("reason_for_visit").alias("reason"),
+            strip_lower("reason_for_visit").alias("reason"),
             F.weekday("appointment_date").alias("weekday"),
             hour_of("appointment_time").alias("hour"),
         )
@@ -50,10 +50,9 @@ def no_show_risk(appointments: DataFrame, patients: DataFrame, cutoff: date) ->
     age = F.round(plausible_age("date_of_birth", cutoff) / _TYPICAL_AGE - 1, 1).alias("age")
     ages = sole_values(patients, "patient_id", "date_of_birth").select("patient_id", age)
     patient_days = _attendance_so_far(examples).join(ages, "patient_id", "left")
-    rows = materialize(salted_lookup(examples, patient_days, ["patient_id", "appointment_date"]))
-    risk = learn_probability(rows.where("is_training"), NO_SHOW_FEATURES)
-    return rows.where("NOT is_training").select(
-        "appointment_id", "patient_id", "appointment_date", "label", risk.alias("probability")
+    rows = salted_lookup(examples, patient_days, ["patient_id", "appointment_date"])
+    return predict_probability(rows, NO_SHOW_FEATURES, "appointment_id").select(
+        "appointment_id", "patient_id", "appointment_date", "label", "probability"
     )
 
 
@@ -80,20 +79,18 @@ def payment_failure_risk(bills: DataFrame, patients: DataFrame, cutoff: date) ->
     It follows from the payment method, the insurer behind it, and the size of the bill.
     """
     method = strip_lower("payment_method")
-    usable = bills.where(payment_is(PAID, FAILED, PENDING))
-    rows = materialize(
-        salted_lookup(usable, patient_insurers(patients), "patient_id").select(
-            "bill_id",
-            "bill_date",
-            "amount",
-            F.when(payment_is(FAILED), 1).when(payment_is(PAID), 0).alias("label"),
-            method.alias("method"),
-            F.concat(method, F.lit("/"), "insurance_provider").alias("method_and_insurer"),
-            F.round(F.log10(F.abs("amount") + 1), 1).alias("size"),
-        )
-    )
     is_earlier = F.col("bill_date") < cutoff
-    risk = learn_probability(rows.where(is_earlier & F.isnotnull("label")), PAYMENT_FEATURES)
-    return rows.where(~is_earlier).select(
-        "bill_id", "bill_date", "amount", "label", risk.alias("probability")
+    usable = bills.where(payment_is(PAID, FAILED) | payment_is(PENDING) & ~is_earlier)
+    rows = salted_lookup(usable, patient_insurers(patients), "patient_id").select(
+        "bill_id",
+        "bill_date",
+        "amount",
+        F.when(payment_is(FAILED), 1).when(payment_is(PAID), 0).alias("label"),
+        is_earlier.alias("is_training"),
+        method.alias("method"),
+        F.concat(method, F.lit("/"), "insurance_provider").alias("method_and_insurer"),
+        F.round(F.log10(F.abs("amount") + 1), 1).alias("size"),
+    )
+    return predict_probability(rows, PAYMENT_FEATURES, "bill_id").select(
+        "bill_id", "bill_date", "amount", "label", "probability"
     )
