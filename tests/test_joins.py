@@ -13,6 +13,8 @@ from wardbook.operators.joins import (
     sole_values,
     tiled_join,
 )
+from wardbook.plans import facts, wide
+from wardbook.schemas import REPORTING_DATE, SOURCE_COLUMNS, Dataset
 
 # What a cluster is like: nothing is small enough to broadcast, and no partitions are merged.
 AT_SCALE = {
@@ -123,3 +125,51 @@ def test_a_row_goes_to_the_same_task_when_its_input_is_recomputed(spark, at_scal
         return joined.selectExpr("id", "spark_partition_id()").collect()
 
     assert_rows(placement("id"), placement("key"))
+
+
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(spark, at_scale):
+    joined = salted_lookup(skewed_rows(spark).repartition("key"), details(spark), "key")
+    assert largest_partition_share(joined) < 0.12
+
+
+def tables_with_hot_id(spark, table, column):
+    """Clean tables that link up row by row, except that one id fills a third of one column."""
+
+    def cell(name, field):
+        if field.endswith("_id"):
+            is_hot = (name, field) == (table, column)
+            return "string(if(id % 3 = 0, 0, id))" if is_hot else "string(id)"
+        return "date_add('2000-01-01', int(id))" if "date" in field else "string(id)"
+
+    rows = spark.range(0, 15_000, numPartitions=4)
+    return Dataset.build(
+        lambda name: rows.selectExpr(*(f"{cell(name, c)} AS {c}" for c in SOURCE_COLUMNS[name]))
+    )
+
+
+@pytest.fixture
+def unaided(spark, at_scale, monkeypatch):
+    """Spark splits no hot key by itself, and tiles are small in proportion to these tables."""
+    monkeypatch.setattr(joins, "TILE_SIDE", 100)
+    with settings_applied(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("appointments", "patient_id"),
+        ("billing", "patient_id"),
+        ("doctors", "doctor_id"),
+        ("patients", "patient_id"),
+        ("treatments", "treatment_id"),
+    ],
+)
+def test_no_task_makes_much_of_the_wide_table(spark, unaided, table, column):
+    rows = wide.analysis_table(tables_with_hot_id(spark, table, column), REPORTING_DATE)
+    assert largest_partition_share(rows) < 0.12
+
+
+def test_a_treatment_that_is_hot_only_among_bills_is_spread(spark, unaided):
+    bills = facts.attributed_bills(tables_with_hot_id(spark, "billing", "treatment_id"))
+    assert largest_partition_share(bills) < 0.12

@@ -13,7 +13,7 @@ from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.functions.text import strip_lower
 from wardbook.operators.frames import require_values, union_all
 from wardbook.operators.graphs import connected_components
-from wardbook.operators.joins import lookup, salted_lookup, tiled_join
+from wardbook.operators.joins import salted_lookup, tiled_join
 from wardbook.operators.similarity import one_edit_apart
 from wardbook.sources.storage import materialize
 
@@ -52,7 +52,7 @@ def match_candidates(raw_patients: DataFrame) -> DataFrame:
     def holders(side: str) -> DataFrame:
         return filed.withColumnsRenamed({"text": f"text_{side}", "patient_id": side})
 
-    halves = lookup(holders("a"), union_all([equal, near]), [*_BLOCK, "text_a"], "inner")
+    halves = salted_lookup(holders("a"), union_all([equal, near]), [*_BLOCK, "text_a"], "inner")
     return (
         tiled_join(materialize(halves), holders("b"), [*_BLOCK, "text_b"])
         .where("a != b")

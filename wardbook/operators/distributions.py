@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import require_values
-from wardbook.operators.joins import lookup
+from wardbook.operators.joins import lookup, with_every
 from wardbook.operators.quantiles import ANY_NUMBERS, percentiles_of_counts
 
 # Whiskers reach at most this many interquartile ranges beyond the box.
@@ -22,22 +22,20 @@ FENCE_TOLERANCE = 1e-6
 
 
 def crosstab(rows: DataFrame, down: str, across: str, count: str) -> DataFrame:
-    """Rows per pair of labels in long form, with 0 where two occurring labels never meet.
-
-    As with a pivot, the labels `across` are the columns of a matrix, and must fit in one row.
-    """
+    """Rows per pair of labels in long form, with 0 where two occurring labels never meet."""
     cells = require_values(rows, [down, across]).groupBy(down, across).agg(F.count("*").alias("n"))
     # Always true, but it makes all three uses read the same columns and so share one shuffle.
     cells = cells.where("n > 0")
-    captions = cells.agg(F.collect_set(across)).scalar()
-    blanks = cells.select(down).distinct().withColumn("captions", captions)
-    blanks = blanks.select(down, F.explode("captions").alias(across), F.lit(0).alias("n"))
-    return cells.unionByName(blanks).groupBy(down, across).agg(F.sum("n").alias(count))
+    grid = with_every(cells.select(down).distinct(), cells.select(across).distinct())
+    filled = grid.join(cells, [down, across], "left")
+    return filled.select(down, across, F.zeroifnull("n").alias(count))
 
 
-def widen(cells: DataFrame, down: str, across: str, count: str) -> DataFrame:
-    """A long cross-tabulation as a matrix, with one column per label of `across`."""
-    return cells.groupBy(down).pivot(across).sum(count)
+def widen(
+    cells: DataFrame, down: str, across: str, count: str, labels: list | None = None
+) -> DataFrame:
+    """A long cross-tabulation as a matrix, with a column for each or for the given `labels`."""
+    return cells.groupBy(down).pivot(across, labels).sum(count)
 
 
 def histogram(counts: DataFrame, bins: int) -> DataFrame:

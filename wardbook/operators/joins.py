@@ -4,6 +4,7 @@
 - `salted_left_join` also allows for a hot key in that table.
 - `lookup` is for rows that are all distinct, and leaves a hot key for Spark to split.
 - `tiled_join` joins many rows to many, and salts both sides.
+- `with_every` spells out a grid, such as all pairings of two sets of labels.
 
 Where both sides are aggregated to a few rows per key, a plain join is best.
 """
@@ -99,15 +100,38 @@ def _deal_and_copy(
     dealt: DataFrame, copied: DataFrame, is_hot: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a salt under which every row of one frame meets every row of the other exactly once."""
-    num_tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.when(is_hot, min(num_tasks, MAX_SLICES)).otherwise(1)
-    # Unlike a random number, the partition number is the same when a lost task runs again.
+    num_slices = _num_slices(dealt)
+    # The row's hash parts a key that arrives in one partition, and the partition number parts exact
+    # copies. Unlike a random number, both are the same when a lost task runs again.
+    own_slice = F.pmod(_row_hash(dealt).cast("long") + F.spark_partition_id(), num_slices)
+    last_slice = F.when(is_hot, num_slices - 1).otherwise(0)
     return (
-        dealt.withColumn(salt, F.pmod(F.spark_partition_id(), slices)),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
+        dealt.withColumn(salt, F.when(is_hot, own_slice.cast("int")).otherwise(0)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), last_slice))),
     )
 
 
+def _num_slices(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.hash(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind))
+
+
+def with_every(rows: DataFrame, entries: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Each of some distinct rows once per entry; or once, with nulls, if it is not `wanted`.
+
+    The rows are dealt to slices and the entries copied to each, so no task gathers either side.
+    """
+    num_slices = _num_slices(rows)
+    own_slice = F.pmod(_row_hash(rows), num_slices)
+    if wanted is not None:
+        own_slice = F.when(wanted, own_slice).otherwise(-1 - own_slice)
+    copies = entries.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(num_slices - 1))))
+    return rows.withColumn("_slice", own_slice).join(copies, "_slice", "left").drop("_slice")
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sample = rows.select(keys).sample(SAMPLED_SHARE, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
@@ -158,7 +182,7 @@ def tiled_join(
     right: DataFrame,
     on: str | Sequence[str],
     sizes: DataFrame | None = None,
-    tile_side: int = TILE_SIDE,
+    tile_side: int | None = None,
 ) -> DataFrame:
     """Inner many-to-many join that spreads the output of each heavy key over many tasks.
 
@@ -169,7 +193,7 @@ def tiled_join(
     `sizes` is the `key_sizes` of the two sides, or of cheaper frames that resemble them. It
     decides only how the work is spread, never which rows come out.
     """
-    keys = as_list(on)
+    keys, tile_side = as_list(on), tile_side or TILE_SIDE
     sizes = key_sizes(left, right, keys) if sizes is None else sizes
 
     def slices(side: str) -> str:

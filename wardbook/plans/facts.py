@@ -30,10 +30,11 @@ def attributed_bills(tables: Dataset) -> DataFrame:
         ["specialization", "hospital_branch"],
     )
     bills = tables.billing.withColumn("month", month_of("bill_date"))
-    # An id that is hot in one link of the chain is hot among the bills that reach it.
-    bills = salted_lookup(bills, treatments, "treatment_id", like=tables.stored.billing)
-    bills = salted_lookup(bills, appointments, "appointment_id", like=tables.stored.treatments)
-    return salted_lookup(bills, doctors, "doctor_id", like=tables.stored.appointments)
+    # The chain is resolved from its far end, so each join meets only its own table's hot ids.
+    stored = tables.stored
+    appointments = salted_lookup(appointments, doctors, "doctor_id", like=stored.appointments)
+    treatments = salted_lookup(treatments, appointments, "appointment_id", like=stored.treatments)
+    return salted_lookup(bills, treatments, "treatment_id", like=stored.billing)
 
 
 def patient_insurers(patients: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ other functions carry the number of `copies` that a row would have in it.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,15 @@ from wardbook.functions.dates import month_of, plausible_age
 from wardbook.operators.frames import union_all
 from wardbook.operators.joins import (
     key_sizes,
-    lookup,
     pad_unmatched,
     salted_left_join,
     salted_lookup,
     tiled_join,
+    with_every,
 )
+from wardbook.parallel import side_by_side
 from wardbook.schemas import SOURCE_COLUMNS, Dataset, id_column
+from wardbook.sources.storage import materialize
 
 VISIT_COLUMNS = ("appointment_id", "doctor_id", "appointment_date", "status", "reason_for_visit")
 DOCTOR_COLUMNS = ("doctor_first_name", "doctor_last_name", "specialization")
@@ -80,13 +83,18 @@ def bills_with_appointments(tables: Dataset) -> DataFrame:
 
 
 def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
-    """The wide table in full. Details are added first, so multiplied rows are never shuffled."""
-    sizes = _patient_sizes(tables)
-    visits = with_doctors(_visits(tables, sizes), tables)
-    bills = with_patients(with_treatments(tables.billing, tables), tables).withColumns(
-        {"month": month_of("bill_date"), "age": plausible_age("date_of_birth", as_of)}
+    """The wide table in full.
+
+    Bills and visits get their details first and are stored, since repeated ids multiply both. The
+    tiles of the last join are sized from those rows, and its output is never shuffled.
+    """
+    derived = {"month": month_of("bill_date"), "age": plausible_age("date_of_birth", as_of)}
+    bills, visits = side_by_side(
+        tables.spark,
+        lambda: materialize(_detailed_bills(tables).withColumns(derived)),
+        lambda: materialize(with_doctors(_visits(tables, _patient_sizes(tables)), tables)),
     )
-    return tiled_join(bills, visits, "patient_id", sizes).select(
+    return tiled_join(bills, visits, "patient_id").select(
         *SOURCE_COLUMNS["billing"],
         *VISIT_COLUMNS,
         *DOCTOR_COLUMNS,
@@ -97,17 +105,18 @@ def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
     )
 
 
-def billed_visits(tables: Dataset) -> DataFrame:
-    """The visits and doctors that occur in the wide table, without the repeats for each bill."""
-    sizes = _patient_sizes(tables)
-    billed = sizes.where("left_rows > 0").select("patient_id")
-    return with_doctors(_visits_of(billed, tables, sizes), tables)
+def _detailed_bills(tables: Dataset) -> DataFrame:
+    """Bills are stored with their treatments, since a repeated one makes its patient a hot key."""
+    treated = materialize(with_treatments(tables.billing, tables))
+    return with_patients(treated, replace(tables, billing=treated, raw=None))
 
 
-def _visits_of(patients: DataFrame, tables: Dataset, sizes: DataFrame) -> DataFrame:
-    """The visits of some patients, each beside that patient's one row."""
-    visits = _visits(tables, sizes)
-    return salted_lookup(visits, patients, "patient_id", "inner", like=tables.stored.appointments)
+def billed_visits(tables: Dataset) -> DataFrame:
+    """The visits and doctors that occur in the wide table, without the repeats for each bill."""
+    billed = _patient_sizes(tables).where("left_rows > 0").select("patient_id", "right_rows")
+    like = tables.stored.appointments
+    booked = salted_lookup(tables.appointments, billed, "patient_id", "inner", like=like)
+    return with_doctors(union_all([booked, billed.where("right_rows = 0")]), tables)
 
 
 def _repeats(table: DataFrame, key: str) -> DataFrame:
@@ -125,17 +134,27 @@ def _with_copies(tables: Dataset, name: str, joined: str) -> DataFrame:
 
 def doctor_amounts(tables: Dataset) -> DataFrame:
     """Each doctor row that occurs in the wide table, with the summed `amount` of its rows there."""
+    bills = _with_copies(tables, "billing", "treatments")
+    entries = [
+        bills.selectExpr("patient_id", "amount * copies AS amount"),
+        tables.patients.selectExpr("patient_id", "true AS is_registered"),
+    ]
     totals = (
-        _with_copies(tables, "billing", "treatments")
+        union_all(entries)
         .groupBy("patient_id")
-        .agg(F.expr("sum(amount * copies) AS amount"))
-        .join(_repeats(tables.patients, "patient_id"), "patient_id", "left")
-        .selectExpr("patient_id", "amount * coalesce(repeats, 1) AS amount")
+        .agg(F.expr("sum(amount) * greatest(count(is_registered), 1) AS amount"))
+        .where("amount IS NOT NULL")
+    )
+    # Counting first leaves a catch-all account one row per doctor. A billed patient without
+    # appointments gets a null doctor_id from the join, as in the wide table.
+    pairs = tables.appointments.groupBy("patient_id", "doctor_id").count()
+    per_id = (
+        salted_left_join(totals, pairs, "patient_id", like=tables.stored.patients)
+        .groupBy("doctor_id")
+        .agg(F.expr("sum(amount * coalesce(count, 1)) AS amount"))
     )
-    visits = _visits_of(totals, tables, _patient_sizes(tables))
-    per_id = visits.groupBy("doctor_id").agg(F.sum("amount").alias("amount"))
-    doctors = doctor_details(tables.doctors)
-    return lookup(doctors, per_id, "doctor_id", "inner", match_nulls=True)
+    doctors, like = doctor_details(tables.doctors), tables.stored.doctors
+    return salted_lookup(doctors, per_id, "doctor_id", "inner", match_nulls=True, like=like)
 
 
 def monthly_totals(tables: Dataset) -> DataFrame:
@@ -201,10 +220,11 @@ def _patient_profiles(tables: Dataset, as_of: date) -> DataFrame:
     seen = with_visits.groupBy("patient_id", "specialization").agg(visits)
     # What a patient without appointments meets instead: one entry per specialization.
     without_id = tables.doctors.where("doctor_id IS NULL").groupBy("specialization").agg(visits)
+    stand_ins = without_id.selectExpr("visits AS stand_in")
+    profiles = ages.join(seen.drop("specialization"), "patient_id", "left")
     return (
-        ages.join(seen, "patient_id", "left")
-        .withColumn("stand_ins", without_id.agg(F.collect_list("visits")).scalar())
-        .selectExpr(*ages.columns, "inline(if(visits IS NULL, stand_ins, array(visits)))")
+        with_every(profiles, stand_ins, wanted=F.isnull("visits"))
+        .selectExpr(*ages.columns, "inline(array(coalesce(visits, stand_in)))")
         .where("specialization IS NOT NULL")
         .selectExpr("patient_id", "age", "specialization", "visit_rows * register_rows AS fan_out")
     )
