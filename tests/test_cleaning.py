@@ -1,16 +1,27 @@
 """The steps of cleaning, and their order."""
 
+import statistics
 from dataclasses import replace
 from datetime import date
 
 from tests.support import assert_rows, physical_plan, plain_rows
 from wardbook.functions.parsing import parse_date, parse_number
 from wardbook.functions.text import strip_upper
-from wardbook.operators.cleaning import Constant, Median, Mode, Recipe, audit, clean, dropped_rows
-from wardbook.plans.queries import clean_appointments, clean_billing
-from wardbook.plans.recipes import with_date_recovery
+from wardbook.operators import quantiles
+from wardbook.operators.cleaning import (
+    Constant,
+    Median,
+    Mode,
+    Recipe,
+    audit,
+    clean,
+    dropped_rows,
+    settle,
+)
+from wardbook.plans.queries import clean_appointments
+from wardbook.plans.recipes import RECIPES, with_date_recovery
 from wardbook.quality.completeness import complete_rows
-from wardbook.sources.tables import read_raw_dataset
+from wardbook.sources.tables import read_raw, read_raw_dataset
 
 
 def raw_table(spark, recipe, rows):
@@ -54,6 +65,24 @@ def test_the_mode_counts_dates_however_spelled_and_prefers_the_earliest(spark):
     assert_rows(clean(raw, recipe).where("id = 'gap'"), [("gap", date(2024, 1, 1))] * 3)
 
 
+def test_settled_medians_are_exact_however_close_or_far_apart_the_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_PARTS", 8)
+    series = {
+        "close": [5_550_000_000 + n * n / 7 for n in range(300)],
+        "split": [-1e308, -1e-300] * 75 + [5e-324, 1.7e308] * 75,
+        "tied": [0.0, -0.0, 3.0] * 100,
+        "huge": [1.6e308, 1.7e308] * 150,
+    }
+    parsers, fills = dict.fromkeys(series, parse_number), dict.fromkeys(series, Median())
+    recipe = Recipe(list(series), parsers, fills=fills)
+    rows = [tuple(map(repr, row)) for row in zip(*series.values(), strict=True)]
+    (settled,) = settle([(raw_table(spark, recipe, rows), recipe)])
+    assert settled.fills == {
+        name: Constant(statistics.median_low(values) / 2 + statistics.median_high(values) / 2)
+        for name, values in series.items()
+    }
+
+
 def test_a_filler_is_not_respelled(spark):
     recipe = Recipe(["id", "g"], spellings={"g": strip_upper}, fills={"g": Constant("Unknown")})
     raw = raw_table(spark, recipe, [("1", "unknown"), ("2", "n/a"), ("3", " ")])
@@ -81,7 +110,7 @@ def test_date_recovery_keeps_the_usual_rows_and_the_rescuable_ones(spark, odd_di
 
 
 def test_a_query_pays_only_for_the_columns_it_reads(spark, small_dir):
-    bills = clean_billing(spark, small_dir)
+    bills = clean(read_raw(spark, small_dir, "billing"), RECIPES["billing"])
     assert "Window" in physical_plan(bills.select("amount"))
     assert "Window" not in physical_plan(bills.select("payment_method"))
     patients_seen = clean_appointments(spark, small_dir).select("patient_id")

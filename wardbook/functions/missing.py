@@ -38,18 +38,19 @@ MISSING_TOKENS = (
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
-def _missing_sql(name: str) -> str:
+def missing_sql(name: str) -> str:
+    """The SQL condition that a text column is missing."""
     return f"(`{name}` IS NULL OR `{name}` IN ({_TOKEN_LIST}))"
 
 
 def is_missing(name: str) -> Column:
     """Whether the text column is null, empty or a missing-value token. Never null."""
-    return F.expr(_missing_sql(name))
+    return F.expr(missing_sql(name))
 
 
 def is_present(name: str) -> Column:
     """Whether the text column holds anything else, be it junk. Never null."""
-    return F.expr(f"NOT {_missing_sql(name)}")
+    return F.expr(f"NOT {missing_sql(name)}")
 
 
 def or_null(name: str) -> Column:
@@ -59,7 +60,7 @@ def or_null(name: str) -> Column:
 
 def count_missing(names: Sequence[str]) -> Column:
     """How many of a row's named cells are missing."""
-    return F.expr(" + ".join(f"int({_missing_sql(name)})" for name in names))
+    return F.expr(" + ".join(f"int({missing_sql(name)})" for name in names))
 
 
 def with_nulls(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

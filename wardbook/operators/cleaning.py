@@ -7,35 +7,46 @@ The steps always run in this order:
 3. Fill nulls. Statistics cover all rows left by step 1.
 4. If the recipe says so, drop the rows that still hold a null.
 
-Statistics are scalar subqueries, so nothing runs until the result is used, and those of columns
-that a query does not read never run.
+Statistics are scalar subqueries, so those of columns that a query does not read never run. Where
+they are sure to be needed, `settle` works out all of them in one pass instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.missing import count_missing, is_missing, is_present, or_null
+from wardbook.functions.missing import count_missing, is_missing, is_present, missing_sql, or_null
 from wardbook.functions.parsing import Parser
+from wardbook.operators.frames import union_all
 from wardbook.operators.quantiles import (
     ANY_NUMBERS,
     median_of_counts,
+    medians_and_modes,
     mode_of_counts,
     value_counts,
 )
+from wardbook.sources.storage import materialize, scratch_folder
 
 KEPT, SPARSE, INCOMPLETE = "kept", "sparse", "incomplete"
 
+AUDIT_SCHEMA = (
+    "rows_in bigint, sparse_dropped bigint, incomplete_dropped bigint, rows_out bigint, "
+    "columns array<struct<column_name string, nulls_before bigint, nulls_after bigint>>"
+)
+
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Constant:
-    """Fill with fixed text."""
+    """Fill with a fixed value. None stands for a statistic that does not exist."""
 
-    text: str
+    value: str | float | date | None
     method = "constant"
 
 
@@ -86,7 +97,7 @@ class Recipe:
     @property
     def unfilled(self) -> list[str]:
         """The columns whose nulls stay."""
-        return [name for name in self.columns if name not in self.fills]
+        return [name for name in self.columns if self.fills.get(name) in (None, Constant(None))]
 
     @property
     def statistics(self) -> dict[str, Fill]:
@@ -115,10 +126,45 @@ def fill_value(kept: DataFrame, recipe: Recipe, name: str) -> Column:
     """What the nulls of a column are filled with, given the raw rows that are not sparse."""
     fill = recipe.fills[name]
     if isinstance(fill, Constant):
-        return F.lit(fill.text)
+        return F.lit(fill.value)
     return fill.compute(value_counts(kept.withColumn(name, recipe.converted(name)), name)).scalar()
 
 
+def settle(
+    tables: Sequence[tuple[DataFrame, Recipe]], columns: Collection[str] | None = None
+) -> list[Recipe]:
+    """The recipes, with the statistics of their raw tables worked out and put in as constants.
+
+    Each table is scanned once, however many of its numbers and dates are filled, and all tables
+    share the few jobs that follow. With `columns`, the others stay as they are.
+    """
+    series, cells = [], []
+    for index, (raw, recipe) in enumerate(tables):
+        names = [name for name in recipe.statistics if columns is None or name in columns]
+        if not names:
+            continue
+        typed = drop_sparse_rows(raw, recipe).select([recipe.converted(n).alias(n) for n in names])
+        entries = []
+        for name, kind in typed.dtypes:
+            number = f"unix_date(`{name}`)" if kind == "date" else f"`{name}`"
+            entries.append(f"({len(series)} AS series, double({number}) AS cell)")
+            series.append((index, name, kind, isinstance(recipe.fills[name], Median)))
+        cells.append(typed.selectExpr(f"inline(array({', '.join(entries)}))"))
+    if not series:
+        return [recipe for _, recipe in tables]
+
+    with scratch_folder(cells[0].sparkSession, "counts") as folder:
+        counts = materialize(value_counts(union_all(cells), "cell", ["series"]), f"{folder}/rows")
+        wanted = {number for number, (*_, is_median) in enumerate(series) if is_median}
+        medians, modes = medians_and_modes(counts, wanted)
+    fills = [dict(recipe.fills) for _, recipe in tables]
+    for number, (index, name, kind, is_median) in enumerate(series):
+        value = (medians if is_median else modes).get(number)
+        is_day = kind == "date" and value is not None
+        fills[index][name] = Constant(_EPOCH + timedelta(value) if is_day else value)
+    return [replace(recipe, fills=own) for (_, recipe), own in zip(tables, fills, strict=True)]
+
+
 def _can_fill(kept: DataFrame, recipe: Recipe, name: str) -> Column:
     """Whether a statistic exists. One value proves it, which is far cheaper than computing it."""
     return kept.where(recipe.has_value(name)).exists()
@@ -194,7 +240,7 @@ def dropped_rows(raw: DataFrame, recipe: Recipe) -> DataFrame:
         assess(raw, recipe)
         .where(f"outcome != '{KEPT}'")
         .selectExpr(
-            *(f"`{name}`" for name in recipe.columns),
+            *(f"`{name}`" for name in raw.columns),
             "outcome",
             f"{at_fault(True)} AS missing_columns",
             f"{at_fault(False)} AS unparsed_columns",
@@ -208,15 +254,44 @@ def audit(raw: DataFrame, recipe: Recipe) -> DataFrame:
     It has `rows_in`, `sparse_dropped`, `incomplete_dropped`, `rows_out`, and `columns`: an array
     of `column_name`, `nulls_before` (in all raw rows) and `nulls_after` (in the clean rows).
     """
+    flagged, measures = auditing(raw, recipe)
+    return flagged.agg(*measures)
+
+
+def auditing(raw: DataFrame, recipe: Recipe, **sums: Column) -> tuple[DataFrame, list[Column]]:
+    """The raw rows with some flags, and the aggregates over them that make up an `audit`.
+
+    They need no statistic, so they can be observed while the rows are written. Each of `sums` is
+    added up over the rows that cleaning keeps.
+    """
+    is_dense = count_missing(recipe.columns) <= recipe.max_missing
+    judged = [*recipe.unfilled, *recipe.statistics]
+    usable = {f"{name}_usable": F.nvl(recipe.has_value(name), F.lit(False)) for name in judged}
+    flagged = raw.withColumns({"is_dense": is_dense, **usable, **sums})
+
+    can_fill = {name: f"count_if(is_dense AND `{name}_usable`) > 0" for name in recipe.statistics}
+    is_kept, any_kept = ["is_dense"], ["true"]
+    if recipe.drop_incomplete:
+        is_kept += [f"`{name}_usable`" for name in recipe.unfilled]
+        any_kept += can_fill.values()
+
+    def over_kept(value: str) -> str:
+        total = f"coalesce(sum(if({' AND '.join(is_kept)}, {value}, 0)), 0)"
+        return f"if({' AND '.join(any_kept)}, {total}, 0)"
+
+    nulls_after = {name: over_kept(f"int(NOT `{name}_usable`)") for name in recipe.unfilled}
+    nulls_after |= {name: f"if({can}, 0, {over_kept('1')})" for name, can in can_fill.items()}
     per_column = (
-        f"struct('{name}' AS column_name, count_if(`{name}_missing`) AS nulls_before, "
-        f"count_if(`{name}_null` AND outcome = '{KEPT}') AS nulls_after)"
+        f"('{name}' AS column_name, count_if({missing_sql(name)}) AS nulls_before, "
+        f"{nulls_after.get(name, '0L')} AS nulls_after)"
         for name in recipe.columns
     )
-    return assess(raw, recipe).selectExpr(
+    measures = [
         "count(*) AS rows_in",
-        f"count_if(outcome = '{SPARSE}') AS sparse_dropped",
-        f"count_if(outcome = '{INCOMPLETE}') AS incomplete_dropped",
-        f"count_if(outcome = '{KEPT}') AS rows_out",
+        "count_if(NOT is_dense) AS sparse_dropped",
+        f"count_if(is_dense) - {over_kept('1')} AS incomplete_dropped",
+        f"{over_kept('1')} AS rows_out",
         f"array({', '.join(per_column)}) AS columns",
-    )
+        *(f"{over_kept(name)} AS {name}" for name in sums),
+    ]
+    return flagged, [F.expr(measure) for measure in measures]

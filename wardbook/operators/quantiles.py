@@ -8,10 +8,12 @@ The input is scanned once, since all steps read the same shuffle of counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import estimated_bytes
@@ -28,6 +30,10 @@ FEW_VALUES = ()
 # Counts estimated at no more than this are sorted directly, since narrowing would cost more.
 SMALL_INPUT_BYTES = 128 * 1024
 
+# `medians_and_modes` first cuts all doubles into under 50,000 bands, and then a band into so many.
+_COARSE_RESOLUTION = 16
+_PARTS = 4096
+
 # Just above minus the logarithm of the smallest double, so that a shifted logarithm is positive.
 _LOG_SHIFT = 746
 
@@ -116,3 +122,67 @@ def median_of_counts(counts: DataFrame, search: Sequence[int] = ANY_NUMBERS) ->
 def mode_of_counts(counts: DataFrame) -> DataFrame:
     """The most frequent value as one cell, the smallest on ties; no row if there are no values."""
     return counts.orderBy(F.desc("n"), "value").limit(1).select("value")
+
+
+class _Band(NamedTuple):
+    """The values from `low` to `high`: how many differ, their rows, and the commonest."""
+
+    low: float
+    high: float
+    distinct: int
+    rows: int
+    commonest: tuple[int, float]
+
+
+def medians_and_modes(
+    counts: DataFrame, medians_of: Collection[int]
+) -> tuple[dict[int, float], dict[int, float]]:
+    """The exact median of some, and the mode of all, of a few numbered series, worked out now.
+
+    `counts` are stored `value_counts` of doubles by `series`. All series share each step, and a
+    step collects a bounded number of bands. A series without values is in neither result.
+    """
+    coarse = _bands(counts, F.col("series"), F.expr(_band(_COARSE_RESOLUTION)))
+    modes = {series: min(band.commonest for band in bands)[1] for series, bands in coarse.items()}
+    searches = []
+    for series in coarse.keys() & medians_of:
+        rows = sum(band.rows for band in coarse[series])
+        for rank in {(rows - 1) // 2, rows // 2}:
+            searches.append((series, *_holding(coarse[series], rank)))
+    while any(band.distinct > 1 for _, band, _ in searches):
+        places = [
+            f"if(series = {series} AND value BETWEEN {band.low!r}D AND {band.high!r}D, "
+            f"({number} AS search, {_part_of(band)} AS part), NULL)"
+            for number, (series, band, _) in enumerate(searches)
+        ]
+        placed = counts.selectExpr("*", f"inline(array({', '.join(places)}))")
+        parts = _bands(placed.where("search IS NOT NULL"), F.col("search"), F.col("part"))
+        searches = [(s, *_holding(parts[n], rank)) for n, (s, _, rank) in enumerate(searches)]
+    middles = defaultdict(set)
+    for series, band, _ in searches:
+        middles[series].add(band.low)
+    return {s: sum(value / len(found) for value in found) for s, found in middles.items()}, modes
+
+
+def _bands(counts: DataFrame, group: Column, band: Column) -> dict[int, list[_Band]]:
+    measures = "min(value)", "max(value)", "count(*)", "sum(n)", "min((-n AS rarity, value))"
+    bands = defaultdict(list)
+    for key, _, *figures in counts.groupBy(group, band).agg(*map(F.expr, measures)).collect():
+        bands[key].append(_Band(*figures))
+    return bands
+
+
+def _part_of(band: _Band) -> str:
+    """A number that cuts a band into equal parts, or into single values once there are few."""
+    if band.distinct <= _PARTS:
+        return "value"
+    return f"double(floor((value - {band.low!r}D) / {band.high - band.low!r}D * {_PARTS}))"
+
+
+def _holding(bands: list[_Band], rank: int) -> tuple[_Band, int]:
+    """The band that holds the row of a rank, counted from 0, and that row's rank within it."""
+    for band in sorted(bands):
+        if rank < band.rows:
+            return band, rank
+        rank -= band.rows
+    raise IndexError(rank)

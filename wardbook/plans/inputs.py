@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators.cleaning import clean
+from wardbook.operators.cleaning import Recipe, clean, settle
 from wardbook.parallel import for_each
-from wardbook.plans.recipes import RECIPES
-from wardbook.schemas import SOURCE_COLUMNS, Dataset
+from wardbook.plans.recipes import RECIPES, settle_all
+from wardbook.schemas import Dataset
 from wardbook.sources.tables import read_raw, read_raw_dataset
 
 # No report reads these, and each would have Spark plan an exact median only to discard it.
 _UNREPORTED_COLUMNS = {"phone_number", "years_experience", "contact_number", "cost"}
 
 
-def _for_reports(raw: DataFrame, name: str) -> DataFrame:
-    columns = [column for column in SOURCE_COLUMNS[name] if column not in _UNREPORTED_COLUMNS]
-    return clean(raw, RECIPES[name], columns)
+def _for_reports(raw: DataFrame, recipe: Recipe, filled: Collection[str] | None) -> DataFrame:
+    left_out = _UNREPORTED_COLUMNS if filled is None else recipe.statistics
+    return clean(raw, recipe, [column for column in recipe.columns if column not in left_out])
+
 
+def reporting_table(
+    spark: SparkSession, data_dir: str, name: str, filled: Collection[str] | None = None
+) -> DataFrame:
+    """A clean table, less the median-filled columns that no report reads.
 
-def reporting_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A clean table, less the median-filled columns that no report reads."""
-    return _for_reports(read_raw(spark, data_dir, name), name)
+    A query can name the `filled` columns that it reads. Their medians and modes are then worked
+    out together and right away, and all other columns that have one are left out.
+    """
+    raw = read_raw(spark, data_dir, name)
+    (recipe,) = settle([(raw, RECIPES[name])], filled or ())
+    return _for_reports(raw, recipe, filled)
 
 
-def reporting_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+def reporting_dataset(
+    spark: SparkSession, data_dir: str, filled: Collection[str] | None = None
+) -> Dataset:
     """All five reporting tables."""
     raw = read_raw_dataset(spark, data_dir)
-    tables = for_each(spark, SOURCE_COLUMNS, lambda name: _for_reports(raw.table(name), name))
+    recipes = settle_all(raw, columns=filled or ())
+    tables = for_each(spark, recipes, lambda n: _for_reports(raw.table(n), recipes[n], filled))
     return Dataset(**tables, raw=raw)

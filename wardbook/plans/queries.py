@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators.cleaning import clean
+from wardbook.operators.cleaning import clean, settle
 from wardbook.plans import facts, wide
 from wardbook.plans.inputs import reporting_dataset
 from wardbook.plans.recipes import RECIPES
@@ -16,7 +16,9 @@ from wardbook.sources.warehouse import ParquetWarehouse, Warehouse
 
 
 def _clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return clean(read_raw(spark, data_dir, name), RECIPES[name])
+    raw = read_raw(spark, data_dir, name)
+    (recipe,) = settle([(raw, RECIPES[name])])
+    return clean(raw, recipe)
 
 
 def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def clean_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_table(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Every bill beside each appointment of its patient, with doctor, patient and treatment."""
-    return wide.analysis_table(reporting_dataset(spark, data_dir), as_of)
+    tables = reporting_dataset(spark, data_dir, ["amount", "date_of_birth", "treatment_date"])
+    return wide.analysis_table(tables, as_of)
 
 
 def bill_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ three are looked up by id and keep their gaps. Repeated rows and ids are never r
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from wardbook.functions.parsing import lenient_date_parser, parse_date, parse_number, parse_time
 from wardbook.functions.text import strip_title, strip_upper
-from wardbook.operators.cleaning import Constant, Median, Mode, Recipe, clean
+from wardbook.operators.cleaning import Constant, Median, Mode, Recipe, clean, settle
 from wardbook.operators.quantiles import MONEY
 from wardbook.parallel import for_each
 from wardbook.plans.labels import NOT_PROVIDED, NOT_SPECIFIED, UNKNOWN
@@ -100,7 +100,21 @@ def with_date_recovery(
     return {table: relaxed(recipe) for table, recipe in recipes.items()}
 
 
+def with_threshold(percent: int, recipes: Mapping[str, Recipe] = RECIPES) -> dict[str, Recipe]:
+    """Recipes that drop a row as sparse if more than `percent` of its cells are missing."""
+    return {name: replace(recipe, max_missing_percent=percent) for name, recipe in recipes.items()}
+
+
+def settle_all(
+    raw: Dataset, recipes: Mapping[str, Recipe] = RECIPES, columns: Collection[str] | None = None
+) -> dict[str, Recipe]:
+    """The recipes with their medians and modes, or those of some `columns`, worked out."""
+    settled = settle([(raw.table(name), recipe) for name, recipe in recipes.items()], columns)
+    return dict(zip(recipes, settled, strict=True))
+
+
 def clean_all(raw: Dataset, recipes: Mapping[str, Recipe] = RECIPES) -> Dataset:
     """The five clean, typed tables."""
+    recipes = settle_all(raw, recipes)
     tables = for_each(raw.spark, SOURCE_COLUMNS, lambda name: clean(raw.table(name), recipes[name]))
     return Dataset(**tables, raw=raw)

@@ -10,10 +10,13 @@ from wardbook.plans.inputs import reporting_dataset, reporting_table
 from wardbook.reports import activity, ages, revenue
 from wardbook.schemas import REPORTING_DATE
 
+# The filled columns behind the age-against-amount scatter.
+_SCATTER = ("amount", "date_of_birth")
+
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month as the wide table counts it: each bill once per appointment."""
-    return revenue.revenue_trend(reporting_dataset(spark, data_dir))
+    return revenue.revenue_trend(reporting_dataset(spark, data_dir, ["amount"]))
 
 
 def new_patients_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +26,17 @@ def new_patients_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_doctors_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten doctor names that the wide table credits with the most revenue."""
-    return revenue.top_doctors_by_revenue(reporting_dataset(spark, data_dir))
+    return revenue.top_doctors_by_revenue(reporting_dataset(spark, data_dir, ["amount"]))
 
 
 def appointments_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many appointments of billed patients each specialization has."""
-    return activity.appointments_by_specialization(reporting_dataset(spark, data_dir))
+    return activity.appointments_by_specialization(reporting_dataset(spark, data_dir, []))
 
 
 def payment_status_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills for every pairing of payment method and payment status."""
-    return revenue.payment_status_by_method(reporting_table(spark, data_dir, "billing"))
+    return revenue.payment_status_by_method(reporting_table(spark, data_dir, "billing", []))
 
 
 def appointment_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +46,17 @@ def appointment_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill amounts in forty equal bins, with their mean and median."""
-    return revenue.billing_distribution(reporting_table(spark, data_dir, "billing"))
+    return revenue.billing_distribution(reporting_table(spark, data_dir, "billing", ["amount"]))
 
 
 def age_vs_billing(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Every point of the age-against-amount scatter, for the six top-earning specializations."""
-    return ages.age_vs_billing(reporting_dataset(spark, data_dir), as_of)
+    return ages.age_vs_billing(reporting_dataset(spark, data_dir, _SCATTER), as_of)
 
 
 def age_by_gender(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Quartiles, whiskers and outliers of the ages of billed men and women."""
-    bills = reporting_table(spark, data_dir, "billing")
+    bills = reporting_table(spark, data_dir, "billing", [])
     return ages.age_by_gender(bills, reporting_table(spark, data_dir, "patients"), as_of)
 
 
@@ -61,10 +64,10 @@ def age_vs_billing_sample(
     spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 42
 ) -> DataFrame:
     """A repeatable random sample of the scatter, small enough to plot."""
-    tables = reporting_dataset(spark, data_dir)
+    tables = reporting_dataset(spark, data_dir, _SCATTER)
     return ages.age_vs_billing_sample(tables, REPORTING_DATE, size, seed)
 
 
 def age_amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether older patients get larger bills: a line per specialization of the scatter."""
-    return ages.age_amount_trend(reporting_dataset(spark, data_dir), REPORTING_DATE)
+    return ages.age_amount_trend(reporting_dataset(spark, data_dir, _SCATTER), REPORTING_DATE)
