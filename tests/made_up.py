@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +15,10 @@ Rows = list[dict]
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -101,6 +104,18 @@ def update(
     }
 
 
+def feed_rows(table: str, *rows: tuple) -> Rows:
+    """Rows of a typed feed, from their cells in the order of its columns."""
+    names = [field.split()[0] for field in RAW_SCHEMAS[table].split(", ")]
+    return [dict(zip(names, cells, strict=True)) for cells in rows]
+
+
+def reading(reading_id: int, ward: int, day: int, beds: int | None, occupied: int) -> dict:
+    """A count of a ward's beds, some days into 2024."""
+    counted_on = date(2024, 1, 1) + timedelta(day)
+    return feed_rows("bed_census", (reading_id, ward, "North", counted_on, beds, occupied))[0]
+
+
 def delivered_files(contents: list[str]) -> Rows:
     """Rows of `patient_files`, all with one name."""
     return [
@@ -122,7 +137,7 @@ def _odd_rows(table: str, count: int, rng: random.Random) -> Rows:
 
 
 def odd_tables(seed: int = 7) -> dict[str, Rows]:
-    """All seven tables, with cells drawn from the edge cases above."""
+    """The extracts and three feeds, with cells drawn from the edge cases above."""
     rng = random.Random(seed)
     sizes = {"appointments": 90, "billing": 150, "doctors": 12, "patients": 70, "treatments": 70}
     tables = {table: _odd_rows(table, count, rng) for table, count in sizes.items()}
@@ -136,7 +151,11 @@ def odd_tables(seed: int = 7) -> dict[str, Rows]:
     ]
     tables["billing_updates"] = changes + rng.sample(changes, 30)
     tables["patient_files"] = delivered_files(ODD_FILES)
-    return tables
+    counts = [(20, 17), (20, 18), (20, 25), (20, 19), (0, 5), (20, -1), (None, 3), (2**31 - 1,) * 2]
+    tables["bed_census"] = 2 * [
+        reading(-i, -(i % 3), rng.randrange(50), *rng.choice(counts)) for i in range(1, 400)
+    ]
+    return dict.fromkeys(RAW_SCHEMAS, []) | tables
 
 
 def tables_without_values() -> dict[str, Rows]:

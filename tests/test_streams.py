@@ -16,7 +16,7 @@ from wardbook.sources.tables import stream_raw
 from wardbook.streaming import summaries
 from wardbook.streaming.base import SummaryJob
 from wardbook.streaming.ingest import appointment_ingest
-from wardbook.streaming.queries import stream_care_episodes, stream_csv_ingest
+from wardbook.streaming.queries import stream_bed_alerts, stream_care_episodes, stream_csv_ingest
 
 STREAMS = queries_on("streaming")
 
@@ -90,6 +90,19 @@ def test_a_late_appointment_joins_two_episodes(spark, tmp_path):
     assert_rows(episodes_after(1, "2024-01-02"), [("2024-01-01", "2024-02-01", 3)])
 
 
+def test_recounts_join_and_withdraw_runs_of_crowded_days(spark, tmp_path):
+    def runs_after(number, *counts):
+        rows = [made_up.reading(100 * number + day, 1, day, 20, taken) for day, taken in counts]
+        deliver(tmp_path, "bed_census", number, rows)
+        runs = stream_bed_alerts(spark, str(tmp_path), str(tmp_path / "state"))
+        return runs.selectExpr("string(first_date)", "num_days", "peak_occupancy")
+
+    apart = [("2024-01-30", 1, 0.9), ("2024-02-01", 1, 1.25)]
+    assert_rows(runs_after(0, (29, 18), (30, 17), (31, 25)), apart)
+    assert_rows(runs_after(1, (30, 19), (29, -1)), [("2024-01-30", 3, 1.25)])
+    assert_rows(runs_after(2, (29, 0), (30, 0), (31, 0)), [])
+
+
 def test_a_running_job_keeps_its_result_current(spark, tmp_path):
     deliver(tmp_path, "billing", 0, [made_up.row("billing")])
     totals = summaries.monthly_revenue(stream_raw(spark, str(tmp_path), "billing"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import as_column
-from wardbook.operators.frames import require_values
+from wardbook.operators.frames import as_list, require_values
 
 # Sums of doubles vary in their last bits with the order of adding, so they are compared rounded.
 MONEY_DECIMALS = 3
@@ -32,18 +32,18 @@ def nulls_last(columns: Sequence[str]) -> list[Column]:
 
 
 def first_per_key(
-    rows: DataFrame, key: str, order: Sequence[Column | str], last: bool = False
+    rows: DataFrame, key: str | Sequence[str], order: Sequence[Column | str], last: bool = False
 ) -> DataFrame:
     """Per key, the one whole row that sorts first (or `last`), and the key's `num_rows`.
 
     This is an aggregation rather than a window, so a hot key is reduced before the shuffle.
     """
-    pick = F.max_by if last else F.min_by
-    others = F.struct(*(name for name in rows.columns if name != key))
-    grouped = rows.groupBy(key).agg(
+    pick, keys = F.max_by if last else F.min_by, as_list(key)
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    grouped = rows.groupBy(keys).agg(
         pick(others, F.struct(*order)).alias("row"), F.count("*").alias("num_rows")
     )
-    return grouped.select(key, "row.*", "num_rows")
+    return grouped.select(*keys, "row.*", "num_rows")
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

@@ -78,7 +78,7 @@ def _text_schema(table: str) -> str:
     return ", ".join(f"{column} string" for column in SOURCE_COLUMNS[table])
 
 
-# Extracts arrive as text. The two feeds add typed delivery columns.
+# Extracts arrive as text. The feeds from other systems have typed columns.
 RAW_SCHEMAS = {
     **{table: _text_schema(table) for table in SOURCE_COLUMNS},
     "billing_updates": (
@@ -86,6 +86,25 @@ RAW_SCHEMAS = {
         f"is_deleted boolean, {_text_schema('billing')}"
     ),
     "patient_files": "file_id bigint, file_name string, received_at timestamp_ntz, content string",
+    "visit_times": (
+        "visit_id bigint, appointment_id string, hospital_branch string, "
+        "checked_in_at timestamp_ntz, seen_at timestamp_ntz"
+    ),
+    "patient_ratings": (
+        "rating_id bigint, appointment_id string, hospital_branch string, "
+        "rated_at timestamp_ntz, score int"
+    ),
+    "bed_census": (
+        "reading_id bigint, ward_id bigint, hospital_branch string, census_date date, "
+        "beds int, occupied int"
+    ),
+    "admissions": (
+        "admission_id bigint, patient_id string, hospital_branch string, "
+        "admitted_at timestamp_ntz, discharged_at timestamp_ntz"
+    ),
+    "refresh_metrics": (
+        "entry_id bigint, run_date date, clinic_id bigint, metric string, logged_value double"
+    ),
 }
 
 

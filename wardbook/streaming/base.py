@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardbook.parallel import for_each
 from wardbook.sources.batches import BatchLog
@@ -115,16 +116,20 @@ class SummaryJob(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, summary: DataFrame, folder: str) -> None:
+    def __init__(self, summary: DataFrame, folder: str, schema: StructType | None = None) -> None:
         super().__init__(summary, folder)
-        self.versions = BatchLog(self.spark, f"{folder}/summary", summary.schema)
+        self.versions = BatchLog(self.spark, f"{folder}/summary", schema or summary.schema)
+
+    def summarize(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The version to store after a batch."""
+        return batch
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.versions.has(batch_id):
             # Spark saves the state only as the batch is computed, so it cannot be skipped.
             batch.write.save(format="noop", mode="append")
         else:
-            self.versions.add(batch_id, batch)
+            self.versions.add(batch_id, self.summarize(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self.versions.read_last()

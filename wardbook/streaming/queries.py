@@ -13,6 +13,7 @@ from wardbook.sources.storage import new_scratch_folder
 from wardbook.sources.tables import stream_raw
 from wardbook.streaming import ingest, summaries
 from wardbook.streaming.base import SummaryJob
+from wardbook.streaming.beds import TARGET_PERCENT, BedAlertJob
 from wardbook.streaming.heatmap import SpecializationHeatmapJob
 from wardbook.streaming.matching import BillMatchJob
 from wardbook.streaming.merges import CareEpisodeJob, PaymentStatusJob
@@ -56,8 +57,8 @@ def stream_specialization_heatmap(
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch the billing feed per day for volume, deletions, lateness and missing cells."""
-    days = summaries.feed_quality(stream_raw(spark, data_dir, "billing_updates"))
-    return SummaryJob(days, _home(spark, folder)).catch_up()
+    updates = stream_raw(spark, data_dir, "billing_updates")
+    return summaries.FeedQualityJob(updates, _home(spark, folder)).catch_up()
 
 
 def stream_payment_status(
@@ -83,3 +84,14 @@ def stream_care_episodes(
     """Group each patient's completed appointments into episodes of care as they arrive."""
     appointments = stream_raw(spark, data_dir, "appointments")
     return CareEpisodeJob(appointments, _home(spark, folder)).catch_up()
+
+
+def stream_bed_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    target_percent: int = TARGET_PERCENT,
+) -> DataFrame:
+    """Keep a current list of the runs of days on which each ward was fuller than its target."""
+    readings = stream_raw(spark, data_dir, "bed_census")
+    return BedAlertJob(readings, _home(spark, folder), target_percent).catch_up()

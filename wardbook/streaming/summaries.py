@@ -1,7 +1,4 @@
-"""Streaming aggregates with one row of state per month or day.
-
-Each function also works on a static table. `SummaryJob` keeps its result stored.
-"""
+"""Streaming aggregates whose result has one row per month or day."""
 
 from __future__ import annotations
 
@@ -13,13 +10,10 @@ from wardbook.functions.missing import count_missing
 from wardbook.plans.labels import PAID, payment_is
 from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import SOURCE_COLUMNS
+from wardbook.streaming.base import SummaryJob
 
 LATE_AFTER_HOURS = 24
 
-# A stream shuffles every row before it drops duplicates. An update that is resent in a loop is
-# therefore first thinned out in this many lanes, so that its copies do not all go to one task.
-_DEDUPE_LANES = 256
-
 
 def monthly_revenue(raw_bills: DataFrame) -> DataFrame:
     """Per month the complete bills, and what they billed and collected.
@@ -42,29 +36,40 @@ def monthly_revenue(raw_bills: DataFrame) -> DataFrame:
     )
 
 
-def feed_quality(updates: DataFrame) -> DataFrame:
+class FeedQualityJob(SummaryJob):
     """Per day of change, the billing feed's volume, deletions, late arrivals and missing cells.
 
-    A resent update counts once however much later it comes, so every update id stays in the state.
+    A resent update counts once however much later it comes, so each update stays in the state, with
+    the batch time at which it was first seen. That is an aggregation, which thins out an update
+    that is resent in a loop before the shuffle. A batch adds its new updates to the stored days.
     """
-    missing = F.when(F.col("is_deleted"), 0).otherwise(count_missing(SOURCE_COLUMNS["billing"]))
-    judged = updates.withColumn("missing", missing).selectExpr(
-        "update_id",
-        "date(changed_at) AS change_date",
-        "is_deleted",
-        f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
-        "missing",
-    )
-    return (
-        judged.withColumn("lane", F.pmod(F.spark_partition_id(), _DEDUPE_LANES))
-        .dropDuplicates(["update_id", "lane"])
-        .dropDuplicates(["update_id"])
-        .groupBy("change_date")
-        .agg(
+
+    output_mode = "update"
+
+    def __init__(self, updates: DataFrame, folder: str) -> None:
+        missing = F.when(F.col("is_deleted"), 0).otherwise(count_missing(SOURCE_COLUMNS["billing"]))
+        judged = updates.withColumn("missing", missing).selectExpr(
+            "update_id",
+            "date(changed_at) AS change_date",
+            "is_deleted",
+            f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late",
+            "missing",
+        )
+        sightings = judged.withColumn("batch_time", F.current_timestamp()).groupBy(judged.columns)
+        seen = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        super().__init__(seen, folder, self._tally(seen).schema)
+
+    def summarize(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        days = self.versions.read_last(before=batch_id).union(self._tally(batch))
+        day, *figures = days.columns
+        return days.groupBy(day).agg(*(F.sum(name).alias(name) for name in figures))
+
+    def _tally(self, updates: DataFrame) -> DataFrame:
+        by_day = updates.where("is_new").groupBy("change_date")
+        return by_day.agg(
             F.expr("count(*) AS num_updates"),
             F.expr("count_if(is_deleted) AS deletions"),
             F.expr("count_if(is_late) AS late_updates"),
             F.expr("sum(missing) AS missing_cells"),
             F.expr("count_if(missing > 0) AS incomplete_updates"),
         )
-    )
