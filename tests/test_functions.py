@@ -10,7 +10,7 @@ from tests.support import evaluate, settings_applied
 from wardbook.functions.dates import month_of, plausible_age, weekday_of
 from wardbook.functions.missing import MISSING_TOKENS, or_null
 from wardbook.functions.parsing import parse_date, parse_date_formats, parse_number, parse_time
-from wardbook.functions.text import WHITE_SPACE, leading_label, strip, strip_title
+from wardbook.functions.text import WHITE_SPACE, strip, strip_title
 
 
 def check(spark, function, cases):
@@ -100,10 +100,6 @@ def test_title_case_agrees_with_python(spark):
     check(spark, strip_title, {text: text.strip().title() for text in texts} | {None: None})
 
 
-def test_a_label_is_told_from_the_notes_after_it(spark):
-    check(spark, leading_label, {" Checkup\t": "checkup", "THERAPY: ratio 1:2": "therapy"})
-
-
 def test_the_age_limits_apply_after_rounding(spark):
     today = date(2026, 1, 1)
     ages = {-19: None, -18: 0.0, 3653: 10.0, 43_848: 120.0, 43_849: None}

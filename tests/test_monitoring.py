@@ -1,59 +1,77 @@
 """The scorecard and the drift check."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from tests.made_up import row, write_tables
-from tests.support import assert_rows, plain_rows
+import pytest
+
+from tests.made_up import feed_rows, reading, row, write_tables
+from tests.support import assert_rows
 from wardbook.care.queries import hospital_kpi_scorecard
-from wardbook.care.scorecard import Indicator, score
 from wardbook.jobs.drift import flag_drift, record_and_alert
 from wardbook.jobs.queries import kpi_drift_alerts
+from wardbook.jobs.report import REPORTS
 from wardbook.jobs.run_log import RunLog
+from wardbook.schemas import SOURCE_COLUMNS
 
 
-def test_scorecard_of_a_month_worked_out_by_hand(spark, tmp_path):
-    def visit(number, patient, day, **cells):
-        ids = {"appointment_id": f"A{number}", "patient_id": patient}
-        return row("appointments", **ids, appointment_date=f"2024-01-{day}", **cells)
+def at(days, minutes=0):
+    return datetime(2024, 1, 1, 9) + timedelta(days, minutes=minutes)
 
-    def treatment(number, day, kind):
-        cells = {"appointment_id": f"A{number}", "treatment_date": day, "treatment_type": kind}
-        return row("treatments", **cells)
 
+def test_scorecard_of_a_month_worked_out_by_hand(spark, tmp_path):
     data = write_tables(
         tmp_path,
-        patients=[row("patients", patient_id="P1"), row("patients", patient_id="P2")],
-        appointments=[
-            *[visit(1, "P1", 1)] * 2,
-            visit(2, "P1", 31, reason_for_visit="Emergency: fell"),
-            visit(3, "P2", 1),
-            visit(4, "P2", 5, status="No-Show"),
-            visit(5, "unregistered", 1),
-        ],
-        treatments=[
-            treatment(1, "2024-01-01", "Dialysis"),
-            treatment(3, "2024-01-02", "MRI"),
-            treatment(5, None, " day surgery"),
+        visit_times=feed_rows(
+            "visit_times",
+            *[(1, "A1", "North", at(0), at(0, 10))] * 2,
+            (2, None, " NORTH", at(1), at(1, 50)),
+            (3, "A3", None, at(1), at(1, 90)),
+            *((n, "A4", "North", at(2), seen) for n, seen in enumerate([None, at(1), at(3)], 4)),
+        ),
+        bed_census=[
+            reading(1, ward=1, day=0, beds=10, occupied=2),
+            *[reading(2, ward=1, day=0, beds=10, occupied=12)] * 2,
+            reading(3, ward=1, day=0, beds=10, occupied=-1),
+            reading(4, ward=1, day=1, beds=30, occupied=0),
+            reading(5, ward=2, day=1, beds=0, occupied=0),
         ],
+        admissions=feed_rows(
+            "admissions",
+            (1, "transferred, then back", "South", at(0), at(2)),
+            (2, "transferred, then back", "North", at(2), at(5)),
+            (3, "transferred, then back", "South", at(35), None),
+            (4, "back too late", "North", at(0), at(9)),
+            (5, "back too late", "South", at(1), at(2)),
+            (6, "back too late", "North", at(40), at(41)),
+            (7, "ends before it starts", "North", at(3), at(1)),
+            (8, None, "North", at(0), at(1)),
+        ),
+        patient_ratings=feed_rows(
+            "patient_ratings",
+            *[(1, None, "North", at(0), 5)] * 2,
+            *((n, None, "North", at(0), score) for n, score in enumerate([3, 0, 9, None], 2)),
+        ),
     )
+    scorecard = hospital_kpi_scorecard(spark, data).drop("unit").collect()
+    assert {row.month for row in scorecard} == {"2024-01"}
+    north = [
+        ("bed_occupancy", 2, 0.3, 0.85, True),
+        ("readmission_rate", 2, 0.5, 0.1, False),
+        ("patient_satisfaction", 2, 4.0, 4.0, True),
+    ]
     assert_rows(
-        hospital_kpi_scorecard(spark, data, beds=4).drop("month", "basis"),
+        [(row.hospital_branch, row.kpi, *row[4:]) for row in scorecard],
         [
-            ("average_wait_minutes", 720.0, 2, 30.0, False, True),
-            ("bed_occupancy_rate", 0.25, 2, 0.85, True, True),
-            ("readmission_rate", 1 / 3, 3, 0.1, False, False),
-            ("patient_satisfaction", 4.0, 2, 4.0, True, True),
+            ("North", "average_wait", 2, 30.0, 30.0, True),
+            ("Unknown", "average_wait", 1, 90.0, 30.0, False),
+            ("All", "average_wait", 3, 50.0, 30.0, False),
+            *((branch, *figures) for branch in ("North", "All") for figures in north),
         ],
     )
 
 
-def test_measured_ratings_can_be_scored_instead(spark):
-    ratings = spark.createDataFrame(
-        [(date(2024, 1, 1), 5.0), (date(2024, 1, 9), 2.0), (date(2024, 2, 1), None)],
-        "day date, value double",
-    )
-    scored = score({"patient_satisfaction": Indicator(ratings, "exit ratings")})
-    assert_rows(scored.drop("kpi"), [("2024-01", 3.5, 2, 4.0, False, False, "exit ratings")])
+def test_without_feeds_nothing_is_scored(spark, empty_dir):
+    assert_rows(hospital_kpi_scorecard(spark, empty_dir), [])
 
 
 def test_only_changes_that_are_both_large_and_unusual_drift(spark):
@@ -88,24 +106,62 @@ def test_a_run_warns_about_its_own_drift_only(spark, tmp_path, caplog):
     assert warnings == ["billing.rows is 10.0, but used to be 100.0"]
 
 
-def test_a_month_of_spoiled_bills_is_flagged(spark, tmp_path):
+@pytest.fixture(scope="module")
+def watched(spark, tmp_path_factory):
+    """Ten months of bills: May spoiled, August vanished, and November in another date format."""
+    dates = {month: f"2024-{month}-1" for month in (2, 3, 4, 5, 6, 7, 9, 10)} | {11: "01/11/2024"}
     bills = [
-        row("billing", bill_date=f"2024-{month}-1", payment_method=method)
-        for month in range(1, 7)
+        row("billing", bill_date=dates[month], payment_method=method)
+        for month in dates
         for method in (["Cash", "", "", ""] if month == 5 else ["Cash"] * 4)
     ]
-    alerts = kpi_drift_alerts(spark, write_tables(tmp_path, billing=bills)).where("is_drifting")
-    assert_rows(
-        alerts.select("month", "metric", "value", "baseline"),
-        [
-            ("2024-05", "billing.dropped_share", 0.75, 0.0),
-            ("2024-05", "billing.missing_cells_per_row", 0.75, 0.0),
-            ("2024-05", "revenue_trend.total", 100.0, 400.0),
-            ("2024-05", "revenue_trend.billed", 100.0, 400.0),
-        ],
+    logged = [
+        (date(2025, 12, day), clinic, metric, 25.0)
+        for day in range(1, 6)
+        for clinic in (1, 2)
+        for metric in ["billing.rows_out", "extract.seconds"][: 1 if day == 5 else 2]
+    ]
+    data = write_tables(
+        tmp_path_factory.mktemp("drift"),
+        billing=bills,
+        treatments=[row("treatments", treatment_date="2024-11-30")],
+        refresh_metrics=feed_rows("refresh_metrics", *((n, *e) for n, e in enumerate(logged))),
     )
+    return kpi_drift_alerts(spark, data).collect()
+
+
+def alerts(watched, period):
+    return {r.metric: (r.value, r.baseline) for r in watched if r.period == period and r.is_drifting}
+
+
+def test_a_month_of_spoiled_bills_is_flagged(watched):
+    assert alerts(watched, "2024-04") == alerts(watched, "2024-06") == {}
+    assert alerts(watched, "2024-05") == {
+        "billing.rows_out": (1, 4),
+        "billing.dropped_share": (0.75, 0),
+        "billing.nulls_before": (3, 0),
+        "revenue_trend.total": (100, 400),
+        "revenue_trend.billed": (100, 400),
+    }
+
+
+@pytest.mark.parametrize("month", ["2024-08", "2024-11"], ids=["vanished", "other date format"])
+def test_a_lost_month_is_flagged(watched, month):
+    assert alerts(watched, month)["billing.rows_in"] == (None, 4)
+    assert alerts(watched, month)["revenue_trend.total"] == (None, 400)
+
+
+def test_many_unreadable_dates_are_flagged(watched):
+    assert alerts(watched, "undated") == {"billing.undated_share": (4 / 36, None)}
+
+
+def test_the_refresh_is_compared_with_the_logged_ones(watched):
+    assert alerts(watched, "2025-12-05") == {"extract.seconds": (None, 50)}
+    assert alerts(watched, "2026-01-01") == {"billing.rows_out": (29, 50)}
 
 
-def test_the_watched_revenue_is_that_of_the_report(spark, odd_dir):
-    watched = kpi_drift_alerts(spark, odd_dir).where("metric = 'revenue_trend.total'")
-    assert_rows(watched.select("month", "value"), plain_rows("revenue_trend", odd_dir))
+def test_all_tables_and_reports_are_watched(watched):
+    current = {row.metric: row.value for row in watched if row.period == "2026-01-01"}
+    assert {metric.split(".")[0] for metric in current} == {*SOURCE_COLUMNS, *REPORTS}
+    by_month = [r.value or 0 for r in watched if r[:3:2] == ("month", "revenue_trend.total")]
+    assert current["revenue_trend.total"] == sum(by_month) == 2900

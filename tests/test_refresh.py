@@ -9,20 +9,24 @@ import pytest
 from tests import made_up
 from tests.support import PLAIN_SQL, assert_matches_sql, assert_rows, plain_rows
 from wardbook import cli
+from wardbook.jobs.archive import RawArchive
 from wardbook.jobs.extract import MissingSourceError
 from wardbook.jobs.load import LoadError, preview
 from wardbook.jobs.queries import kpi_drift_alerts, load_preview
-from wardbook.jobs.refresh import open_run_log, refresh
+from wardbook.jobs.refresh import last_accounts, open_run_log, refresh
 from wardbook.jobs.report import REPORTS
+from wardbook.quality.completeness import table_summary
 from wardbook.schemas import REPORTING_DATE, SOURCE_COLUMNS, WAREHOUSE_NAMES, id_column
 from wardbook.sources.warehouse import MissingTableError, ParquetWarehouse
 
 
 @pytest.fixture(scope="module")
 def sources(odd_dir, tmp_path_factory):
-    """The odd tables as single CSV files, written by another program than Spark."""
-    folder = tmp_path_factory.mktemp("sources")
-    tables = made_up.read_tables(odd_dir)
+    return deliver(made_up.read_tables(odd_dir), tmp_path_factory.mktemp("sources"))
+
+
+def deliver(tables, folder):
+    """Tables as single CSV files, written by another program than Spark."""
     for name, columns in SOURCE_COLUMNS.items():
         with open(folder / f"{name}_etl.csv", "w", encoding="utf-8", newline="") as file:
             writer = csv.DictWriter(file, columns, lineterminator="\n")
@@ -69,9 +73,20 @@ def test_failed_runs_are_recorded_and_the_next_restores_all(spark, odd_dir, sour
         outputs.where("kind = 'report'").drop("kind"),
         plain_rows("run_reports", odd_dir, "report_name, row_count, total"),
     )
+    dropped = log.findings("quarantine").where("run_number = 3")
+    assert_rows(
+        dropped.where("outcome = 'sparse'").select("table_name", "row_id"),
+        plain_rows("sparse_row_report", odd_dir, "table_name, row_id"),
+    )
+    at_fault = ["table_name", "row_id", "missing_columns", "unparsed_columns"]
     assert_rows(
-        log.findings("sparse_rows").where("run_number = 3").drop("run_number"),
-        plain_rows("sparse_row_report", odd_dir),
+        dropped.where("outcome = 'incomplete'").select(at_fault),
+        plain_rows("rejected_rows", odd_dir, ", ".join(at_fault)),
+    )
+    audit = log.findings("cleaning_audit").where("run_number = 3")
+    assert_rows(
+        table_summary(audit).drop("run_number", "recovered_cells", "repaired_links"),
+        plain_rows("clean_dataset", odd_dir),
     )
     watched = kpi_drift_alerts(spark, odd_dir, reports.root).where("metric = 'revenue_trend.total'")
     assert_rows(
@@ -121,6 +136,49 @@ def test_command_line_refresh_report_and_runs(spark, sources, tmp_path, capsys):
     assert "complete" in capsys.readouterr().out
 
 
+def test_a_salvaging_refresh_saves_what_it_can_and_quarantines_the_rest(spark, tmp_path):
+    row = made_up.row
+    unreadable = row("appointments", appointment_date="9 Aug 2023", appointment_time="25:00")
+    tables = {
+        "appointments": [
+            row("appointments", patient_id=" p1", doctor_id="d1", appointment_time="2:30PM"),
+            row("appointments", doctor_id="D9", appointment_date="13/04/2024"),
+            unreadable,
+        ],
+        "billing": [row("billing", treatment_id="t1")] * 2,
+        "doctors": [row("doctors")],
+        "patients": [row("patients", date_of_birth=day) for day in ("1 Feb 1980", "junk")],
+        "treatments": [row("treatments"), {"treatment_id": "T2", "cost": "900"}],
+    }
+    places = {name: str(tmp_path / name) for name in ("warehouse", "reports", "archive")}
+    options = [f"--{name}={path}" for name, path in places.items()]
+    options += ["--guess-formats", "--repair-links", "--threshold=50"]
+    cli.main(["refresh", "--sources", deliver(tables, tmp_path), *options])
+
+    accounts = last_accounts(spark, places["reports"])
+    assert accounts.where("kind = 'report' AND recovered_cells IS NULL").count() == 9
+    assert_rows(
+        accounts.where("kind = 'table'").drop("kind"),
+        [
+            ("appointments", 2, None, 0, 1, 2, 2),
+            ("bills", 2, 200.0, 0, 0, 0, 2),
+            ("doctors", 1, 10.0, 0, 0, 0, 0),
+            ("patients", 2, None, 0, 0, 1, 0),
+            ("treatments", 1, 100.0, 1, 0, 0, 0),
+        ],
+    )
+    stored = ParquetWarehouse(spark, places["warehouse"]).read_dataset()
+    assert_rows(
+        stored.appointments.drop("appointment_id", "reason_for_visit", "status"),
+        [("P1", "D1", date(2024, 1, 1), "14:30:00"), ("P1", "D9", date(2024, 4, 13), "09:00:00")],
+    )
+    assert_rows(stored.patients.select("date_of_birth"), [(date(1980, 2, 1),)] * 2)
+    quarantine = open_run_log(spark, places["reports"]).findings("quarantine")
+    assert quarantine.where("outcome = 'incomplete'").first().raw_values == unreadable
+    archived = RawArchive(spark, places["archive"]).read(1).appointments
+    assert_rows(archived, (cells.values() for cells in tables["appointments"]))
+
+
 def test_command_line_extract_and_query(spark, odd_dir, sources, tmp_path):
     data, output = str(tmp_path / "data"), str(tmp_path / "output")
     cli.main(["extract", "--sources", sources, "--data", data])

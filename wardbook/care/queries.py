@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.care import histories, identity, scheduling, scorecard
-from wardbook.operators.cleaning import clean
 from wardbook.plans.inputs import reporting_table
 from wardbook.plans.queries import clean_appointments
-from wardbook.plans.recipes import RECIPES
 from wardbook.sources.tables import read_raw
 
 
@@ -76,18 +72,12 @@ def patient_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.master_records(read_raw(spark, data_dir, "patients"))
 
 
-def hospital_kpi_scorecard(
-    spark: SparkSession, data_dir: str, beds: int | None = None
-) -> DataFrame:
-    """Monthly wait time, bed occupancy, readmissions and satisfaction against their targets.
-
-    All but readmissions are estimates; `basis` tells from what.
-    """
-    as_recorded = replace(RECIPES["treatments"], fills={})
-    indicators = scorecard.indicators_from_extracts(
-        clean_appointments(spark, data_dir),
-        reporting_table(spark, data_dir, "patients"),
-        clean(read_raw(spark, data_dir, "treatments"), as_recorded),
-        beds,
-    )
+def hospital_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly wait time, bed occupancy, readmissions and satisfaction against their targets."""
+    indicators = {
+        "average_wait": scorecard.waits(read_raw(spark, data_dir, "visit_times")),
+        "bed_occupancy": scorecard.occupancy(read_raw(spark, data_dir, "bed_census")),
+        "readmission_rate": scorecard.readmissions(read_raw(spark, data_dir, "admissions")),
+        "patient_satisfaction": scorecard.ratings(read_raw(spark, data_dir, "patient_ratings")),
+    }
     return scorecard.score(indicators)

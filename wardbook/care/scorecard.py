@@ -1,8 +1,8 @@
 """The monthly scorecard: wait time, bed occupancy, readmissions and satisfaction against targets.
 
-The extracts hold no check-in times, bed census or ratings. Those three indicators are estimated
-from what they do hold, and every row says so. A site that measures them passes its own
-observations to `score`.
+Each indicator is measured from its own feed, in the unit of its target. A feed is first turned
+into observations: rows of `hospital_branch`, `day`, `amount` and `base`. The indicator is the sum
+of the amounts over the sum of the bases.
 """
 
 from __future__ import annotations
@@ -13,132 +13,126 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.care.beds import daily_census
 from wardbook.functions.dates import month_of
-from wardbook.functions.text import leading_label, strip_lower
+from wardbook.functions.text import strip_title
 from wardbook.operators.frames import union_all
-from wardbook.operators.joins import salted_lookup
-from wardbook.plans.labels import CANCELLED, COMPLETED, NO_SHOW, status_is
-from wardbook.sources.storage import materialize
+from wardbook.operators.sequences import merge_periods
+from wardbook.plans.labels import ALL, UNKNOWN
 
 
 class Target(NamedTuple):
     """The limit that an indicator should stay at or below, or at or above."""
 
     limit: float
+    unit: str
     is_ceiling: bool
 
 
-class Indicator(NamedTuple):
-    """Observations, as rows of `day` and `value`, whose monthly mean is the indicator."""
-
-    observations: DataFrame
-    basis: str
-    is_estimate: bool = False
-
-
-# The hospital group's default targets: minutes, two shares, and a rating out of five.
+# The hospital group's default targets.
 TARGETS = {
-    "average_wait_minutes": Target(30.0, is_ceiling=True),
-    "bed_occupancy_rate": Target(0.85, is_ceiling=True),
-    "readmission_rate": Target(0.10, is_ceiling=True),
-    "patient_satisfaction": Target(4.0, is_ceiling=False),
+    "average_wait": Target(30.0, "minutes", is_ceiling=True),
+    "bed_occupancy": Target(0.85, "share of beds", is_ceiling=True),
+    "readmission_rate": Target(0.10, "share of discharges", is_ceiling=True),
+    "patient_satisfaction": Target(4.0, "points out of 5", is_ceiling=False),
 }
 
 READMISSION_DAYS = 30
-# The treatment types for which a patient takes a bed for the day.
-BED_TREATMENTS = ("day surgery", "dialysis", "endoscopy", "infusion")
-
-_MINUTES_PER_DAY = 24 * 60
 
 
 def score(
-    indicators: Mapping[str, Indicator], targets: Mapping[str, Target] = TARGETS
+    indicators: Mapping[str, DataFrame], targets: Mapping[str, Target] = TARGETS
 ) -> DataFrame:
-    """One row per indicator and month, with its `value`, its `target` and whether that `is_met`."""
+    """Per indicator, month and branch, the `value`, the `target` and whether that `is_met`.
 
-    def monthly(name: str, indicator: Indicator) -> DataFrame:
-        limit, is_ceiling = targets[name]
-        means = indicator.observations.groupBy(month_of("day").alias("month")).agg(
-            F.avg("value").alias("value"), F.count("value").alias("num_observations")
+    Spellings of a branch are merged, and the rows where `is_total` cover the whole group.
+    """
+
+    def monthly(name: str, observations: DataFrame) -> DataFrame:
+        limit, unit, is_ceiling = targets[name]
+        as_spelled = observations.groupBy(month_of("day").alias("month"), "hospital_branch").agg(
+            F.sum("amount").alias("amount"), F.sum("base").alias("base"), F.count("*").alias("n")
         )
-        return means.where("num_observations > 0").select(
-            F.lit(name).alias("kpi"),
-            "*",
-            F.lit(limit).alias("target"),
-            (F.col("value") <= limit if is_ceiling else F.col("value") >= limit).alias("is_met"),
-            F.lit(indicator.is_estimate).alias("is_estimate"),
-            F.lit(indicator.basis).alias("basis"),
+        branch = F.coalesce(strip_title("hospital_branch"), F.lit(UNKNOWN))
+        value = F.col("value")
+        return (
+            as_spelled.withColumn("is_total", F.explode(F.lit([False, True])))
+            .withColumn("hospital_branch", F.when(F.col("is_total"), ALL).otherwise(branch))
+            .groupBy("month", "hospital_branch", "is_total")
+            .agg(F.expr("sum(n) AS num_observations"), F.expr("sum(amount) / sum(base) AS value"))
+            .select(
+                F.lit(name).alias("kpi"),
+                "*",
+                F.lit(limit).alias("target"),
+                F.lit(unit).alias("unit"),
+                (value <= limit if is_ceiling else value >= limit).alias("is_met"),
+            )
         )
 
-    return union_all(monthly(name, indicator) for name, indicator in indicators.items())
+    return union_all(monthly(name, observations) for name, observations in indicators.items())
 
 
-def indicators_from_extracts(
-    appointments: DataFrame, patients: DataFrame, treatments: DataFrame, beds: int | None = None
-) -> dict[str, Indicator]:
-    """The four indicators, as far as the extracts show them.
+def waits(visit_times: DataFrame) -> DataFrame:
+    """Minutes from each check-in to its consultation, copies counted once.
 
-    `treatments` should have its recorded dates only, without filled ones. Without the number of
-    `beds`, the busiest day is taken to have filled them all.
+    A consultation that is unrecorded, before the check-in or a full day later tells nothing.
     """
-    treated = treatments.groupBy("appointment_id").agg(
-        F.min("treatment_date").alias("treated_on"),
-        F.bool_or(strip_lower("treatment_type").isin(*BED_TREATMENTS)).alias("took_bed"),
-        F.lit(True).alias("was_treated"),
-    )
-    # One row per patient and day, which also bounds the window in `_readmissions`.
-    visits = materialize(
-        salted_lookup(appointments.where(status_is(COMPLETED)), treated, "appointment_id")
-        .groupBy("patient_id", F.col("appointment_date").alias("day"))
-        .agg(
-            F.min("treated_on").alias("treated_on"),
-            F.bool_or("was_treated").alias("was_treated"),
-            F.bool_or("took_bed").alias("took_bed"),
-            F.bool_or(leading_label("reason_for_visit") == "emergency").alias("was_emergency"),
-        )
+    is_plausible = "checked_in_at <= seen_at AND seen_at < checked_in_at + INTERVAL 1 DAY"
+    timed = visit_times.where(is_plausible)
+    return timed.selectExpr(
+        "visit_id",
+        "hospital_branch",
+        "date(checked_in_at) AS day",
+        "timestampdiff(MILLISECOND, checked_in_at, seen_at) AS amount",
+        "60 * 1000 AS base",
+    ).distinct()
+
+
+def occupancy(bed_census: DataFrame) -> DataFrame:
+    """Beds in use and in service, for every day on which a ward was counted, empty or not."""
+    return daily_census(bed_census).selectExpr(
+        "hospital_branch", "census_date AS day", "occupied AS amount", "beds AS base"
     )
-    return {
-        "average_wait_minutes": _waits(visits),
-        "bed_occupancy_rate": _occupancy(visits, beds),
-        "readmission_rate": _readmissions(visits),
-        "patient_satisfaction": _satisfaction(appointments, patients),
-    }
 
 
-def _waits(visits: DataFrame) -> Indicator:
-    waits = visits.where("treated_on >= day").selectExpr(
-        "day", f"datediff(treated_on, `day`) * {_MINUTES_PER_DAY}D AS value"
-    )
-    return Indicator(waits, "whole days from a visit to its first treatment", is_estimate=True)
-
-
-def _occupancy(visits: DataFrame, beds: int | None) -> Indicator:
-    in_use = visits.groupBy("day").agg(F.count_if("took_bed").alias("taken"))
-    capacity = in_use.agg(F.max("taken")).scalar() if beds is None else F.lit(beds)
-    shares = in_use.withColumn("value", F.try_divide("taken", capacity))
-    against = "the busiest day" if beds is None else f"{beds} beds"
-    return Indicator(shares, f"patients treated in a bed, against {against}", is_estimate=True)
-
+def readmissions(admissions: DataFrame) -> DataFrame:
+    """Discharges, and whether the patient was admitted anywhere within `READMISSION_DAYS`.
 
-def _readmissions(visits: DataFrame) -> Indicator:
-    latest_first = Window.partitionBy("patient_id").orderBy(F.desc("day"))
-    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    next_emergency = F.min(F.when(F.col("was_emergency"), F.col("day"))).over(later)
-    returns = (
-        visits.withColumn("gap", F.datediff(next_emergency, "day"))
-        .where("was_treated")
-        .selectExpr("day", f"if(gap <= {READMISSION_DAYS}, 1D, 0D) AS value")
+    Stays that overlap or meet on one day are one spell in hospital, so a transfer is neither a
+    discharge nor a readmission. Discharges too recent to have been followed that long are left out.
+    """
+    stays = admissions.where("patient_id IS NOT NULL").selectExpr(
+        "patient_id",
+        "hospital_branch",
+        "date(admitted_at) AS first_date",
+        "greatest(admitted_at, discharged_at) AS last_seen",
+        "NOT coalesce(discharged_at >= admitted_at, false) AS is_open",
+    )
+    stays = stays.selectExpr("*", "date(last_seen) AS last_date", "1 AS n")
+    # At most one row per patient and day reaches the window and the join.
+    endings = stays.groupBy("patient_id", "last_date").agg(
+        F.max(F.struct("last_seen", "is_open", "hospital_branch")).alias("ending")
     )
-    return Indicator(
-        returns, f"treated visits followed by an emergency within {READMISSION_DAYS} days"
+    next_spell = F.lead("first_date").over(Window.partitionBy("patient_id").orderBy("first_date"))
+    followed_until = stays.agg(F.max("first_date")).scalar()
+    return (
+        merge_periods(stays, "patient_id", max_gap_days=0)
+        .withColumn("gap", F.datediff(next_spell, "last_date"))
+        .join(endings, ["patient_id", "last_date"])
+        .where(F.datediff(followed_until, "last_date") >= READMISSION_DAYS)
+        .where("NOT ending.is_open")
+        .selectExpr(
+            "ending.hospital_branch",
+            "last_date AS day",
+            f"if(gap <= {READMISSION_DAYS}, 1, 0) AS amount",
+            "1 AS base",
+        )
     )
 
 
-def _satisfaction(appointments: DataFrame, patients: DataFrame) -> Indicator:
-    rating = F.when(status_is(COMPLETED), 5.0).when(status_is(NO_SHOW, CANCELLED), 1.0)
-    per_patient = appointments.groupBy(
-        "patient_id", F.trunc("appointment_date", "month").alias("day")
-    ).agg(F.avg(rating).alias("value"))
-    registered = per_patient.join(patients.select("patient_id").distinct(), "patient_id")
-    basis = "share of appointments that registered patients keep, on a scale of 1 to 5"
-    return Indicator(registered, basis, is_estimate=True)
+def ratings(patient_ratings: DataFrame) -> DataFrame:
+    """Dated scores from 1 to 5, copies counted once. Other numbers mark a declined question."""
+    answered = patient_ratings.where("score BETWEEN 1 AND 5 AND rated_at IS NOT NULL")
+    return answered.selectExpr(
+        "rating_id", "hospital_branch", "date(rated_at) AS day", "score AS amount", "1 AS base"
+    ).distinct()

@@ -11,13 +11,16 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from wardbook import catalog
+from wardbook.jobs.archive import RawArchive
+from wardbook.jobs.export import export_reports
 from wardbook.jobs.extract import extract, stage
-from wardbook.jobs.refresh import open_run_log, refresh
+from wardbook.jobs.refresh import last_accounts, open_run_log, refresh
 from wardbook.jobs.report import summarize_reports, write_reports
-from wardbook.plans.recipes import RECIPES, with_date_recovery
+from wardbook.plans.recipes import RECIPES, with_date_recovery, with_threshold
+from wardbook.plans.salvage import Salvage
 from wardbook.session import get_session
 from wardbook.sources.csv_files import write_csv
-from wardbook.sources.warehouse import open_warehouse
+from wardbook.sources.warehouse import ParquetWarehouse, open_warehouse
 
 _SHOWN_ROWS = 50
 
@@ -29,12 +32,27 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "day that ages are counted to"},
     "--single-line": {
         "action": "store_true",
-        "help": "promise that no CSV field holds a line break, so that large files can be split",
+        "help": "promise that no CSV field holds a line break, so that huge files split cheaply",
     },
     "--recover-dates": {
         "action": "store_true",
         "help": "also read dates such as 3/4/2024 or 9 Aug 2023, instead of discarding them",
     },
+    "--guess-formats": {
+        "action": "store_true",
+        "help": "read dates and times in any layout that can be guessed, such as 2:30PM",
+    },
+    "--repair-links": {
+        "action": "store_true",
+        "help": "replace ids that lead nowhere only because of their case or padding",
+    },
+    "--threshold": {
+        "type": int,
+        "default": 70,
+        "help": "percentage of missing cells above which a row is dropped",
+    },
+    "--archive": {"help": "folder in which the raw extract of every run is kept"},
+    "--to": {"required": True, "help": "folder for the CSV files"},
     "--state": {"help": "folder in which a stream keeps its progress between calls"},
     "--output": {"help": "new folder for the result; without it the first rows are shown"},
     "--conf": {
@@ -54,22 +72,42 @@ def _session(args: Namespace) -> SparkSession:
 
 def _refresh(args: Namespace) -> None:
     """Rebuild the warehouse and the nine reports from the CSV sources."""
-    outputs = refresh(
-        _session(args),
+    spark = _session(args)
+    recipes = with_date_recovery() if args.recover_dates else RECIPES
+    refresh(
+        spark,
         args.sources,
         args.warehouse,
         args.reports,
         args.as_of,
-        recipes=with_date_recovery() if args.recover_dates else RECIPES,
+        recipes=with_threshold(args.threshold, recipes),
         multiline=not args.single_line,
+        salvage=Salvage(args.guess_formats, args.repair_links),
+        archive_dir=args.archive,
     )
-    outputs.orderBy("kind", "output_name").show(truncate=False)
+    last_accounts(spark, args.reports).orderBy("kind", "output_name").show(truncate=False)
+
+
+def _export(args: Namespace) -> None:
+    """Write the nine reports as CSV from the stored warehouse, the cross-tabs as matrices."""
+    export_reports(open_warehouse(_session(args), args.warehouse), args.to, args.as_of)
+
+
+def _changes(args: Namespace) -> None:
+    """Show how an archived extract differs from the one before it."""
+    RawArchive(_session(args), args.archive).changes(args.run_number).show()
+
+
+def _replay(args: Namespace) -> None:
+    """Rebuild a warehouse from an archived extract, without its sources."""
+    spark = _session(args)
+    RawArchive(spark, args.archive).replay(args.run_number, open_warehouse(spark, args.warehouse))
 
 
 def _report(args: Namespace) -> None:
     """Rewrite the nine reports from the stored warehouse."""
     spark = _session(args)
-    reports = open_warehouse(spark, args.reports)
+    reports = ParquetWarehouse(spark, args.reports)
     write_reports(open_warehouse(spark, args.warehouse), reports, args.as_of)
     summarize_reports(reports).show(truncate=False)
 
@@ -127,8 +165,13 @@ def _parser() -> ArgumentParser:
         return command
 
     reporting = ("--warehouse", "--reports", "--as-of")
-    add("refresh", _refresh, "--sources", *reporting, "--single-line", "--recover-dates")
+    cleaning = ("--threshold", "--recover-dates", "--guess-formats", "--repair-links")
+    add("refresh", _refresh, "--sources", *reporting, "--single-line", *cleaning, "--archive")
     add("report", _report, *reporting)
+    add("export", _export, "--warehouse", "--to", "--as-of")
+    for command in (add("changes", _changes), add("replay", _replay, "--warehouse")):
+        command.add_argument("archive", **_OPTIONS["--archive"])
+        command.add_argument("run_number", type=int)
     add("runs", _runs, "--reports")
     add("extract", _extract, "--sources", "--data", "--single-line")
     add("list", _list)

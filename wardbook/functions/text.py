@@ -40,11 +40,6 @@ def strip_lower(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
-def leading_label(text: Column | str) -> Column:
-    """The label in text of the form 'Label' or 'Label: free notes', stripped and lower-cased."""
-    return strip_lower(F.substring_index(text, ":", 1))
-
-
 def strip_title(text: Column | str) -> Column:
     """Strip and capitalise every run of letters, so that 'OB/GYN' becomes 'Ob/Gyn'.
 

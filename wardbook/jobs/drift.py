@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of
 from wardbook.functions.missing import count_missing
+from wardbook.jobs.report import Written
 from wardbook.jobs.run_log import Run
 from wardbook.operators import cleaning
-from wardbook.operators.frames import union_all
+from wardbook.operators.cleaning import Recipe
+from wardbook.operators.frames import literal_rows, stack, union_all
+from wardbook.operators.joins import with_every
 from wardbook.plans import wide
-from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import Dataset
+from wardbook.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +34,10 @@ DELIVERY_DATES = {
     "treatments": "treatment_date",
 }
 
+# The period of the rows whose date cannot be read, and the share of them that raises an alert.
+UNDATED = "undated"
+MAX_UNDATED_SHARE = 0.1
+
 # Scales a median absolute deviation to the standard deviation of normally distributed figures.
 _MAD_TO_SIGMA = 1.4826
 
@@ -79,17 +88,51 @@ def _table_metrics(summary: DataFrame, keep: list[str]) -> DataFrame:
         summary,
         "table_name",
         keep,
-        rows="rows_in",
+        rows_in="rows_in",
+        rows_out="rows_out",
+        nulls_before="nulls_before",
         dropped_share="1 - try_divide(rows_out, rows_in)",
-        missing_cells_per_row="try_divide(nulls_before, rows_in)",
     )
 
 
-def run_metrics(table_summary: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The cleaning and report figures by which a refresh is compared with earlier ones."""
-    reports = outputs.where("kind = 'report'")
-    figures = _as_metrics(reports, "output_name", [], rows="row_count", total="total")
-    return _table_metrics(table_summary, []).union(figures)
+def run_metrics(table_summary: DataFrame, reports: Mapping[str, Written]) -> DataFrame:
+    """The figures of all tables and reports by which a refresh is compared with earlier ones."""
+    rows = [(name, *written) for name, written in reports.items()]
+    figures = literal_rows(table_summary.sparkSession, rows, "name string, n bigint, total double")
+    of_reports = _as_metrics(figures, "name", [], rows="n", total="total")
+    return _table_metrics(table_summary, []).union(of_reports)
+
+
+def logged_runs(entries: DataFrame) -> DataFrame:
+    """Each earlier refresh's `value` per `metric` and `run_date`: the sum of its clinics' entries.
+
+    A metric that a run failed to log, although an earlier one had, is there with a null value.
+    """
+    figures = entries.groupBy("run_date", "metric").agg(F.sum("logged_value").alias("value"))
+    metrics = figures.groupBy("metric").agg(F.min("run_date").alias("since"))
+    grid = with_every(metrics, figures.select("run_date").distinct()).where("run_date >= since")
+    return grid.drop("since").join(figures, ["run_date", "metric"], "left")
+
+
+def check_refresh(
+    entries: DataFrame, run_date: date, current: DataFrame, monthly: DataFrame
+) -> DataFrame:
+    """Drift in two `scope`s: from 'refresh' to refresh, and from 'month' to month within the last.
+
+    `entries` are what refreshes before `run_date` logged, `current` are that day's `run_metrics`,
+    and `monthly` its `monthly_metrics`. Lost data shows in its month even where the totals hide it.
+    Undated rows have no month, so they drift if they are too large a share of their table.
+    """
+    earlier = logged_runs(entries.where(F.col("run_date") < run_date))
+    runs = earlier.unionByName(current.withColumn("run_date", F.lit(run_date)))
+    by_run = runs.selectExpr("string(run_date) AS period", "metric", "value")
+    by_month = monthly.withColumnRenamed("month", "period")
+    undated = by_month.where(F.col("period") == UNDATED)
+    months = [
+        flag_drift(by_month.where(F.col("period") != UNDATED), "period"),
+        undated.withColumn("is_drifting", F.col("value") > MAX_UNDATED_SHARE),
+    ]
+    return stack({"refresh": flag_drift(by_run, "period"), "month": union_all(months)}, "scope")
 
 
 def record_and_alert(run: Run, metrics: DataFrame) -> None:
@@ -104,14 +147,14 @@ def record_and_alert(run: Run, metrics: DataFrame) -> None:
         logger.warning("%s is %s, but used to be %s", alert.metric, alert.value, alert.baseline)
 
 
-def monthly_metrics(raw: Dataset, clean: Dataset) -> DataFrame:
-    """A history made from the data itself, with each `month` of it standing for one delivery.
+def monthly_metrics(raw: Dataset, clean: Dataset, recipes: Mapping[str, Recipe]) -> DataFrame:
+    """Volume, quality and revenue per `month` of the data, and each table's share of undated rows.
 
-    This shows past drift where no refreshes have been recorded yet.
+    A metric has a row, null if need be, for every month from its first to the last of any table.
     """
 
     def deliveries(name: str, date_column: str) -> DataFrame:
-        recipe = RECIPES[name]
+        recipe = recipes[name]
         month = month_of(recipe.converted(date_column)).alias("month")
         return (
             cleaning.assess(raw.table(name), recipe)
@@ -124,7 +167,7 @@ def monthly_metrics(raw: Dataset, clean: Dataset) -> DataFrame:
             )
         )
 
-    tables = union_all(deliveries(*entry) for entry in DELIVERY_DATES.items())
+    tables = materialize(union_all(deliveries(*entry) for entry in DELIVERY_DATES.items()))
     revenue = _as_metrics(
         wide.monthly_totals(clean),
         "'revenue_trend'",
@@ -133,4 +176,15 @@ def monthly_metrics(raw: Dataset, clean: Dataset) -> DataFrame:
         billed="billed",
         mean_bill="billed / num_bills",
     )
-    return _table_metrics(tables.where("month IS NOT NULL"), ["month"]).union(revenue)
+    dated = materialize(_table_metrics(tables.where("month IS NOT NULL"), ["month"]).union(revenue))
+    first_day = F.to_date("month", "yyyy-MM")
+    calendar = F.sequence("since", dated.agg(F.max(first_day)).scalar(), F.expr("INTERVAL 1 MONTH"))
+    metrics = dated.groupBy("metric").agg(F.min(first_day).alias("since"))
+    days = metrics.withColumn("days", calendar).select("metric", F.explode("days").alias("day"))
+    grid = days.select(month_of("day").alias("month"), "metric")
+    undated = tables.groupBy("table_name").agg(
+        F.lit(UNDATED).alias("month"),
+        F.expr("sum(if(month IS NULL, rows_in, 0)) / sum(rows_in) AS share"),
+    )
+    shares = _as_metrics(undated, "table_name", ["month"], undated_share="share")
+    return grid.join(dated, ["month", "metric"], "left").union(shares)

@@ -10,17 +10,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.jobs import drift
+from wardbook.jobs.export import describe_export, export_reports
 from wardbook.jobs.load import describe_columns, load, preview
 from wardbook.jobs.refresh import open_run_log
 from wardbook.jobs.report import summarize_reports, write_reports
 from wardbook.operators.frames import stack
 from wardbook.operators.profiling import compare_copy
 from wardbook.parallel import side_by_side
-from wardbook.plans.inputs import reporting_dataset
-from wardbook.plans.recipes import clean_all
+from wardbook.plans.recipes import clean_all, settle_all
 from wardbook.quality.completeness import audit_tables, sparse_rows, table_summary
 from wardbook.schemas import REPORTING_DATE, SOURCE_COLUMNS, WAREHOUSE_NAMES
 from wardbook.sources import csv_text
+from wardbook.sources.storage import new_scratch_folder
 from wardbook.sources.tables import read_raw, read_raw_dataset
 from wardbook.sources.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
 
@@ -81,6 +82,13 @@ def run_reports(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
     return summarize_reports(reports)
 
 
+def report_export(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Export the nine reports as CSV, cross-tabs as matrices, and describe what is read back."""
+    export_dir = new_scratch_folder(spark, "export")
+    export_reports(_loaded(spark, data_dir), export_dir, as_of)
+    return describe_export(spark, export_dir)
+
+
 def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace the five clean tables in a SQL database, and compare what comes back row by row.
 
@@ -100,14 +108,21 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -
 
 
 def kpi_drift_alerts(
-    spark: SparkSession, data_dir: str, report_dir: str | None = None
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Volume, quality and revenue figures over time, flagged where they leave their trend.
+    """The figures of all five tables and nine reports, flagged where they leave their trend.
 
-    With a `report_dir`, the figures are those that the refreshes into it have recorded, by
-    `run_number`. Without one, each `month` of the data stands for a refresh.
+    The data folder is refreshed as of a day, and compared with the earlier refreshes in its
+    `refresh_metrics` and month by month with itself. With a `report_dir`, the figures are instead
+    those that the refreshes into it have recorded, by `run_number`.
     """
     if report_dir:
         return drift.flag_drift(open_run_log(spark, report_dir).findings("metrics"), "run_number")
-    tables = reporting_dataset(spark, data_dir)
-    return drift.flag_drift(drift.monthly_metrics(tables.raw, tables), "month")
+    raw, warehouse = read_raw_dataset(spark, data_dir), ParquetWarehouse.scratch(spark)
+    recipes = settle_all(raw)
+    load(clean_all(raw, recipes), warehouse).raise_if_failed()
+    reports = write_reports(warehouse, ParquetWarehouse.scratch(spark), as_of)
+    current = drift.run_metrics(table_summary(audit_tables(raw)), reports)
+    monthly = drift.monthly_metrics(raw, warehouse.read_dataset(), recipes)
+    logged = read_raw(spark, data_dir, "refresh_metrics")
+    return drift.check_refresh(logged, as_of, current, monthly)

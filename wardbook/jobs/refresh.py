@@ -5,26 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.jobs import drift
+from wardbook.jobs.archive import RawArchive
 from wardbook.jobs.extract import extract, stage
 from wardbook.jobs.load import load_in_run, preview
-from wardbook.jobs.report import summarize_reports, write_reports
+from wardbook.jobs.report import write_reports
 from wardbook.jobs.run_log import RunLog
+from wardbook.operators import cleaning
 from wardbook.operators.cleaning import Recipe
-from wardbook.operators.frames import stack
-from wardbook.parallel import side_by_side
-from wardbook.plans.recipes import RECIPES, clean_all
+from wardbook.operators.frames import literal_rows
+from wardbook.parallel import for_each, side_by_side
+from wardbook.plans.recipes import RECIPES, clean_all, settle_all
+from wardbook.plans.salvage import Salvage
 from wardbook.quality import completeness
-from wardbook.schemas import WAREHOUSE_NAMES
-from wardbook.sources.storage import scratch_folder
+from wardbook.schemas import SOURCE_COLUMNS, WAREHOUSE_NAMES, Dataset
+from wardbook.sources.storage import materialize, scratch_folder
 from wardbook.sources.warehouse import ParquetWarehouse, Warehouse, open_warehouse
 
 RUN_LOG_FOLDER = "run_log"
 
-# The column whose sum serves as a stored table's control total.
-CONTROL_TOTALS = {"billing": "amount", "doctors": "years_experience", "treatments": "cost"}
+_NO_SALVAGE = Salvage()
+_AUDIT = f"{cleaning.AUDIT_SCHEMA}, recovered_cells bigint, repaired_links bigint"
+_OUTPUTS = "output_name string, kind string, row_count bigint, total double"
 
 
 def open_run_log(spark: SparkSession, report_dir: str) -> RunLog:
@@ -40,39 +45,69 @@ def refresh(
     as_of: date | None = None,
     recipes: Mapping[str, Recipe] = RECIPES,
     multiline: bool = True,
+    salvage: Salvage = _NO_SALVAGE,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse and the reports from the five CSV sources.
 
     Returns the `row_count` and control `total` of each table and report as stored. An absent source
     stops the run before anything is replaced, and a table that fails to load stops it before the
-    reports. Either way the run log has the outcome, with whatever was found until then.
+    reports. Either way the run log has the outcome, with whatever was found until then, and every
+    dropped row in its `quarantine`. With an `archive_dir`, the raw extract is kept there for good.
     """
     warehouse = open_warehouse(spark, warehouse)
     reports = ParquetWarehouse(spark, report_dir)
     with open_run_log(spark, report_dir).run() as run:
-        with scratch_folder(spark, "extract") as data_dir:
-            raw = stage(extract(spark, source_dir, multiline), data_dir)
-            _, audit, _ = side_by_side(
+        with scratch_folder(spark, "extract") as scratch:
+            raw = extract(spark, source_dir, multiline)
+            folder = RawArchive(spark, archive_dir).next_folder() if archive_dir else scratch
+            if salvage:
+                raw, folder = salvage.respell(stage(raw, folder)), f"{scratch}/respelled"
+            raw, audit = _stage_and_audit(raw, folder, recipes, salvage)
+            settled = settle_all(raw, recipes)
+            loaded, audit, _ = side_by_side(
                 spark,
-                lambda: load_in_run(run, clean_all(raw, recipes), warehouse),
-                lambda: run.record("cleaning_audit", completeness.audit_tables(raw, recipes)),
-                lambda: run.record("sparse_rows", completeness.sparse_rows(raw, recipes)),
+                lambda: load_in_run(run, clean_all(raw, settled), warehouse),
+                lambda: run.record("cleaning_audit", audit),
+                lambda: run.record("quarantine", completeness.quarantine(raw, settled)),
             )
-        run.record("previews", preview(warehouse))
-        write_reports(warehouse, reports, as_of)
-        outputs = run.record("outputs", _measure_outputs(warehouse, reports))
-        drift.record_and_alert(run, drift.run_metrics(completeness.table_summary(audit), outputs))
+        _, written = side_by_side(
+            spark,
+            lambda: run.record("previews", preview(warehouse)),
+            lambda: write_reports(warehouse, reports, as_of),
+        )
+        figures = [(table.table_name, "table", table.rows_stored, table.total) for table in loaded]
+        figures += [(name, "report", *summary) for name, summary in written.items()]
+        outputs = run.record("outputs", literal_rows(spark, figures, _OUTPUTS))
+        drift.record_and_alert(run, drift.run_metrics(completeness.table_summary(audit), written))
     return outputs
 
 
-def _measure_outputs(warehouse: Warehouse, reports: Warehouse) -> DataFrame:
-    tables = {
-        WAREHOUSE_NAMES[name]: rows.selectExpr(
-            "'table' AS kind",
-            "count(*) AS row_count",
-            f"sum(double({CONTROL_TOTALS.get(name, 'NULL')})) AS total",
-        )
-        for name, rows in warehouse.read_dataset().items()
-    }
-    written = summarize_reports(reports).selectExpr("report_name", "'report'", "row_count", "total")
-    return stack(tables, "output_name").union(written)
+def last_accounts(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The last complete refresh's outputs, with what each table lost and what was saved of it."""
+    log = open_run_log(spark, report_dir)
+    outputs = log.findings("outputs")
+    audit = log.findings("cleaning_audit").replace(WAREHOUSE_NAMES, subset="table_name")
+    counts = ["sparse_dropped", "incomplete_dropped", "recovered_cells", "repaired_links"]
+    accounts = audit.select("run_number", F.col("table_name").alias("output_name"), *counts)
+    last = outputs.where(F.col("run_number") == outputs.agg(F.max("run_number")).scalar())
+    return last.join(accounts, ["run_number", "output_name"], "left").drop("run_number")
+
+
+def _stage_and_audit(
+    raw: Dataset, data_dir: str, recipes: Mapping[str, Recipe], salvage: Salvage
+) -> tuple[Dataset, DataFrame]:
+    """Store the tables as a data folder, and account for their cleaning as the rows go by."""
+    audits = {name: Observation() for name in SOURCE_COLUMNS}
+
+    def store(name: str) -> DataFrame:
+        rows = raw.table(name)
+        flagged, measures = cleaning.auditing(rows, recipes[name], **salvage.changes(name))
+        watched = flagged.observe(audits[name], F.to_json(F.struct(*measures)).alias("audit"))
+        return materialize(watched.select(rows.columns), f"{data_dir}/{name}.parquet")
+
+    staged = Dataset(**for_each(raw.spark, SOURCE_COLUMNS, store))
+    texts = [(name, audit.get["audit"]) for name, audit in audits.items()]
+    table = literal_rows(raw.spark, texts, "table_name string, audit string")
+    parsed = table.withColumn("audit", F.from_json("audit", _AUDIT))
+    return staged, parsed.select("table_name", "audit.*")

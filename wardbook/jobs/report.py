@@ -12,7 +12,8 @@ from wardbook.operators.frames import stack
 from wardbook.parallel import for_each
 from wardbook.reports import activity, ages, revenue
 from wardbook.schemas import Dataset
-from wardbook.sources.warehouse import Warehouse
+from wardbook.sources.storage import measuring
+from wardbook.sources.warehouse import ParquetWarehouse, Warehouse
 
 
 class Report(NamedTuple):
@@ -49,15 +50,28 @@ REPORTS = {
 }
 
 
-def write_reports(warehouse: Warehouse, reports: Warehouse, as_of: date | None = None) -> None:
+class Written(NamedTuple):
+    """A report's rows and the total of its main figure, measured as it was written."""
+
+    row_count: int
+    total: float | None
+
+
+def write_reports(
+    warehouse: Warehouse, reports: ParquetWarehouse, as_of: date | None = None
+) -> dict[str, Written]:
     """Replace all nine report tables. Ages are as of today unless a day is given."""
     tables = warehouse.read_dataset()
     as_of = as_of or date.today()
 
-    def write(name: str) -> None:
-        reports.replace(name, REPORTS[name].build(tables, as_of))
+    def write(name: str) -> Written:
+        measure, build = REPORTS[name]
+        total = f"sum(double({measure}))"
+        report, figures = measuring(build(tables, as_of), row_count="count(*)", total=total)
+        reports.replace(name, report)
+        return Written(**figures.get)
 
-    for_each(warehouse.spark, REPORTS, write)
+    return for_each(warehouse.spark, REPORTS, write)
 
 
 def summarize_reports(reports: Warehouse) -> DataFrame:

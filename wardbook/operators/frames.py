@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -32,10 +33,10 @@ def require_values(rows: DataFrame, columns: str | Sequence[str]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few status rows as a frame, without the Python workers that createDataFrame starts."""
-    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(
-        F.inline(structs.cast(f"array<struct<{schema}>>"))
-    )
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    structs = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(structs))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from wardbook.functions.missing import count_missing, or_null
 from wardbook.operators import cleaning
 from wardbook.operators.cleaning import Recipe
 from wardbook.operators.frames import stack
+from wardbook.parallel import for_each
 from wardbook.plans.recipes import RECIPES
 from wardbook.schemas import Dataset, id_column
 
@@ -102,25 +103,35 @@ def threshold_sweep(raw: Dataset, step: int = 10) -> DataFrame:
     )
 
 
-def incomplete_rows(raw: Dataset, recipes: Recipes = RECIPES) -> DataFrame:
-    """The rows dropped for a null that cannot be filled, with the columns at fault.
+def quarantine(raw: Dataset, recipes: Recipes = RECIPES) -> DataFrame:
+    """Every row that cleaning drops, with its `outcome` and the columns at fault.
 
-    `raw_values` maps each column to its text as delivered, so the row can be repaired.
+    `raw_values` maps each column to its text as delivered, so the row can be repaired. Of a cell
+    that was respelled, that is the text kept in `<column>_was`.
     """
 
     def rejects(name: str) -> DataFrame:
-        recipe = recipes[name]
-        cells = ", ".join(f"'{column}', `{column}`" for column in recipe.columns)
-        return (
-            cleaning.dropped_rows(raw.table(name), recipe)
-            .where(f"outcome = '{cleaning.INCOMPLETE}'")
-            .withColumn("row_id", or_null(id_column(name)))
-            .selectExpr(
-                "row_id", "missing_columns", "unparsed_columns", f"map({cells}) AS raw_values"
-            )
+        table, recipe = raw.table(name), recipes[name]
+        texts = {
+            column: f"nvl({column}_was, {column})" if f"{column}_was" in table.columns else column
+            for column in recipe.columns
+        }
+        cells = ", ".join(f"'{column}', {text}" for column, text in texts.items())
+        return cleaning.dropped_rows(table, recipe).select(
+            or_null(id_column(name)).alias("row_id"),
+            "outcome",
+            "missing_columns",
+            "unparsed_columns",
+            F.expr(f"map({cells}) AS raw_values"),
         )
 
-    return stack({name: rejects(name) for name in _must_be_complete(recipes)}, "table_name")
+    return stack(for_each(raw.spark, recipes, rejects), "table_name")
+
+
+def incomplete_rows(raw: Dataset, recipes: Recipes = RECIPES) -> DataFrame:
+    """The part of the `quarantine` that is dropped for a null that cannot be filled."""
+    dropped = quarantine(raw, {name: recipes[name] for name in _must_be_complete(recipes)})
+    return dropped.where(f"outcome = '{cleaning.INCOMPLETE}'").drop("outcome")
 
 
 def complete_rows(raw: Dataset, recipes: Recipes = RECIPES) -> DataFrame:

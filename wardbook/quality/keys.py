@@ -102,17 +102,17 @@ def orphan_repairs(raw: Dataset) -> DataFrame:
 
 def _repair_foreign_key(raw: Dataset, table: str, column: str, target: str) -> DataFrame:
     used = value_counts(with_nulls(raw.table(table), [column]), column)
-    known = raw.table(target).select(or_null(id_column(target)).alias("suggested_id"))
-    known = known.withColumn("form", strip_upper("suggested_id"))
+    known = raw.table(target).select(or_null(id_column(target)).alias("repaired_id"))
+    known = known.withColumn("form", strip_upper("repaired_id"))
     return (
         used.withColumn("form", strip_upper("value"))
-        .join(sole_values(known, "form", "suggested_id"), "form")
-        .where("value != suggested_id")
+        .join(sole_values(known, "form", "repaired_id"), "form")
+        .where("value != repaired_id")
         .selectExpr(
             f"'{table}' AS table_name",
             f"'{column}' AS column_name",
             "value AS orphan_id",
-            "suggested_id",
+            "repaired_id",
             "n AS num_rows",
         )
     )

@@ -41,14 +41,15 @@ def count_spellings(raw: Dataset, columns: Collection[str]) -> DataFrame:
     return present.groupBy("column_name", "raw_value").agg(F.count("*").alias("n"))
 
 
-def _columns_read_by(*parsers: Parser) -> list[str]:
+def columns_read_by(*parsers: Parser) -> list[str]:
+    """The columns that cleaning reads with any of the parsers."""
     rules = (rule for recipe in RECIPES.values() for rule in recipe.parsers.items())
     return [column for column, parser in rules if parser in parsers]
 
 
 def parsed_spellings(raw: Dataset, parser: Parser) -> DataFrame:
     """Each spelling in the columns that cleaning reads with a parser, and its `parsed` value."""
-    spellings = count_spellings(raw, _columns_read_by(parser))
+    spellings = count_spellings(raw, columns_read_by(parser))
     return spellings.select("column_name", "raw_value", parser("raw_value").alias("parsed"), "n")
 
 
@@ -62,7 +63,7 @@ def recoverable_dates(raw: Dataset, formats: Sequence[str] = RECOVERY_FORMATS) -
 
 def guessed_dates(raw: Dataset) -> DataFrame:
     """Every spelling in the date and time columns, read without declared formats."""
-    return guess_dates_and_times(count_spellings(raw, _columns_read_by(parse_date, parse_time)))
+    return guess_dates_and_times(count_spellings(raw, columns_read_by(parse_date, parse_time)))
 
 
 def label_spellings(raw: Dataset) -> DataFrame:

@@ -7,10 +7,10 @@ WITH ids AS (
     GROUP BY ALL
 )
 SELECT used.table_name, used.column_name, used.raw_value AS orphan_id,
-       min(known.raw_value) AS suggested_id, used.n AS num_rows
+       min(known.raw_value) AS repaired_id, used.n AS num_rows
 FROM ids used
 JOIN foreign_keys USING (table_name, column_name)
 JOIN ids known
   ON known.table_name = target AND known.column_name = used.column_name AND known.form = used.form
 GROUP BY ALL
-HAVING count(*) = 1 AND suggested_id != orphan_id
+HAVING count(*) = 1 AND repaired_id != orphan_id
