@@ -17,14 +17,14 @@ ODD_TEXTS = [
     "  padded \n\n\nlines\r\nand\ttabs  ",
     "It's 12.5% (really!), isn't it?",
     "ÉCOLE Straße ΟΔΟΣ İ e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x 日本語 😀",
-    "no\xa0 break\x85 next　 wide \n end\0nul\x1c sep",
+    "no\xa0 break\x85 next\u3000 wide\u2003\n end\0nul\x1c sep",
     "a special  <|endoftext|>\n\n<|startoftext|> token.",
 ]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "row key size epoch doc score fingerprint root text_hash cut spans seed number length ids start "
-    "_range _slice"
+    "row key size epoch doc score fingerprint root text_hash cut spans seed number length ids "
+    "start _range _slice"
 ).split()
 
 

@@ -16,16 +16,16 @@ def size_of(text):
 
 
 def water_filled(sizes, weights, total, max_epochs):
-    targets = {}
+    targets, limits = {}, {source: max_epochs * size for source, size in sizes.items()}
     while rest := {source: w for source, w in weights.items() if source not in targets}:
         level = (total - sum(targets.values())) / sum(rest.values())
-        full = {s: max_epochs * sizes[s] for s, w in rest.items() if level * w > max_epochs * sizes[s]}
+        full = {s: limits[s] for s, w in rest.items() if level * w > limits[s]}
         targets |= full or {source: level * w for source, w in rest.items()}
     return targets
 
 
 def test_odd_documents_meet_their_targets_to_the_word(spark):
-    in_order = ["B", "a", "blank", "é", "￿", "😀", None]
+    in_order = ["B", "a", "blank", "é", "\uffff", "😀", None]
     used = [source for source in in_order if source != "blank"]
     rows = [(*row, used[n % 6]) for n, row in enumerate(odd_documents())]
     rows += [(100 + n, prose(n, 300), used[n % 2]) for n in range(100)] + [(999, " ", "blank")]
@@ -54,7 +54,8 @@ def test_odd_documents_meet_their_targets_to_the_word(spark):
     written, planned = Counter(), Counter()
     for row in mixed.collect():
         written[row.doc_id] += size_of(row.text)
-        assert any(n == row.doc_id and (text or "").startswith(row.text or "") for n, text, _ in rows)
+        originals = [text or "" for doc_id, text, _ in rows if doc_id == row.doc_id]
+        assert any(text.startswith(row.text or "") for text in originals)
     for row in allocation:
         planned[row.doc_id] += row.taken
     assert +written == +planned

@@ -30,7 +30,8 @@ def test_planted_faults_are_caught_stage_by_stage(spark, small_dir):
     (original, text), words = rows[0], rows[0][1].split()
     own_words = " ".join(reversed(words))
     # The junk is deliberately corrupted text, made up for the test.
-    planted = [(JUNK, "### ".join(words)), (COPY, f"{text} "), (QUOTING, f"{own_words} {text[:900]}")]
+    planted = [(JUNK, "### ".join(words)), (COPY, f"{text} ")]
+    planted.append((QUOTING, f"{own_words} {text[:900]}"))
     docs = documents(
         spark,
         [

@@ -26,7 +26,7 @@ def model():
 @pytest.mark.parametrize("size", [FILTER_WIDTH, 255, 256, 257, 496, 497, 2000])
 def test_every_run_of_bytes_that_a_filter_can_see_is_in_a_chunk(size):
     def runs(symbols):
-        return {tuple(symbols[i : i + FILTER_WIDTH]) for i in range(len(symbols) - FILTER_WIDTH + 1)}
+        return set(zip(*(symbols[skip:] for skip in range(FILTER_WIDTH)), strict=False))
 
     text = np.random.default_rng(size).bytes(size)
     assert runs(text) <= set().union(*map(runs, chunks_of(text).tolist()))

@@ -28,7 +28,7 @@ def test_random_vocabularies_on_all_short_words():
     pieces = [prefix + word for word in words if len(word) <= 4 for prefix in ("", "##")]
     rng = random.Random(0)
     for _ in range(40):
-        vocabulary = {piece for piece in pieces if rng.random() < 0.8 / len(piece.strip("#")) ** 1.5}
+        vocabulary = {p for p in pieces if rng.random() < 0.8 / len(p.strip("#")) ** 1.5}
         counter = PieceCounter(vocabulary)
         assert list(map(counter.count, words)) == [greedy_pieces(w, vocabulary) for w in words]
 

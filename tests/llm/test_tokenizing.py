@@ -15,7 +15,7 @@ from wardbook.llm.tokenizing import Encoder, tokenizer_file
 
 FRAGMENTS = [
     *" " * 8,
-    *"\n\n\t\r\xa0\x85 \x1c.,!?'\"()#%-_<|>0189abtheSTRéÉßªµÿ×ΣİЖ日😀̸́",
+    *"\n\n\t\r\xa0\x85\u2003\x1c.,!?'\"()#%-_<|>0189abtheSTRéÉßªµÿ×ΣİЖ日😀\u0301\u0338",
     *["the", "'s", "'ll", "<|endoftext|>"],
 ]
 

@@ -52,12 +52,15 @@ def _at_anchors(fingerprints: DataFrame, reach: int, name: str) -> DataFrame:
     """Each fingerprint, as `name`, once for every `anchor` within `reach` bits."""
     fingerprint = F.col("fingerprint")
     table = F.from_json(F.lit(json.dumps(flips_by_syndrome(reach))), "array<array<long>>")
-    flipped = fingerprints.select(fingerprint, F.explode(table[_syndrome(fingerprint)]).alias("flip"))
+    flips = table[_syndrome(fingerprint)]
+    flipped = fingerprints.select(fingerprint, F.explode(flips).alias("flip"))
     anchor = fingerprint.bitwiseXOR(F.col("flip")).bitwiseAND(-2)
     return flipped.select(anchor.alias("anchor"), fingerprint.alias(name))
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, meet_halfway: bool = False) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, meet_halfway: bool = False
+) -> DataFrame:
     """Each pair `low` < `high` within `max_distance` bits, of a stored, distinct `fingerprint`.
 
     Every fingerprint visits all anchors within the covering radius plus the distance, and is

@@ -103,4 +103,5 @@ def fingerprint_documents(
 
     Null ids and repeated rows pass through, and other columns are ignored.
     """
-    return docs.select(docs[id_col].alias("doc_id"), signature(text_col, **shape).alias("signature"))
+    slots = signature(docs[text_col], **shape)
+    return docs.select(docs[id_col].alias("doc_id"), slots.alias("signature"))

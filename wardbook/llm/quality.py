@@ -32,7 +32,8 @@ def fit_quality_model(
     mean of its labels and the greatest of its texts. Without examples, every score is 0.5.
     """
     texts = docs.select(docs[id_col].alias("id"), utf8(text_col).alias("text"))
-    marks = labels.select(labels[id_col].alias("id"), labels[label_col].cast("double").alias("mark"))
+    mark = labels[label_col].cast("double")
+    marks = labels.select(labels[id_col].alias("id"), mark.alias("mark"))
     chosen = (
         marks.where("mark IN (0, 1)")
         .groupBy("id")

@@ -108,7 +108,7 @@ def _cut(docs: DataFrame, min_words: int, max_bucket: int, id_col: str, text_col
     return (
         salted_lookup(keyed, repeats, _TEXT_KEY, like=seeds)
         .withColumn("cut", cut.asNondeterministic()(touched, "repeats"))
-        .select("row", F.coalesce(F.col("cut.text").cast("string"), text).alias("text"), "cut.spans")
+        .select("row", F.nvl(F.col("cut.text").cast("string"), text).alias("text"), "cut.spans")
     )
 
 

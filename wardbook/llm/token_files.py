@@ -68,11 +68,12 @@ def write_token_files(
             )
 
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), utf8(text_col).alias("text"))
-    by_size = max(math.ceil(estimated_bytes(docs) / _TASK_BYTES), spark.sparkContext.defaultParallelism)
+    by_size = math.ceil(estimated_bytes(docs) / _TASK_BYTES)
+    num_tasks = min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(docs))
     # The partition that a row came from lets a range end inside a large group of equal rows.
     ordered = (
         texts.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(min(by_size, shuffle_partitions(docs)), "doc_id", F.hash("text"), "origin")
+        .repartitionByRange(num_tasks, "doc_id", F.hash("text"), "origin")
         .drop("origin")
         .sortWithinPartitions("doc_id", F.hash("text"), "text")
     )

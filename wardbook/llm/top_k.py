@@ -67,7 +67,8 @@ def top_k_inner_products(
 
     at_longest = asking.withColumns({"block": F.lit(0), "floor": F.lit(int(NO_SCORE))})
     first_hits = store(_search_tiles(at_longest, tiles.where("block = 0"), k))
-    floors = first_hits.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_best = F.when(F.count("*") == k, F.min("score"))
+    floors = first_hits.groupBy("query").agg(kth_best.alias("floor"))
     floored = asking.join(floors, "query", "left").withColumn(
         "floor", F.coalesce("floor", F.lit(int(NO_SCORE)))
     )
@@ -107,7 +108,8 @@ def _search_tiles(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
             return _HITS.empty_table()
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, offered))
+        lengths = (pc.list_value_length(side["vector"]) for side in (asking, offered))
+        width = max(pc.max(of_side).as_py() for of_side in lengths)
         floors = asking["floor"].to_numpy()
         scores, ids = search(_block(asking, width), floors, _block(offered, width), k)
         rows, places = np.nonzero(scores != NO_SCORE)
