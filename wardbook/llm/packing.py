@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.segments import NUMBER, repack, unpack
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.steps import store, utf8, whole_rows
 from wardbook.llm.tokenizing import Encoder
 
@@ -65,6 +66,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECE
     Rows are dealt to pools by their position, so copies spread like any others, and a pool's task
     sees nothing but lengths. Other columns are carried along; any of the two names is replaced.
     """
+    ship_library(pieces.sparkSession)
     numbered = store(whole_rows(pieces, number=F.monotonically_increasing_id()))
     num_pools = max(1, math.ceil(numbered.count() / pool_pieces))
 

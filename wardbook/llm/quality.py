@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.byte_network import ByteNetwork
 from wardbook.llm.segments import in_slices
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.steps import store, utf8, whole_rows
 
 MAX_TRAINING_ROWS = 8_000
@@ -63,6 +64,7 @@ def score_quality(
     Every row gets a score, however long its text; a null text scores as the empty one. Nothing is
     shuffled, and the model's few thousand weights travel with the tasks.
     """
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardbook.llm.anchors import close_pairs
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.steps import shuffle_partitions, store, utf8, whole_rows
 from wardbook.operators.graphs import connected_components
 from wardbook.operators.joins import salted_lookup
@@ -94,6 +95,8 @@ def _text_hash(docs: DataFrame, text_col: str) -> Column:
 def _fingerprinted(
     docs: DataFrame, shingle_words: int, id_col: str, text_col: str, *carried: Column
 ) -> DataFrame:
+    ship_library(docs.sparkSession)
+
     @F.arrow_udf("long")
     def fingerprint(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.segments import in_slices
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.sparse_suffixes import Minimisers, extend_matches, word_codes
 from wardbook.llm.steps import store, utf8, whole_rows, with_field
 from wardbook.operators.joins import salted_lookup
@@ -83,6 +84,7 @@ def remove_repeats(
 
 def _cut(docs: DataFrame, min_words: int, max_bucket: int, id_col: str, text_col: str) -> DataFrame:
     """Each whole `row` with its remaining `text` and its `spans`."""
+    ship_library(docs.sparkSession)
     minimisers = Minimisers(min_words)
     doc = F.coalesce(docs[id_col].cast("long"), F.lit(_LAST_DOC))
     keyed = whole_rows(docs, doc=doc, text_hash=F.xxhash64(docs[text_col]))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from wardbook.llm.segments import NUMBER, SegmentMemo, in_slices, unpack
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.steps import utf8
 
 CONTINUATION = "##"
@@ -122,6 +123,7 @@ def count_tokens(
     length. A null or empty text counts 0; null ids and repeated rows pass through, and other
     columns are ignored. Nothing is shuffled, and only the automaton is broadcast.
     """
+    ship_library(docs.sparkSession)
     counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.addressable_codes import CHUNK_WIDTHS, CodeFile, encode
 from wardbook.llm.files import as_uri, open_file, publish, unused_folder
 from wardbook.llm.segments import NUMBER, repack, unpack
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.steps import running_totals, shuffle_partitions, store, utf8
 from wardbook.llm.tokenizing import Encoder
 from wardbook.operators.frames import estimated_bytes
@@ -99,6 +100,7 @@ def _in_shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: `doc_id`, its `start` in the corpus, `n_tokens` and binary `ids`."""
+    ship_library(spark)
     folder = as_uri(spark, f"{path}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +127,7 @@ def tokens_at(places: DataFrame, path: str) -> DataFrame:
 
     A place that the corpus lacks gives no row, and an id stored twice gives two.
     """
+    ship_library(places.sparkSession)
     folder = as_uri(places.sparkSession, f"{path}/shards")
 
     def list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

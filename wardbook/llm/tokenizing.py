@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardbook.llm.segments import NUMBER, SegmentMemo, in_slices
+from wardbook.llm.shipping import ship_library
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
@@ -37,6 +38,7 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
+        ship_library(spark)
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
         self._end = end_id.to_bytes(NUMBER.itemsize, "little")
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.norm_buckets import NO_SCORE, SLACK, Block, search
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.steps import count_below, long_array, store
 
 BLOCK_CANDIDATES = 16_384
@@ -55,6 +56,7 @@ def top_k_inner_products(
     null, or if the vector is so long, over 3e9, that scores would overflow. Other columns are
     ignored.
     """
+    ship_library(candidates.sparkSession)
     usable = store(_usable(candidates, id_col, vector_col))
     num_blocks = max(1, math.ceil(usable.count() / block_candidates))
     by_length = usable.repartitionByRange(num_blocks, F.desc("norm"), "id", "number")
