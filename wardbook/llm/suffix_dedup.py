@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ MAX_BUCKET = 50_000
 _TEXT_KEY = ["doc", "text_hash"]
 _LAST_DOC = 2**63 - 1
 _WORD_WITH_SPACE = re.compile(rb"\S+\s*")
+_SUFFIXES_AT_ONCE = 20_000
 _SUFFIXES = pa.struct(
     {
         "doc": pa.int64(),
@@ -142,13 +144,14 @@ def _suffixes(seeded: DataFrame, minimisers: Minimisers) -> DataFrame:
     """The suffixes at shared seeds. Within a seed, equal ones have the same `suffix` id."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            rows = [
-                (row["doc"], row["text_hash"], *suffix)
-                for row in batch.to_pylist()
-                for suffix in minimisers.suffixes(word_codes(row["text"]), dict(row["shared"]))
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _SUFFIXES))
+        rows = (
+            (row["doc"], row["text_hash"], *suffix)
+            for batch in in_slices(batches)
+            for row in batch.to_pylist()
+            for suffix in minimisers.suffixes(word_codes(row["text"]), dict(row["shared"]))
+        )
+        while some := list(islice(rows, _SUFFIXES_AT_ONCE)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _SUFFIXES))
 
     schema = "doc long, text_hash long, seed long, position long, left binary, right binary"
     suffixes = seeded.mapInArrow(cut_out, f"{schema}, stretch long")
