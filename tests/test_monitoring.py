@@ -131,7 +131,8 @@ def watched(spark, tmp_path_factory):
 
 
 def alerts(watched, period):
-    return {r.metric: (r.value, r.baseline) for r in watched if r.period == period and r.is_drifting}
+    drifting = (row for row in watched if row.period == period and row.is_drifting)
+    return {row.metric: (row.value, row.baseline) for row in drifting}
 
 
 def test_a_month_of_spoiled_bills_is_flagged(watched):
