@@ -17,7 +17,7 @@ SCHEMA = "vec_id long, vector array<long>"
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector, strict=False)), vec_id)
+            (-min(sum(a * b for a, b in zip(query, vector, strict=False)), 2**63 - 1), vec_id)
             for vec_id, vector in candidates
             if vec_id != query_id
         )
@@ -56,7 +56,8 @@ def test_many_blocks_of_odd_vectors_match_brute_force(spark):
     usable += [(500 + n, [90, 0, 0, 0, 0, 1]) for n in range(200)]
     usable += [(-10, [0] * 6), (800, []), (810, [3, -4]), (20, [1] * 9), usable[30], usable[7]]
     usable += [(820, [0] * 7 + [2**31, 1]), (830, [0] * 7 + [2**31 - 1, 3])]
-    unusable = [(900, None), (910, [1, None]), (None, [999] * 6), (920, [2**62])]
+    usable += [(840, [0] * 9 + [2**62]), (850, [0] * 9 + [2**40]), (860, [0] * 9 + [1])]
+    unusable = [(900, None), (910, [1, None]), (None, [999] * 6)]
     vectors = documents(spark, usable + unusable, SCHEMA)
     found = top_k_inner_products(
         vectors.where("vec_id % 10 = 0"), vectors, 5, block_candidates=60, block_queries=25

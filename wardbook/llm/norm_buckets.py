@@ -27,6 +27,7 @@ FOCUS_COORDINATES = 4
 SLACK = 1e-6
 NO_SCORE = np.iinfo(np.int64).min
 
+_MAX_SCORE = 2**63 - 1
 _QUERIES_AT_ONCE = 256
 
 # Indexes of queries, indexes of candidates, and their scores.
@@ -63,10 +64,12 @@ def search(
 
 
 def products(queries: Block, candidates: Block) -> np.ndarray:
-    """Every query's exact inner product with every candidate."""
+    """Every query's exact inner product with every candidate, held within 64 bits."""
     # Doubles multiply many times faster, and are exact while no sum can pass 2^53.
-    kind = np.float64 if queries.norms.max() * candidates.norms.max(initial=0) < 2**52 else np.int64
-    return (queries.values.astype(kind) @ candidates.values.astype(kind).T).astype(np.int64)
+    bound = queries.norms.max() * candidates.norms.max(initial=0)
+    kind = np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
+    scores = queries.values.astype(kind) @ candidates.values.astype(kind).T
+    return (scores.clip(-_MAX_SCORE, _MAX_SCORE) if kind is object else scores).astype(np.int64)
 
 
 def _buckets(candidates: Block) -> Iterator[Block]:

@@ -24,8 +24,6 @@ BLOCK_QUERIES = 16_384
 
 # Queries are routed by the lengths at this many evenly spaced blocks at most.
 _ROUTING_STEPS = 1024
-# Up to this length, every inner product fits a 64-bit integer.
-_MAX_NORM = 3e9
 _HITS = pa.schema(dict.fromkeys(("query", "query_id", "vec_id", "score"), pa.int64()))
 
 
@@ -53,8 +51,7 @@ def top_k_inner_products(
     Both frames hold integer vectors. Ties go to the smaller id, and a query never finds a row with
     its own id. Repeated rows count each time, on both sides. A shorter vector is padded with
     zeros, so an empty one scores 0. A row takes no part if its id, its vector or a component is
-    null, or if the vector is so long, over 3e9, that scores would overflow. Other columns are
-    ignored.
+    null. A score beyond 64 bits becomes the nearest that fits. Other columns are ignored.
     """
     ship_library(candidates.sparkSession)
     usable = store(_usable(candidates, id_col, vector_col))
@@ -67,12 +64,12 @@ def top_k_inner_products(
     asking = asking.withColumn("group", F.pmod(F.hash("query"), F.lit(num_groups)))
     tiles = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(num_groups - 1))))
 
-    at_longest = asking.withColumns({"block": F.lit(0), "floor": F.lit(int(NO_SCORE))})
+    at_longest = asking.withColumns({"block": F.lit(0), "floor": F.lit(NO_SCORE)})
     first_hits = store(_search_tiles(at_longest, tiles.where("block = 0"), k))
     kth_best = F.when(F.count("*") == k, F.min("score"))
     floors = first_hits.groupBy("query").agg(kth_best.alias("floor"))
     floored = asking.join(floors, "query", "left").withColumn(
-        "floor", F.coalesce("floor", F.lit(int(NO_SCORE)))
+        "floor", F.coalesce("floor", F.lit(NO_SCORE))
     )
     later_hits = _search_tiles(_routed(floored, blocks), tiles.where("block > 0"), k)
 
@@ -91,7 +88,7 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.monotonically_increasing_id().alias("number"),
     )
     norm = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
-    return typed.withColumn("norm", norm).where(F.isnotnull("id") & (F.col("norm") <= _MAX_NORM))
+    return typed.withColumn("norm", norm).where("id IS NOT NULL AND norm IS NOT NULL")
 
 
 def _routed(queries: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def _routed(queries: DataFrame, blocks: DataFrame) -> DataFrame:
     stride = last_block // _ROUTING_STEPS + 1
     steps = blocks.groupBy(F.expr(f"block div {stride}")).agg(F.max("norm"), F.max("block"))
     ascending = sorted(steps.collect(), reverse=True)
-    norms = long_array(math.ceil(norm * (1 + SLACK)) for _, norm, _ in ascending)
+    norms = F.lit([norm * (1 + SLACK) for _, norm, _ in ascending]).cast("array<double>")
     too_short = count_below(norms, F.col("floor") / F.greatest("norm", F.lit(1.0)))
     reach = long_array([*(block for _, _, block in ascending), 0])[too_short].cast("int")
     return queries.where(reach > 0).withColumn("block", F.explode(F.sequence(F.lit(1), reach)))
