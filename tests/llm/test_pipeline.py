@@ -29,9 +29,9 @@ def test_planted_faults_are_caught_stage_by_stage(spark, small_dir):
     rows = [(1000 + row.doc_id, row.text) for row in good.orderBy(F.desc("n_chars")).collect()]
     (original, text), words = rows[0], rows[0][1].split()
     own_words = " ".join(reversed(words))
-    # The junk is deliberately corrupted text, made up for the test.
-    planted = [(JUNK, "### ".join(words)), (COPY, f"{text} ")]
-    planted.append((QUOTING, f"{own_words} {text[:900]}"))
+    # Text corrupted for the test, in the manner of the labelled junk that the classifier has seen.
+    junk = " ".join(word + 3 * "#$%&*"[place % 5] for place, word in enumerate(words))
+    planted = [(JUNK, junk), (COPY, f"{text} "), (QUOTING, f"{own_words} {text[:900]}")]
     docs = documents(
         spark,
         [
