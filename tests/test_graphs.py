@@ -12,6 +12,7 @@ from tests import made_up
 from tests.support import assert_rows, plain_rows
 from wardbook.care.queries import doctor_flow_rank, patient_match_candidates
 from wardbook.functions.text import WHITE_SPACE
+from wardbook.operators import graphs
 from wardbook.operators.graphs import connected_components, pagerank
 from wardbook.operators.similarity import one_edit_apart
 
@@ -45,7 +46,8 @@ def exact_pagerank(weights):
     ],
     ids=["one edge", "chain, dead end and trap"],
 )
-def test_pagerank_is_within_its_tolerance(spark, weights):
+def test_pagerank_is_within_its_tolerance(spark, monkeypatch, weights):
+    monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 2)
     rows = [(*edge, weight) for edge, weight in weights.items()]
     edges = spark.createDataFrame(rows, "source int, target int, weight bigint")
     scores = dict(pagerank(edges).collect())

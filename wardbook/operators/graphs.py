@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.frames import require_values
+from wardbook.operators.frames import require_values, union_all
 from wardbook.operators.joins import lookup, salted_lookup
 from wardbook.sources.storage import materialize, materialize_measured, pass_folders
 
+# The outgoing edges of a hub are dealt to slices of about this many, and its score is sent to each.
+EDGES_PER_SLICE = 100_000
+
 _STEPS_PER_PASS = 6
 # A hub's score is a sum of very many terms, and wavers by up to this share however long one waits.
 _ROUNDING_NOISE = 1e-10
@@ -89,7 +92,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     value. That is the stopping rule, so there is no limit on the number of steps.
     """
     flows = materialize(_flow_shares(edges))
-    scores = flows.where("is_anchor").selectExpr("target AS node", "1D AS score")
+    scores = flows.where("is_anchor").selectExpr("target AS node", "1D AS score", "slices")
     base, folders = 1 - damping, pass_folders(edges.sparkSession)
     while True:
         for _ in range(_STEPS_PER_PASS):
@@ -115,25 +118,37 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 def _flow_shares(edges: DataFrame) -> DataFrame:
     """Each edge's share of its source's outflow, plus an empty anchor loop on every node.
 
-    The anchor keeps a node without incoming edges in each step, and carries its previous score.
+    The anchor keeps a node without incoming edges in each step, and carries its previous score and
+    its number of `slices`.
     """
     ends = edges.selectExpr("source", "weight").union(edges.selectExpr("target", "0"))
-    outflow = require_values(ends, "source").groupBy("source").agg(F.sum("weight").alias("outflow"))
+    outflow = (
+        require_values(ends, "source")
+        .groupBy("source")
+        .agg(F.expr("sum(weight) AS outflow"), F.expr(f"ceil(count(*) / {EDGES_PER_SLICE}) slices"))
+    )
     shares = salted_lookup(edges, outflow, "source").selectExpr(
-        "source", "target", "weight / outflow AS share", "false AS is_anchor", "false AS dead_end"
+        "*", "weight / outflow AS share", "false AS is_anchor"
+    )
+    anchors = outflow.selectExpr("*", "source AS target", "0D AS share", "true AS is_anchor")
+    return union_all([shares, anchors]).selectExpr(
+        *("source", "target", "share", "is_anchor", "slices"),
+        "outflow = 0 AND is_anchor AS dead_end",
+        "pmod(hash(target), slices) AS slice",
     )
-    return shares.union(outflow.selectExpr("source", "source", "0D", "true", "outflow = 0"))
 
 
 def _pagerank_step(flows: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
     # A shuffled join lets all steps of a pass share one shuffle of the edges.
-    senders = scores.selectExpr("node AS source", "score").hint("shuffle_hash")
+    every_slice = "explode(sequence(0, slices - 1)) AS slice"
+    senders = scores.selectExpr("node AS source", "score", every_slice).hint("shuffle_hash")
     return (
-        lookup(flows, senders, "source", "inner")
+        lookup(flows, senders, ["source", "slice"], "inner")
         .groupBy(F.expr("target AS node"))
         .agg(
             F.expr(f"{base!r}D + {damping!r}D * sum(share * score) AS score"),
             F.expr("max(score) FILTER (WHERE is_anchor) AS previous"),
+            F.expr("max(slices) FILTER (WHERE is_anchor) AS slices"),
             F.expr("bool_or(dead_end) AS is_dead_end"),
         )
     )
