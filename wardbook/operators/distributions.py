@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.frames import require_values
 from wardbook.operators.joins import lookup, with_every
-from wardbook.operators.quantiles import ANY_NUMBERS, percentiles_of_counts
+from wardbook.operators.quantiles import ANY_NUMBERS, FEW_VALUES, percentiles_of_counts
 
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 # A value this close to a fence is on it, whichever way the fence was rounded.
 FENCE_TOLERANCE = 1e-6
 
+_QUARTILES = {"q1": 25, "median": 50, "q3": 75}
+
 
 def crosstab(rows: DataFrame, down: str, across: str, count: str) -> DataFrame:
     """Rows per pair of labels in long form, with 0 where two occurring labels never meet."""
@@ -64,17 +66,20 @@ def histogram(counts: DataFrame, bins: int) -> DataFrame:
 
 def quartile_fences(counts: DataFrame, by: str, search: Sequence[int] = ANY_NUMBERS) -> DataFrame:
     """Per group the exact `q1`, `median` and `q3`, with `fence_lo` and `fence_hi` for outliers."""
-    percents = {"q1": 25, "median": 50, "q3": 75}
     quartiles = (
-        percentiles_of_counts(counts, list(percents.values()), [by], search)
+        percentiles_of_counts(counts, list(_QUARTILES.values()), [by], search)
         .groupBy(by)
         .agg(
             *(
                 F.expr(f"max(percentile) FILTER (WHERE percent = {percent}) AS {name}")
-                for name, percent in percents.items()
+                for name, percent in _QUARTILES.items()
             )
         )
     )
+    return _with_fences(quartiles)
+
+
+def _with_fences(quartiles: DataFrame) -> DataFrame:
     reach = f"({WHISKER_REACH}D * (q3 - q1) + {FENCE_TOLERANCE})"
     return quartiles.selectExpr("*", f"q1 - {reach} AS fence_lo", f"q3 + {reach} AS fence_hi")
 
@@ -85,17 +90,22 @@ def box_plot(counts: DataFrame, by: str, search: Sequence[int] = ANY_NUMBERS) ->
     A whisker ends at the furthest value inside its fence, but never inside the box.
     """
     inside = "value BETWEEN fence_lo AND fence_hi"
-    return (
-        lookup(counts, quartile_fences(counts, by, search), by, "inner")
-        .groupBy(by)
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(value * n) / sum(n) AS mean"),
-            F.expr("max(q1) AS q1"),
-            F.expr("max(median) AS median"),
-            F.expr("max(q3) AS q3"),
-            F.expr(f"least(min(value) FILTER (WHERE {inside}), max(q1)) AS whisker_lo"),
-            F.expr(f"greatest(max(value) FILTER (WHERE {inside}), max(q3)) AS whisker_hi"),
-            F.expr(f"sum(if({inside}, 0, n)) AS n_outliers"),
+    if search == FEW_VALUES:
+        # A group's few values fit in one task, which spares the search and the join.
+        quartiles = (
+            f"percentile(value, {percent / 100}, n) OVER (PARTITION BY `{by}`) AS {name}"
+            for name, percent in _QUARTILES.items()
         )
+        fenced = _with_fences(require_values(counts, by).selectExpr("*", *quartiles))
+    else:
+        fenced = lookup(counts, quartile_fences(counts, by, search), by, "inner")
+    return fenced.groupBy(by).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(value * n) / sum(n) AS mean"),
+        F.expr("max(q1) AS q1"),
+        F.expr("max(median) AS median"),
+        F.expr("max(q3) AS q3"),
+        F.expr(f"least(min(value) FILTER (WHERE {inside}), max(q1)) AS whisker_lo"),
+        F.expr(f"greatest(max(value) FILTER (WHERE {inside}), max(q3)) AS whisker_hi"),
+        F.expr(f"sum(if({inside}, 0, n)) AS n_outliers"),
     )

@@ -70,5 +70,4 @@ def age_by_gender(bills: DataFrame, patients: DataFrame, as_of: date) -> DataFra
     shown = ["age", "gender"]
     people = first_per_key(require_values(people, shown), "patient_id", shown)
     billed = people.join(bills.select("patient_id").distinct(), "patient_id")
-    counts = materialize(value_counts(billed, "age", ["gender"]))
-    return box_plot(counts, "gender", FEW_VALUES).drop("mean")
+    return box_plot(value_counts(billed, "age", ["gender"]), "gender", FEW_VALUES).drop("mean")
