@@ -197,7 +197,7 @@ class JdbcWarehouse(Warehouse):
             return self.count(name), None
         total = f"SUM({self._quote}{column}{self._quote}) AS total"
         count, total = self._load(query=f"SELECT COUNT(*) AS n, {total} FROM {name}").first()
-        return int(count), total
+        return int(count), None if total is None else float(total)
 
     def _load(self, **options: str) -> DataFrame:
         return self.spark.read.load(format="jdbc", **self._options, **options)
