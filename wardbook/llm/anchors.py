@@ -12,6 +12,7 @@ MapReduce", 2014.
 from __future__ import annotations
 
 import json
+import math
 from functools import reduce
 from itertools import combinations
 from operator import xor
@@ -23,6 +24,7 @@ COVERING_RADIUS = 1
 
 _CODE_BITS = range(1, 64)
 _CHECKS = 6
+_ROWS_PER_TASK = 10_000_000
 
 
 def _syndrome(fingerprint: Column) -> Column:
@@ -48,11 +50,16 @@ def flips_by_syndrome(reach: int) -> list[list[int]]:
     return flips
 
 
-def _at_anchors(fingerprints: DataFrame, reach: int, name: str) -> DataFrame:
-    """Each fingerprint, as `name`, once for every `anchor` within `reach` bits."""
+def _at_anchors(fingerprints: DataFrame, count: int, reach: int, name: str) -> DataFrame:
+    """Each of `count` fingerprints, as `name`, once for every `anchor` within `reach` bits."""
+    table = flips_by_syndrome(reach)
+    if (copies := len(table[1])) > 1:
+        # Spark would size these tasks by their input, which is tiny beside what they write.
+        cores = fingerprints.sparkSession.sparkContext.defaultParallelism
+        num_tasks = max(math.ceil(count * copies / _ROWS_PER_TASK), cores)
+        fingerprints = fingerprints.repartition(num_tasks)
     fingerprint = F.col("fingerprint")
-    table = F.from_json(F.lit(json.dumps(flips_by_syndrome(reach))), "array<array<long>>")
-    flips = table[_syndrome(fingerprint)]
+    flips = F.from_json(F.lit(json.dumps(table)), "array<array<long>>")[_syndrome(fingerprint)]
     flipped = fingerprints.select(fingerprint, F.explode(flips).alias("flip"))
     anchor = fingerprint.bitwiseXOR(F.col("flip")).bitwiseAND(-2)
     return flipped.select(anchor.alias("anchor"), fingerprint.alias(name))
@@ -70,9 +77,9 @@ def close_pairs(
     two partners has an anchor too. That finds the same pairs, some more than once, with 63 rows a
     fingerprint at distance 2 and 684 at 3, but compares more of them at a crowded anchor.
     """
-    shared = max_distance // 2 if meet_halfway else 0
-    residents = _at_anchors(fingerprints, COVERING_RADIUS + shared, "low")
-    visitors = _at_anchors(fingerprints, COVERING_RADIUS + max_distance - shared, "high")
+    count, shared = fingerprints.count(), max_distance // 2 if meet_halfway else 0
+    residents = _at_anchors(fingerprints, count, COVERING_RADIUS + shared, "low")
+    visitors = _at_anchors(fingerprints, count, COVERING_RADIUS + max_distance - shared, "high")
     # Hashing the residents spares the visitors, by far the larger side, a sort.
     return (
         visitors.join(residents.hint("shuffle_hash"), "anchor")

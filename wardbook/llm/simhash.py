@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from wardbook.llm.anchors import close_pairs
 from wardbook.llm.shipping import ship_library
-from wardbook.llm.steps import shuffle_partitions, store, utf8, whole_rows
+from wardbook.llm.steps import store, utf8, whole_rows
 from wardbook.operators.graphs import connected_components
 from wardbook.operators.joins import salted_lookup
 
@@ -108,9 +108,7 @@ def _fingerprinted(
 
 def _members(rows: DataFrame, max_distance: int, meet_halfway: bool) -> DataFrame:
     """The rows with the smallest fingerprint of their component as `root`."""
-    # Each node turns into hundreds of rows, so even a small table of them is kept in many parts.
-    spread = rows.select("fingerprint").distinct().repartition(shuffle_partitions(rows))
-    nodes = store(spread)
+    nodes = store(rows.select("fingerprint").distinct())
     roots = connected_components(store(close_pairs(nodes, max_distance, meet_halfway)))
     rooted = salted_lookup(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     return store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
