@@ -60,7 +60,7 @@ def test_planted_passages_among_odd_documents(spark):
     assert found[200].text == "" and found[201].text == "new "
 
 
-@pytest.mark.parametrize("max_bucket", [MAX_BUCKET, 150], ids=["sorted", "partly crowded"])
+@pytest.mark.parametrize("max_bucket", [MAX_BUCKET, 20, 0])
 def test_texts_of_two_words_where_neighbours_match_only_in_part(spark, max_bucket):
     rng = random.Random(0)
     rows = [(n % 70, " ".join(rng.choices("ab", k=rng.randint(0, 60)))) for n in range(80)]

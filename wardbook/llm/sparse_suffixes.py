@@ -7,8 +7,7 @@ choose the same place, and only the suffixes that start at minimisers need to be
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from functools import cached_property
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +31,15 @@ class Minimisers:
     def __init__(self, min_words: int) -> None:
         self.min_words = min_words
         self.seed_words = max(1, min_words // 4)
-
-    @cached_property
-    def _multipliers(self) -> np.ndarray:
-        """Odd numbers that hash a run of codes by a dot product, which wraps around."""
-        numbers = [xxh64_intdigest(b"", place) | 1 for place in range(self.min_words)]
-        return np.array(numbers, np.uint64).view(np.int64)
-
-    def _hash_runs(self, codes: np.ndarray, length: int) -> np.ndarray:
-        return np.correlate(codes.astype(np.int64), self._multipliers[:length])
+        # Odd numbers that hash a seed's codes by a dot product, which wraps around.
+        numbers = [xxh64_intdigest(b"", place) | 1 for place in range(self.seed_words)]
+        self._multipliers = np.array(numbers, np.uint64).view(np.int64)
 
     def choose(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each minimiser's seed hash and position, and the bounds of the stretches choosing it."""
         if len(codes) < self.min_words:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
-        seeds = self._hash_runs(codes, self.seed_words)
+        seeds = np.correlate(codes.astype(np.int64), self._multipliers)
         stretches = sliding_window_view(seeds, self.min_words - self.seed_words + 1)
         chosen = np.arange(len(stretches))
         for at in range(0, len(stretches), _STRETCHES_AT_ONCE):
@@ -58,23 +51,17 @@ class Minimisers:
         positions = chosen[bounds[:-1]]
         return seeds[positions], positions, bounds
 
-    def suffixes(self, codes: np.ndarray, is_crowded: Mapping[int, bool]) -> Iterator[tuple]:
-        """Rows of seed, position, left, right and stretch, for the seeds in `is_crowded`.
+    def suffixes(self, codes: np.ndarray, wanted: Container[int]) -> Iterator[tuple]:
+        """Rows of seed, position, left and right, for the minimisers with a `wanted` seed.
 
         `right` holds the codes of the suffix and `left` those before it, read backwards, as far as
-        the stretches reach that chose it. At a crowded seed, each of those stretches gets a row of
-        its own instead, with its start as the position and just its hash.
+        the stretches reach that chose it.
         """
         seeds, positions, bounds = (values.tolist() for values in self.choose(codes))
         for seed, at, first, stop in zip(seeds, positions, bounds, bounds[1:], strict=False):
-            if seed not in is_crowded:
-                continue
-            end = stop - 1 + self.min_words
-            if is_crowded[seed]:
-                hashes = self._hash_runs(codes[first:end], self.min_words).tolist()
-                yield from ((seed, start, None, None, h) for start, h in enumerate(hashes, first))
-            else:
-                yield seed, at, codes[first:at][::-1].tobytes(), codes[at:end].tobytes(), None
+            if seed in wanted:
+                left, right = codes[first:at][::-1], codes[at : stop - 1 + self.min_words]
+                yield seed, at, left.tobytes(), right.tobytes()
 
 
 def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
@@ -85,8 +72,8 @@ def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     in that order. Sorted by `left`, so are those that agree on some words to the left. Two share
     the stretch that starts `back` words before them if they share both such runs.
 
-    The result has a row per run of stretches: `seed`, `suffix`, `first_doc`, and the words from
-    `start` to `stop` that they cover, counted from the suffix.
+    Each `seed` and `suffix` gets its `matches`: runs of stretches with the same `first_doc`, which
+    cover the words from `start` to `stop`, counted from the suffix.
     """
     seeds, docs = suffixes["seed"].to_numpy(), suffixes["first_doc"].to_numpy()
     right, right_words = _padded(suffixes["right"], min_words)
@@ -110,15 +97,10 @@ def extend_matches(suffixes: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     goes_on[:, 1:-1] = reaches[:, 1:] & reaches[:, :-1] & (first_docs[:, 1:] == first_docs[:, :-1])
     rows, least_back = np.nonzero(reaches & ~goes_on[:, :-1])
     _, most_back = np.nonzero(reaches & ~goes_on[:, 1:])
-    return pa.record_batch(
-        {
-            "seed": seeds[rows],
-            "suffix": suffixes["suffix"].take(rows),
-            "first_doc": first_docs[rows, least_back],
-            "start": -most_back,
-            "stop": min_words - least_back,
-        }
-    )
+    columns = [-most_back, min_words - least_back, first_docs[rows, least_back]]
+    runs = pa.StructArray.from_arrays(columns, ["start", "stop", "first_doc"])
+    matches = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(seeds) + 1)), runs)
+    return suffixes.select(["seed", "suffix"]).append_column("matches", matches)
 
 
 def _padded(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,17 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.segments import in_slices
+from wardbook.llm.segments import NUMBER, in_slices
 from wardbook.llm.shipping import ship_library
 from wardbook.llm.sparse_suffixes import Minimisers, extend_matches, word_codes
-from wardbook.llm.steps import store, utf8, whole_rows, with_field
+from wardbook.llm.steps import shuffle_partitions, store, utf8, whole_rows, with_field
 from wardbook.operators.joins import salted_lookup
 
-# A bucket is sorted in one task, at about 300 bytes a suffix. A seed with more suffixes is
-# crowded: they are extended to whole stretches first, which any task can then match by hash.
+# A seed's distinct suffixes are sorted in one task, at about 300 bytes each. The seed is crowded
+# if they are more than this, or more than a task's even share and not just a few hundred.
 MAX_BUCKET = 50_000
+_SMALL_BUCKET = 256
 
 _TEXT_KEY = ["doc", "text_hash"]
+_SPANS = "array<struct<start: long, stop: long, first_doc: long>>"
 _LAST_DOC = 2**63 - 1
 _WORD_WITH_SPACE = re.compile(rb"\S+\s*")
 _SUFFIXES_AT_ONCE = 20_000
@@ -42,7 +44,6 @@ _SUFFIXES = pa.struct(
         "position": pa.int64(),
         "left": pa.binary(),
         "right": pa.binary(),
-        "stretch": pa.int64(),
     }
 )
 
@@ -94,12 +95,12 @@ def _cut(docs: DataFrame, min_words: int, max_bucket: int, id_col: str, text_col
     texts = keyed.select(*_TEXT_KEY, utf8(text).alias("text"))
 
     seeds = store(_seeds(texts, minimisers))
-    shared = store(_shared_seeds(seeds, max_bucket))
+    shared = store(_shared_seeds(seeds))
     seeded = salted_lookup(texts, shared, _TEXT_KEY, "inner", like=seeds)
     suffixes = store(_suffixes(seeded, minimisers))
-    repeats = store(_repeats(suffixes, store(_matches(suffixes, min_words))))
+    repeats = store(_repeats(suffixes, store(_matches(suffixes, min_words, max_bucket))))
 
-    @F.arrow_udf("text binary, spans array<struct<start: long, stop: long, first_doc: long>>")
+    @F.arrow_udf(f"text binary, spans {_SPANS}")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         spans = [_merge(repeats.as_py() or ()) for repeats in found]
         left = [_without(text.as_py(), gone) for text, gone in zip(texts, spans, strict=True)]
@@ -128,16 +129,12 @@ def _seeds(texts: DataFrame, minimisers: Minimisers) -> DataFrame:
     return texts.mapInArrow(choose, "doc long, text_hash long, seeds array<long>")
 
 
-def _shared_seeds(seeds: DataFrame, max_bucket: int) -> DataFrame:
-    """For each text that has any, its seeds that occur again, and whether they are crowded."""
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """For each text that has any, its seeds that occur again."""
     occurrences = seeds.select(*_TEXT_KEY, F.explode("seeds").alias("seed"))
-    counts = occurrences.groupBy("seed").count().where("count > 1")
-    repeated = store(counts.select("seed", (F.col("count") > max_bucket).alias("is_crowded")))
-    return (
-        salted_lookup(occurrences, repeated, "seed", "inner")
-        .groupBy(_TEXT_KEY)
-        .agg(F.map_from_entries(F.collect_set(F.struct("seed", "is_crowded"))).alias("shared"))
-    )
+    repeated = store(occurrences.groupBy("seed").count().where("count > 1").select("seed"))
+    found = salted_lookup(occurrences, repeated, "seed", "inner")
+    return found.groupBy(_TEXT_KEY).agg(F.collect_set("seed").alias("shared"))
 
 
 def _suffixes(seeded: DataFrame, minimisers: Minimisers) -> DataFrame:
@@ -148,33 +145,49 @@ def _suffixes(seeded: DataFrame, minimisers: Minimisers) -> DataFrame:
             (row["doc"], row["text_hash"], *suffix)
             for batch in in_slices(batches)
             for row in batch.to_pylist()
-            for suffix in minimisers.suffixes(word_codes(row["text"]), dict(row["shared"]))
+            for suffix in minimisers.suffixes(word_codes(row["text"]), set(row["shared"]))
         )
         while some := list(islice(rows, _SUFFIXES_AT_ONCE)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, _SUFFIXES))
 
     schema = "doc long, text_hash long, seed long, position long, left binary, right binary"
-    suffixes = seeded.mapInArrow(cut_out, f"{schema}, stretch long")
-    return suffixes.withColumn("suffix", F.xxhash64("left", "right", "stretch")).drop("stretch")
-
+    return seeded.mapInArrow(cut_out, schema).withColumn("suffix", F.xxhash64("left", "right"))
+
+
+def _matches(suffixes: DataFrame, min_words: int, max_bucket: int) -> DataFrame:
+    """One row per distinct suffix, whose `matches` name the first document to hold each part."""
+    copies = suffixes.groupBy("seed", "suffix", "left", "right")
+    distinct = store(copies.agg(F.min("doc").alias("first_doc")))
+    even_share = max(distinct.count() // shuffle_partitions(distinct), _SMALL_BUCKET)
+    sizes = distinct.groupBy("seed").count()
+    crowded = store(sizes.where(F.col("count") > min(even_share, max_bucket)).select("seed"))
+    if crowded.isEmpty():
+        return _match_in_buckets(distinct, min_words)
+    return _match_in_buckets(salted_lookup(distinct, crowded, "seed", "anti"), min_words).union(
+        _match_by_stretch(store(salted_lookup(distinct, crowded, "seed", "semi")), min_words)
+    )
 
-def _matches(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """For each distinct suffix, the first document to hold each part of it."""
 
+def _match_in_buckets(suffixes: DataFrame, min_words: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (extend_matches(buckets, min_words) for buckets in _whole_buckets(batches))
 
-    first_doc = F.min("doc").alias("first_doc")
-    extended = (
-        suffixes.where("right IS NOT NULL")
-        .groupBy("seed", "suffix", "left", "right")
-        .agg(first_doc)
-        .repartition("seed")
-        .sortWithinPartitions("seed", "right")
-        .mapInArrow(match, "seed long, suffix long, first_doc long, start long, stop long")
+    in_order = suffixes.repartition("seed").sortWithinPartitions("seed", "right")
+    return in_order.mapInArrow(match, f"seed long, suffix long, matches {_SPANS}")
+
+
+def _match_by_stretch(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """The same matches for crowded seeds: each extension is hashed, and any task can match it."""
+    size = NUMBER.itemsize
+    backs = f"sequence({min_words} - length(right) div {size}, length(left) div {size})"
+    words = f"substr(left, 1, back * {size}), substr(right, 1, ({min_words} - back) * {size})"
+    stretches = suffixes.selectExpr("*", f"explode({backs}) AS back").selectExpr(
+        "seed", "suffix", "first_doc", "back", f"xxhash64({words}) AS stretch"
     )
-    crowded = suffixes.where("right IS NULL").groupBy("seed", "suffix").agg(first_doc)
-    return extended.union(crowded.select("*", F.lit(0), F.lit(min_words)))
+    firsts = store(stretches.groupBy("seed", "stretch").agg(F.min("first_doc").alias("first_doc")))
+    match = F.expr(f"(-back AS start, {min_words} - back AS stop, first_doc)")
+    found = salted_lookup(stretches.drop("first_doc"), firsts, ["seed", "stretch"], "inner")
+    return found.groupBy("seed", "suffix").agg(F.collect_list(match).alias("matches"))
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +205,13 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _repeats(suffixes: DataFrame, matches: DataFrame) -> DataFrame:
     """For each text that has any, the overlapping runs of words that an earlier document holds."""
-    repeat = F.expr("(position + start AS start, position + stop AS stop, first_doc)")
+    earlier = "filter(matches, m -> m.first_doc < doc)"
+    placed = "m -> (position + m.start AS start, position + m.stop AS stop, m.first_doc first_doc)"
     return (
         salted_lookup(suffixes.drop("left", "right"), matches, ["seed", "suffix"], "inner")
-        .where("first_doc < doc")
         .groupBy(_TEXT_KEY)
-        .agg(F.collect_set(repeat).alias("repeats"))
+        .agg(F.expr(f"flatten(collect_set(transform({earlier}, {placed}))) AS repeats"))
+        .where("size(repeats) > 0")
     )
 
 
