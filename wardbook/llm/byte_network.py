@@ -35,13 +35,23 @@ _PADDING = 256
 
 def chunks_of(text: bytes) -> np.ndarray:
     """Rows of symbols that cover a text. The last ends with the text; a short text is padded."""
-    symbols = np.full(max(len(text), CHUNK_BYTES), _PADDING, np.uint16)
-    symbols[: len(text)] = np.frombuffer(text, np.uint8)
+    symbols = _symbols(text)
     last = len(symbols) - CHUNK_BYTES
     starts = [*range(0, last, CHUNK_BYTES - OVERLAP_BYTES), last]
     return sliding_window_view(symbols, CHUNK_BYTES)[starts]
 
 
+def _random_chunks(text: bytes, random: np.random.Generator) -> list[np.ndarray]:
+    starts = random.integers(max(len(text) - CHUNK_BYTES, 0) + 1, size=_CHUNKS_PER_TEXT)
+    return [_symbols(text[start : start + CHUNK_BYTES]) for start in starts]
+
+
+def _symbols(text: bytes) -> np.ndarray:
+    symbols = np.full(max(len(text), CHUNK_BYTES), _PADDING, np.uint16)
+    symbols[: len(text)] = np.frombuffer(text, np.uint8)
+    return symbols
+
+
 @dataclass(frozen=True)
 class ByteNetwork:
     """The weights, from the input to the output."""
@@ -82,16 +92,13 @@ class ByteNetwork:
         network = cls.untrained(random)
         if not texts:
             return network
-        per_text = [chunks_of(text) for text in texts]
-        counts = np.array([len(chunks) for chunks in per_text])
-        firsts, chunks, targets = np.cumsum(counts) - counts, np.vstack(per_text), np.array(labels)
         weights = list(vars(network).values())
         moments = [np.zeros((2, *weight.shape)) for weight in weights]
         for step in range(1, steps + 1):
-            drawn = random.integers(len(texts), size=(_TEXTS_PER_STEP, 1))
-            within = random.integers(counts[drawn], size=(_TEXTS_PER_STEP, _CHUNKS_PER_TEXT))
-            noise = random.standard_normal((within.size, NUM_FILTERS))
-            slopes = network.gradients(chunks[firsts[drawn] + within], targets[drawn[:, 0]], noise)
+            drawn = random.integers(len(texts), size=_TEXTS_PER_STEP)
+            chunks = np.array([_random_chunks(texts[index], random) for index in drawn])
+            noise = random.standard_normal((_TEXTS_PER_STEP * _CHUNKS_PER_TEXT, NUM_FILTERS))
+            slopes = network.gradients(chunks, np.array([labels[index] for index in drawn]), noise)
             pace = (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for weight, gradient, (mean, square), rate in zip(
                 weights, slopes, moments, _LEARNING_RATES, strict=True
