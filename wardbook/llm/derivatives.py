@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.llm import warc
+from wardbook.llm.shipping import ship_library
 from wardbook.llm.warc import Record
 from wardbook.llm.web_pages import page_of, parse_response
 
@@ -76,6 +77,7 @@ def derive(records: DataFrame) -> DataFrame:
     Pages of any length are converted whole. Repeated responses give repeated derivatives, and
     other columns are ignored.
     """
+    ship_library(records.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources = warc.from_batches(batches)
@@ -86,4 +88,4 @@ def derive(records: DataFrame) -> DataFrame:
 
 def build_derivatives(spark: SparkSession, crawl: str, output: str) -> int:
     """Write the derivatives of a crawl's files to a new folder, and return how many there are."""
-    return warc.write_warc(derive(warc.read_warc(spark, crawl)), output)
+    return warc.rewrite_warc(spark, crawl, derivatives_of, output)

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
+from itertools import chain, pairwise
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -17,8 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.files import open_file, publish, unused_folder
+from wardbook.llm.shipping import ship_library
 
 RECORD_SCHEMA = "headers array<struct<name: string, value: string>>, block binary"
+# The fastest. Records are small and packed one by one, so higher levels gain little.
+GZIP_LEVEL = 1
 
 # By custom, a crawl's metadata and plain text go to files with extensions of their own.
 _EXTENSIONS = {"metadata": "warc.wat.gz", "conversion": "warc.wet.gz"}
@@ -88,12 +92,15 @@ def serialize(record: Record) -> bytes:
 
 
 def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
-    """The records in Arrow batches. Nulls are left out of the headers, and a null block is empty."""
+    """The records in Arrow batches. Null headers are left out, and a null block is empty."""
     for batch in batches:
-        for headers, block in zip(batch["headers"], batch["block"], strict=True):
-            columns = headers.values.flatten() if headers.is_valid else ()
-            fields = zip(*(column.to_numpy(zero_copy_only=False) for column in columns), strict=True)
-            yield Record([field for field in fields if None not in field], block.as_py() or b"")
+        columns = batch["headers"].values.flatten()
+        names, values = (texts.to_numpy(zero_copy_only=False) for texts in columns)
+        fields = list(zip(names, values, strict=True))
+        bounds = pairwise(batch["headers"].offsets.to_pylist())
+        for (start, stop), block in zip(bounds, batch["block"], strict=True):
+            headers = [field for field in fields[start:stop] if None not in field]
+            yield Record(headers, block.as_py() or b"")
 
 
 def to_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
@@ -115,40 +122,69 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Files are spread over tasks and streamed, so memory holds a batch of records, not a file.
     """
+    return _files(spark, path).mapInArrow(lambda files: to_batches(_read(files)), RECORD_SCHEMA)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            with open_file(uri) as file:
-                is_gzip = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
-                file.seek(0)
-                stream = pa.CompressedInputStream(file, "gzip") if is_gzip else file
-                try:
-                    yield from to_batches(parse_records(io.BufferedReader(stream, 1 << 20)))
-                except (ValueError, OSError) as error:
-                    raise ValueError(f"cannot read {uri}: {error}") from error
 
-    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS uri")
-    return files.mapInArrow(read, RECORD_SCHEMA)
-
-
-def write_warc(records: DataFrame, path: str, level: int = 1) -> int:
+def write_warc(records: DataFrame, path: str, level: int = GZIP_LEVEL) -> int:
     """Write records to a new folder, each gzipped on its own, and return how many there were.
 
     Each task writes a `.warc.wat.gz` for its metadata records, a `.warc.wet.gz` for its
     conversions and a `.warc.gz` for the others. Columns other than a record's are ignored.
     """
-    folder = unused_folder(records.sparkSession, path)
+    return _write(records.select("headers", "block"), from_batches, path, level)
+
+
+def rewrite_warc(
+    spark: SparkSession,
+    path: str,
+    convert: Callable[[Record], Iterable[Record]],
+    new_path: str,
+    level: int = GZIP_LEVEL,
+) -> int:
+    """Read, convert and write records within each task, so that they never pass through the JVM."""
+
+    def converted(files: Iterable[pa.RecordBatch]) -> Iterator[Record]:
+        return chain.from_iterable(map(convert, _read(files)))
+
+    return _write(_files(spark, path), converted, new_path, level)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    ship_library(spark)
+    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS uri")
+
+
+def _read(files: Iterable[pa.RecordBatch]) -> Iterator[Record]:
+    for uri in chain.from_iterable(batch["uri"].to_pylist() for batch in files):
+        with open_file(uri) as file:
+            is_gzip = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
+            file.seek(0)
+            stream = pa.CompressedInputStream(file, "gzip") if is_gzip else file
+            try:
+                yield from parse_records(io.BufferedReader(stream, 1 << 20))
+            except (ValueError, OSError) as error:
+                raise ValueError(f"cannot read {uri}: {error}") from error
+
+
+def _write(
+    rows: DataFrame,
+    records_of: Callable[[Iterable[pa.RecordBatch]], Iterable[Record]],
+    path: str,
+    level: int,
+) -> int:
+    ship_library(rows.sparkSession)
+    folder = unused_folder(rows.sparkSession, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, files = 0, {}
         with ExitStack() as open_files:
-            for count, record in enumerate(from_batches(batches), 1):
+            for record in records_of(batches):
                 extension = _EXTENSIONS.get(by_name(record.headers).get("warc-type"), "warc.gz")
                 if extension not in files:
                     name = f"part-{TaskContext.get().partitionId():07d}.{extension}"
                     files[extension] = open_files.enter_context(publish(folder, name))
                 files[extension].write(zlib.compress(serialize(record), level, _GZIP_FORMAT))
+                count += 1
         yield pa.record_batch({"count": [count]})
 
-    counts = records.select("headers", "block").mapInArrow(write, "count long")
-    return counts.agg(F.sum("count")).first()[0] or 0
+    return rows.mapInArrow(write, "count long").agg(F.sum("count")).first()[0] or 0

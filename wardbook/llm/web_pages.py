@@ -74,7 +74,7 @@ def page_of(response: Response) -> Page | None:
             body = zlib.decompress(body, _ZLIB_OR_GZIP)
         except zlib.error:
             return None
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, _DECLARATION_BYTES)
+    declared = _CHARSET.search(content_type.encode() + b";" + body[:_DECLARATION_BYTES])
     try:
         content = body.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
@@ -112,4 +112,6 @@ def parse_html(html: str) -> Page:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(unescape(text).split())
+    text = unescape(text)
+    has_single_spaces = text.isprintable() and "  " not in text
+    return text.strip() if has_single_spaces else " ".join(text.split())
