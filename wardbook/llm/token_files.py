@@ -29,9 +29,9 @@ from wardbook.operators.frames import estimated_bytes
 from wardbook.operators.joins import salted_lookup
 from wardbook.sources.storage import write_parquet
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 # A task encodes each distinct word once, so tasks with less input than this repeat much work.
-_TASK_BYTES = 32 << 20
+_TASK_BYTES = 16 << 20
 
 
 def write_token_files(
