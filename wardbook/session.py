@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A refresh generates several hundred classes, and the default cache keeps only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds JARs to its session. With a class loader per session, compiling generated code
+    # asks over the network for every class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
