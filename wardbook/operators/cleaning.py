@@ -30,7 +30,6 @@ from wardbook.operators.quantiles import (
     mode_of_counts,
     value_counts,
 )
-from wardbook.sources.storage import materialize, scratch_folder
 
 KEPT, SPARSE, INCOMPLETE = "kept", "sparse", "incomplete"
 
@@ -153,10 +152,13 @@ def settle(
     if not series:
         return [recipe for _, recipe in tables]
 
-    with scratch_folder(cells[0].sparkSession, "counts") as folder:
-        counts = materialize(value_counts(union_all(cells), "cell", ["series"]), f"{folder}/rows")
-        wanted = {number for number, (*_, is_median) in enumerate(series) if is_median}
+    wanted = {number for number, (*_, is_median) in enumerate(series) if is_median}
+    # The counts keep their lineage, so those of a lost executor are simply taken again.
+    counts = value_counts(union_all(cells), "cell", ["series"]).persist()
+    try:
         medians, modes = medians_and_modes(counts, wanted)
+    finally:
+        counts.unpersist()
     fills = [dict(recipe.fills) for _, recipe in tables]
     for number, (index, name, kind, is_median) in enumerate(series):
         value = (medians if is_median else modes).get(number)

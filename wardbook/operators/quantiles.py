@@ -139,7 +139,7 @@ def medians_and_modes(
 ) -> tuple[dict[int, float], dict[int, float]]:
     """The exact median of some, and the mode of all, of a few numbered series, worked out now.
 
-    `counts` are stored `value_counts` of doubles by `series`. All series share each step, and a
+    `counts` are cached `value_counts` of doubles by `series`. All series share each step, and a
     step collects a bounded number of bands. A series without values is in neither result.
     """
     coarse = _bands(counts, F.col("series"), F.expr(_band(_COARSE_RESOLUTION)))
