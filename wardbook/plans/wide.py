@@ -10,7 +10,6 @@ other functions carry the number of `copies` that a row would have in it.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -53,11 +52,15 @@ def with_doctors(visits: DataFrame, tables: Dataset) -> DataFrame:
     return salted_left_join(visits, details, "doctor_id", like, match_nulls=True)
 
 
-def with_patients(bills: DataFrame, tables: Dataset) -> DataFrame:
-    """Add name, birth date and gender, once per register row with the patient's id."""
+def with_patients(bills: DataFrame, tables: Dataset, like: DataFrame | None = None) -> DataFrame:
+    """Add name, birth date and gender, once per register row with the patient's id.
+
+    Hot patients are looked for in `like`, by default in the bills as they are stored.
+    """
+    like = tables.stored.billing if like is None else like
     details = _with_prefixed_names(tables.patients, "patient")
     details = details.select("patient_id", *PATIENT_COLUMNS)
-    return salted_left_join(bills, details, "patient_id", like=tables.stored.billing)
+    return salted_left_join(bills, details, "patient_id", like)
 
 
 def with_treatments(bills: DataFrame, tables: Dataset) -> DataFrame:
@@ -106,9 +109,11 @@ def analysis_table(tables: Dataset, as_of: date) -> DataFrame:
 
 
 def _detailed_bills(tables: Dataset) -> DataFrame:
-    """Bills are stored with their treatments, since a repeated one makes its patient a hot key."""
-    treated = materialize(with_treatments(tables.billing, tables))
-    return with_patients(treated, replace(tables, billing=treated, raw=None))
+    """A repeated treatment makes its patient a hot key, so those are sought in the joined ids."""
+    billed = tables.stored.billing.select("patient_id", "treatment_id")
+    treated = tables.treatments.select("treatment_id")
+    joined_ids = salted_left_join(billed, treated, "treatment_id", like=billed)
+    return with_patients(with_treatments(tables.billing, tables), tables, like=joined_ids)
 
 
 def billed_visits(tables: Dataset) -> DataFrame:
