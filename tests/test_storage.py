@@ -11,6 +11,7 @@ from tests.support import assert_rows, settings_applied
 from wardbook.sources import storage
 from wardbook.sources.batches import BatchLog, KeyedTable, TieredLog
 from wardbook.sources.warehouse import (
+    CatalogWarehouse,
     JdbcWarehouse,
     MissingTableError,
     ParquetWarehouse,
@@ -42,6 +43,38 @@ def test_a_table_is_replaced_with_its_schema_and_keeps_every_value(spark, wareho
     assert_rows(warehouse.read("things"), rows)
 
 
+def test_rows_that_cannot_be_computed_leave_the_stored_table_alone(spark, warehouse):
+    warehouse.replace("kept", spark.range(2))
+    with pytest.raises(PySparkException):
+        warehouse.replace("kept", failing_rows(spark))
+    assert_rows(warehouse.read("kept"), [(0,), (1,)])
+
+
+def test_a_table_can_be_replaced_by_rows_made_from_it(spark, warehouse):
+    warehouse.replace("grown", spark.range(2))
+    warehouse.replace("grown", warehouse.read("grown").selectExpr("id + 10 AS id"))
+    assert_rows(warehouse.read("grown"), [(10,), (11,)])
+
+
+def test_a_catalog_table_outlives_a_stopped_swap(spark):
+    warehouse, rename = CatalogWarehouse(spark, "default"), CatalogWarehouse._rename
+    with pytest.raises(MissingTableError):
+        warehouse.read("swapped")
+    warehouse.replace("swapped", spark.range(1))
+
+    def rename_and_stop(*args):
+        rename(*args)
+        raise OSError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(CatalogWarehouse, "_rename", rename_and_stop)
+        warehouse.replace("swapped", spark.range(9))
+    assert_rows(warehouse.read("swapped"), [(0,)])
+    warehouse.replace("swapped", spark.range(2))
+    assert_rows(warehouse.read("swapped"), [(0,), (1,)])
+    assert len(warehouse.replaced_versions("swapped")) == 1
+
+
 def test_a_database_is_read_over_several_connections(spark):
     database = JdbcWarehouse.embedded(spark)
     database.replace("things", spark.range(100).selectExpr("string(id) AS name", "id / 3 AS size"))

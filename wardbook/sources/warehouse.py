@@ -57,6 +57,11 @@ class Warehouse(ABC):
         return Dataset.build(lambda source: tables[WAREHOUSE_NAMES[source]])
 
 
+def _new_version() -> str:
+    """A unique name that sorts after all earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}_{uuid.uuid4().hex[:8]}"
+
+
 class ParquetWarehouse(Warehouse):
     """One Parquet folder per table under a root folder.
 
@@ -92,7 +97,7 @@ class ParquetWarehouse(Warehouse):
         if not storage.is_committed(self.spark, path):
             storage.write_parquet(rows, path, mode="overwrite")
             return
-        version = f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+        version = f"{name}/{_new_version()}"
         storage.write_parquet(rows, f"{self.root}/_incoming/{version}")
         storage.move(self.spark, path, f"{self.root}/_replaced/{version}")
         storage.move(self.spark, f"{self.root}/_incoming/{version}", path)
@@ -111,23 +116,47 @@ class ParquetWarehouse(Warehouse):
 
 
 class CatalogWarehouse(Warehouse):
-    """Managed tables in an existing database of the session's catalog."""
+    """Managed tables in an existing database of the session's catalog.
+
+    A table is written under another name and renamed once it is whole, so the last good version
+    can be read whatever fails. Earlier versions stay as `<name>__replaced_*` until a retention job
+    drops them. There must be one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         super().__init__(spark)
         self.database = database
 
+    def replaced_versions(self, name: str) -> list[str]:
+        """The full names of a table's earlier versions, oldest first."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{name}__replaced_*'")
+        return sorted(f"{self.database}.{row.tableName}" for row in listed.collect())
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{self.database}.{name}", mode="overwrite")
+        table, version = f"{self.database}.{name}", _new_version()
+        rows.write.saveAsTable(f"{table}__incoming_{version}")
+        if self.spark.catalog.tableExists(table):
+            self._rename(table, f"{table}__replaced_{version}")
+        self._rename(f"{table}__incoming_{version}", table)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        table = f"{self.database}.{name}"
+        if not self.spark.catalog.tableExists(table):
+            table = max(self.replaced_versions(name), default=None)
+        if table is None:
+            raise MissingTableError(f"no complete table {name!r} in {self.database}")
+        return self.spark.table(table)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")
 
 
 class JdbcWarehouse(Warehouse):
     """Tables in a SQL database, each written and read over at most `connections` at a time.
 
-    `options` go to Spark's JDBC source unchanged, for example `user` and `password`.
+    Rows are computed into the shared folder before the database is touched, so only a failure of
+    the transfer itself costs the last good table. `options` go to Spark's JDBC source unchanged,
+    for example `user` and `password`.
     """
 
     _ROWS_PER_TRIP = "10000"
@@ -162,7 +191,7 @@ class JdbcWarehouse(Warehouse):
         return cls(spark, f"jdbc:derby:{folder.path}/tables;create=true")
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.save(format="jdbc", mode="overwrite", dbtable=name, **self._options)
+        self.replace_counted(name, rows)
 
     def read(self, name: str) -> DataFrame:
         """Read in parallel, in ranges of the table's first date or number column."""
@@ -184,9 +213,10 @@ class JdbcWarehouse(Warehouse):
         )
 
     def replace_counted(self, name: str, rows: DataFrame) -> int:
-        """Spark's JDBC writer reports no observed metrics, so the rows are counted separately."""
-        self.replace(name, rows)
-        return rows.count()
+        with storage.scratch_folder(self.spark, "transfer") as folder:
+            staged, figures = storage.materialize_measured(rows, f"{folder}/rows", rows="count(*)")
+            staged.write.save(format="jdbc", mode="overwrite", dbtable=name, **self._options)
+        return figures["rows"]
 
     def count(self, name: str) -> int:
         return int(self._load(query=f"SELECT COUNT(*) AS n FROM {name}").first()[0])
