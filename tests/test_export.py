@@ -1,14 +1,17 @@
 """Exported reports hold the reports' rows, as Python's csv module reads them."""
 
 import csv
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, plain_rows
 from wardbook.functions.dates import WEEKDAYS
+from wardbook.jobs import export as export_job
 from wardbook.jobs.export import MATRICES, describe_export, export_reports
 from wardbook.jobs.queries import load_preview, report_export
-from wardbook.jobs.report import REPORTS
+from wardbook.jobs.report import REPORTS, Report
 from wardbook.schemas import REPORTING_DATE
 from wardbook.sources.warehouse import ParquetWarehouse
 
@@ -59,6 +62,20 @@ def test_the_other_reports_keep_their_rows_and_totals(export, odd_dir):
     assert_rows(measures, [row for row in written if row[0] not in MATRICES])
 
 
+def test_an_earlier_export_is_set_aside(export):
+    (kept,) = export[0].glob("_set_aside/revenue_trend.csv/*/earlier.csv")
+    assert kept.read_text() == "month,revenue\n1999-01,1\n"
+
+
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path, monkeypatch):
+    failing = spark.range(1).selectExpr("double(raise_error('made-up failure')) AS total")
+    monkeypatch.setattr(export_job, "REPORTS", {"totals": Report("total", lambda *_: failing)})
+    (tmp_path / "totals.csv").write_text("total\n1\n")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        export_reports(SimpleNamespace(spark=spark, read_dataset=dict), str(tmp_path))
+    assert (tmp_path / "totals.csv").read_text() == "total\n1\n"
+
+
 def test_empty_reports_keep_their_fixed_headers(spark, empty_dir):
     columns = report_export(spark, empty_dir).collect()
     assert len(columns) == 29 and {(row.row_count, row.total) for row in columns} == {(0, None)}

@@ -92,6 +92,18 @@ def test_a_table_whose_write_failed_is_absent_until_written_again(spark, tmp_pat
     assert_rows(warehouse.read("things"), [(0,), (1,)])
 
 
+def test_files_found_in_the_place_of_a_table_or_a_batch_are_kept(spark, tmp_path):
+    for name in ("things", "batch=0"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "notes.txt").write_text(name)
+    warehouse, log = ParquetWarehouse(spark, str(tmp_path)), BatchLog(spark, str(tmp_path))
+    warehouse.replace("things", spark.range(1))
+    log.add(0, spark.range(1))
+    assert_rows(warehouse.read("things").union(log.read()), [(0,), (0,)])
+    kept = {file.read_text() for file in tmp_path.glob("_set_aside/*/*/notes.txt")}
+    assert kept == {"things", "batch=0"}
+
+
 def test_the_last_good_table_outlives_a_failed_write_and_a_stopped_swap(spark, tmp_path):
     warehouse, move = ParquetWarehouse(spark, str(tmp_path)), storage.move
     warehouse.replace("things", spark.range(1))

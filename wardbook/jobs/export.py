@@ -14,7 +14,7 @@ from wardbook.operators.distributions import widen
 from wardbook.operators.frames import stack
 from wardbook.parallel import for_each
 from wardbook.sources.csv_files import read_cells, write_csv
-from wardbook.sources.storage import materialize
+from wardbook.sources.storage import materialize, move, new_version, set_aside
 from wardbook.sources.warehouse import Warehouse
 
 # A matrix is one file for a spreadsheet, and one that no spreadsheet could open is refused.
@@ -39,7 +39,10 @@ MATRICES = {
 
 
 def export_reports(warehouse: Warehouse, export_dir: str, as_of: date | None = None) -> None:
-    """Write each report to the folder `<name>.csv`, in place of an earlier export."""
+    """Write each report to the folder `<name>.csv`.
+
+    An earlier export stays there until the new one is whole, and is then kept in `_set_aside/`.
+    """
     tables = warehouse.read_dataset()
     as_of = as_of or date.today()
 
@@ -47,7 +50,10 @@ def export_reports(warehouse: Warehouse, export_dir: str, as_of: date | None = N
         report, path = REPORTS[name].build(tables, as_of), f"{export_dir}/{name}.csv"
         if name in MATRICES:
             report = _matrix_lines(materialize(report), MATRICES[name], REPORTS[name].measure)
-        write_csv(report, path, header=name not in MATRICES, replace=True)
+        incoming = f"{export_dir}/_incoming/{name}-{new_version()}"
+        write_csv(report, incoming, header=name not in MATRICES)
+        set_aside(warehouse.spark, path)
+        move(warehouse.spark, incoming, path)
 
     for_each(warehouse.spark, REPORTS, export)
 

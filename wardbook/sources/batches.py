@@ -56,10 +56,11 @@ class BatchLog:
         return sorted(number for number in numbers if number < before)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch, unless it already is. An unfinished earlier attempt is replaced."""
+        """Store a batch, unless it already is. An unfinished earlier attempt is set aside."""
         if not self.has(batch_id):
             columns = self.schema.names if self.schema else rows.columns
-            storage.write_parquet(rows.select(columns), self.folder(batch_id), mode="overwrite")
+            storage.set_aside(self.spark, self.folder(batch_id))
+            storage.write_parquet(rows.select(columns), self.folder(batch_id))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all."""

@@ -83,7 +83,6 @@ def read_cells(spark: SparkSession, path: str, header: bool = True) -> DataFrame
     return spark.read.options(**_DIALECT).csv(path, header=header, multiLine=True)
 
 
-def write_csv(table: DataFrame, path: str, header: bool = True, replace: bool = False) -> None:
-    """Write a folder of CSV files, one per partition. It must be new unless `replace` is set."""
-    writer = table.write.options(**_DIALECT, quoteAll=True)
-    writer.csv(path, mode="overwrite" if replace else "errorifexists", header=header)
+def write_csv(table: DataFrame, path: str, header: bool = True) -> None:
+    """Write a new folder of CSV files, one per partition."""
+    table.write.options(**_DIALECT, quoteAll=True).csv(path, header=header)

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +67,24 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a Parquet folder, with a commit marker even where the cluster turns them off."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode=mode)
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path for a new write. Whatever lies there is kept, under `_set_aside/` beside it.
+
+    It is usually the rest of an unfinished write, but it could as well be someone else's data.
+    """
+    if exists(spark, path):
+        parent, _, name = qualified(spark, path).rpartition("/")
+        move(spark, path, f"{parent}/_set_aside/{name}/{new_version()}")
+
+
+def new_version() -> str:
+    """A unique name that sorts after all earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}_{uuid.uuid4().hex[:8]}"
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder, with a commit marker even where the cluster turns them off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +55,13 @@ class Warehouse(ABC):
         return Dataset.build(lambda source: tables[WAREHOUSE_NAMES[source]])
 
 
-def _new_version() -> str:
-    """A unique name that sorts after all earlier ones."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}_{uuid.uuid4().hex[:8]}"
-
-
 class ParquetWarehouse(Warehouse):
     """One Parquet folder per table under a root folder.
 
     A table whose first write was cut short has no commit marker and counts as absent. A stored
     table is replaced by writing the new one aside and swapping the two, so the last good version
     can be read whatever fails. Earlier versions stay under `_replaced/`, and unfinished ones under
-    `_incoming/`, until a retention job removes them. There must be one writer at a time.
+    `_incoming/` or `_set_aside/`, for a retention job. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -95,9 +88,10 @@ class ParquetWarehouse(Warehouse):
     def replace(self, name: str, rows: DataFrame) -> None:
         path = self.path(name)
         if not storage.is_committed(self.spark, path):
-            storage.write_parquet(rows, path, mode="overwrite")
+            storage.set_aside(self.spark, path)
+            storage.write_parquet(rows, path)
             return
-        version = f"{name}/{_new_version()}"
+        version = f"{name}/{storage.new_version()}"
         storage.write_parquet(rows, f"{self.root}/_incoming/{version}")
         storage.move(self.spark, path, f"{self.root}/_replaced/{version}")
         storage.move(self.spark, f"{self.root}/_incoming/{version}", path)
@@ -133,7 +127,7 @@ class CatalogWarehouse(Warehouse):
         return sorted(f"{self.database}.{row.tableName}" for row in listed.collect())
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        table, version = f"{self.database}.{name}", _new_version()
+        table, version = f"{self.database}.{name}", storage.new_version()
         rows.write.saveAsTable(f"{table}__incoming_{version}")
         if self.spark.catalog.tableExists(table):
             self._rename(table, f"{table}__replaced_{version}")
