@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.steps import (
     NON_SPACE,
     SPACE,
+    require_at_least,
     running_totals,
     store,
     text_or_empty,
@@ -98,6 +99,10 @@ def plan_mix(
     words, rounded down. Other columns are carried along, whatever their names. A source of any
     size is spread over many ranges.
     """
+    for weight in weights.values() if isinstance(weights, Mapping) else weights:
+        require_at_least(0, weight=weight)
+    require_at_least(0, share=share)
+    require_at_least(1, max_epochs=max_epochs, number_of_weights=len(weights))
     keyed = whole_rows(
         docs, source=docs[source_col], key=F.xxhash64(F.lit(seed), docs[id_col], docs[text_col])
     )

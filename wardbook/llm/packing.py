@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.segments import NUMBER, repack, unpack
 from wardbook.llm.shipping import ship_library
-from wardbook.llm.steps import store, utf8, whole_rows
+from wardbook.llm.steps import require_at_least, store, utf8, whole_rows
 from wardbook.llm.tokenizing import Encoder
 
 # Pieces are packed in random pools of about this many. Each pool wastes about one sequence.
@@ -35,6 +35,7 @@ def cut_pieces(
     or empty text is one piece that holds the end id. Null ids and repeated rows pass through,
     each with pieces of its own, and other columns are ignored.
     """
+    require_at_least(1, capacity=capacity)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in encoder.encode(batches):
@@ -66,6 +67,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECE
     Rows are dealt to pools by their position, so copies spread like any others, and a pool's task
     sees nothing but lengths. Other columns are carried along; any of the two names is replaced.
     """
+    require_at_least(1, capacity=capacity, pool_pieces=pool_pieces)
     ship_library(pieces.sparkSession)
     numbered = store(whole_rows(pieces, number=F.monotonically_increasing_id()))
     num_pools = max(1, math.ceil(numbered.count() / pool_pieces))

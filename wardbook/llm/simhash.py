@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from wardbook.llm.anchors import close_pairs
 from wardbook.llm.shipping import ship_library
-from wardbook.llm.steps import store, utf8, whole_rows
+from wardbook.llm.steps import require_at_least, store, utf8, whole_rows
 from wardbook.operators.graphs import connected_components
 from wardbook.operators.joins import salted_lookup
 
@@ -95,6 +95,7 @@ def _text_hash(docs: DataFrame, text_col: str) -> Column:
 def _fingerprinted(
     docs: DataFrame, shingle_words: int, id_col: str, text_col: str, *carried: Column
 ) -> DataFrame:
+    require_at_least(1, shingle_words=shingle_words)
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("long")

@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from wardbook.llm.segments import NUMBER, unpack
+from wardbook.llm.steps import require_at_least
 
 _STRETCHES_AT_ONCE = 1 << 15
 
@@ -29,6 +30,7 @@ class Minimisers:
     """Chooses about one suffix in `min_words * 3 / 8`, and at least one in every stretch."""
 
     def __init__(self, min_words: int) -> None:
+        require_at_least(1, min_words=min_words)
         self.min_words = min_words
         self.seed_words = max(1, min_words // 4)
         # Odd numbers that hash a seed's codes by a dot product, which wraps around.

@@ -17,6 +17,13 @@ NON_SPACE = r"[^\x20\x09-\x0D]"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def require_at_least(least: float, **settings: float) -> None:
+    """Refuse settings that would give a wrong result without any error, before a job starts."""
+    for name, value in settings.items():
+        if not value >= least:
+            raise ValueError(f"{name} must be at least {least}, but is {value}")
+
+
 def text_or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
@@ -43,13 +50,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Materialize rows in the shared folder, and free the disk that their shuffles took."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Materialize rows, by default in the shared folder, and free the disk of their shuffles."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
