@@ -2,10 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so a failure costs one stage at most.
+
+    spark-submit corpus_pipeline.py --data data --output corpus
 """
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +19,10 @@ from wardbook.llm import queries
 from wardbook.llm.mixing import plan_mix
 from wardbook.llm.quality import keep_good
 from wardbook.llm.simhash import drop_near_duplicates
-from wardbook.llm.steps import store
+from wardbook.llm.stages import run_stages, stage_yields
 from wardbook.llm.suffix_dedup import remove_repeats
+from wardbook.session import get_session
+from wardbook.sources.storage import new_scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder. No documents give no pieces."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder. No documents give no pieces.
+
+    In an `output` folder the results outlast the application, and a later call resumes from them.
+    """
+    return run_stages(spark, STAGES, sf_dir, output or new_scratch_folder(spark, "pipeline"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how much each stage has left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wardbook").setLevel(logging.INFO)
+    spark = get_session()
+    run(spark, args.data, args.output)
+    stage_yields(spark, STAGES, args.data, args.output).orderBy("stage").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
