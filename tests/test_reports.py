@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tests.made_up import row, write_tables
-from tests.support import assert_rows, plain_rows
+from tests.support import assert_rows, plain_rows, settings_applied
 from wardbook.finance.queries import revenue_overstatement
+from wardbook.operators import ranking
 from wardbook.reports import queries as reports
 
 
@@ -42,6 +43,16 @@ def test_doctors_who_share_a_name_are_ranked_as_one(spark, tmp_path):
     assert_rows(reports.top_doctors_by_revenue(spark, data), [(1, "Ana Test", 200.0)])
 
 
+def test_specializations_keep_their_ranks_when_ranked_in_ranges(spark, odd_dir, monkeypatch):
+    in_one_task = reports.appointments_by_specialization(spark, odd_dir)
+    monkeypatch.setattr(ranking, "MAX_ONE_TASK_BYTES", -1)
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        in_ranges = reports.appointments_by_specialization(spark, odd_dir)
+    assert in_ranges.dtypes == in_one_task.dtypes and len(in_ranges.inputFiles()) > 1
+    assert_rows(in_ranges, plain_rows("appointments_by_specialization", odd_dir))
+    assert_rows(ranking.rank_all(spark.range(0), ["id"], "place"), [])
+
+
 def test_the_heatmap_tells_a_quiet_hour_from_a_closed_day(spark, tmp_path):
     monday = row("appointments", appointment_date="2024-01-01", appointment_time="9:00")
     tuesday = row("appointments", appointment_date="2024-01-02", appointment_time="10:59")

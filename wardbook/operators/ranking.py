@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import as_column
-from wardbook.operators.frames import as_list, require_values
+from wardbook.operators.frames import as_list, estimated_bytes, require_values
+from wardbook.sources.storage import materialize
 
 # Sums of doubles vary in their last bits with the order of adding, so they are compared rounded.
 MONEY_DECIMALS = 3
 
+# Up to this size, one task ranks rows faster than they can be cut into ranges.
+MAX_ONE_TASK_BYTES = 16 << 20
+
 _HEATS_PER_GROUP = 64
 
 
@@ -55,6 +59,26 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) ->
     return placed.selectExpr(f"place + 1 AS {rank}", "row.*")
 
 
+def rank_all(
+    rows: DataFrame, order: Sequence[Column | str], rank: str, bound: DataFrame | None = None
+) -> DataFrame:
+    """All rows, numbered from 1 by the sort keys in the column `rank`.
+
+    Unless the rows measure small, or a `bound` that they cannot outgrow does, they are sorted into
+    ranges that are numbered side by side. Only one row per range is gathered and broadcast.
+    """
+    if estimated_bytes(rows if bound is None else bound) <= MAX_ONE_TASK_BYTES:
+        return rows.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    # Ranges are drawn from a sample, so they are stored for both uses to see the same ones.
+    ranges = rows.repartitionByRange(*order)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").count()
+    starts = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _before")
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.join(F.broadcast(starts), "_range").withColumn(rank, place.cast("int"))
+    return numbered.drop("_range", "_before")
+
+
 def top_k_per_group(
     rows: DataFrame, group: str, order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:

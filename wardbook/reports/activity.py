@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import WEEKDAYS, hour_of, month_of
 from wardbook.operators.frames import require_values
+from wardbook.operators.ranking import rank_all
 from wardbook.plans import wide
 from wardbook.schemas import Dataset
 
@@ -25,9 +26,8 @@ def appointments_by_specialization(tables: Dataset) -> DataFrame:
         .groupBy("specialization")
         .agg(F.count_distinct("appointment_id").alias("num_appointments"))
     )
-    # The window sees one row per specialization.
-    largest_first = Window.orderBy(F.desc("num_appointments"), "specialization")
-    return counts.withColumn("count_rank", F.row_number().over(largest_first))
+    largest_first = [F.desc("num_appointments"), "specialization"]
+    return rank_all(counts, largest_first, "count_rank", bound=tables.stored.doctors)
 
 
 def appointment_heatmap(appointments: DataFrame) -> DataFrame:
