@@ -3,9 +3,10 @@
 import pytest
 
 from tests.made_up import row, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from wardbook import cli
-from wardbook.jobs.archive import RawArchive
+from wardbook.jobs.archive import RawArchive, compare_versions
+from wardbook.operators import joins
 from wardbook.sources.tables import read_raw_dataset
 from wardbook.sources.warehouse import ParquetWarehouse
 
@@ -37,3 +38,27 @@ def test_two_deliveries_are_compared_and_the_first_is_replayed(spark, tmp_path):
     bills = ParquetWarehouse(spark, str(tmp_path / "replayed")).read("bills")
     assert {bill.bill_id for bill in bills.collect()} == {*dict(same), "edited", "gone"}
     assert before and first_copy() == before
+
+
+def test_ordinary_ids_are_compared_in_one_shuffle(spark):
+    old = spark.range(100).selectExpr("string(id) AS id", "'a' AS cell")
+    new = spark.range(10, 120).selectExpr("string(id) AS id", "if(id < 15, NULL, 'a') AS cell")
+    changes = compare_versions(old, new)
+    assert physical_plan(changes).count("Exchange hashpartitioning") == 1
+    assert_rows(changes, [(110, 20, 10, 5)])
+
+
+def test_a_first_run_is_counted_from_its_ids_alone(spark, tmp_path):
+    archive = RawArchive(spark, str(tmp_path / "archive"))
+    archive.add(read_raw_dataset(spark, write_tables(tmp_path / "raw", billing=[row("billing")])))
+    assert "payment_status" not in physical_plan(archive.changes(1))
+
+
+def test_hot_ids_are_compared_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "MIN_SALTED_ROWS", 3)
+    kept = [("same", "a"), ("same", None), ("edited", "a"), ("edited", "c"), (None, "a")]
+    old = [*kept, *[("gone", "a")] * 3, ("rare", "a")]
+    new = [*kept * 2, ("edited", "b"), *[("new", "a")] * 3, ("rare", "A")]
+    tables = (spark.createDataFrame(rows, "id string, cell string") for rows in (old, new))
+    assert_rows(compare_versions(*tables), [(15, 1, 1, 2)])

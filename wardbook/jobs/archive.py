@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from wardbook.jobs.extract import stage
 from wardbook.jobs.load import LoadReport, load
-from wardbook.operators.frames import stack
+from wardbook.operators.frames import grouping_tasks, require_values, stack
+from wardbook.operators.joins import has_hot_key
+from wardbook.parallel import for_each
 from wardbook.plans.recipes import clean_all
-from wardbook.schemas import SOURCE_COLUMNS, Dataset
+from wardbook.schemas import SOURCE_COLUMNS, Dataset, id_column
 from wardbook.sources import storage
 from wardbook.sources.tables import read_raw_dataset
 from wardbook.sources.warehouse import Warehouse
@@ -58,9 +60,16 @@ class RawArchive:
         """Per table, a run's `archived_rows` and how its ids differ from the run before."""
         new = self.read(run_number)
         earlier = [number for number in self.run_numbers() if number < run_number]
-        old = self.read(earlier[-1]) if earlier else Dataset.build(lambda n: new.table(n).limit(0))
-        tables = {name: compare_versions(old.table(name), rows) for name, rows in new.items()}
-        return stack(tables, "table_name")
+        old = self.read(earlier[-1]) if earlier else None
+
+        def compare(name: str) -> DataFrame:
+            if old:
+                return compare_versions(old.table(name), new.table(name))
+            # In the first run every id is new, whatever its other cells hold.
+            ids = new.table(name).select(id_column(name))
+            return compare_versions(ids.limit(0), ids)
+
+        return stack(for_each(self.spark, SOURCE_COLUMNS, compare), "table_name")
 
     def _folders(self) -> dict[int, str]:
         paths = storage.glob(self.spark, f"{self.path}/run-[0-9]*-*")
@@ -79,18 +88,27 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     key = new.columns[0]
     both = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
-    versions = both.groupBy(new.columns).agg(
-        F.expr("count_if(is_new) AS n"), F.expr("bool_or(NOT is_new) AS was_there")
+    rows = require_values(both, key)
+    is_hot = has_hot_key(rows, key)
+    # Nearly all rows differ, so merging them before a shuffle would only fill memory. Brought
+    # together by id, they need no second one. Hot ids are merged first and spread by whole rows.
+    ordinary = rows.where(~is_hot).repartition(grouping_tasks(both), key)
+    ids = _id_states(ordinary, new.columns).union(_id_states(rows.where(is_hot), new.columns))
+    counts = ids.selectExpr(
+        "count_if(NOT was_there) AS ids_added",
+        "count_if(NOT is_there) AS ids_removed",
+        "count_if(was_there AND is_there AND differs) AS ids_changed",
+    )
+    return counts.select(new.selectExpr("count(*)").scalar().alias("archived_rows"), "*")
+
+
+def _id_states(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Per id, whether each table has it, and whether it has a row that only one of them holds."""
+    versions = rows.groupBy(columns).agg(
+        F.expr("bool_or(NOT is_new) AS was_there"), F.expr("bool_or(is_new) AS is_there")
     )
-    ids = versions.groupBy(key).agg(
-        F.expr("sum(n) AS n"),
+    return versions.groupBy(columns[0]).agg(
         F.expr("bool_or(was_there) AS was_there"),
-        F.expr("bool_or(was_there != (n > 0)) AS differs"),
+        F.expr("bool_or(is_there) AS is_there"),
+        F.expr("bool_or(was_there != is_there) AS differs"),
     )
-    kinds = {
-        "ids_added": "NOT was_there",
-        "ids_removed": "n = 0",
-        "ids_changed": "was_there AND n > 0 AND differs",
-    }
-    counts = (f"count_if({key} IS NOT NULL AND {holds}) AS {name}" for name, holds in kinds.items())
-    return ids.selectExpr("coalesce(sum(n), 0) AS archived_rows", *counts)

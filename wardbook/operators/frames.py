@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Rows take some fifty times their stored size in a hash table, so this makes one of about 100 MB.
+STORED_BYTES_PER_TASK = 2 << 20
+MAX_TASKS = 100_000
+# Spark puts a frame of unknown size at exabytes.
+_LARGEST_KNOWN_BYTES = 1 << 50
+
 
 def as_list(names: str | Sequence[str]) -> list[str]:
     """Accept one column name or several."""
@@ -48,3 +54,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a frame's size, from the files behind it. This runs no job."""
     return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
+def grouping_tasks(rows: DataFrame) -> int:
+    """How many tasks can group mostly distinct rows in the same memory, whatever their number."""
+    spark, num_bytes = rows.sparkSession, estimated_bytes(rows)
+    if num_bytes > _LARGEST_KNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(num_bytes // STORED_BYTES_PER_TASK + 1, MAX_TASKS)
+    return max(needed, spark.sparkContext.defaultParallelism)

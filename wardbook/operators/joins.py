@@ -132,6 +132,11 @@ def with_every(rows: DataFrame, entries: DataFrame, wanted: Column | None = None
     return rows.withColumn("_slice", own_slice).join(copies, "_slice", "left").drop("_slice")
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key is among the heaviest, going by a sample that is taken right away."""
+    return F.xxhash64(key).isin(_hot_key_hashes(rows, [key]))
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sample = rows.select(keys).sample(SAMPLED_SHARE, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
