@@ -39,6 +39,15 @@ def test_files_keep_all_text(spark, tmp_path_factory, rows):
     assert_rows(read_csv(spark, path, ["a", "b"]), map(without_tokens, rows))
 
 
+def test_compressed_files_are_bounded_and_keep_all_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_COMPRESSED_FILE", 4)
+    rows, folder = [(str(n), ' "x",\né') for n in range(10)], tmp_path / "table"
+    table = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    write_csv(table, str(folder), compressed=True)
+    assert len(list(folder.glob("part-*.csv.gz"))) == 3
+    assert_rows(read_csv(spark, str(folder), ["a", "b"]), rows)
+
+
 @pytest.fixture
 def in_splits(spark, monkeypatch):
     """Every file counts as large, and is cut every few bytes."""

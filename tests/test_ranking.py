@@ -54,6 +54,13 @@ def test_the_copies_of_one_heavy_row_are_written_by_many_tasks(spark):
         assert largest_partition_share(copies) < 0.25
 
 
+def test_rows_with_few_copies_stay_in_their_tasks(spark):
+    rows = spark.range(100, numPartitions=4)
+    table = rows.selectExpr("id", "spark_partition_id() AS origin", "2L AS copies")
+    copies = weighted.write_out_copies(weighted.spread_copies(table))
+    assert_rows(copies.selectExpr("origin = spark_partition_id()"), [(True,)] * 200)
+
+
 def test_every_copy_is_equally_likely_to_be_drawn(spark):
     copies, num_groups, size = [1, 2, 3, 14], 3000, 5
     rows = [(str(g), x, n) for g in range(num_groups) for x, n in enumerate(copies)]

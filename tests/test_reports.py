@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tests.made_up import row, write_tables
-from tests.support import assert_rows, plain_rows, settings_applied
+from tests.support import assert_rows, physical_plan, plain_rows, settings_applied
 from wardbook.finance.queries import revenue_overstatement
 from wardbook.operators import ranking
 from wardbook.reports import queries as reports
@@ -16,6 +16,17 @@ def test_a_bill_counts_once_per_appointment_of_its_patient(spark, tmp_path):
     assert_rows(reports.revenue_trend(spark, data), [("2024-01", 300.0)])
 
 
+def test_a_few_repeated_treatments_do_not_shuffle_the_bills(spark, tmp_path):
+    treatments = [row("treatments", treatment_id=f"T{n}") for n in (1, *range(20_000))]
+    data = write_tables(tmp_path, billing=[row("billing")], treatments=treatments)
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        revenue = reports.revenue_trend(spark, data)
+        steps = physical_plan(revenue).splitlines()
+        (join,) = (step for step in steps if "Join" in step and "treatment_id" in step)
+        assert "BroadcastHashJoin" in join
+        assert_rows(revenue, [("2024-01", 200.0)])
+
+
 def test_monthly_revenue_does_not_build_the_wide_table(spark, tmp_path):
     n = 3000
     names = ("appointments", "billing", "doctors", "patients", "treatments")

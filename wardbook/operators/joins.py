@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import as_list, estimated_bytes, require_values
+from wardbook.sources.storage import materialize
 
 # Only the heaviest keys are salted, which bounds the lists that are sent to every task. The others
 # join as usual: a key that is not among the hundred heaviest holds less than 1% of the rows.
@@ -148,6 +149,14 @@ def _fits_in_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def with_true_size(table: DataFrame) -> DataFrame:
+    """A table to look rows up in, stored first if Spark's estimate would rule out a broadcast.
+
+    The estimate ignores filters, and by the time Spark knows better it has shuffled both sides.
+    """
+    return table if _fits_in_broadcast(table) else materialize(table)
+
+
 def sole_values(table: DataFrame, key: str, columns: str | Sequence[str]) -> DataFrame:
     """One row per key, holding in each column the one value that the key's rows agree on.
 

@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 from wardbook.operators.ranking import top_k_per_group
 
 MAX_COPIES_PER_ROW = 100_000
+# So few copies cannot unbalance a task, and are not worth a shuffle.
+FEW_COPIES = 16
 
 
 def spread_copies(rows: DataFrame, max_copies: int = MAX_COPIES_PER_ROW) -> DataFrame:
-    """Cut rows with very many copies into parts, and deal all parts out over the cluster."""
+    """Cut rows with very many copies into parts, and deal all parts out over the cluster.
+
+    Rows with only a few copies stay where they are.
+    """
     values = [name for name in rows.columns if name != "copies"]
-    parts = rows.withColumn("start", F.expr(f"explode(sequence(0L, copies - 1, {max_copies}L))"))
+    few = min(FEW_COPIES, max_copies)
+    light, heavy = rows.where(f"copies <= {few}"), rows.where(f"copies > {few}")
+    parts = heavy.withColumn("start", F.expr(f"explode(sequence(0L, copies - 1, {max_copies}L))"))
     parts = parts.withColumn("copies", F.expr(f"least(copies - start, {max_copies})"))
-    return parts.repartition(*values, "start").drop("start")
+    return light.union(parts.repartition(*values, "start").drop("start"))
 
 
 def write_out_copies(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from wardbook.operators.joins import (
     salted_lookup,
     tiled_join,
     with_every,
+    with_true_size,
 )
 from wardbook.parallel import side_by_side
 from wardbook.schemas import SOURCE_COLUMNS, Dataset, id_column
@@ -132,7 +133,7 @@ def _repeats(table: DataFrame, key: str) -> DataFrame:
 def _with_copies(tables: Dataset, name: str, joined: str) -> DataFrame:
     """A table's rows, with the `copies` that joining another table by its id would make of each."""
     key = id_column(joined)
-    repeats = _repeats(tables.table(joined), key)
+    repeats = with_true_size(_repeats(tables.table(joined), key))
     rows = salted_lookup(tables.table(name), repeats, key, like=tables.stored.table(name))
     return rows.withColumn("copies", F.expr("coalesce(repeats, 1)")).drop("repeats")
 

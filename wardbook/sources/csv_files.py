@@ -28,6 +28,8 @@ _DIALECT = {
 # Spark parses a file whose fields may hold line breaks in one task. Beyond this size, it pays to
 # find the record ends first, which costs a second scan and a shuffle.
 MAX_WHOLE_FILE_BYTES = 512 << 20
+# A compressed file is always read by one task, so none is written with more rows than this.
+ROWS_PER_COMPRESSED_FILE = 1_000_000
 
 _MISSHAPEN = "_misshapen_record"
 
@@ -83,6 +85,10 @@ def read_cells(spark: SparkSession, path: str, header: bool = True) -> DataFrame
     return spark.read.options(**_DIALECT).csv(path, header=header, multiLine=True)
 
 
-def write_csv(table: DataFrame, path: str, header: bool = True) -> None:
-    """Write a new folder of CSV files, one per partition."""
-    table.write.options(**_DIALECT, quoteAll=True).csv(path, header=header)
+def write_csv(table: DataFrame, path: str, header: bool = True, compressed: bool = False) -> None:
+    """Write a new folder of CSV files: one per partition, or `compressed` ones of bounded size."""
+    writer = table.write.options(**_DIALECT, quoteAll=True)
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=ROWS_PER_COMPRESSED_FILE)
+        writer = writer.option("zlib.compress.level", "BEST_SPEED")
+    writer.csv(path, header=header)

@@ -82,9 +82,10 @@ def new_version() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}_{uuid.uuid4().hex[:8]}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new Parquet folder, with a commit marker even where the cluster turns them off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, compression=compression)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -150,7 +151,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or f"{new_scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, path)
+    write_parquet(rows, path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
