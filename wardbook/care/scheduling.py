@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_of
+from wardbook.operators.frames import grouping_tasks
 from wardbook.operators.graphs import pagerank
 from wardbook.operators.sequences import consecutive_pairs
 from wardbook.plans.facts import doctor_specializations, sum_per_specialization, with_specialization
@@ -57,20 +58,28 @@ def approximate_patient_counts(appointments: DataFrame, doctors: DataFrame) -> D
 def workload(appointments: DataFrame) -> DataFrame:
     """Per doctor and month: distinct appointments, patients and working days, and the busiest day.
 
-    Cancelled appointments do not count.
+    Cancelled appointments do not count. Nearly all rows differ, so they are not merged where they
+    are read, but dealt to as many tasks as keep each one's memory the same at any table size.
     """
-    key = ["doctor_id", "month"]
-    lists = [[*key, "appointment_id"], [*key, "patient_id"], [*key, "day", "appointment_id"]]
-    # One shuffle makes all three distinct lists. The columns outside a list are null in its rows.
-    distinct = (
+    key, num_tasks = ["doctor_id", "month"], grouping_tasks(appointments)
+    # Three lists per doctor and month. The columns outside a list are null in its rows.
+    lists = """stack(3, appointment_date, appointment_id, NULL,
+                        NULL, appointment_id, NULL,
+                        NULL, NULL, patient_id) AS (day, appointment_id, patient_id)"""
+    # Slices spread a catch-all doctor. An id lies in only one, so their distinct counts add up.
+    per_slice = (
         appointments.where(~status_is(CANCELLED))
-        .withColumnRenamed("appointment_date", "day")
-        .withColumn("month", month_of("day"))
-        .groupingSets(lists, *key, "day", "appointment_id", "patient_id")
-        .count()
+        .selectExpr("doctor_id", "trunc(appointment_date, 'MM') AS month", lists)
+        .withColumn("slice", F.pmod(F.hash("appointment_id", "patient_id"), num_tasks))
+        .repartition(num_tasks, *key, "slice")
+        .distinct()
+        .groupBy(*key, "slice", "day")
+        .agg(F.count("appointment_id").alias("booked"), F.count("patient_id").alias("patients"))
     )
-    per_day = distinct.groupBy(*key, "day").agg(
-        F.count("appointment_id").alias("booked"), F.count("patient_id").alias("patients")
+    per_day = (
+        per_slice.repartition(num_tasks, *key)
+        .groupBy(*key, "day")
+        .agg(F.sum("booked").alias("booked"), F.sum("patients").alias("patients"))
     )
     per_month = per_day.groupBy(key).agg(
         F.expr("max(booked) FILTER (WHERE day IS NULL) AS num_appointments"),
@@ -78,7 +87,7 @@ def workload(appointments: DataFrame) -> DataFrame:
         F.expr("int(count(day)) AS active_days"),
         F.expr("min(struct(-booked AS lull, day)) FILTER (WHERE day IS NOT NULL) AS peak"),
     )
-    return per_month.selectExpr(
+    return per_month.withColumn("month", month_of("month")).selectExpr(
         "* EXCEPT (peak)", "peak.day AS busiest_day", "-peak.lull AS busiest_day_appointments"
     )
 
