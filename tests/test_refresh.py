@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests import made_up
-from tests.support import PLAIN_SQL, assert_matches_sql, assert_rows, plain_rows
+from tests.support import PLAIN_SQL, assert_matches_sql, assert_rows, physical_plan, plain_rows
 from wardbook import cli
 from wardbook.jobs.archive import RawArchive
 from wardbook.jobs.extract import MissingSourceError
@@ -105,6 +105,20 @@ def test_failed_runs_are_recorded_and_the_next_restores_all(spark, odd_dir, sour
     )
 
 
+def test_the_load_does_not_judge_cells_again(spark, sources, tmp_path):
+    plans = {}
+
+    class WatchedWarehouse(ParquetWarehouse):
+        def replace(self, name, rows):
+            plans[name] = physical_plan(rows).lower()
+            raise OSError("made-up full disk")
+
+    with pytest.raises(LoadError):
+        refresh(spark, sources, WatchedWarehouse(spark, str(tmp_path)), str(tmp_path / "reports"))
+    for name in ("bills", "patients", "treatments"):
+        assert "regexp_like" not in plans[name] and "rlike" not in plans[name]
+
+
 def test_a_run_that_never_ended_counts_as_failed_once_the_next_starts(spark, tmp_path):
     log = open_run_log(spark, str(tmp_path))
     with log.run(), log.run():

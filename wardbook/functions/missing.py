@@ -36,11 +36,17 @@ MISSING_TOKENS = (
 )
 
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+_LONGEST_TOKEN = max(len(token.encode()) for token in MISSING_TOKENS)
+
+
+def _token_sql(name: str) -> str:
+    """A cell's length is known without reading it, and spares all longer ones the lookup."""
+    return f"(octet_length(`{name}`) <= {_LONGEST_TOKEN} AND `{name}` IN ({_TOKEN_LIST}))"
 
 
 def missing_sql(name: str) -> str:
     """The SQL condition that a text column is missing."""
-    return f"(`{name}` IS NULL OR `{name}` IN ({_TOKEN_LIST}))"
+    return f"(`{name}` IS NULL OR {_token_sql(name)})"
 
 
 def is_missing(name: str) -> Column:
@@ -55,7 +61,7 @@ def is_present(name: str) -> Column:
 
 def or_null(name: str) -> Column:
     """The text column with its missing cells as null."""
-    return F.expr(f"if(`{name}` IN ({_TOKEN_LIST}), NULL, `{name}`)")
+    return F.expr(f"if({_token_sql(name)}, NULL, `{name}`)")
 
 
 def count_missing(names: Sequence[str]) -> Column:

@@ -78,7 +78,8 @@ class Recipe:
     """How one table is cleaned. Columns that it does not mention further keep their text.
 
     `parsers` give columns their type, and must refuse the missing-value tokens like other junk.
-    `spellings` rewrite text that is present.
+    `spellings` rewrite text that is present. `flags` names the columns from `auditing` that the
+    raw rows carry, whose tests are then not repeated.
     """
 
     columns: Sequence[str]
@@ -87,6 +88,7 @@ class Recipe:
     fills: Mapping[str, Fill] = field(default_factory=dict)
     drop_incomplete: bool = False
     max_missing_percent: int = 70
+    flags: Sequence[str] = ()
 
     @property
     def max_missing(self) -> int:
@@ -106,19 +108,33 @@ class Recipe:
     def converted(self, name: str) -> Column:
         """A raw column after conversion and before filling."""
         if name in self.parsers:
-            return self.parsers[name](name)
+            return F.when(self.has_value(name), self.parsers[name].read(F.col(name)))
         if name in self.spellings:
             return self.spellings[name](or_null(name))
         return or_null(name)
 
     def has_value(self, name: str) -> Column:
         """Whether a raw cell converts to something other than null."""
+        if f"{name}_usable" in self.flags:
+            return F.col(f"{name}_usable")
         return self.parsers[name].accepts(F.col(name)) if name in self.parsers else is_present(name)
 
+    def is_dense(self) -> Column:
+        """Whether a raw row's share of missing cells is within the threshold."""
+        if "is_dense" in self.flags:
+            return F.col("is_dense")
+        return count_missing(self.columns) <= self.max_missing
+
+
+def with_flags(recipe: Recipe) -> Recipe:
+    """The recipe for raw rows that were stored with the costly ones of their `auditing` flags."""
+    parsed = [name for name in (*recipe.unfilled, *recipe.statistics) if name in recipe.parsers]
+    return replace(recipe, flags=("is_dense", *(f"{name}_usable" for name in parsed)))
+
 
 def drop_sparse_rows(raw: DataFrame, recipe: Recipe) -> DataFrame:
     """Keep the raw rows whose share of missing cells is within the recipe's threshold."""
-    return raw.where(count_missing(recipe.columns) <= recipe.max_missing)
+    return raw.where(recipe.is_dense())
 
 
 def fill_value(kept: DataFrame, recipe: Recipe, name: str) -> Column:
@@ -216,8 +232,7 @@ def assess(raw: DataFrame, recipe: Recipe) -> DataFrame:
         {f"{name}_missing": is_missing(name) for name in recipe.columns}
         | {f"{name}_null": still_null[name] for name in recipe.columns}
     )
-    num_missing = F.expr(" + ".join(f"int(`{name}_missing`)" for name in recipe.columns))
-    outcome = F.when(num_missing > recipe.max_missing, SPARSE)
+    outcome = F.when(~recipe.is_dense(), SPARSE)
     if recipe.drop_incomplete:
         any_null = F.expr(" OR ".join(f"`{name}_null`" for name in recipe.columns))
         outcome = outcome.when(any_null, INCOMPLETE)
@@ -266,10 +281,9 @@ def auditing(raw: DataFrame, recipe: Recipe, **sums: Column) -> tuple[DataFrame,
     They need no statistic, so they can be observed while the rows are written. Each of `sums` is
     added up over the rows that cleaning keeps.
     """
-    is_dense = count_missing(recipe.columns) <= recipe.max_missing
     judged = [*recipe.unfilled, *recipe.statistics]
     usable = {f"{name}_usable": F.nvl(recipe.has_value(name), F.lit(False)) for name in judged}
-    flagged = raw.withColumns({"is_dense": is_dense, **usable, **sums})
+    flagged = raw.withColumns({"is_dense": recipe.is_dense(), **usable, **sums})
 
     can_fill = {name: f"count_if(is_dense AND `{name}_usable`) > 0" for name in recipe.statistics}
     is_kept, any_kept = ["is_dense"], ["true"]
